@@ -1,0 +1,126 @@
+"""A stacked LSTM direction model (Hochreiter and Schmidhuber, 1997) that needs only NumPy."""
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+
+from tickertone.models.direction import AdamModel, sigmoid
+
+
+class _Trace(NamedTuple):
+    """What one layer saw and did on each day. States and cells begin with a day of zeros."""
+
+    inputs: np.ndarray
+    gates: np.ndarray
+    cells: np.ndarray
+    states: np.ndarray
+    kept: np.ndarray | float
+
+
+def _rows(array: np.ndarray) -> np.ndarray:
+    return array.reshape(-1, array.shape[-1])
+
+
+class RecurrentModel(AdamModel):
+    """LSTM layers whose last state feeds one rectified layer, with dropout after each of them."""
+
+    def __init__(
+        self,
+        days: int,
+        features: int,
+        rng: np.random.Generator,
+        hidden: int = 64,
+        layers: int = 2,
+        dropout: float = 0.2,
+        head: int = 64,
+    ):
+        widths = [features] + [hidden] * (layers - 1)
+        self.shapes = [[(width, 4 * hidden), (hidden, 4 * hidden), (4 * hidden,)] for width in widths]
+        self.shapes.append([(hidden, head), (head,), (head, 1), (1,)])
+        super().__init__(sum(math.prod(shape) for group in self.shapes for shape in group))
+        self.hidden, self.dropout, self.rng = hidden, dropout, rng
+        *self.layers, self.head = self._views(self.parameters)
+        for matrix in (m for group in (*self.layers, self.head) for m in group if m.ndim == 2):
+            matrix[:] = rng.standard_normal(matrix.shape, np.float32) * (2 / sum(matrix.shape)) ** 0.5
+
+    def _views(self, flat: np.ndarray) -> list[list[np.ndarray]]:
+        sizes = [math.prod(shape) for group in self.shapes for shape in group]
+        pieces = iter(np.split(flat, np.cumsum(sizes)[:-1]))
+        return [[next(pieces).reshape(shape) for shape in group] for group in self.shapes]
+
+    def _dropout_mask(self, shape: tuple[int, ...], training: bool) -> np.ndarray | float:
+        if not training:
+            return 1.0
+        return (self.rng.random(shape, np.float32) >= self.dropout) / np.float32(1 - self.dropout)
+
+    def _run_layer(self, layer: list[np.ndarray], inputs: np.ndarray, training: bool) -> _Trace:
+        from_input, from_state, bias = layer
+        days, samples, _ = inputs.shape
+        gates = (_rows(inputs) @ from_input + bias).reshape(days, samples, 4, self.hidden)
+        cells, states = np.zeros((2, days + 1, samples, self.hidden), np.float32)
+        for day, today in enumerate(gates):
+            if day:
+                today += (states[day] @ from_state).reshape(today.shape)
+            today[:, :3], today[:, 3] = sigmoid(today[:, :3]), np.tanh(today[:, 3])
+            admit, retain, reveal, proposal = today.swapaxes(0, 1)
+            cells[day + 1] = retain * cells[day] + admit * proposal
+            states[day + 1] = reveal * np.tanh(cells[day + 1])
+        return _Trace(inputs, gates, cells, states, self._dropout_mask(states[1:].shape, training))
+
+    def _unwind_layer(
+        self, layer: list[np.ndarray], slopes: list[np.ndarray], trace: _Trace, pull: np.ndarray
+    ) -> np.ndarray:
+        """Back-propagate `pull` on the layer's outputs into its `slopes` and on to its inputs."""
+        from_input, from_state, _ = layer
+        on_states, on_cell = pull * trace.kept, 0.0
+        on_gates = np.empty_like(trace.gates)
+        for day in reversed(range(len(on_gates))):
+            admit, retain, reveal, proposal = trace.gates[day].swapaxes(0, 1)
+            squashed = np.tanh(trace.cells[day + 1])
+            on_cell = on_cell + on_states[day] * reveal * (1 - squashed**2)
+            on_gates[day, :, 0] = on_cell * proposal * admit * (1 - admit)
+            on_gates[day, :, 1] = on_cell * trace.cells[day] * retain * (1 - retain)
+            on_gates[day, :, 2] = on_states[day] * squashed * reveal * (1 - reveal)
+            on_gates[day, :, 3] = on_cell * admit * (1 - proposal**2)
+            on_cell = on_cell * retain
+            if day:
+                on_states[day - 1] += on_gates[day].reshape(-1, 4 * self.hidden) @ from_state.T
+        on_gates = on_gates.reshape(-1, 4 * self.hidden)
+        np.matmul(_rows(trace.inputs).T, on_gates, out=slopes[0])
+        np.matmul(_rows(trace.states[:-1]).T, on_gates, out=slopes[1])
+        on_gates.sum(axis=0, out=slopes[2])
+        return (on_gates @ from_input.T).reshape(trace.inputs.shape)
+
+    def _forward(self, windows: np.ndarray, training: bool):
+        signal, traces = np.ascontiguousarray(windows.swapaxes(0, 1)), []
+        for layer in self.layers:
+            traces.append(self._run_layer(layer, signal, training))
+            signal = traces[-1].states[1:] * traces[-1].kept
+        inner, inner_bias, outer, outer_bias = self.head
+        drive = signal[-1] @ inner + inner_bias
+        passed = (drive > 0) * np.float32(self._dropout_mask(drive.shape, training))
+        units = drive * passed
+        return sigmoid(units @ outer + outer_bias)[:, 0], traces, signal, units, passed
+
+    def fit_batch(
+        self, windows: np.ndarray, labels: np.ndarray, weights: np.ndarray, rate: float
+    ) -> np.ndarray:
+        probabilities, traces, signal, units, passed = self._forward(windows, training=True)
+        gradient = np.empty_like(self.parameters)
+        *layer_slopes, head_slopes = self._views(gradient)
+        inner, _, outer, _ = self.head
+        errors = (weights * (probabilities - labels) / len(labels))[:, None]
+        on_units = errors @ outer.T * passed
+        head_slopes[0][:], head_slopes[1][:] = signal[-1].T @ on_units, on_units.sum(axis=0)
+        head_slopes[2][:], head_slopes[3][:] = units.T @ errors, errors.sum()
+        pull = np.zeros_like(signal)
+        pull[-1] = on_units @ inner.T
+        for layer, slopes, trace in reversed(list(zip(self.layers, layer_slopes, traces))):
+            pull = self._unwind_layer(layer, slopes, trace, pull)
+        self.descend(gradient, rate)
+        return probabilities
+
+    def predict(self, windows: np.ndarray) -> np.ndarray:
+        batches = np.array_split(windows, math.ceil(len(windows) / 256))
+        return np.concatenate([self._forward(batch, training=False)[0] for batch in batches])
