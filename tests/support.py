@@ -14,6 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tickertone.schemas import INPUT_TABLES
 
 NAN, INF = math.nan, math.inf
+LEXICON = [
+    *({"term": term, "tone": "positive"} for term in ("gain", "gains", "strong")),
+    *({"term": term, "tone": "negative"} for term in ("loss", "weak", "gainsaid")),
+]
 
 
 def day(number: int) -> dt.date:
@@ -26,6 +30,38 @@ def at(number: int, minutes: float = 600) -> dt.datetime:
     return dt.datetime.combine(day(number), dt.time()) + dt.timedelta(minutes=float(minutes))
 
 
+def random_bars(symbol: str, days: int, first_day: int = 0) -> list[dict]:
+    """A clean random walk, the same for the same symbol."""
+    rng = np.random.default_rng(list(symbol.encode()))
+    closes = 100 * np.exp(np.cumsum(rng.normal(0, 0.02, days)))
+    return [
+        {
+            "symbol": symbol,
+            "date": day(first_day + number),
+            "close": close,
+            "high": close * 1.02,
+            "low": close * 0.97,
+            "open": close * 0.99,
+            "volume": 1000 + number * 37 % 101,
+        }
+        for number, close in enumerate(closes.tolist())
+    ]
+
+
+def articles(*rows: tuple) -> list[dict]:
+    """Made-up news from (symbol, ts, title[, description[, hand_label]])."""
+    names = ("symbol", "ts", "title", "description", "hand_label")
+    return [
+        {"article_id": number, "fetched_on": day(0), **dict(zip(names, row))}
+        for number, row in enumerate(rows)
+    ]
+
+
+def listed(*symbols: str) -> list[dict]:
+    """A universe of these symbols, in this order."""
+    return [{"symbol": symbol, "ordinal": number} for number, symbol in enumerate(symbols)]
+
+
 def arrow_table(name: str, records: list[dict]) -> pa.Table:
     """An input table; columns that a record leaves out are null."""
     return pa.Table.from_pylist(records, to_arrow_schema(INPUT_TABLES[name]))

@@ -77,6 +77,8 @@ JOBS_AND_SQL = [
     (comparison.compare_models, comparison_sql.MODEL_COMPARISON),
     (comparison.comparison_report, comparison_sql.COMPARISON_REPORT),
     (comparison.attach_baseline, comparison_sql.ATTACHED_BASELINE),
+    (comparison.improvement_ranking, comparison_sql.IMPROVEMENT_RANKING),
+    (comparison.convergence_by_symbol, comparison_sql.CONVERGENCE_BY_SYMBOL),
     (comparison.metric_summary, comparison_sql.METRIC_SUMMARY),
     (comparison.win_loss_tie, comparison_sql.WIN_LOSS_TIE),
     (comparison.uplift_summary, comparison_sql.UPLIFT_SUMMARY),

@@ -4,6 +4,8 @@ Feature tables have dozens of columns. One SQL string per column reads like its
 costs one call into the JVM where a tree of `Column` operators costs several per node.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,14 @@ def derive(frame: DataFrame, /, **expressions: str) -> DataFrame:
     return frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def derive_in_steps(frame: DataFrame, *steps: Mapping[str, str]) -> DataFrame:
+    """Add the columns of the last step. Earlier steps are scratch columns for those after them."""
+    *scratch, final = steps
+    for step in filter(None, scratch):
+        frame = frame.selectExpr("*", *(f"{sql} AS {name}" for name, sql in step.items()))
+    return derive(frame, **final).drop(*(name for step in scratch for name in step))
+
+
 def record(**fields: str) -> str:
     """A struct with the given fields."""
     return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"

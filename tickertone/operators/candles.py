@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame
 from tickertone.functions.sql import derive, named
 from tickertone.functions.windows import INTRADAY
 from tickertone.operators import indicators, smoothing
-from tickertone.operators.cleaning import clean_bars, drop_incomplete
+from tickertone.operators.cleaning import all_finite, clean_bars
 from tickertone.operators.skew import in_segments
 from tickertone.schemas import PRICES
 
 
 def _roll_up(candles: DataFrame, **period: str) -> DataFrame:
     """Aggregate the distinct, fully priced candles. Works on streams as well as on tables."""
-    priced = drop_incomplete(candles, PRICES).dropDuplicates(["symbol", "ts"])
+    priced = candles.where(all_finite(PRICES)).dropDuplicates(["symbol", "ts"])
     return (
         derive(priced, **period)
         .groupBy("symbol", *period)

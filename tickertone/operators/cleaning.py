@@ -68,9 +68,18 @@ def all_finite(columns: Sequence[str]) -> str:
     return " AND ".join(is_finite(f"double({name})") for name in columns)
 
 
+def is_complete(columns: Sequence[str]) -> str:
+    """`all_finite` for wide tables.
+
+    `forall` keeps the test out of the generated code around it, which would otherwise pass the
+    size up to which the JVM compiles a method, and run many times slower.
+    """
+    return f"forall(array({', '.join(columns)}), x -> {is_finite('double(x)')})"
+
+
 def drop_incomplete(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop the rows in which any of the numeric `columns` is null, NaN or infinite."""
-    return frame.where(all_finite(columns))
+    return frame.where(is_complete(columns))
 
 
 def filter_blank_text(frame: DataFrame, column: str = "full_text") -> DataFrame:

@@ -245,17 +245,26 @@ def sector_summary(listed_pairs: DataFrame) -> DataFrame:
     )
 
 
+def convergence_by_symbol(pairs: DataFrame) -> DataFrame:
+    """Every pair's best epochs and losses; `loss_reduction` is positive if sentiment is better."""
+    return pairs.selectExpr(
+        *PAIR,
+        *(f"{variant}_{stem}" for stem in ("epochs", "loss") for variant in VARIANTS),
+        "sentiment_epochs - baseline_epochs AS extra_epochs",
+        "baseline_loss - sentiment_loss AS loss_reduction",
+    )
+
+
 def convergence_summary(pairs: DataFrame) -> DataFrame:
-    """Each variant's best epochs and losses; `loss_reduction` is positive if sentiment is better."""
+    """Means and deviations of `convergence_by_symbol` per experiment."""
     moments = {
         f"{variant}_{stem}_{label}": f"{aggregate}({variant}_{stem})"
         for stem in ("epochs", "loss")
         for variant in VARIANTS
         for label, aggregate in (("mean", "avg"), ("std", "stddev_samp"))
     }
-    return pairs.groupBy(*EXPERIMENT).agg(
-        *named(pairs="count(*)", **moments, loss_reduction="avg(baseline_loss - sentiment_loss)")
-    )
+    aggregates = named(pairs="count(*)", **moments, loss_reduction="avg(loss_reduction)")
+    return convergence_by_symbol(pairs).groupBy(*EXPERIMENT).agg(*aggregates)
 
 
 # The symbol list is part of the result, and holds one short entry per symbol of the experiment.
@@ -308,6 +317,11 @@ def rank_shift(listed_pairs: DataFrame) -> DataFrame:
     )
 
 
+def sort_report(listed: DataFrame, measure: str, by: Sequence[str] = EXPERIMENT) -> DataFrame:
+    """The rows in reading order: group by group, from the highest `measure` down, with `rank`."""
+    return rank_symbols(listed, measure, by).orderBy(*by, "rank")
+
+
 def top_k(listed: DataFrame, measure: str, k: int, by: Sequence[str] = EXPERIMENT) -> DataFrame:
     """Each group's `k` rows of highest `measure`, numbered in `place`."""
     return first_rows(listed, k, Series(by, f"{measure} DESC, listing"))

@@ -13,15 +13,25 @@ from tickertone.functions.sql import derive, double
 from tickertone.functions.windows import DAILY, Series
 from tickertone.operators import smoothing
 from tickertone.operators.cleaning import drop_incomplete
+from tickertone.operators.rolling import Trailing, rolling
 from tickertone.schemas import PRICE_FEATURES
 
+# The standard lengths, in bars, and the width of the bands in deviations.
+PRICE_WINDOWS = (5, 10, 20)
+VOLUME_WINDOWS = (5, 20)
 EMA_SPANS = (10, 20)
 MACD_SPANS = (12, 26, 9)
+RSI_ROWS = 14
+BAND_ROWS = 20
+BAND_DEVIATIONS = 2
 
-# The exponential features exist wherever the close does. Leaving them out of the completeness
-# test lets Spark skip their windows in queries that do not return them.
-EXPONENTIAL_FEATURES = ("ema_10", "ema_20", "macd", "macd_signal", "macd_hist")
-REQUIRED_FEATURES = tuple(name for name in PRICE_FEATURES if name not in EXPONENTIAL_FEATURES)
+# Where these features exist, all 40 do: 20 returns in a row, for one, imply every average of the
+# close. Testing only these lets Spark skip the other windows in queries that do not return them.
+DECIDING_FEATURES = (
+    *("price_change_5d", "price_change_10d", "price_change_20d", "volatility_20d"),
+    *("volume_change", "volume_ratio_5d", "volume_ratio_20d"),
+    *("high_low_ratio", "open_close_ratio", "rsi_14", "bollinger_position"),
+)
 
 
 def _change(value: str, base: str) -> str:
@@ -46,7 +56,7 @@ def lagged_returns(
 
 
 def price_change(
-    bars: DataFrame, periods: Sequence[int] = (5, 10, 20), series: Series = DAILY
+    bars: DataFrame, periods: Sequence[int] = PRICE_WINDOWS, series: Series = DAILY
 ) -> DataFrame:
     """`price_change_Nd`: the close's relative change over N rows."""
     changes = {f"price_change_{n}d": _change("close", series.lag("close", n)) for n in periods}
@@ -62,12 +72,15 @@ def intraday_ratios(bars: DataFrame) -> DataFrame:
     )
 
 
+def _return_deviations(windows: Sequence[int]) -> dict[str, Trailing]:
+    return {f"volatility_{n}d": Trailing("deviation", "log_return", n) for n in windows}
+
+
 def volatility(
-    bars: DataFrame, windows: Sequence[int] = (5, 10, 20), series: Series = DAILY
+    bars: DataFrame, windows: Sequence[int] = PRICE_WINDOWS, series: Series = DAILY
 ) -> DataFrame:
     """`volatility_Nd`: the sample deviation of the last N log returns, not annualised."""
-    spreads = {f"volatility_{n}d": series.trailing("stddev_samp", "log_return", n) for n in windows}
-    return derive(_with_returns(bars, series), **spreads)
+    return rolling(_with_returns(bars, series), _return_deviations(windows), series)
 
 
 def volume_change(bars: DataFrame, series: Series = DAILY) -> DataFrame:
@@ -75,14 +88,18 @@ def volume_change(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     return derive(bars, volume_change=_change("volume", series.lag("volume")))
 
 
+def _volume_means(windows: Sequence[int]) -> dict[str, Trailing]:
+    return {f"volume_ma_{n}": Trailing("mean", "volume", n) for n in windows}
+
+
 def volume_ma(
-    bars: DataFrame, windows: Sequence[int] = (5, 20), series: Series = DAILY
+    bars: DataFrame, windows: Sequence[int] = VOLUME_WINDOWS, series: Series = DAILY
 ) -> DataFrame:
     """`volume_ma_N`: the mean volume of the last N rows."""
-    return derive(bars, **{f"volume_ma_{n}": series.trailing("avg", "volume", n) for n in windows})
+    return rolling(bars, _volume_means(windows), series)
 
 
-def volume_ratio(bars: DataFrame, windows: Sequence[int] = (5, 20)) -> DataFrame:
+def volume_ratio(bars: DataFrame, windows: Sequence[int] = VOLUME_WINDOWS) -> DataFrame:
     """`volume_ratio_Nd`: the volume over its mean. Follows `volume_ma`."""
     ratios = {f"volume_ratio_{n}d": f"try_divide(volume, volume_ma_{n})" for n in windows}
     return derive(bars, **ratios)
@@ -93,9 +110,15 @@ def price_volume_trend(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     return derive(_with_returns(bars, series), price_volume_trend="log_return * volume")
 
 
-def sma(bars: DataFrame, windows: Sequence[int] = (5, 10, 20), series: Series = DAILY) -> DataFrame:
+def _close_means(windows: Sequence[int]) -> dict[str, Trailing]:
+    return {f"sma_{n}": Trailing("mean", "close", n) for n in windows}
+
+
+def sma(
+    bars: DataFrame, windows: Sequence[int] = PRICE_WINDOWS, series: Series = DAILY
+) -> DataFrame:
     """`sma_N`: the mean close of the last N rows."""
-    return derive(bars, **{f"sma_{n}": series.trailing("avg", "close", n) for n in windows})
+    return rolling(bars, _close_means(windows), series)
 
 
 def price_to_sma(bars: DataFrame, windows: Sequence[int] = (5, 20)) -> DataFrame:
@@ -104,12 +127,17 @@ def price_to_sma(bars: DataFrame, windows: Sequence[int] = (5, 20)) -> DataFrame
 
 
 def _close_averages(spans: Sequence[int]) -> smoothing.Averages:
-    return {f"ema_{span}": ("close", span) for span in spans}
+    return {f"_ema_{span}": ("close", span) for span in spans}
+
+
+def _ema_columns(spans: Sequence[int]) -> dict[str, str]:
+    return {f"ema_{span}": f"_ema_{span}" for span in spans}
 
 
 def ema(bars: DataFrame, spans: Sequence[int] = EMA_SPANS, series: Series = DAILY) -> DataFrame:
     """`ema_N`: the exponential average of span N over all closes so far."""
-    return smoothing.exponential_averages(bars, _close_averages(spans), series=series)
+    layers = [_close_averages(spans)]
+    return smoothing.exponential_averages(bars, layers, _ema_columns(spans), series=series)
 
 
 def macd(
@@ -124,44 +152,62 @@ def macd(
     `ema_spans` adds the columns of `ema` in the same pass over the rows.
     """
     fast, slow, signal = spans
-    averaged = smoothing.exponential_averages(
-        bars,
-        {"_fast": ("close", fast), "_slow": ("close", slow), **_close_averages(ema_spans)},
-        {"_signal": ("_fast - _slow", signal)},
-        series=series,
-    )
+    line = f"_ema_{fast} - _ema_{slow}"
+    layers = [_close_averages([fast, slow, *ema_spans]), {"_signal": (line, signal)}]
+    lines = {"macd": line, "macd_signal": "_signal", "macd_hist": f"{line} - _signal"}
+    columns = _ema_columns(ema_spans) | lines
+    return smoothing.exponential_averages(bars, layers, columns, series=series)
+
+
+def _with_moves(bars: DataFrame, series: Series) -> DataFrame:
+    previous = series.lag("close")
+    # `greatest` skips nulls, so an unknown change counts as none.
     return derive(
-        averaged, macd="_fast - _slow", macd_signal="_signal", macd_hist="_fast - _slow - _signal"
-    ).drop("_fast", "_slow", "_signal")
+        bars, _gain=f"greatest(close - {previous}, 0D)", _loss=f"greatest({previous} - close, 0D)"
+    )
+
+
+def _move_means(rows: int) -> dict[str, Trailing]:
+    return {"_gains": Trailing("mean", "_gain", rows), "_losses": Trailing("mean", "_loss", rows)}
+
 
+def _strength_index(averaged: DataFrame, rows: int) -> DataFrame:
+    index = derive(averaged, **{f"rsi_{rows}": "100 * try_divide(_gains, _gains + _losses)"})
+    return index.drop("_gain", "_loss", "_gains", "_losses")
 
-def rsi(bars: DataFrame, rows: int = 14, series: Series = DAILY) -> DataFrame:
+
+def rsi(bars: DataFrame, rows: int = RSI_ROWS, series: Series = DAILY) -> DataFrame:
     """`rsi_N`: gains as a percent of all movement in the last N rows, without smoothing.
 
     An unknown change counts as none. A window without any movement gives null.
     """
-    moves = derive(bars, _move=f"coalesce(close - {series.lag('close')}, 0D)")
-    sums = derive(
-        derive(moves, _gain="greatest(_move, 0D)", _loss="greatest(-_move, 0D)"),
-        _gains=series.trailing("sum", "_gain", rows),
-        _losses=series.trailing("sum", "_loss", rows),
-    )
-    index = derive(sums, **{f"rsi_{rows}": "100 * try_divide(_gains, _gains + _losses)"})
-    return index.drop("_move", "_gain", "_loss", "_gains", "_losses")
+    return _strength_index(rolling(_with_moves(bars, series), _move_means(rows), series), rows)
+
+
+def _band_windows(rows: int) -> dict[str, Trailing]:
+    return {
+        "bollinger_mid": Trailing("mean", "close", rows),
+        "_deviation": Trailing("deviation", "close", rows),
+    }
+
+
+def _bands(averaged: DataFrame, deviations: float) -> DataFrame:
+    reach = f"{double(deviations)} * _deviation"
+    return derive(
+        averaged,
+        bollinger_upper=f"bollinger_mid + {reach}",
+        bollinger_lower=f"bollinger_mid - {reach}",
+    ).drop("_deviation")
 
 
 def bollinger_bands(
-    bars: DataFrame, rows: int = 20, deviations: float = 2, series: Series = DAILY
+    bars: DataFrame,
+    rows: int = BAND_ROWS,
+    deviations: float = BAND_DEVIATIONS,
+    series: Series = DAILY,
 ) -> DataFrame:
     """The mean close and the bands that many sample deviations above and below it."""
-    centred = derive(
-        bars,
-        bollinger_mid=series.trailing("avg", "close", rows),
-        _reach=f"{double(deviations)} * {series.trailing('stddev_samp', 'close', rows)}",
-    )
-    return derive(
-        centred, bollinger_upper="bollinger_mid + _reach", bollinger_lower="bollinger_mid - _reach"
-    ).drop("_reach")
+    return _bands(rolling(bars, _band_windows(rows), series), deviations)
 
 
 def bollinger_position(bars: DataFrame) -> DataFrame:
@@ -186,26 +232,32 @@ def next_day_target(bars: DataFrame, unknown: int | None = 0, series: Series = D
 def all_indicators(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     """The 40 price features and the label on every bar, warm-up rows included.
 
-    Windows over raw columns come first and windows over their results second. In that order
-    Spark merges them into two passes.
+    The result equals chaining the operators above. Here all trailing windows share their passes,
+    and the rows stay narrow until the last of them.
     """
+    windows = (
+        _close_means(PRICE_WINDOWS)
+        | _return_deviations(PRICE_WINDOWS)
+        | _volume_means(VOLUME_WINDOWS)
+        | _move_means(RSI_ROWS)
+        | _band_windows(BAND_ROWS)
+    )
     return (
-        bars.transform(macd, series=series, ema_spans=EMA_SPANS)
-        .transform(log_return, series=series)
+        bars.transform(log_return, series)
+        .transform(_with_moves, series)
+        .transform(macd, series=series, ema_spans=EMA_SPANS)
+        .transform(intraday_ratios)
+        .transform(price_volume_trend, series)
         .transform(price_change, series=series)
-        .transform(volume_change, series=series)
-        .transform(volume_ma, series=series)
-        .transform(sma, series=series)
-        .transform(bollinger_bands, series=series)
+        .transform(volume_change, series)
         .transform(next_day_target, series=series)
-        .transform(rsi, series=series)
+        .transform(rolling, windows, series)
         .transform(lagged_returns, series=series)
-        .transform(volatility, series=series)
-        .transform(price_volume_trend, series=series)
-        .transform(intraday_ratios)
+        .transform(_strength_index, RSI_ROWS)
+        .transform(_bands, BAND_DEVIATIONS)
+        .transform(bollinger_position)
         .transform(volume_ratio)
         .transform(price_to_sma)
-        .transform(bollinger_position)
     )
 
 
@@ -214,5 +266,5 @@ def price_features(bars: DataFrame, series: Series = DAILY, carry: Sequence[str]
 
     Features are worked out on the whole series first, so a clean one loses its first 20 bars.
     """
-    complete = drop_incomplete(all_indicators(bars, series), REQUIRED_FEATURES)
+    complete = drop_incomplete(all_indicators(bars, series), DECIDING_FEATURES)
     return complete.selectExpr(*series.keys, series.order, *PRICE_FEATURES, "target", *carry)

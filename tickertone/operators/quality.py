@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickertone.functions.scalars import full_text, has_text
 from tickertone.functions.sql import derive, double, named, pearson, percent
-from tickertone.operators.cleaning import NO_SECTOR, all_finite, attach_sector
+from tickertone.operators.cleaning import NO_SECTOR, attach_sector, is_complete
 from tickertone.operators.sentiment import join_price_sentiment
 from tickertone.schemas import ALL_FEATURES, BAR_KEY
 
@@ -16,8 +16,10 @@ NOISE = 1e-9
 
 def stack_features(frame: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per row and feature, with its name in `feature` and its number in `value`."""
-    pairs = ", ".join(f"'{name}', double({name})" for name in features)
-    return frame.selectExpr(*keep, f"stack({len(features)}, {pairs}) AS (feature, value)")
+    names = ", ".join(f"'{name}'" for name in features)
+    values = ", ".join(f"double({name})" for name in features)
+    stacked = frame.selectExpr(*keep, f"posexplode(array({values})) AS (_place, value)")
+    return stacked.selectExpr(*keep, f"array({names})[_place] AS feature", "value")
 
 
 def status_counts(frame: DataFrame, by: Sequence[str] = (), unit: str = "symbols") -> DataFrame:
@@ -127,7 +129,7 @@ def checked_merge(prices: DataFrame, features: DataFrame) -> DataFrame:
     copies = derive(features, _copies=f"count(*) OVER (PARTITION BY {', '.join(BAR_KEY)})")
     merged = join_price_sentiment(prices, copies)
     single = require(merged, "coalesce(_copies, 1) = 1", "The merge would repeat a trading day")
-    complete = all_finite([*ALL_FEATURES, "target"])
+    complete = is_complete([*ALL_FEATURES, "target"])
     return require(single, complete, "The merge left a missing value").drop("_copies")
 
 
@@ -174,25 +176,27 @@ def describe_features(daily: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def approximate_quartiles(
-    frame: DataFrame, features: Sequence[str], rank_error: float = 0.001
+    frame: DataFrame, features: Sequence[str], sketch_size: int = 10_000
 ) -> DataFrame:
-    """Count, extremes and sketched quartiles of each feature over all rows."""
-    # A fifth of the allowed error leaves room for what merging many sketches adds.
-    quartile = f"percentile_approx(value, array(0.25, 0.5, 0.75), {round(5 / rank_error)})"
-    return (
+    """Count, extremes and sketched quartiles of each feature over all rows.
+
+    Every task fills one KLL sketch per feature. At the default size the rank error of a quartile
+    has a deviation of about 0.01%, a tenth of the 0.1% that it is meant to stay within.
+    """
+    sketched = (
         stack_features(frame, features, [])
         .groupBy("feature")
         .agg(
             *named(
                 n="count(value)",
                 min_value="min(value)",
-                q25=f"{quartile}[0]",
-                q50=f"{quartile}[1]",
-                q75=f"{quartile}[2]",
+                _sketch=f"kll_sketch_agg_double(value, {sketch_size})",
                 max_value="max(value)",
             )
         )
     )
+    quartiles = (f"kll_sketch_get_quantile_double(_sketch, 0.{q}D) AS q{q}" for q in (25, 50, 75))
+    return sketched.where("n > 0").selectExpr("feature", "n", "min_value", *quartiles, "max_value")
 
 
 def return_correlations(merged: DataFrame, features: Sequence[str]) -> DataFrame:

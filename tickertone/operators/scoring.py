@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.scalars import full_text, polarity, words
 from tickertone.functions.sql import derive, finite, named
-from tickertone.models.text import LABELS, TextModel, TextScores, TokenWeightModel
+from tickertone.models.text import LABELS, MAX_TOKENS, TextModel, TextScores, TokenWeightModel
 from tickertone.operators.cleaning import filter_blank_text
 from tickertone.schemas import DOUBLE, INT, STRING, schema
-from tickertone.sources.filesystem import checkpointed
+from tickertone.session import checkpointed
 
 Scorer = Callable[[DataFrame], DataFrame]
 
+MAX_VOCABULARY = 250_000
+
 
 def dated_articles(news: DataFrame, missing_title: str = "nan") -> DataFrame:
     """The news rows that have a time, with their `full_text`."""
@@ -61,16 +63,20 @@ class LexiconScorer:
 
     @cached_property
     def _pattern(self) -> str | None:
-        """Matches any whole term and captures the positive ones; None if there are too many."""
+        """Matches a non-letter and a whole term, capturing positive ones; None if too many."""
         terms = self.terms.take(self.max_inline_terms + 1)
         if len(terms) > self.max_inline_terms:
             return None
         positive = _any_of([term for term, is_positive in terms if is_positive])
         negative = _any_of([term for term, is_positive in terms if not is_positive])
-        return f"(?i)(?<![a-z])(?:({positive})|{negative})(?![a-z])"
+        # A quick look at its first letters rules most words out before any branch is tried.
+        letters = zip(*(term for term, _ in terms))
+        plausible = "".join(f"[{''.join(sorted(set(place)))}]" for place in letters)
+        return f"(?i)[^a-z](?={plausible})(?:({positive})|{negative})(?![a-z])"
 
     def _hits_by_pattern(self, articles: DataFrame) -> DataFrame:
-        hits = articles.withColumn("_hits", F.regexp_extract_all("full_text", F.lit(self._pattern)))
+        padded = F.expr("concat(' ', full_text)")
+        hits = articles.withColumn("_hits", F.regexp_extract_all(padded, F.lit(self._pattern)))
         positive = "size(array_remove(_hits, ''))"
         return derive(hits, _positive=positive, _negative=f"size(_hits) - {positive}").drop("_hits")
 
@@ -138,16 +144,19 @@ def _batch_function(load: Callable[[], TextModel]) -> Callable[[np.ndarray], dic
     return score
 
 
-def token_weight_scorer(weights: DataFrame, max_vocabulary: int = 1_000_000) -> ModelScorer:
+def token_weight_scorer(
+    weights: DataFrame, max_tokens: int | None = MAX_TOKENS, max_vocabulary: int = MAX_VOCABULARY
+) -> ModelScorer:
     """A scorer for a table of `token` and one `w_LABEL` column per class.
 
-    Like any model it is copied to every worker, so its size is checked first.
+    A row with a null token is a bias. Like any model the table is copied to every worker, so its
+    size is checked first.
     """
     columns = [f"coalesce({finite(f'w_{label}')}, 0D)" for label in LABELS]
-    rows = weights.selectExpr("token", *columns).take(max_vocabulary + 1)
-    if len(rows) > max_vocabulary:
-        raise ValueError(
-            f"The sentiment model could not be loaded: it has over {max_vocabulary} tokens"
-        )
-    tokens, table = [row[0] for row in rows], np.array([row[1:] for row in rows])
-    return ModelScorer(partial(TokenWeightModel, tokens, table), batch_size=4096)
+    rows = weights.selectExpr("token", *columns).take(max_vocabulary + 2)
+    table = {token: values for token, *values in rows}
+    bias = np.array(table.pop(None, 0.0))
+    if len(table) > max_vocabulary:
+        raise ValueError(f"The sentiment model could not be loaded: over {max_vocabulary} tokens")
+    load = partial(TokenWeightModel, list(table), np.array(list(table.values())), bias, max_tokens)
+    return ModelScorer(load, batch_size=4096)

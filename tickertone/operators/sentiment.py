@@ -13,10 +13,10 @@ from tickertone.functions.scalars import has_text, polarity
 from tickertone.functions.sql import derive, named, ratio_or_zero
 from tickertone.functions.windows import DAILY, WHOLE, Series
 from tickertone.operators import indicators
-from tickertone.operators.cleaning import NO_SECTOR, attach_sector
+from tickertone.operators.cleaning import NO_SECTOR, attach_sector, null_non_finite
 from tickertone.operators.scoring import Scorer, dated_articles
 from tickertone.operators.skew import spread
-from tickertone.schemas import BAR_KEY, NEWS_FEATURES
+from tickertone.schemas import BAR_KEY, BAR_VALUES, NEWS_FEATURES, PRICES
 
 TOTALS = ("news_article_count", "scored_count", "polarity_sum", "confidence_sum")
 
@@ -74,34 +74,60 @@ def fill_calendar(daily: DataFrame, series: Series = DAILY) -> DataFrame:
     )
 
 
-def daily_sentiment(totals: DataFrame, series: Series = DAILY) -> DataFrame:
-    """Means and counts for every calendar day from the first scored article to the last."""
+def _with_news_span(totals: DataFrame, series: Series) -> DataFrame:
+    """Add `_first` and `_last`: the series' first and last day with a scored article."""
     scored_day = f"if(scored_count > 0, {series.order}, NULL)"
-    spanned = derive(
+    return derive(
         totals,
         _first=series.over(f"min({scored_day})", WHOLE),
         _last=series.over(f"max({scored_day})", WHOLE),
     )
-    inside = spanned.where(f"{series.order} BETWEEN _first AND _last").drop("_first", "_last")
-    return fill_calendar(with_means(inside), series)
 
 
-def sentiment_change(daily: DataFrame, series: Series = DAILY) -> DataFrame:
-    """`sentiment_change`: the polarity minus the previous day's; 0 on the first day."""
-    change = f"coalesce(avg_polarity - {series.lag('avg_polarity')}, 0D)"
-    return derive(daily, sentiment_change=change)
+def daily_sentiment(totals: DataFrame, series: Series = DAILY) -> DataFrame:
+    """Means and counts for every calendar day from the first scored article to the last."""
+    inside = _with_news_span(totals, series).where(f"{series.order} BETWEEN _first AND _last")
+    return fill_calendar(with_means(inside.drop("_first", "_last")), series)
+
+
+def _polarity_sum(series: Series, from_days_back: int, to_days_back: int) -> str:
+    """The frame counts calendar days, so a day without a row is the same as one with polarity 0."""
+    days = f"RANGE BETWEEN {from_days_back} PRECEDING AND {to_days_back} PRECEDING"
+    return f"coalesce({series.over('sum(avg_polarity)', days)}, 0D)"
+
+
+def _age(series: Series, first_day: str | None) -> str:
+    return f"datediff({series.order}, {first_day or series.over(f'min({series.order})', WHOLE)})"
+
+
+def sentiment_change(
+    daily: DataFrame, series: Series = DAILY, first_day: str | None = None
+) -> DataFrame:
+    """`sentiment_change`: the polarity minus the previous calendar day's; 0 on the first day.
+
+    That is the day of the series' first row, unless a column `first_day` says otherwise.
+    """
+    change = f"avg_polarity - {_polarity_sum(series, 1, 1)}"
+    return derive(daily, sentiment_change=f"if({_age(series, first_day)} > 0, {change}, 0D)")
 
 
 def sentiment_momentum(
-    daily: DataFrame, windows: Sequence[int] = (3, 5), series: Series = DAILY
+    daily: DataFrame,
+    windows: Sequence[int] = (3, 5),
+    series: Series = DAILY,
+    first_day: str | None = None,
 ) -> DataFrame:
     """`momentum_Nd`: the mean polarity of the last N calendar days; 0 until there are N."""
-    means = {n: series.trailing("avg", "avg_polarity", n) for n in windows}
-    return derive(daily, **{f"momentum_{n}d": f"coalesce({mean}, 0D)" for n, mean in means.items()})
+    age = _age(series, first_day)
+    means = {
+        f"momentum_{n}d": f"if({age} >= {n - 1}, {_polarity_sum(series, n - 1, 0)} / {n}, 0D)"
+        for n in windows
+    }
+    return derive(daily, **means)
 
 
 def news_features(daily: DataFrame, series: Series = DAILY, carry: Sequence[str] = ()) -> DataFrame:
-    """The six news features from gapless daily means and counts."""
+    """The six news features from daily means and counts."""
     trending = sentiment_momentum(sentiment_change(daily, series), series=series)
     return trending.selectExpr(*series.keys, series.order, *NEWS_FEATURES, *carry)
 
@@ -127,15 +153,29 @@ def join_price_sentiment(prices: DataFrame, features: DataFrame) -> DataFrame:
     return joined.fillna(0, list(NEWS_FEATURES))
 
 
+def bar_and_news_days(bars: DataFrame, news: DataFrame, scorer: Scorer) -> DataFrame:
+    """One row per symbol and day with a bar or news: the clean bar, `has_bar`, counts and means.
+
+    One aggregation removes repeated bars, sums up the articles and matches the two. Works on
+    streams as well as on tables.
+    """
+    priced = derive(null_non_finite(bars, PRICES), has_bar="true")
+    events = article_totals(news, scorer).unionByName(priced, allowMissingColumns=True)
+    days = add_totals(events, **{name: f"max({name})" for name in (*BAR_VALUES, "has_bar")})
+    return with_means(derive(days, news_article_count="coalesce(news_article_count, 0L)"))
+
+
 def merged_features(bars: DataFrame, news: DataFrame, scorer: Scorer) -> DataFrame:
-    """All 46 features and the label straight from clean bars and raw news.
+    """All 46 features and the label straight from raw bars and news.
 
-    News joins the bars before the indicators widen them, so only narrow rows are shuffled, and the
-    result is partitioned by symbol for whatever follows.
+    The rows equal those of `join_price_sentiment`. It takes two shuffles of narrow rows and fills
+    in no calendar, and the result is partitioned by symbol for whatever follows.
     """
-    features = news_features(daily_sentiment(daily_totals(news, scorer)))
-    joined = spread(join_price_sentiment(bars, features), "symbol")
-    return indicators.price_features(joined, carry=NEWS_FEATURES)
+    days = _with_news_span(spread(bar_and_news_days(bars, news, scorer), "symbol"), DAILY)
+    trending = sentiment_momentum(sentiment_change(days, first_day="_first"), first_day="_first")
+    in_span = {name: f"if(date >= _first AND date <= _last, {name}, 0)" for name in NEWS_FEATURES}
+    trading_days = derive(trending.where("has_bar"), **in_span)
+    return indicators.price_features(trading_days, carry=NEWS_FEATURES)
 
 
 def filter_news_days(merged: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.sql import derive, named
 from tickertone.functions.windows import EARLIER, WHOLE, Series
-from tickertone.sources.filesystem import checkpointed
+from tickertone.session import checkpointed
 
 SLICE = "_slice"
 

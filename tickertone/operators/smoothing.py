@@ -2,22 +2,22 @@
 
 The average of span n starts at the first value and then follows e = d * e + a * x, with
 a = 2 / (n + 1) and d = 1 - a. Unrolled, that is a running sum of the values weighted by powers of
-d. The powers would leave the range of a double on a long series, so the sum restarts every few
-hundred values, and the totals of all earlier blocks are folded in. No value is left out, and the
-result agrees with the step-by-step recurrence to about 15 digits.
+d. The powers would leave the range of a double on a long series, so the sum restarts in blocks of
+some thousand values, and every earlier block whose weight is not yet zero is folded in. The result
+agrees with the step-by-step recurrence over the whole history to about 15 digits.
 """
 
 import math
 import sys
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tickertone.functions.sql import derive, double, record
-from tickertone.functions.windows import DAILY, EARLIER, SO_FAR, Series
+from tickertone.functions.sql import derive_in_steps, double, record
+from tickertone.functions.windows import DAILY, SO_FAR, Series
 
 Averages = Mapping[str, tuple[str, float]]
-"""Output column -> (SQL expression to average, span)."""
+"""Name of an average -> (SQL expression to average, span)."""
 
 _SMALLEST_WEIGHT = 1e-150
 
@@ -34,38 +34,47 @@ def memory(span: float) -> int:
 
 
 def exponential_averages(
-    frame: DataFrame, *layers: Averages, present: str = "close", series: Series = DAILY
+    frame: DataFrame,
+    layers: Sequence[Averages],
+    results: Mapping[str, str],
+    present: str = "close",
+    series: Series = DAILY,
 ) -> DataFrame:
-    """Add exponential averages. A layer may average the results of the layers before it.
+    """Add the columns `results`, which are SQL expressions over the averages in `layers`.
 
-    Rows in which `present` is null get null and leave the averages as they were.
+    A layer may average those before it. Rows in which `present` is null get null averages and
+    leave them as they were.
     """
     fastest = min(_decay(span) for layer in layers for _, span in layer.values())
     block_size = int(math.log(_SMALLEST_WEIGHT, fastest))
-    result = derive(
-        derive(frame, _seen=series.over(f"count({present})", SO_FAR)),
-        _block=f"(_seen - 1) div {block_size}",
-        _left=f"if({present} IS NULL, NULL, pmod(-_seen, {block_size}))",
-    )
+    steps = [
+        {"_seen": series.over(f"count({present})", SO_FAR)},
+        {
+            "_block": f"(_seen - 1) div {block_size}",
+            "_left": f"if({present} IS NULL, NULL, pmod(-_seen, {block_size}))",
+        },
+    ]
     for layer in layers:
-        result = _add_layer(result, layer, series, block_size)
-    return result.drop("_seen", "_block", "_left")
+        steps += _layer_steps(layer, series, block_size)
+    return derive_in_steps(frame, *steps, results)
 
 
-def _add_layer(frame: DataFrame, layer: Averages, series: Series, block_size: int) -> DataFrame:
+def _layer_steps(layer: Averages, series: Series, block_size: int) -> list[dict[str, str]]:
     """Weigh each value as seen from the end of its block, `_left` values later."""
     block = Series((*series.keys, "_block"), series.order)
-    blocks = Series(series.keys, f"_block, {series.order}")
+    reach = math.ceil(max(memory(span) for _, span in layer.values()) / block_size)
+    finished = f"_blocks{next(iter(layer))}"
     weights, sums, averages = {}, {}, {}
     for name, (value, span) in layer.items():
-        decay, weight, total = _decay(span), f"_weight_{name}", f"_sum_{name}"
+        decay, weight, total = _decay(span), f"_weight{name}", f"_sum{name}"
         share = f"if(_seen = 1, 1D, {double(2 / (span + 1))})"
         weights[weight] = f"pow({double(decay)}, _left)"
         sums[total] = block.over(f"sum({share} * ({value}) * {weight})", SO_FAR)
         fold = f"(older, block) -> (older + block.{total}) * {double(decay**block_size)}"
-        carried = f"if(_block = 0, 0D, aggregate(_finished, 0D, {fold}))"
+        carried = f"if(_block = 0, 0D, aggregate({finished}, 0D, {fold}))"
         averages[name] = f"if(_seen = 1, {value}, ({total} + {carried}) / {weight})"
     block_totals = f"if(_left = 0, {record(**{total: total for total in sums})}, NULL)"
-    summed = derive(derive(frame, **weights), **sums)
-    linked = derive(summed, _finished=blocks.over(f"collect_list({block_totals})", EARLIER))
-    return derive(linked, **averages).drop("_finished", *weights, *sums)
+    history = Series(series.keys, "_block").over(
+        f"collect_list({block_totals})", f"RANGE BETWEEN {reach} PRECEDING AND 1 PRECEDING"
+    )
+    return [weights, sums, {finished: history}, averages]

@@ -1,18 +1,15 @@
-"""A sentiment scorer learned from hand-labelled articles with MLlib."""
+"""A sentiment scorer learned from hand-labelled articles."""
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, NGram
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickertone.functions.scalars import words
 from tickertone.functions.sql import derive, named
 from tickertone.models.text import LABELS
-from tickertone.sources.filesystem import cached
-
-_LABELS = f"array{LABELS}"
+from tickertone.operators.scoring import MAX_VOCABULARY
+from tickertone.session import checkpointed
 
 
 def with_role(articles: DataFrame, test_from: dt.date) -> DataFrame:
@@ -25,49 +22,30 @@ def with_role(articles: DataFrame, test_from: dt.date) -> DataFrame:
     )
 
 
-def _hashed_terms(articles: DataFrame, buckets: int) -> DataFrame:
-    """Add `_features`: which words and word pairs occur. Pairs catch phrases like 'no growth'."""
-    worded = articles.withColumn("_words", words("full_text"))
-    paired = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(worded)
-    hasher = HashingTF(inputCol="_terms", outputCol="_features", numFeatures=buckets, binary=True)
-    return hasher.transform(derive(paired, _terms="concat(_words, _pairs)"))
-
-
-def fit_text_model(
-    labelled: DataFrame, buckets: int = 1 << 14, ridge: float = 0.02, passes: int = 20
-) -> LogisticRegressionModel | None:
-    """Fit a softmax model from `full_text` to `hand_label`; None if there is nothing to learn from."""
-    numbered = derive(labelled, _class=f"double(array_position({_LABELS}, hand_label) - 1)")
-    # Declaring the classes keeps all three in the model, also when one of them never occurs.
-    classes = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
-    examples = _hashed_terms(numbered, buckets).select("_features", "_class")
-    learner = LogisticRegression(
-        featuresCol="_features",
-        labelCol="_class",
-        probabilityCol="_probabilities",
-        family="multinomial",
-        regParam=ridge,
-        maxIter=passes,
+def fit_token_weights(labelled: DataFrame, vocabulary: int = MAX_VOCABULARY) -> DataFrame:
+    """Learn `hand_label` from `full_text` by naive Bayes, in one pass of counting.
+
+    The result is a table for `scoring.token_weight_scorer`: each word's smoothed log frequency in
+    each class, and a row with a null `token` for the classes' own shares. The model knows the
+    `vocabulary` most frequent words.
+    """
+    per_class = named(**{label: f"count_if(hand_label = '{label}') + 1" for label in LABELS})
+    tokens = labelled.select("hand_label", F.explode(words("full_text")).alias("token"))
+    counts = checkpointed(
+        tokens.groupBy("token")
+        .agg(*per_class)
+        .orderBy(F.expr(" + ".join(LABELS)).desc(), "token")
+        .limit(vocabulary)
     )
-    with cached(examples.withMetadata("_class", classes)) as examples:
-        return None if examples.isEmpty() else learner.fit(examples)
-
-
-class TrainedScorer:
-    """Scores texts with a model from `fit_text_model`. Without one, all classes are as likely."""
-
-    def __init__(self, model: LogisticRegressionModel | None):
-        self.model = model
-
-    def __call__(self, articles: DataFrame) -> DataFrame:
-        if self.model is None:
-            return derive(articles, label=f"'{LABELS[0]}'", confidence=f"1 / {len(LABELS)}")
-        judged = self.model.transform(_hashed_terms(articles, self.model.numFeatures))
-        return judged.withColumn("_shares", vector_to_array("_probabilities")).selectExpr(
-            *articles.columns,
-            f"element_at({_LABELS}, int(array_position(_shares, array_max(_shares)))) AS label",
-            "array_max(_shares) AS confidence",
-        )
+    totals = counts.agg(*named(**{label: f"coalesce(sum({label}), 1)" for label in LABELS})).first()
+    weights = counts.selectExpr(
+        "token", *(f"ln({label} / {totals[label]}) AS w_{label}" for label in LABELS)
+    )
+    shares = labelled.agg(*per_class).selectExpr(
+        "string(NULL) AS token",
+        *(f"ln({label} / ({' + '.join(LABELS)})) AS w_{label}" for label in LABELS),
+    )
+    return weights.unionByName(shares)
 
 
 def label_accuracy(scored: DataFrame) -> DataFrame:

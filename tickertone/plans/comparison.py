@@ -7,10 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators import comparison, findings, profiles
 from tickertone.schemas import EXPERIMENT, RUN, SCORES
-from tickertone.sources.filesystem import checkpointed
+from tickertone.session import checkpointed
 from tickertone.sources.tables import read_table
 from tickertone.sources.workspace import Workspace
 
+__all__ = [
+    "compare_models",
+    "comparison_report",
+    "summary_report",
+    "key_insights",
+    "attach_baseline",
+    "improvement_ranking",
+    "convergence_by_symbol",
+    "metric_summary",
+    "win_loss_tie",
+    "uplift_summary",
+    "sector_summary",
+    "convergence_summary",
+    "dataset_totals",
+    "rank_shift",
+    "top_movers",
+    "baseline_gain_correlation",
+    "gain_trend_line",
+    "metric_box_stats",
+    "metric_density",
+    "difference_histogram",
+    "improvement_matrix",
+]
+
 _SCORE_GROUP = (*EXPERIMENT, "variant", "metric")
 
 
@@ -83,6 +107,16 @@ def attach_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.attach_baseline(_results(spark, data_dir))
 
 
+def improvement_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The league table of an experiment: all its sentiment results by percent improvement."""
+    universe = read_table(spark, data_dir, "universe")
+    listed = comparison.with_listing(attach_baseline(spark, data_dir), universe)
+    return comparison.sort_report(listed, "round(improvement_pct, 6)").select(
+        *(*EXPERIMENT, "rank", "symbol", "sector", "baseline_accuracy", "sentiment_accuracy"),
+        *("improvement", "improvement_pct", "outcome"),
+    )
+
+
 def metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variant's mean metrics, spread of accuracy, and best and worst symbol."""
     usable = comparison.usable_results(_results(spark, data_dir))
@@ -105,6 +139,11 @@ def sector_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.sector_summary(_listed_pairs(spark, data_dir))
 
 
+def convergence_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, how many more epochs the sentiment model needed and how much loss it saved."""
+    return comparison.convergence_by_symbol(result_pairs(spark, data_dir))
+
+
 def convergence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many epochs the two variants needed, and the losses they reached."""
     return comparison.convergence_summary(result_pairs(spark, data_dir))

@@ -54,6 +54,13 @@ ATTACHED_BASELINE = f"""
     FROM (FROM usable WHERE variant = 'sentiment') s
     LEFT JOIN (FROM usable WHERE variant = 'baseline') b USING (experiment_id, symbol)"""
 
+IMPROVEMENT_RANKING = f"""
+    SELECT experiment_id,
+        (row_number() OVER (PARTITION BY experiment_id
+                            ORDER BY round(improvement_pct, 6) DESC, {_LISTING}))::INTEGER AS rank,
+        symbol, sector, baseline_accuracy, sentiment_accuracy, improvement, improvement_pct, outcome
+    FROM ({ATTACHED_BASELINE}) LEFT JOIN universe USING (symbol)"""
+
 METRIC_SUMMARY = f"""
     SELECT experiment_id, variant, count(*) AS symbols, avg(accuracy) AS avg_accuracy,
         avg(precision) AS avg_precision, avg(recall) AS avg_recall, avg(f1_score) AS avg_f1,
@@ -86,6 +93,11 @@ SECTOR_SUMMARY = f"""
             ::INTEGER AS place
     FROM ({_PAIRS}) WHERE sector IS NOT NULL GROUP BY experiment_id, sector"""
 
+CONVERGENCE_BY_SYMBOL = f"""
+    SELECT experiment_id, symbol, baseline_epochs, sentiment_epochs, baseline_loss, sentiment_loss,
+        sentiment_epochs - baseline_epochs AS extra_epochs, -loss_diff AS loss_reduction
+    FROM ({_PAIRS})"""
+
 CONVERGENCE_SUMMARY = f"""
     SELECT experiment_id, count(*) AS pairs,
         avg(baseline_epochs) AS baseline_epochs_mean,

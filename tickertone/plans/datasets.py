@@ -1,21 +1,49 @@
 """Jobs that prepare model input: sequences, the chronological split and scaling."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.operators import indicators, samples
+from tickertone.operators import samples
 from tickertone.plans.merged import merged_rows
-from tickertone.plans.prices import daily_series
+from tickertone.plans.prices import price_feature_rows
 from tickertone.schemas import ALL_FEATURES, BAR_KEY
+from tickertone.session import cached
 from tickertone.sources.workspace import Workspace
 
+__all__ = [
+    "sequence_samples",
+    "chronological_split",
+    "class_balance",
+    "fit_scaler",
+    "scaled_features",
+]
+
 
 def marked_rows(features: DataFrame, names: Sequence[str] = ALL_FEATURES) -> DataFrame:
     """A feature table as vectors, marked with the split that each row belongs to."""
     return samples.mark_splits(samples.assemble_features(features, names))
 
 
+@dataclass(frozen=True)
+class TrainingData:
+    """Split-marked feature vectors, their scaler, and the vectors after scaling."""
+
+    rows: DataFrame
+    scaler: DataFrame
+    scaled: DataFrame
+
+
+@contextmanager
+def prepared(features: DataFrame, names: Sequence[str] = ALL_FEATURES) -> Iterator[TrainingData]:
+    """Training data from a feature table, computed once for all that happens in the block."""
+    with cached(marked_rows(features, names)) as rows, cached(samples.fit_scaler(rows)) as scaler:
+        scaled = samples.apply_scaler(rows, scaler)
+        yield TrainingData(rows, samples.name_features(scaler, names), scaled)
+
+
 def sequence_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's label with the unscaled 46-feature vectors of the ten rows before it."""
     rows = samples.assemble_features(merged_rows(spark, data_dir), ALL_FEATURES)
@@ -24,7 +52,7 @@ def sequence_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's samples in time order: the first 80% train, the rest test."""
-    return samples.chronological_split(indicators.price_features(daily_series(spark, data_dir)))
+    return samples.chronological_split(price_feature_rows(spark, data_dir))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +67,8 @@ def fit_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return Workspace(spark, output_dir).store("scaler", samples.name_features(scaler, ALL_FEATURES))
 
 
-def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feature row, standardised with its symbol's training means and deviations."""
-    rows = marked_rows(merged_rows(spark, data_dir))
-    return samples.apply_scaler(rows, samples.fit_scaler(rows)).select(*BAR_KEY, "features", "target")
+def scaled_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every feature row, standardised with its symbol's training means and deviations."""
+    with prepared(merged_rows(spark, data_dir)) as data:
+        scaled = data.scaled.select(*BAR_KEY, "features", "target")
+        return Workspace(spark, output_dir).store("scaled_features", scaled)

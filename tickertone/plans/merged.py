@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators import quality, sentiment
-from tickertone.operators.cleaning import clean_bars, first_rows
+from tickertone.operators.cleaning import first_rows
 from tickertone.operators.scoring import Scorer
 from tickertone.operators.skew import spread
 from tickertone.plans import news, prices
@@ -14,41 +14,32 @@ from tickertone.schemas import (
     NEWS_FEATURE_TABLE,
     NEWS_FEATURES,
 )
+from tickertone.session import default_setting
 from tickertone.sources.tables import read_table
 from tickertone.sources.workspace import Workspace
 
+__all__ = [
+    "merged_features",
+    "merge_summary",
+    "first_news_days",
+    "describe_sentiment_features",
+    "approx_feature_quartiles",
+    "sentiment_return_correlation",
+    "direction_by_news_tone",
+]
+
 MERGED = "merged_features"
 
 
 def merged_rows(spark: SparkSession, data_dir: str, scorer: Scorer | None = None) -> DataFrame:
     """The merged table as one plan over the inputs, with nothing stored on the way."""
     return sentiment.merged_features(
-        clean_bars(read_table(spark, data_dir, "bars")),
+        read_table(spark, data_dir, "bars"),
         news.news_to_score(spark, data_dir),
         scorer or news.lexicon_scorer(spark, data_dir),
     )
 
 
-def store_merged_features(
-    workspace: Workspace, data_dir: str, scorer: Scorer | None = None, per_symbol: bool = False
-) -> DataFrame:
-    """Join the two stored feature tables, which are built if missing, and write the result.
-
-    A missing value or a changed row count stops the job before the table counts as written.
-    """
-    if not workspace.is_complete(prices.PRICE_TABLE):
-        prices.store_price_features(workspace, data_dir)
-    if not workspace.is_complete(news.FEATURE_TABLE):
-        news.store_sentiment_features(workspace, data_dir, scorer)
-    merged = quality.checked_merge(
-        prices.stored_price_features(workspace),
-        workspace.read(news.FEATURE_TABLE, NEWS_FEATURE_TABLE),
-    )
-    if per_symbol:
-        return workspace.store(MERGED, spread(merged, "symbol"), folders=["symbol"])
-    return workspace.store(MERGED, merged)
-
-
 def merged_features(
     spark: SparkSession,
     data_dir: str,
@@ -56,8 +47,24 @@ def merged_features(
     scorer: Scorer | None = None,
     per_symbol: bool = True,
 ) -> DataFrame:
-    """Store the model input: every trading day's price features, label and news features."""
-    return store_merged_features(Workspace(spark, output_dir), data_dir, scorer, per_symbol)
+    """Store the model input: every trading day's price features, label and news features.
+
+    Joins the two stored feature tables, which are built if the output folder lacks them. A missing
+    value or a changed row count stops the job before the table counts as written.
+    """
+    workspace = Workspace(spark, output_dir)
+    if not workspace.is_complete(prices.PRICE_TABLE):
+        workspace.write(prices.PRICE_TABLE, prices.price_feature_rows(spark, data_dir))
+    if not workspace.is_complete(news.FEATURE_TABLE):
+        days = news.sentiment_days(spark, data_dir, scorer)
+        workspace.write(news.FEATURE_TABLE, sentiment.news_features(days))
+    merged = quality.checked_merge(
+        spread(prices.stored_price_features(workspace), "symbol"),
+        spread(workspace.read(news.FEATURE_TABLE, NEWS_FEATURE_TABLE), "symbol"),
+    )
+    # Lets the join use the partitioning by symbol, so the wide rows are shuffled only once.
+    with default_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", False):
+        return workspace.store(MERGED, merged, folders=["symbol"] if per_symbol else [])
 
 
 def merge_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,6 @@ Where a job takes a `scorer`, the default is the word list in the `lexicon` tabl
 import datetime as dt
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.models.text import ExportedTransformer
@@ -14,10 +13,23 @@ from tickertone.operators import quality, scoring, sentiment, text_training
 from tickertone.operators.cleaning import filter_blank_text
 from tickertone.operators.scoring import Scorer
 from tickertone.operators.skew import spread
-from tickertone.schemas import DAILY_SENTIMENT_TABLE, NEWS_FEATURE_TABLE
+from tickertone.schemas import DAILY_SENTIMENT_TABLE
 from tickertone.sources.tables import read_table
 from tickertone.sources.workspace import Workspace
 
+__all__ = [
+    "score_news",
+    "score_news_with_model",
+    "score_news_transformer",
+    "train_news_scorer",
+    "daily_article_counts",
+    "daily_sentiment",
+    "sentiment_features",
+    "sector_daily_sentiment",
+    "approx_news_coverage",
+    "symbol_input_status",
+]
+
 DAILY_TABLE = "daily_sentiment"
 FEATURE_TABLE = "sentiment_features"
 SCORER_TEST_START = dt.date(2023, 7, 1)
@@ -77,12 +89,11 @@ def train_news_scorer(
     workspace = Workspace(spark, output_dir)
     news = text_training.with_role(news_to_score(spark, data_dir), test_from)
     lessons = filter_blank_text(scoring.dated_articles(news.where("role = 'train'")))
-    model = text_training.fit_text_model(
+    model = text_training.fit_token_weights(
         lessons.select("article_id", "full_text", "hand_label").distinct()
     )
-    if model is not None:
-        model = LogisticRegressionModel.load(workspace.save_model("news_scorer", model))
-    scored = scoring.score_articles(news, text_training.TrainedScorer(model))
+    scorer = scoring.token_weight_scorer(workspace.store("news_scorer", model), max_tokens=None)
+    scored = scoring.score_articles(news, scorer)
     # Copies of an article score alike, so they can go once the text has been left behind.
     verdicts = scored.select("article_id", "symbol", "role", *_SCORES, "hand_label").distinct()
     stored = workspace.store("trained_scores", verdicts)
@@ -95,59 +106,57 @@ def daily_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.fill_calendar(sentiment.daily_article_count(read_table(spark, data_dir, "news")))
 
 
-def store_daily_sentiment(
-    workspace: Workspace, data_dir: str, scorer: Scorer | None = None, per_symbol: bool = False
+def sentiment_days(spark: SparkSession, data_dir: str, scorer: Scorer | None = None) -> DataFrame:
+    """Each symbol's gapless daily means and counts, partitioned by symbol."""
+    scorer = scorer or lexicon_scorer(spark, data_dir)
+    totals = sentiment.daily_totals(news_to_score(spark, data_dir), scorer)
+    return sentiment.daily_sentiment(spread(totals, "symbol"))
+
+
+def daily_sentiment(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scorer: Scorer | None = None,
+    per_symbol: bool = True,
 ) -> DataFrame:
-    """Write the daily sentiment table, the undated articles, and a status for every symbol."""
-    spark = workspace.spark
-    totals = sentiment.daily_totals(
-        news_to_score(spark, data_dir), scorer or lexicon_scorer(spark, data_dir)
-    )
-    daily = sentiment.daily_sentiment(spread(totals, "symbol")).select(*DAILY_SENTIMENT_TABLE.names)
-    stored = workspace.store(DAILY_TABLE, daily, folders=["symbol"] if per_symbol else [])
+    """Store each symbol's mean polarity and confidence for every calendar day of its news.
+
+    Articles without a time are set aside. A report counts them, and names the symbols that were
+    processed and those without usable text.
+    """
+    workspace = Workspace(spark, output_dir)
     news = read_table(spark, data_dir, "news")
     workspace.write("undated_news", news.where("ts IS NULL"))
     workspace.write("daily_sentiment_symbols", quality.news_status(news), "csv")
-    return stored
+    daily = sentiment_days(spark, data_dir, scorer).select(*DAILY_SENTIMENT_TABLE.names)
+    return workspace.store(DAILY_TABLE, daily, folders=["symbol"] if per_symbol else [])
 
 
-def daily_sentiment(
+def sentiment_features(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     scorer: Scorer | None = None,
     per_symbol: bool = True,
 ) -> DataFrame:
-    """Store each symbol's mean polarity and confidence for every calendar day of its news."""
-    return store_daily_sentiment(Workspace(spark, output_dir), data_dir, scorer, per_symbol)
-
+    """Store the six daily news features: two means, the article count, change and momentums.
 
-def store_sentiment_features(
-    workspace: Workspace, data_dir: str, scorer: Scorer | None = None, per_symbol: bool = False
-) -> DataFrame:
-    """Write the news feature table from the stored daily sentiment, which is built if missing."""
+    The means come from the stored daily sentiment, which is built if the output folder has none.
+    Symbols that lack it, or lack raw news, are skipped and reported.
+    """
+    workspace = Workspace(spark, output_dir)
     if not workspace.is_complete(DAILY_TABLE):
-        store_daily_sentiment(workspace, data_dir, scorer)
+        means = sentiment_days(spark, data_dir, scorer).select(*DAILY_SENTIMENT_TABLE.names)
+        workspace.write(DAILY_TABLE, means)
     daily = workspace.read(DAILY_TABLE, DAILY_SENTIMENT_TABLE)
-    news = read_table(workspace.spark, data_dir, "news")
+    news = read_table(spark, data_dir, "news")
     inputs = quality.pair_inputs(sentiment=daily, news=news)
     status = workspace.store("sentiment_feature_symbols", inputs, "csv")
     paired = daily.join(status.where("status = 'no_news'"), "symbol", "left_anti")
     counted = sentiment.join_sentiment_counts(paired, sentiment.daily_article_count(news))
     features = sentiment.news_features(spread(counted, "symbol"))
-    workspace.write(FEATURE_TABLE, features, folders=["symbol"] if per_symbol else [])
-    return workspace.read(FEATURE_TABLE, NEWS_FEATURE_TABLE)
-
-
-def sentiment_features(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    scorer: Scorer | None = None,
-    per_symbol: bool = True,
-) -> DataFrame:
-    """Store the six daily news features: two means, the article count, change and momentums."""
-    return store_sentiment_features(Workspace(spark, output_dir), data_dir, scorer, per_symbol)
+    return workspace.store(FEATURE_TABLE, features, folders=["symbol"] if per_symbol else [])
 
 
 def sector_daily_sentiment(

@@ -9,6 +9,24 @@ from tickertone.schemas import BAR_KEY, BAR_VALUES, PRICE_FEATURE_TABLE, PRICE_F
 from tickertone.sources.tables import read_table
 from tickertone.sources.workspace import Workspace
 
+__all__ = [
+    "lagged_returns",
+    "price_changes",
+    "rolling_volatility",
+    "volume_features",
+    "moving_averages",
+    "exponential_averages",
+    "relative_strength",
+    "macd_lines",
+    "bollinger_bands",
+    "next_day_target",
+    "price_features",
+    "feature_row_attrition",
+    "null_profile",
+    "candles_to_daily_bars",
+    "intraday_macd",
+]
+
 PRICE_TABLE = "price_features"
 
 
@@ -77,32 +95,36 @@ def next_day_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.next_day_target(daily_series(spark, data_dir)).drop(*BAR_VALUES)
 
 
-def store_price_features(workspace: Workspace, data_dir: str, per_symbol: bool = False) -> None:
-    """Write the price feature table, and a report of what it kept of each symbol's bars."""
-    features = indicators.price_features(daily_series(workspace.spark, data_dir))
-    stored = workspace.store(PRICE_TABLE, features, folders=["symbol"] if per_symbol else [])
-    attrition = quality.row_attrition(read_table(workspace.spark, data_dir, "bars"), stored)
-    workspace.write("price_feature_rows", attrition, "csv")
+def price_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price feature table as a plan over the bars, partitioned by symbol."""
+    return indicators.price_features(daily_series(spark, data_dir))
 
 
 def stored_price_features(workspace: Workspace) -> DataFrame:
     """The stored price feature table."""
+    stored = workspace.read(PRICE_TABLE, PRICE_FEATURE_TABLE, folders=["symbol"])
     # A refresh that leaves a symbol without rows puts one undated row in its folder.
-    return workspace.read(PRICE_TABLE, PRICE_FEATURE_TABLE).where("date IS NOT NULL")
+    return stored.where("date IS NOT NULL")
 
 
 def price_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, per_symbol: bool = True
 ) -> DataFrame:
-    """Store the 40 price, volume and technical features and the label of every complete bar."""
+    """Store the 40 price, volume and technical features and the label of every complete bar.
+
+    A report records each symbol's rows before and after cleaning, and its up and down labels.
+    """
     workspace = Workspace(spark, output_dir)
-    store_price_features(workspace, data_dir, per_symbol)
-    return stored_price_features(workspace)
+    features = price_feature_rows(spark, data_dir)
+    stored = workspace.store(PRICE_TABLE, features, folders=["symbol"] if per_symbol else [])
+    attrition = quality.row_attrition(read_table(spark, data_dir, "bars"), stored)
+    workspace.write("price_feature_rows", attrition, "csv")
+    return stored
 
 
 def feature_row_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, how many bars the feature table drops and how the remaining labels split."""
-    features = indicators.price_features(daily_series(spark, data_dir))
+    features = price_feature_rows(spark, data_dir)
     return quality.row_attrition(read_table(spark, data_dir, "bars"), features)
 
 

@@ -3,13 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators import checkpoints, evaluation, history, quality
+from tickertone.plans.datasets import prepared
 from tickertone.plans.merged import merged_rows
-from tickertone.plans.training import prepared
 from tickertone.schemas import EXPERIMENT, RUN, VARIANTS
 from tickertone.sources.keyed_table import KeyedTable
 from tickertone.sources.tables import read_table
 from tickertone.sources.workspace import Workspace
 
+__all__ = [
+    "best_model_store",
+    "predict_from_checkpoints",
+    "training_history_flags",
+    "early_stopping",
+    "classification_metrics",
+    "confusion_matrix",
+    "classification_report",
+    "prediction_diagnostics",
+    "assemble_run_results",
+]
+
 
 def offer_models(workspace: Workspace, saved: DataFrame) -> DataFrame:
     """Offer saved models to the model table, and return the table afterwards.

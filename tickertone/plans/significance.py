@@ -9,6 +9,14 @@ from tickertone.plans.comparison import result_pairs
 from tickertone.schemas import EXPERIMENT, SCORES
 from tickertone.sources.tables import read_table
 
+__all__ = [
+    "paired_t_test",
+    "wilcoxon_test",
+    "sign_test",
+    "significance_report",
+    "sample_loss_tests",
+]
+
 _PER_METRIC = (*EXPERIMENT, "metric")
 
 

@@ -11,6 +11,14 @@ from tickertone.sources.workspace import Workspace
 from tickertone.streaming import live
 from tickertone.streaming.inbox import backfill
 
+__all__ = [
+    "stream_daily_sentiment",
+    "stream_price_indicators",
+    "stream_bars_with_news",
+    "stream_candle_rollup",
+    "stream_prediction_metrics",
+]
+
 
 def stream_daily_sentiment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertone.functions.parsing import unescape
+from tickertone.functions.sql import derive
 from tickertone.schemas import INPUT_TABLES, STRING, schema
 from tickertone.sources import filesystem
+from tickertone.sources.tables import batched_listing
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,8 @@ class Feed:
 NEWS_FEED = Feed(INPUT_TABLES["news"], ".parquet.gz")
 CANDLE_FEED = Feed(INPUT_TABLES["candles"], "/EQ.parquet.gz")
 
+_NAMELESS = "(empty)"
+
 
 def scan_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     """All of a feed's rows with their symbol. `root` is any URI that Hadoop is configured for."""
@@ -40,11 +44,14 @@ def scan_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     reader = spark.read.schema(in_files).options(
         recursiveFileLookup=True, pathGlobFilter="*" + posixpath.basename(feed.path_ending)
     )
-    with filesystem.batched_listing(spark):
+    with batched_listing(spark):
         files = reader.parquet(root)
-    path = unescape(F.col("_metadata.file_path"))
-    name = F.regexp_extract(path, f"([^/]*){re.escape(feed.path_ending)}$", 1)
-    return files.withColumn("symbol", unescape(name)).selectExpr(*feed.rows.names)
+    stem = f"left(_metadata.file_path, length(_metadata.file_path) - {len(feed.path_ending)})"
+    named_files = derive(files, symbol=f"substring_index({stem}, '/', -1)")
+    # The path is a URI, so a name that was escaped when it was published is escaped twice.
+    name = F.col("symbol")
+    symbol = F.when(name.contains("%"), unescape(unescape(name))).when(name == _NAMELESS, "")
+    return named_files.withColumn("symbol", symbol.otherwise(name)).selectExpr(*feed.rows.names)
 
 
 def publish_feed(rows: DataFrame, root: str, feed: Feed) -> int:
@@ -79,4 +86,5 @@ def publish_feed(rows: DataFrame, root: str, feed: Feed) -> int:
 
 def _file_name(symbol: str) -> str:
     """The symbol with what a file name cannot hold escaped, and a start that would hide it."""
-    return re.sub(r"^[._]", lambda start: f"%{ord(start[0]):02X}", quote(symbol, safe="&"))
+    escaped = quote(symbol, safe="&") or _NAMELESS
+    return re.sub(r"^[._]", lambda start: f"%{ord(start[0]):02X}", escaped)

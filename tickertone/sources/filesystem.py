@@ -1,13 +1,6 @@
-"""Folder look-ups on any file system that Spark can reach, and the cluster's shared folder."""
+"""Folder look-ups on any file system that Spark can reach."""
 
-import tempfile
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -57,56 +50,3 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     return [status.getPath().toString() for status in _glob(spark, pattern)]
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all machines can reach, as named by `spark.checkpoint.dir`.
-
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tickertone-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def fresh_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder."""
-    return join(shared_folder(spark), f"tickertone-{uuid.uuid4().hex}")
-
-
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once and keep its rows in the shared folder, safe from executor loss."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep `frame` on the executors while several outputs are written from it.
-
-    Its lineage stays, so Spark recomputes what a lost executor held.
-    """
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
-
-
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """List folders with one task per core; by default Spark starts one task per folder."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)

@@ -1,18 +1,22 @@
 """The input tables: `NAME.parquet` in one data folder, checked against their declared schemas."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickertone.schemas import INPUT_TABLES
+from tickertone.functions.sql import finite
+from tickertone.schemas import DOUBLE, INPUT_TABLES
+from tickertone.session import default_setting
 from tickertone.sources import filesystem
 
 # Stored type and declared type, where the conversion loses nothing.
 _WIDENINGS = {("int", "bigint"), ("float", "double"), ("array<float>", "array<double>")}
 _SMALL_BYTES_PER_CORE = 4 << 20
+_GUESS_FOLDER_TYPES = "spark.sql.sources.partitionColumnTypeInference.enabled"
 
 
 class SchemaError(ValueError):
@@ -38,6 +42,12 @@ def conform(frame: DataFrame, declared: StructType, name: str) -> DataFrame:
     return frame.selectExpr(*columns)
 
 
+def batched_listing(spark: SparkSession) -> AbstractContextManager:
+    """List folders with one task per core; by default Spark starts one task per folder."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return default_setting(spark, setting, spark.sparkContext.defaultParallelism)
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, *, all_cores: bool = False
 ) -> DataFrame:
@@ -55,6 +65,23 @@ def read_table(
     return table
 
 
+def scan_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """Headered CSV files from other tools, which may hold multi-line text and further columns.
+
+    The declared columns are found by name. A cell that does not fit its type, and a number that is
+    not finite, becomes null.
+    """
+    with batched_listing(spark), default_setting(spark, _GUESS_FOLDER_TYPES, False):
+        texts = spark.read.csv(str(path), header=True, multiLine=True, escape='"', enforceSchema=False)
+    present = {name.lower() for name in texts.columns}
+    if missing := [name for name in declared.names if name.lower() not in present]:
+        raise SchemaError(f"{path} lacks the columns {', '.join(missing)}")
+    typed = {f: f"try_cast(`{f.name}` AS {f.dataType.simpleString()})" for f in declared}
+    return texts.selectExpr(
+        *(f"{finite(sql) if f.dataType == DOUBLE else sql} AS `{f.name}`" for f, sql in typed.items())
+    )
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], declared: StructType) -> DataFrame:
     """A few local rows, such as a model's weights, as a DataFrame that needs no Python worker."""
     records = [dict(zip(declared.names, row, strict=True)) for row in rows]

@@ -6,23 +6,30 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickertone.session import fresh_folder
 from tickertone.sources import filesystem
-from tickertone.sources.tables import conform
+from tickertone.sources.tables import batched_listing, conform
 
 # With these options any text, and times to the microsecond, come back as they were written.
-FORMAT_OPTIONS = {
-    "parquet": {},
+_CSV = {"header": True, "escape": '"', "lineSep": "\n"}
+WRITE_OPTIONS = {
     "json": {"ignoreNullFields": False},
     "csv": {
-        "header": True,
-        "multiLine": True,
-        "escape": '"',
-        "lineSep": "\n",
+        **_CSV,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     },
 }
+# An empty cell is null in any case. Naming another null keeps a quoted empty cell as empty text.
+READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": "\uffff"}}
+
+
+def _parquet_encodings(frame: DataFrame) -> dict[str, bool]:
+    """Dictionaries for text only. Features hardly repeat, and trying triples the writing time."""
+    setting = "parquet.enable.dictionary"
+    texts = [name for name, kind in frame.dtypes if kind == "string"]
+    return {setting: False} | {f"{setting}#{name}": True for name in texts}
 
 
 class Workspace:
@@ -33,7 +40,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root) if root else filesystem.fresh_folder(spark)
+        self.root = str(root) if root else fresh_folder(spark)
 
     def path(self, *names: str) -> str:
         """Where the named table lies."""
@@ -60,24 +67,29 @@ class Workspace:
     ) -> DataFrame:
         """Write `frame` and return it as read back from the files."""
         self.write(name, frame, fmt, folders=folders)
-        return self.read(name, frame.schema, fmt)
+        return self.read(name, frame.schema, fmt, folders=folders)
 
-    def read(self, name: str, declared: StructType, fmt: str = "parquet") -> DataFrame:
-        """The table with its declared schema, whether or not it is split into sub-folders."""
-        reader = self.spark.read.format(fmt).schema(declared).options(**FORMAT_OPTIONS[fmt])
-        with filesystem.batched_listing(self.spark):
+    def read(
+        self, name: str, declared: StructType, fmt: str = "parquet", *, folders: Sequence[str] = ()
+    ) -> DataFrame:
+        """The table with its declared schema. `folders` are the columns it may be split by."""
+        reader = self.spark.read.format(fmt).schema(declared).options(**READ_OPTIONS.get(fmt, {}))
+        with batched_listing(self.spark):
             table = reader.load(self.path(name))
-        return table.selectExpr(*(f"`{column}`" for column in declared.names))
+        # Spark reads the folder of the empty string as null.
+        return table.selectExpr(
+            *(f"coalesce({c}, '') AS {c}" if c in folders else f"`{c}`" for c in declared.names)
+        )
 
     def verify(self, name: str, declared: StructType) -> DataFrame:
         """Like `read`, after checking that the Parquet files really hold the declared columns."""
-        with filesystem.batched_listing(self.spark):
-            has_rows = not self.read(name, declared).isEmpty()
-            if has_rows:
-                # The symbol may be a folder name, which has no stored type.
-                in_files = StructType([field for field in declared if field.name != "symbol"])
+        table = self.read(name, declared)
+        if not table.isEmpty():
+            # The symbol may be a folder name, which has no stored type.
+            in_files = StructType([field for field in declared if field.name != "symbol"])
+            with batched_listing(self.spark):
                 conform(self.spark.read.parquet(self.path(name)), in_files, name)
-        return self.read(name, declared)
+        return table
 
     def save_model(self, name: str, model: MLWritable) -> str:
         """Save an MLlib model as the next numbered version of `name`, and return its path."""
@@ -91,7 +103,8 @@ class Workspace:
         self, name: str, frame: DataFrame, fmt: str, folders: Sequence[str], scope: str
     ) -> None:
         self._refuse_foreign_files(name)
-        writer = frame.write.format(fmt).options(**FORMAT_OPTIONS[fmt]).partitionBy(*folders)
+        options = _parquet_encodings(frame) if fmt == "parquet" else WRITE_OPTIONS[fmt]
+        writer = frame.write.format(fmt).options(**options).partitionBy(*folders)
         writer.mode("overwrite").option("partitionOverwriteMode", scope).save(self.path(name))
 
     def _refuse_foreign_files(self, name: str) -> None:

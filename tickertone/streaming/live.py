@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickertone.functions.sql import derive, finite, named
+from tickertone.functions.sql import derive, named
 from tickertone.functions.windows import DAILY
 from tickertone.operators import candles, evaluation, indicators, sentiment
 from tickertone.operators.cleaning import clean_bars
@@ -106,18 +106,9 @@ def bars_with_news(
     Both streams feed one aggregate, which keeps a few numbers per symbol and day where a join
     would keep every article. A day shows once its bar is in.
     """
-    priced = bars.selectExpr(*BAR_KEY, f"{finite('close')} AS close", "volume", "true AS has_bar")
-    events = sentiment.article_totals(news, scorer).unionByName(priced, allowMissingColumns=True)
-    days = sentiment.add_totals(
-        events, close="max(close)", volume="max(volume)", has_bar="max(has_bar)"
-    )
-    matched = sentiment.with_means(days.where("has_bar")).selectExpr(
-        *BAR_KEY,
-        "close",
-        "volume",
-        "coalesce(news_article_count, 0) AS news_article_count",
-        "avg_polarity",
-        "avg_confidence",
+    days = sentiment.bar_and_news_days(bars, news, scorer)
+    matched = days.where("has_bar").select(
+        *BAR_KEY, "close", "volume", "news_article_count", "avg_polarity", "avg_confidence"
     )
     return keep_current(matched, BAR_KEY, workspace, "live_bars_with_news", interval)
 
