@@ -60,11 +60,12 @@ EARLY_STOPPING = f"""
         bests[best_step] AS best_value
     FROM ends"""
 
+# Parquet statistics leave NaN out, and DuckDB skips numeric tests that they seem to settle.
 JUDGED_PREDICTIONS = """
     SELECT *, (prob > 0.5)::INTEGER AS pred,
         -ln(greatest(if(target = 1, prob, 1 - prob), exp(-100))) AS row_loss
     FROM (SELECT DISTINCT * FROM predictions)
-    WHERE target IN (0, 1) AND prob BETWEEN 0 AND 1 AND NOT isnan(prob)"""
+    WHERE target IN (0, 1) AND prob BETWEEN 0 AND 1 AND prob::VARCHAR != 'nan'"""
 
 CLASSIFICATION_METRICS = f"""
     SELECT {_RUN}, count(*) AS samples,
