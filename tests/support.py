@@ -129,4 +129,6 @@ def assert_same_rows(
     assert got.num_rows == wanted.num_rows
     got, wanted = _in_order(got), _in_order(wanted)
     for name in got.column_names:
-        _assert_same_values(name, got[name].combine_chunks(), wanted[name].combine_chunks(), tolerance)
+        _assert_same_values(
+            name, got[name].combine_chunks(), wanted[name].combine_chunks(), tolerance
+        )

@@ -55,6 +55,7 @@ JOBS_AND_SQL = [
     (news.approx_news_coverage, news_sql.NEWS_COVERAGE),
     (news.symbol_input_status, news_sql.SYMBOL_INPUT_STATUS),
     (merged.merged_features, merged_sql.MERGED_FEATURES),
+    (merged.export_merged_csv, merged_sql.MERGED_FEATURES),
     (merged.merge_summary, merged_sql.MERGE_SUMMARY),
     (merged.first_news_days, merged_sql.FIRST_NEWS_DAYS),
     (merged.describe_sentiment_features, merged_sql.SENTIMENT_FEATURE_DESCRIPTION),

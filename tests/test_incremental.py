@@ -42,11 +42,17 @@ def stopped_before_writing(table):
 
 def download(symbol, hour, *lines):
     content = "\n".join(["Price,Close,High,Low,Open,Volume", "Ticker", "Date", *lines])
-    return {"path": f"{hour}/{symbol}_daily_data.csv", "fetched_at": at(99, hour * 60), "content": content}
+    return {
+        "path": f"{hour}/{symbol}_daily_data.csv",
+        "fetched_at": at(99, hour * 60),
+        "content": content,
+    }
 
 
 def test_downloads_can_come_in_any_order_and_twice(spark, tmp_path):
-    stored = [{"symbol": "A", "date": day(n), "close": close} for n, close in enumerate([1, 2, NAN, 4])]
+    stored = [
+        {"symbol": "A", "date": day(n), "close": close} for n, close in enumerate([1, 2, NAN, 4])
+    ]
     bars = input_frame(spark, "bars", stored)
     early = download("A", 1, f"{day(1)},9", f"{day(2)}", f"{day(3)},4", f"{day(4)},5")
     late = download("A", 2, f"{day(1)},2", f"{day(3)},7", f"{day(3)},", f"{day(4)},6")
@@ -73,7 +79,7 @@ def test_a_stopped_refresh_is_repeated_and_touches_only_changed_symbols(spark, t
     with stopped_before_writing("bar_store"):
         refresh.refresh_price_features(spark, data_dir, output)
     untouched = list(output.glob("price_features/symbol=SAME/*.parquet"))
-    with stopped_before_writing("refreshed_symbols"):
+    with stopped_before_writing("price_features/_refreshed"):
         refresh.refresh_price_features(spark, data_dir, output)
 
     expected = duckdb_over(data_dir).sql(refresh_sql.REFRESHED_PRICE_FEATURES).to_arrow_table()
@@ -83,9 +89,15 @@ def test_a_stopped_refresh_is_repeated_and_touches_only_changed_symbols(spark, t
     assert untouched and all(file.exists() for file in untouched)
 
 
-def test_a_delivery_of_news_counts_once_and_only_its_own_articles_are_scored(spark, workspace, tmp_path):
-    news = articles(*(("A", at(number), "gain") for number in (10, 10, 40, 3)), ("A", at(10), "weak"))
-    first, late, later = (input_frame(spark, "news", part) for part in (news[:3], news[3:4], news[4:]))
+def test_a_delivery_of_news_counts_once_and_only_its_own_articles_are_scored(
+    spark, workspace, tmp_path
+):
+    news = articles(
+        *(("A", at(number), "gain") for number in (10, 10, 40, 3)), ("A", at(10), "weak")
+    )
+    first, late, later = (
+        input_frame(spark, "news", part) for part in (news[:3], news[3:4], news[4:])
+    )
     lexicon, scored = LexiconScorer(input_frame(spark, "lexicon", LEXICON)), []
 
     def counting_scorer(texts):
@@ -121,14 +133,17 @@ def test_a_stored_model_gives_way_only_to_a_better_sound_one(spark, workspace):
         "unknown_variant": {"variant": "Baseline"},
         "wrong_size": {"variant": "sentiment"},
     }
-    assert offer(*({"checkpoint_id": 9, "val_acc": 1, **flaw} for flaw in defects.values())) == [4, 3]
+    flawed = [{"checkpoint_id": 9, "val_acc": 1, **flaw} for flaw in defects.values()]
+    assert offer(*flawed) == [4, 3]
     set_aside = spark.read.parquet(workspace.path("unsound_models"))
     assert column(set_aside, "defect", "defect") == list(defects)
 
 
-def test_a_stopped_study_resumes_and_gives_the_same_rows(spark, small_data_dir, workspace):
+def test_a_stopped_study_resumes_and_gives_the_same_rows(
+    spark, small_data_dir, workspace, tmp_path
+):
     unbroken = full_study(spark, small_data_dir).toArrow()
-    assert unbroken.num_rows and unbroken.drop_columns("sector").drop_null().num_rows == unbroken.num_rows
+    assert unbroken.drop_columns("sector").drop_null().num_rows == unbroken.num_rows > 0
 
     study = Study(workspace, small_data_dir)
     stages = list(study.stages())
@@ -141,8 +156,16 @@ def test_a_stopped_study_resumes_and_gives_the_same_rows(spark, small_data_dir,
     assert study.run() == []
 
     assert_same_rows(full_study(spark, small_data_dir, workspace.root), unbroken, 0)
-    for output in ("baseline_models", "sentiment_results", "comparison", "comparison_report", "summary"):
+    for output in (
+        "baseline_models",
+        "sentiment_results",
+        "comparison",
+        "comparison_report",
+        "summary",
+    ):
         assert workspace.is_complete(output)
+    with pytest.raises(ValueError, match="study of other input"):
+        full_study(spark, write_inputs(tmp_path / "other"), workspace.root)
 
 
 def test_a_study_checks_its_inputs_before_it_writes(spark, tmp_path):

@@ -27,10 +27,10 @@ def series(spark, closes=(), volumes=()):
 
 
 def stepwise_average(values, span):
-    state, averages = None, []
+    share, state, averages = 2 / (span + 1), None, []
     for value in values:
         if value is not None:
-            state = value if state is None else (1 - 2 / (span + 1)) * state + 2 / (span + 1) * value
+            state = value if state is None else (1 - share) * state + share * value
         averages.append(None if value is None else state)
     return averages
 

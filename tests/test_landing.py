@@ -44,14 +44,18 @@ def parsed(spark, parse, texts):
 
 def test_only_plain_finite_numbers_are_numbers(spark):
     cases = {" 1.5 ": 1.5, "-.5": -0.5, "+2.": 2, "1e3": 1000, "1E-2": 0.01}
-    cases |= dict.fromkeys(["", ".", "NaN", "inf", "1e999", "1d", "0x1p3", "1 2", "\t1", "1\n", "١"])
+    cases |= dict.fromkeys(
+        ["", ".", "NaN", "inf", "1e999", "1d", "0x1p3", "1 2", "\t1", "1\n", "١"]
+    )
     assert parsed(spark, parsing.parse_number, cases) == list(cases.values())
 
 
 def test_volumes_must_be_whole_and_fit_64_bits(spark):
     cases = {"1200.0": 1200, " 1.2e3 ": 1200, "1200e-2": 12, "-7.": -7, "0e999": 0, ".0": 0}
     cases |= {f"{2**63 - 1}.0": 2**63 - 1, str(-(2**63)): -(2**63), "0" * 50 + "3.0": 3}
-    cases |= dict.fromkeys([str(2**63), "1e19", "1e99999999999", "12.5", "1." + "0" * 40 + "1", "x"])
+    cases |= dict.fromkeys(
+        [str(2**63), "1e19", "1e99999999999", "12.5", "1." + "0" * 40 + "1", "x"]
+    )
     assert parsed(spark, parsing.parse_whole_number, cases) == list(cases.values())
 
 
@@ -66,7 +70,8 @@ def test_times_are_taken_as_written(spark):
 
 def test_price_files_on_disk_are_bound_by_name_and_bad_lines_set_aside(spark, tmp_path):
     contents = {
-        "M&M_X_daily_data.csv": "Price,Adj Close,Volume,Close,Close\r\nTicker\r\n2024-01-01,1,1,1\r\n"
+        "M&M_X_daily_data.csv": "Price,Adj Close,Volume,Close,Close\r\n"
+        "Ticker\r\n2024-01-01,1,1,1\r\n"
         "2024-01-02,9,1200.0,10.5,11\r\n2024-02-30,1,1,1\r\n\r\n2024-01-02,9,junk",
         "EMPTY_daily_data.csv": "",
         "A_daily_data.csv.tmp": "Price,Close\n\n\n2024-01-02,1\n",
@@ -84,6 +89,13 @@ def test_price_files_on_disk_are_bound_by_name_and_bad_lines_set_aside(spark, tm
     ]
 
 
+def test_ready_made_features_can_be_read_along_with_the_bars(spark):
+    content = "Price,Close,rsi_14\nTicker,A.NS,A.NS\nDate,,\n2024-01-02,10,55.5\n"
+    files = frame(spark, path=["A_daily_data.csv"], content=[content])
+    lines = downloads.parse_bar_files(files, further_fields=["rsi_14", "macd"])
+    assert lines.select("close", "rsi_14", "macd").collect() == [(10, 55.5, None)]
+
+
 def articles_by_python(content):
     """The valid records of a news file, according to the standard library."""
     header, *lines = list(csv.reader(io.StringIO(content, newline=""))) or [[]]
@@ -119,8 +131,12 @@ def test_news_files_match_the_standard_csv_reader(spark, data_dir):
 def test_any_text_survives_a_news_file(spark, texts, quoting, line_end):
     texts, content = [*texts, *ODD_TEXTS, 'long "quoted",\n' * 20_000], io.StringIO()
     writer = csv.writer(content, quoting=quoting, lineterminator=line_end)
-    writer.writerows([("title", "date", "x", "description"), *((t, "2024-01-02", t, t) for t in texts)])
-    files = input_frame(spark, "news_files", [{"path": "A_news.csv", "content": content.getvalue()}])
+    writer.writerows(
+        [("title", "date", "x", "description"), *((t, "2024-01-02", t, t) for t in texts)]
+    )
+    files = input_frame(
+        spark, "news_files", [{"path": "A_news.csv", "content": content.getvalue()}]
+    )
     result = records(downloads.parse_news_files(files), "record_no")
     expected = [(text or None, text or None, None) for text in texts]
     assert [(row["title"], row["description"], row["reason"]) for row in result] == expected
@@ -128,11 +144,16 @@ def test_any_text_survives_a_news_file(spark, texts, quoting, line_end):
 
 def test_bad_news_records_are_set_aside_with_a_reason(spark, tmp_path):
     files = [
-        {"path": "A_news.csv", "content": "date,title,description\nsoon,a,b\n2024-01-02,a\n2024-01-02,,"},
+        {
+            "path": "A_news.csv",
+            "content": "date,title,description\nsoon,a,b\n2024-01-02,a\n2024-01-02,,",
+        },
         {"path": "B_news.csv", "content": "date,Title,description\n2024-01-02,a,b\n"},
         {"path": "C_news.csv", "content": ""},
     ]
-    kept = landing.ingest_news_files(spark, write_inputs(tmp_path / "in", news_files=files), tmp_path)
+    kept = landing.ingest_news_files(
+        spark, write_inputs(tmp_path / "in", news_files=files), tmp_path
+    )
     assert kept.collect() == [("A_news.csv", "A", dt.datetime(2024, 1, 2), None, None)]
     set_aside = spark.read.parquet(str(tmp_path / "quarantined_news_records"))
     reasons = column(set_aside, "reason", "path", "record_no")

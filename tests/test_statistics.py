@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.support import NAN, column, duckdb_over, frame, input_frame, records, write_inputs
+from tickertone.functions.distributions import student_two_sided
 from tickertone.operators import comparison, profiles, significance
 from tickertone.operators.skew import SLICE, running_total
 from tickertone.plans import comparison as reports
@@ -63,6 +64,14 @@ def assert_t_test(row, gains, level=0.95):
     assert row["cohens_d"] == pytest.approx(np.mean(gains) / deviation, abs=1e-9)
 
 
+def test_student_tails_stay_exact_for_any_number_of_pairs(spark):
+    cases = list(itertools.product([1e-6, 0.99, 2.0, 5.0], [1, 2, 999_999, 1_000_001]))
+    t, freedom = zip(*cases, (2.0, 10**13))
+    tails = frame(spark, t=t, freedom=freedom).selectExpr(student_two_sided("t", "freedom"))
+    expected = [*itertools.starmap(student_tail, cases), math.erfc(math.sqrt(2))]
+    assert [row[0] for row in tails.collect()] == pytest.approx(expected, abs=2e-10)
+
+
 def grouped(data_dir, sql):
     groups = defaultdict(list)
     for *key, value in duckdb_over(data_dir).sql(sql).fetchall():
@@ -72,7 +81,9 @@ def grouped(data_dir, sql):
 
 def test_paired_tests_match_brute_force_on_all_experiments(spark, data_dir):
     gains = grouped(data_dir, f"SELECT experiment_id, metric, d FROM ({GAINS})")
-    t_rows, w_rows = (records(job(spark, data_dir)) for job in (tests.paired_t_test, tests.wilcoxon_test))
+    t_rows, w_rows = (
+        records(job(spark, data_dir)) for job in (tests.paired_t_test, tests.wilcoxon_test)
+    )
     assert len(t_rows) == len(w_rows) == len(gains)
     for row in t_rows:
         assert_t_test(row, gains[row["experiment_id"], row["metric"]])
@@ -144,7 +155,10 @@ def test_profiles_on_hot_tied_and_constant_groups(values, groups):
         data = np.array(groups[box["name"]])
         low, middle, high = np.quantile(data, [0.25, 0.5, 0.75])
         assert (box["q25"], box["q50"], box["q75"]) == pytest.approx((low, middle, high))
-        assert box["outliers"] == (np.maximum(low - data, data - high) > 1.5 * (high - low) + 1e-12).sum()
+        beyond = np.maximum(low - data, data - high) > 1.5 * (high - low) + 1e-12
+        assert box["outliers"] == beyond.sum()
+    medians = dict(profiles.quartiles(values, ["name"]).select("name", "q50").collect())
+    assert medians == pytest.approx({name: np.median(data) for name, data in groups.items()})
     bins = records(profiles.histogram(values, ["name"], bins=7), "name", "bin")
     for name, rows in itertools.groupby(bins, key=lambda row: row["name"]):
         edges = np.histogram_bin_edges(groups[name], 7)
@@ -158,9 +172,12 @@ def test_sketched_quartiles_stay_within_their_rank_error(spark, data_dir):
     assert len(profile) == 46
     for row in profile:
         data, n = np.sort(table[row["feature"]].to_numpy()), table.num_rows
-        assert (row["n"], row["min_value"], row["max_value"]) == pytest.approx((n, data[0], data[-1]))
+        assert (row["n"], row["min_value"], row["max_value"]) == pytest.approx(
+            (n, data[0], data[-1])
+        )
         for q in (25, 50, 75):
-            low, high = data[math.floor((q / 100 - 0.001) * n) - 1], data[math.ceil((q / 100 + 0.001) * n)]
+            low = data[math.floor((q / 100 - 0.001) * n) - 1]
+            high = data[math.ceil((q / 100 + 0.001) * n)]
             assert low - 1e-9 <= row[f"q{q}"] <= high + 1e-9
 
 
@@ -214,7 +231,9 @@ def test_summary_of_the_worked_example(spark, worked_example, tmp_path):
         return pytest.approx([full[section][name] for name in names], abs=1e-9)
 
     assert re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", full["report_generated"])
-    assert list(full["dataset_info"].values()) == [10, [f"S{9 - n}" for n in range(10)], 11600, 2910]
+    assert list(full["dataset_info"].values()) == [
+        10, [f"S{9 - n}" for n in range(10)], 11600, 2910
+    ]
     model = ("avg_accuracy", "std_accuracy", "best_symbol", "worst_symbol")
     assert figures("baseline_model", *model) == [0.527491409, 0.030360500, "S4", "S1"]
     assert figures("sentiment_model", *model) == [0.553608247, 0.019266474, "S4", "S9"]
@@ -226,7 +245,9 @@ def test_summary_of_the_worked_example(spark, worked_example, tmp_path):
     assert list(dict(full["sector_analysis"])["Banking"].values()) == [0.0258, 4, 0.5447, 0.5704]
     assert (len(full["key_insights"]), len(bare["key_insights"])) == (7, 5)
 
-    lines = [line for file in tmp_path.glob("summary/*.json") for line in file.read_text().splitlines()]
+    lines = [
+        line for file in tmp_path.glob("summary/*.json") for line in file.read_text().splitlines()
+    ]
     written = {record["experiment_id"]: record for record in map(json.loads, lines)}
     assert written[2]["statistical_tests"]["t_p_value"] is None
     assert written[2]["sector_analysis"] == {}
@@ -260,7 +281,9 @@ def test_runs_outside_the_comparison_are_listed_with_their_reason(spark):
     reasons = column(comparison.excluded_runs(results), "reason", "symbol", "variant")
     assert reasons == ["failed", "unpaired", "unpaired", "unusable", "unpaired"]
     improved = comparison.filter_by_outcome(comparison.attach_baseline(results), "improved")
-    assert improved.select("symbol", "has_baseline", "improvement_pct").collect() == [("A", False, 0)]
+    assert improved.select("symbol", "has_baseline", "improvement_pct").collect() == [
+        ("A", False, 0),
+    ]
 
 
 def test_ties_go_to_the_first_listed_symbol_at_both_ends(spark):

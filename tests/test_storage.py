@@ -47,7 +47,9 @@ def test_symbols_cannot_be_replaced_in_a_table_without_folders(spark, workspace)
 
 def test_foreign_csv_is_bound_by_name_and_junk_becomes_null(spark, tmp_path):
     # Made-up content with deliberately bad cells.
-    content = 'note,Close,Date\r\n"two\nlines",1.5,2023-01-02\r\nx,n/a,2023-01-03\r\nx,inf,never\r\n'
+    content = (
+        'note,Close,Date\r\n"two\nlines",1.5,2023-01-02\r\nx,n/a,2023-01-03\r\nx,inf,never\r\n'
+    )
     (tmp_path / "prices.csv").write_bytes(content.encode())
     table = scan_csv(spark, tmp_path / "prices.csv", schema(date=DATE, close=DOUBLE))
     assert table.collect() == [(day(0), 1.5), (day(1), None), (None, None)]
@@ -58,7 +60,9 @@ def test_foreign_csv_is_bound_by_name_and_junk_becomes_null(spark, tmp_path):
 def test_text_columns_are_coerced_filled_and_renamed(spark):
     raw = frame(spark, symbol=["1", "2", "3"], price=["1.5", "junk", "NaN"], count=[None, NAN, 2.0])
     tidy = cleaning.coerce_numeric(cleaning.fill_missing(raw, {"count": 0}))
-    renamed = cleaning.project_columns(tidy, {"count": "articles", "price": "close", "symbol": "id"})
+    renamed = cleaning.project_columns(
+        tidy, {"count": "articles", "price": "close", "symbol": "id"}
+    )
     assert renamed.columns == ["articles", "close", "id"]
     assert renamed.collect() == [(0, 1.5, "1"), (0, None, "2"), (2, None, "3")]
 
@@ -81,8 +85,9 @@ def test_a_keyed_table_shows_each_keys_latest_row(spark, table):
 
 def test_a_stopped_update_is_invisible_and_can_be_repeated(spark, table):
     table.upsert(frame(spark, key=["a"], value=[1]))
+    failing = "if(id < 7, id, raise_error('lost power')) AS value"
     with pytest.raises(Exception, match="lost power"):
-        table.upsert(spark.range(8).selectExpr("'a' AS key", "if(id < 7, id, raise_error('lost power')) AS value"))
+        table.upsert(spark.range(8).selectExpr("'a' AS key", failing))
     assert table.read().collect() == [("a", 1)]
     for _ in range(2):
         table.upsert(frame(spark, key=["a"], value=[2]), revision=1)

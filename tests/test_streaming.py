@@ -31,11 +31,26 @@ NEWS = articles(
     ("A", None, "gain"),
 )
 CANDLES = [
-    {"symbol": "A", "ts": at(0, minute), "open": minute, "high": 99, "low": 1, "close": close, "volume": 1}
+    {
+        "symbol": "A",
+        "ts": at(0, minute),
+        "open": minute,
+        "high": 99,
+        "low": 1,
+        "close": close,
+        "volume": 1,
+    }
     for minute, close in [(5, 7.0), (9000, 8.0), (1, 2.0), (14, NAN), (15, 3.0)]
 ]
 PREDICTIONS = [
-    {"experiment_id": 1, "symbol": "A", "variant": "baseline", "date": day(n), "target": 1, "prob": prob}
+    {
+        "experiment_id": 1,
+        "symbol": "A",
+        "variant": "baseline",
+        "date": day(n),
+        "target": 1,
+        "prob": prob,
+    }
     for n, prob in [(1, 0.9), (400, 0.5), (2, 0.0), (3, NAN)]
 ]
 
@@ -58,7 +73,9 @@ STREAMS = [
 
 def deliver(folder: Path, table: str, number: int) -> None:
     (folder / table).mkdir(exist_ok=True)
-    pq.write_table(arrow_table(table, DELIVERIES[table][number]), folder / table / f"{number}.parquet")
+    pq.write_table(
+        arrow_table(table, DELIVERIES[table][number]), folder / table / f"{number}.parquet"
+    )
 
 
 @pytest.mark.parametrize("follow, tables, sql", STREAMS, ids=[s[0].__name__ for s in STREAMS])

@@ -35,14 +35,14 @@ class RecurrentModel(AdamModel):
         dropout: float = 0.2,
         head: int = 64,
     ):
-        widths = [features] + [hidden] * (layers - 1)
-        self.shapes = [[(width, 4 * hidden), (hidden, 4 * hidden), (4 * hidden,)] for width in widths]
+        widths, gates = [features] + [hidden] * (layers - 1), 4 * hidden
+        self.shapes = [[(width, gates), (hidden, gates), (gates,)] for width in widths]
         self.shapes.append([(hidden, head), (head,), (head, 1), (1,)])
         super().__init__(sum(math.prod(shape) for group in self.shapes for shape in group))
         self.hidden, self.dropout, self.rng = hidden, dropout, rng
         *self.layers, self.head = self._views(self.parameters)
         for matrix in (m for group in (*self.layers, self.head) for m in group if m.ndim == 2):
-            matrix[:] = rng.standard_normal(matrix.shape, np.float32) * (2 / sum(matrix.shape)) ** 0.5
+            matrix[:] = rng.normal(0, math.sqrt(2 / sum(matrix.shape)), matrix.shape)
 
     def _views(self, flat: np.ndarray) -> list[list[np.ndarray]]:
         sizes = [math.prod(shape) for group in self.shapes for shape in group]
@@ -58,7 +58,7 @@ class RecurrentModel(AdamModel):
         from_input, from_state, bias = layer
         days, samples, _ = inputs.shape
         gates = (_rows(inputs) @ from_input + bias).reshape(days, samples, 4, self.hidden)
-        cells, states = np.zeros((2, days + 1, samples, self.hidden), np.float32)
+        cells, states = np.zeros((2, days + 1, samples, self.hidden), self.precision)
         for day, today in enumerate(gates):
             if day:
                 today += (states[day] @ from_state).reshape(today.shape)

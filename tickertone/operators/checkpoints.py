@@ -71,5 +71,5 @@ def predict_held_out(
     paired = windows.join(models.hint("merge"), "symbol")
     inputs = f"flatten(transform(lookback, day -> slice(day, 1, {_WIDTH})))"
     z = f"aggregate(zip_with(weights, {inputs}, (w, x) -> w * x), bias, (z, term) -> z + term)"
-    scored = paired.selectExpr("symbol", "variant", "date", "target", f"1 / (1 + exp(-{z})) AS prob")
-    return scored.withColumn("pred", threshold_prediction())
+    scored = derive(paired, prob=f"1 / (1 + exp(-{z}))").withColumn("pred", threshold_prediction())
+    return scored.select("symbol", "variant", "date", "target", "prob", "pred")

@@ -89,7 +89,8 @@ def pair_results(results: DataFrame) -> DataFrame:
 
 def excluded_runs(results: DataFrame) -> DataFrame:
     """The runs that are in no pair, with the `reason`: 'failed', 'unusable' or 'unpaired'."""
-    fault = f"CASE WHEN status != 'ok' THEN 'failed' WHEN ({IS_USABLE}) IS NOT TRUE THEN 'unusable' END"
+    fault = f"""CASE WHEN status != 'ok' THEN 'failed'
+                     WHEN ({IS_USABLE}) IS NOT TRUE THEN 'unusable' END"""
     runs = results.selectExpr(*RUN, f"{fault} AS _fault").distinct()
     pairable = f"_fault IS NULL AND variant IN {VARIANTS}"
     partners = f"count_if({pairable}) OVER (PARTITION BY {', '.join(PAIR)})"
@@ -293,8 +294,8 @@ def improvement_matrix(listed_pairs: DataFrame) -> DataFrame:
         record(metric=f"'{score}'", symbols="cells.listing.symbol", diffs=f"cells.{score}")
         for score in SCORES
     ]
-    cells = named(cells=f"sort_array(collect_list({cell}))")
-    return listed_pairs.groupBy(*EXPERIMENT).agg(*cells).selectExpr(*EXPERIMENT, one_row_each(*rows))
+    wide = listed_pairs.groupBy(*EXPERIMENT).agg(*named(cells=f"sort_array(collect_list({cell}))"))
+    return wide.selectExpr(*EXPERIMENT, one_row_each(*rows))
 
 
 def rank_symbols(listed: DataFrame, measure: str, by: Sequence[str]) -> DataFrame:
@@ -389,7 +390,7 @@ def linear_trend(
             intercept=f"regr_intercept({y}, {x})",
         )
     )
-    grid = lines.where("_low < _high").selectExpr("*", f"explode(sequence(0, {points - 1})) AS point")
+    grid = derive(lines.where("_low < _high"), point=f"explode(sequence(0, {points - 1}))")
     along = grid_point("_low", "_high", "point", points - 1)
     return grid.selectExpr(
         *by, "point", f"{along} AS x", f"intercept + slope * {along} AS y", "slope", "intercept"

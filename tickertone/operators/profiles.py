@@ -30,7 +30,12 @@ def _quantile(share: float) -> str:
     return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
 
 
-_QUARTILES = {"n": "max(total)", "q25": _quantile(0.25), "q50": _quantile(0.5), "q75": _quantile(0.75)}
+_QUARTILES = {
+    "n": "max(total)",
+    "q25": _quantile(0.25),
+    "q50": _quantile(0.5),
+    "q75": _quantile(0.75),
+}
 
 
 def quartiles(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -60,23 +65,30 @@ def density_profile(values: DataFrame, by: Sequence[str], points: int = 100) ->
 
     Groups whose values are all equal have no density and give no rows.
     """
+    # The hash of the whole row lets a frequent value span several slices.
+    told_apart = values.selectExpr(*by, "value", "xxhash64(*) AS _row")
     placed = with_group_stats(
-        salted(values, *values.columns),
+        running_total(told_apart, by, ["value", "_row"]),
         by,
         _low="min(value)",
         _high="max(value)",
         _bandwidth="stddev_samp(value) * pow(count(*), -0.2D)",
         mean_value="avg(value)",
+        median_value=_quantile(0.5),
     ).where("_low < _high")
     on_grid = derive(
         placed.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point"),
         _x=grid_point("_low", "_high", "point", points - 1),
     )
-    kernel = "exp(-pow((_x - value) / _bandwidth, 2) / 2) / (_bandwidth * sqrt(2 * pi()))"
-    curves = on_grid.groupBy(*by, "point").agg(
-        *named(x="first(_x)", density=f"avg({kernel})", mean_value="first(mean_value)")
+    z = "((_x - value) / _bandwidth)"
+    return on_grid.groupBy(*by, "point").agg(
+        *named(
+            x="first(_x)",
+            density=f"avg(exp(-0.5D * {z} * {z})) / (first(_bandwidth) * sqrt(2 * pi()))",
+            mean_value="first(mean_value)",
+            median_value="first(median_value)",
+        )
     )
-    return curves.join(quartiles(values, by).selectExpr(*by, "q50 AS median_value"), list(by))
 
 
 def histogram(values: DataFrame, by: Sequence[str], bins: int = 20) -> DataFrame:

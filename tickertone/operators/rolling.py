@@ -34,29 +34,26 @@ def rolling(frame: DataFrame, windows: Mapping[str, Trailing], series: Series =
 
     def per_piece(aggregate: str, window: Trailing) -> list[str]:
         newest = f"_{aggregate}_{window.column}_{window.piece}"
-        pieces[newest] = series.trailing(aggregate, window.column, window.piece)
+        pieces[newest] = series.trailing(aggregate, f"double({window.column})", window.piece)
         offsets = range(window.piece, window.rows, window.piece)
         older = {f"{newest}_{offset}": series.lag(newest, offset) for offset in offsets}
         lagged.update(older)
         return [newest, *older]
 
     for name, window in windows.items():
-        means = per_piece("avg", window)
+        sums = per_piece("sum", window)
         if window.statistic == "deviation":
-            results[name] = _deviation(means, per_piece("var_pop", window), window)
+            results[name] = _deviation(sums, per_piece("var_pop", window), window)
         else:
-            results[name] = _mean(means, len(means))
+            results[name] = f"({' + '.join(sums)}) / {window.rows}"
     return derive_in_steps(frame, pieces, lagged, results)
 
 
-def _mean(terms: list[str], count: int) -> str:
-    return terms[0] if count == 1 else f"({' + '.join(terms)}) * {double(1 / count)}"
-
-
-def _deviation(means: list[str], variances: list[str], window: Trailing) -> str:
-    """Add the spread between the pieces to that within them. Equal values give exactly 0."""
+def _deviation(sums: list[str], variances: list[str], window: Trailing) -> str:
+    """Add the squares between the pieces to those within them. Equal values give exactly 0."""
     if window.rows < 2:
         raise ValueError("A sample deviation needs at least two rows")
-    gaps = [f"pow({one} - {other}, 2)" for one, other in combinations(means, 2)]
-    spreads = [*variances, _mean(gaps, len(means))] if gaps else variances
-    return f"sqrt(({' + '.join(spreads)}) * {double(window.piece / (window.rows - 1))})"
+    within = f"{window.piece} * ({' + '.join(variances)})"
+    gaps = " + ".join(f"pow({one} - {other}, 2)" for one, other in combinations(sums, 2))
+    between = f"({gaps or 0}) * {double(1 / window.rows)}"
+    return f"sqrt(({within} + {between}) * {double(1 / (window.rows - 1))})"

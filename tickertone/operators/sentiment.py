@@ -19,6 +19,7 @@ from tickertone.operators.skew import spread
 from tickertone.schemas import BAR_KEY, BAR_VALUES, NEWS_FEATURES, PRICES
 
 TOTALS = ("news_article_count", "scored_count", "polarity_sum", "confidence_sum")
+MOMENTUM_DAYS = (3, 5)
 
 
 def article_totals(news: DataFrame, scorer: Scorer) -> DataFrame:
@@ -113,7 +114,7 @@ def sentiment_change(
 
 def sentiment_momentum(
     daily: DataFrame,
-    windows: Sequence[int] = (3, 5),
+    windows: Sequence[int] = MOMENTUM_DAYS,
     series: Series = DAILY,
     first_day: str | None = None,
 ) -> DataFrame:
@@ -132,6 +133,32 @@ def news_features(daily: DataFrame, series: Series = DAILY, carry: Sequence[str]
     return trending.selectExpr(*series.keys, series.order, *NEWS_FEATURES, *carry)
 
 
+def revised_news_features(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The feature rows that are new or different once the `arrived` totals join the `earlier` ones.
+
+    A day's arrivals reach as far as the longest momentum. So does a new first day, because the
+    momentums of the former first days were 0.
+    """
+    touched = earlier.join(arrived.select("symbol").distinct(), "symbol", "left_semi")
+    totals = add_totals(
+        derive(touched, _new="false").unionByName(derive(arrived, _new="true")),
+        _arrivals="count_if(_new)",
+        _scored_earlier="count_if(NOT _new AND scored_count > 0)",
+    )
+    reach, scored_earlier = max(MOMENTUM_DAYS) - 1, "if(_scored_earlier > 0, date, NULL)"
+    days = derive(
+        daily_sentiment(spread(totals, "symbol")),
+        _recent_arrivals=DAILY.over("sum(_arrivals)", f"ROWS {reach} PRECEDING"),
+        _first=DAILY.over("min(date)", WHOLE),
+        _former_first=DAILY.over(f"min({scored_earlier})", WHOLE),
+        _former_last=DAILY.over(f"max({scored_earlier})", WHOLE),
+    )
+    settled_from = f"_former_first + if(_first < _former_first, {reach}, 0)"
+    unchanged = f"_recent_arrivals = 0 AND date >= {settled_from} AND date <= _former_last"
+    features = news_features(derive(days, _unchanged=unchanged), carry=["_unchanged"])
+    return features.where("_unchanged IS NOT TRUE").drop("_unchanged")
+
+
 def join_sentiment_counts(daily: DataFrame, counts: DataFrame) -> DataFrame:
     """Attach each day's article count to the daily means; 0 where there is none."""
     return daily.join(counts, list(BAR_KEY), "left").fillna(0, ["news_article_count"])

@@ -7,25 +7,23 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.sql import derive, named
 from tickertone.functions.windows import EARLIER, WHOLE, Series
-from tickertone.session import checkpointed
+from tickertone.session import checkpointed, task_count
 
 SLICE = "_slice"
 
 
-def task_count(frame: DataFrame) -> int:
-    """The session's shuffle width, but at least one task per core."""
-    spark = frame.sparkSession
-    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_width, spark.sparkContext.defaultParallelism)
-
-
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` over a fixed number of tasks.
 
     Adaptive execution merges partitions by their size in bytes, which leaves cores idle when the
     cost lies in training a model or opening a file per key.
     """
-    return frame.repartition(task_count(frame), *keys)
+    return frame.repartition(task_count(frame.sparkSession), *keys)
+
+
+def _join_in_parts(rows: DataFrame, per_part: DataFrame, keys: list[str]) -> DataFrame:
+    """Join on the parts' keys. A broadcast of `rows` would run each whole group in one task."""
+    return rows.join(per_part.hint("merge"), keys)
 
 
 def running_total(
@@ -33,7 +31,7 @@ def running_total(
 ) -> DataFrame:
     """Add `preceding`, the weight of the group's earlier rows, and `total`, that of all its rows.
 
-    The `order` columns sort upward and must tell a group's rows apart. Rows are cut into ranges
+    The `order` columns sort upward and should tell a group's rows apart. Rows are cut into ranges
     of equal size, so a large group spans many. Each range is summed on its own, and only one
     subtotal per range meets the others. The column `SLICE` says which range a row is in.
     """
@@ -48,14 +46,15 @@ def running_total(
         total=slices.over("sum(_subtotal)", WHOLE),
     )
     return derive(
-        sliced.join(offsets, [*by, SLICE]),
+        _join_in_parts(sliced, offsets, [*by, SLICE]),
         preceding=f"_offset + coalesce({rows.over(f'sum({weight})', EARLIER)}, 0)",
     ).drop("_subtotal", "_offset")
 
 
 def salted(frame: DataFrame, *columns: str) -> DataFrame:
     """Deal rows into slices by a hash of `columns`, for `with_group_stats`."""
-    return derive(frame, **{SLICE: f"pmod(xxhash64({', '.join(columns)}), {task_count(frame)})"})
+    slices = task_count(frame.sparkSession)
+    return derive(frame, **{SLICE: f"pmod(xxhash64({', '.join(columns)}), {slices})"})
 
 
 def with_group_stats(sliced: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
@@ -65,7 +64,7 @@ def with_group_stats(sliced: DataFrame, by: Sequence[str], **aggregates: str) ->
     of their group, and the join runs slice by slice.
     """
     stats = sliced.groupBy(*by).agg(*named(**aggregates), F.collect_set(SLICE).alias(SLICE))
-    return sliced.join(stats.withColumn(SLICE, F.explode(SLICE)), [*by, SLICE])
+    return _join_in_parts(sliced, stats.withColumn(SLICE, F.explode(SLICE)), [*by, SLICE])
 
 
 def in_segments(
@@ -93,8 +92,8 @@ def in_segments(
     days = derive(days, _home=f"_before div {segment_rows}")
     last_served = f"(_before + _values + {memory}) div {segment_rows}"
     days = derive(days, _last=f"least({last_served}, {calendar.over('max(_home)', WHOLE)})")
-    copies = dated.join(days.select(*keys, "_home", "_last"), keys).selectExpr(
-        "*", "explode(sequence(_home, _last)) AS _segment"
-    )
-    result = operator(copies, Series((*series.keys, "_segment"), series.order))
+    placed = _join_in_parts(dated, days.select(*keys, "_home", "_last"), keys)
+    copies = placed.selectExpr("*", "explode(sequence(_home, _last)) AS _segment")
+    segment = Series((*series.keys, "_segment"), series.order)
+    result = operator(spread(copies, *segment.keys), segment)
     return result.where("_segment = _home").drop("_day", "_home", "_last", "_segment")

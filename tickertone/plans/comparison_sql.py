@@ -34,7 +34,8 @@ GAINS = f"""
     FROM ({_PAIRS})"""
 
 _SCORES = f"""
-    SELECT experiment_id, variant, unnest(['accuracy', 'precision', 'recall', 'f1_score']) AS metric,
+    SELECT experiment_id, variant,
+        unnest(['accuracy', 'precision', 'recall', 'f1_score']) AS metric,
         unnest([accuracy, precision, recall, f1_score]) AS value
     FROM ({_USABLE})"""
 
@@ -71,7 +72,8 @@ METRIC_SUMMARY = f"""
     FROM ({_USABLE}) GROUP BY ALL"""
 
 WIN_LOSS_TIE = f"""
-    SELECT experiment_id, metric, count(*) FILTER (d > 0) AS wins, count(*) FILTER (d < 0) AS losses,
+    SELECT experiment_id, metric,
+        count(*) FILTER (d > 0) AS wins, count(*) FILTER (d < 0) AS losses,
         count(*) FILTER (d = 0) AS "ties", 100 * wins / count(*) AS win_pct,
         100 * losses / count(*) AS loss_pct, 100 * "ties" / count(*) AS tie_pct
     FROM ({GAINS}) WHERE metric != 'loss' GROUP BY experiment_id, metric"""

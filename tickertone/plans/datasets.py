@@ -47,7 +47,9 @@ def prepared(features: DataFrame, names: Sequence[str] = ALL_FEATURES) -> Iterat
 def sequence_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's label with the unscaled 46-feature vectors of the ten rows before it."""
     rows = samples.assemble_features(merged_rows(spark, data_dir), ALL_FEATURES)
-    return samples.make_sequences(rows).select(*BAR_KEY, "from_date", "to_date", "lookback", "target")
+    return samples.make_sequences(rows).select(
+        *BAR_KEY, "from_date", "to_date", "lookback", "target"
+    )
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ LANDED_NEWS = """
     GROUP BY universe.symbol"""
 
 LANDED_CANDLES = """
-    SELECT universe.symbol, count(ts) AS row_count, count(*) FILTER (isfinite(close)) AS priced_rows,
+    SELECT universe.symbol, count(ts) AS row_count,
+        count(*) FILTER (isfinite(close)) AS priced_rows,
         min(ts) AS first_ts, max(ts) AS last_ts, coalesce(sum(volume), 0)::BIGINT AS total_volume,
         max(close) FILTER (isfinite(close)) AS max_close,
         if(row_count > 0, 'saved', 'missing') AS status
@@ -28,7 +29,8 @@ LANDED_DAILY_BARS = f"""
 def _number(name: str, kind: str) -> str:
     cell = f"trim(cells[list_position(header, '{name.capitalize()}')], ' ')"
     spelling = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
-    return f"if(regexp_full_match({cell}, '{spelling}'), try_cast({cell} AS {kind}), NULL) AS {name}"
+    is_number = f"regexp_full_match({cell}, '{spelling}')"
+    return f"if({is_number}, try_cast({cell} AS {kind}), NULL) AS {name}"
 
 
 DOWNLOADED_BARS = rf"""
@@ -36,8 +38,8 @@ DOWNLOADED_BARS = rf"""
         SELECT path, string_split(replace(content, chr(13) || chr(10), chr(10)), chr(10)) AS lines
         FROM bar_files WHERE ends_with(path, '_daily_data.csv')),
     split AS (
-        SELECT path, generate_subscripts(lines, 1) AS line_no, string_split(lines[1], ',') AS header,
-            string_split(unnest(lines), ',') AS cells
+        SELECT path, generate_subscripts(lines, 1) AS line_no,
+            string_split(lines[1], ',') AS header, string_split(unnest(lines), ',') AS cells
         FROM files),
     typed AS (
         SELECT path, line_no, try_cast(cells[1] AS DATE) AS date,

@@ -15,11 +15,12 @@ from tickertone.schemas import (
     NEWS_FEATURES,
 )
 from tickertone.session import default_setting
-from tickertone.sources.tables import read_table
+from tickertone.sources.tables import read_table, scan_csv
 from tickertone.sources.workspace import Workspace
 
 __all__ = [
     "merged_features",
+    "export_merged_csv",
     "merge_summary",
     "first_news_days",
     "describe_sentiment_features",
@@ -58,21 +59,37 @@ def merged_features(
     if not workspace.is_complete(news.FEATURE_TABLE):
         days = news.sentiment_days(spark, data_dir, scorer)
         workspace.write(news.FEATURE_TABLE, sentiment.news_features(days))
-    merged = quality.checked_merge(
-        spread(prices.stored_price_features(workspace), "symbol"),
-        spread(workspace.read(news.FEATURE_TABLE, NEWS_FEATURE_TABLE), "symbol"),
-    )
+    stored_prices = prices.stored_price_features(workspace)
+    stored_news = workspace.read(news.FEATURE_TABLE, NEWS_FEATURE_TABLE, folders=["symbol"])
+    merged = quality.checked_merge(spread(stored_prices, "symbol"), spread(stored_news, "symbol"))
     # Lets the join use the partitioning by symbol, so the wide rows are shuffled only once.
     with default_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", False):
         return workspace.store(MERGED, merged, folders=["symbol"] if per_symbol else [])
 
 
+def _verified_table(workspace: Workspace, data_dir: str) -> DataFrame:
+    if not workspace.is_complete(MERGED):
+        workspace.write(MERGED, merged_rows(workspace.spark, data_dir))
+    return workspace.verify(MERGED, MERGED_TABLE)
+
+
+def export_merged_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the stored merged table, built if missing, as a CSV file per symbol for other tools.
+
+    Returns the export as a reader finds it who knows only the header and the column types.
+    """
+    workspace = Workspace(spark, output_dir)
+    merged = spread(_verified_table(workspace, data_dir), "symbol")
+    workspace.write("merged_csv", merged.sortWithinPartitions(*BAR_KEY), "csv", folders=["symbol"])
+    return scan_csv(spark, workspace.path("merged_csv"), MERGED_TABLE)
+
+
 def merge_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the stored merged table, built if missing, and report on every listed symbol."""
     workspace = Workspace(spark, output_dir)
-    if not workspace.is_complete(MERGED):
-        workspace.write(MERGED, merged_rows(spark, data_dir))
-    merged = workspace.verify(MERGED, MERGED_TABLE)
+    merged = _verified_table(workspace, data_dir)
     summary = quality.table_summary(merged, read_table(spark, data_dir, "universe"))
     in_order = summary.orderBy("ordinal", "symbol").drop("ordinal")
     return workspace.store("merge_summary", in_order, "csv")

@@ -103,7 +103,9 @@ def train_news_scorer(
 
 def daily_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's number of articles on every calendar day from its first to its last."""
-    return sentiment.fill_calendar(sentiment.daily_article_count(read_table(spark, data_dir, "news")))
+    return sentiment.fill_calendar(
+        sentiment.daily_article_count(read_table(spark, data_dir, "news"))
+    )
 
 
 def sentiment_days(spark: SparkSession, data_dir: str, scorer: Scorer | None = None) -> DataFrame:
@@ -149,7 +151,7 @@ def sentiment_features(
     if not workspace.is_complete(DAILY_TABLE):
         means = sentiment_days(spark, data_dir, scorer).select(*DAILY_SENTIMENT_TABLE.names)
         workspace.write(DAILY_TABLE, means)
-    daily = workspace.read(DAILY_TABLE, DAILY_SENTIMENT_TABLE)
+    daily = workspace.read(DAILY_TABLE, DAILY_SENTIMENT_TABLE, folders=["symbol"])
     news = read_table(spark, data_dir, "news")
     inputs = quality.pair_inputs(sentiment=daily, news=news)
     status = workspace.store("sentiment_feature_symbols", inputs, "csv")

@@ -101,7 +101,8 @@ NEWS_COVERAGE = f"""
     FROM ({with_sector("FROM news")}) WHERE ts IS NOT NULL GROUP BY ALL"""
 
 SYMBOL_INPUT_STATUS = f"""
-    WITH s AS (SELECT symbol FROM universe UNION SELECT symbol FROM bars UNION SELECT symbol FROM news),
+    WITH s AS (
+        SELECT symbol FROM universe UNION SELECT symbol FROM bars UNION SELECT symbol FROM news),
     counts AS (
         SELECT symbol,
             (SELECT count(DISTINCT date) FROM bars WHERE symbol = s.symbol) AS bar_days,

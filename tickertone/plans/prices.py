@@ -87,7 +87,9 @@ def macd_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20-bar Bollinger bands, their width and the close's place in them."""
     bands = indicators.bollinger_position(indicators.bollinger_bands(daily_series(spark, data_dir)))
-    return bands.select(*BAR_KEY, *(name for name in PRICE_FEATURES if name.startswith("bollinger")))
+    return bands.select(
+        *BAR_KEY, *(name for name in PRICE_FEATURES if name.startswith("bollinger"))
+    )
 
 
 def next_day_target(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,10 @@ def indicators_of(bars: str) -> str:
     """Every indicator on every one of the given clean bars."""
     return f"""
         SELECT *,
-            {", ".join(f"lag(log_return, {k}) OVER series AS return_lag_{k}" for k in (1, 2, 3, 5))},
+            lag(log_return, 1) OVER series AS return_lag_1,
+            lag(log_return, 2) OVER series AS return_lag_2,
+            lag(log_return, 3) OVER series AS return_lag_3,
+            lag(log_return, 5) OVER series AS return_lag_5,
             close / nullif(lag(close, 5) OVER series, 0) - 1 AS price_change_5d,
             close / nullif(lag(close, 10) OVER series, 0) - 1 AS price_change_10d,
             close / nullif(lag(close, 20) OVER series, 0) - 1 AS price_change_20d,

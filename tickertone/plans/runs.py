@@ -29,11 +29,11 @@ def offer_models(workspace: Workspace, saved: DataFrame) -> DataFrame:
     Unsound models are set aside with their defect. A stored model gives way only to a better one,
     so offers can come in any order and can be repeated.
     """
-    examined = checkpoints.with_defects(saved)
-    workspace.write("unsound_models", examined.where("defect IS NOT NULL"))
     table = KeyedTable(workspace, "best_models", checkpoints.MODEL_TABLE, checkpoints.MODEL_KEY)
+    number, examined = table.next_revision(), checkpoints.with_defects(saved)
+    workspace.write(f"unsound_models/offer={number}", examined.where("defect IS NOT NULL"))
     offered = checkpoints.best_models(examined.where("defect IS NULL"))
-    table.upsert(checkpoints.improvements(offered, table.read()))
+    table.upsert(checkpoints.improvements(offered, table.read()), number)
     return table.read()
 
 

@@ -10,6 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertone.sources.filesystem import join
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_WIDTH_SETTING = "spark.sql.shuffle.partitions"
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """The session's shuffle width, but at least one task per core.
+
+    Spark's default width is meant for clusters, so a single machine ignores it.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if _is_single_machine(spark) and spark.conf.get(SHUFFLE_WIDTH_SETTING, None) is None:
+        return cores
+    return max(int(spark.conf.get(SHUFFLE_WIDTH_SETTING)), cores)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_single_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tickertone-")
     if context.getCheckpointDir() is None:

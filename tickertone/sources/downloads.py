@@ -6,6 +6,7 @@ a `reason`, for the caller to set aside.
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,28 +52,31 @@ def with_symbol_from_name(files: DataFrame, suffix: str) -> DataFrame:
 
 def _field_places(header: str, titles: dict[str, str]) -> str:
     """A struct of each field's 0-based place in the header, -1 where it is absent."""
-    places = {name: f"int(array_position({header}, '{title}')) - 1" for name, title in titles.items()}
+    places = {
+        name: f"int(array_position({header}, '{title}')) - 1" for name, title in titles.items()
+    }
     return record(**places)
 
 
-def parse_bar_files(files: DataFrame) -> DataFrame:
+def parse_bar_files(files: DataFrame, further_fields: Sequence[str] = ()) -> DataFrame:
     """One row per data line of the price files, which have three header lines and no quoting.
 
-    Fields are bound by name. A cell that is not a number becomes null. A line that does not start
-    with a real date gets a `reason`.
+    Fields are bound by name; `further_fields` are numeric ones beyond the bar, as in files with
+    ready-made features. A cell that is not a number becomes null. A line that does not start with
+    a real date gets a `reason`.
     """
     split = derive(with_symbol_from_name(files, BAR_FILE_SUFFIX), _lines=r"split(content, '\r?\n')")
-    titles = {name: name.capitalize() for name in BAR_VALUES}
+    titles = {name: name.capitalize() for name in BAR_VALUES} | {f: f for f in further_fields}
     headed = derive(split, _places=_field_places("split(_lines[0], ',')", titles))
     lines = headed.selectExpr("*", "posexplode_outer(_lines) AS (_index, line)").where(
         f"_index >= {BAR_HEADER_LINES} AND line != ''"
     )
     cells = derive(lines, line_no="_index + 1", _cells="split(line, ',')")
-    texts = derive(cells, date="_cells[0]", **{n: f"get(_cells, _places.{n})" for n in BAR_VALUES})
+    texts = derive(cells, date="_cells[0]", **{n: f"get(_cells, _places.{n})" for n in titles})
     typed = texts.withColumns(
         {
             "date": parse_date("date"),
-            **{name: parse_number(name) for name in PRICES},
+            **{name: parse_number(name) for name in (*PRICES, *further_fields)},
             "volume": parse_whole_number("volume"),
         }
     )

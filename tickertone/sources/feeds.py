@@ -34,6 +34,7 @@ NEWS_FEED = Feed(INPUT_TABLES["news"], ".parquet.gz")
 CANDLE_FEED = Feed(INPUT_TABLES["candles"], "/EQ.parquet.gz")
 
 _NAMELESS = "(empty)"
+_FAST_GZIP = {"compression": "gzip", "compression_level": 1}
 
 
 def scan_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
@@ -74,7 +75,7 @@ def publish_feed(rows: DataFrame, root: str, feed: Feed) -> int:
         draft = posixpath.join(folder, f"_draft-{uuid.uuid4().hex}")
         unkeyed = (batch.drop_columns("symbol") for batch in batches)
         first = next(unkeyed)
-        with pq.ParquetWriter(draft, first.schema, system, compression="gzip") as writer:
+        with pq.ParquetWriter(draft, first.schema, system, **_FAST_GZIP) as writer:
             for batch in chain([first], unkeyed):
                 writer.write_batch(batch)
         system.create_dir(posixpath.dirname(target))

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tickertone.functions.sql import derive
 from tickertone.functions.windows import Series
+from tickertone.operators.cleaning import first_rows
 from tickertone.schemas import LONG, schema
 from tickertone.sources import filesystem
 from tickertone.sources.tables import small_table
@@ -44,7 +44,7 @@ class KeyedTable:
         return max(self.revisions(), default=-1) + 1
 
     def upsert(self, rows: DataFrame, revision: int | None = None) -> None:
-        """Insert or replace `rows`, which hold each key once.
+        """Insert or replace `rows`, which hold each key once and no null key.
 
         A caller that numbers its own updates, as a stream does, repeats an interrupted one by
         passing the same `revision`.
@@ -59,6 +59,10 @@ class KeyedTable:
         """The current rows, or those as they stood before the given revision."""
         return self._latest(self._folders(self.next_revision() if before is None else before))
 
+    def read_with_repeats(self) -> DataFrame:
+        """The current rows and some that they replaced. Cheaper, where those are mere copies."""
+        return self._load(self._folders(self.next_revision())).drop("_revision")
+
     def changes(self, since: int) -> DataFrame:
         """All rows written by revision `since` and later ones."""
         folders = [f"revision-{number}" for number in self.revisions() if number >= since]
@@ -70,8 +74,8 @@ class KeyedTable:
 
     def _finished(self, kind: str) -> list[int]:
         pattern = self.workspace.path(self.name, f"{kind}-*", "_SUCCESS")
-        folders = (path.split("/")[-2] for path in filesystem.matches(self.workspace.spark, pattern))
-        return sorted(int(folder.removeprefix(f"{kind}-")) for folder in folders)
+        markers = filesystem.matches(self.workspace.spark, pattern)
+        return sorted(int(path.split("/")[-2].removeprefix(f"{kind}-")) for path in markers)
 
     def _folders(self, before: int) -> list[str]:
         # The newest revision may still be repeated, so its own snapshot is not relied on yet.
@@ -88,8 +92,11 @@ class KeyedTable:
         return spark.read.schema(stored).parquet(*paths)
 
     def _latest(self, folders: Sequence[str]) -> DataFrame:
-        rows = self._load(folders)
-        if len(folders) > 1:
-            age = Series(self.keys, "_revision DESC").row_number()
-            rows = derive(rows, _age=age).where("_age = 1")
+        """The oldest folder holds most rows. It is not shuffled while the updates are small."""
+        rows = self._load(folders[:1])
+        if folders[1:]:
+            updates = newest = self._load(folders[1:])
+            if folders[2:]:
+                newest = first_rows(updates, 1, Series(self.keys, "_revision DESC")).drop("place")
+            rows = rows.join(updates, self.keys, "left_anti").unionByName(newest)
         return rows.selectExpr(*self.declared.names)

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tickertone.functions.sql import finite
 from tickertone.schemas import DOUBLE, INPUT_TABLES
@@ -15,7 +16,7 @@ from tickertone.sources import filesystem
 
 # Stored type and declared type, where the conversion loses nothing.
 _WIDENINGS = {("int", "bigint"), ("float", "double"), ("array<float>", "array<double>")}
-_SMALL_BYTES_PER_CORE = 4 << 20
+_SMALL_BYTES_PER_CORE = 2 << 20
 _GUESS_FOLDER_TYPES = "spark.sql.sources.partitionColumnTypeInference.enabled"
 
 
@@ -48,6 +49,15 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager:
     return default_setting(spark, setting, spark.sparkContext.defaultParallelism)
 
 
+def _table_path(data_dir: str, name: str) -> str:
+    return filesystem.join(data_dir, f"{name}.parquet")
+
+
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of an input table's files."""
+    return filesystem.size_in_bytes(spark, _table_path(data_dir, name))
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, *, all_cores: bool = False
 ) -> DataFrame:
@@ -56,11 +66,10 @@ def read_table(
     `all_cores` is for costly per-row work. A small table has too few row groups to occupy the
     cluster and is cheap to shuffle, so it is dealt out to all cores; a large one stays as it is.
     """
-    path = filesystem.join(data_dir, f"{name}.parquet")
-    table = conform(spark.read.parquet(path), INPUT_TABLES[name], name)
+    table = conform(spark.read.parquet(_table_path(data_dir, name)), INPUT_TABLES[name], name)
     if all_cores:
         cores = spark.sparkContext.defaultParallelism
-        if filesystem.size_in_bytes(spark, path) < cores * _SMALL_BYTES_PER_CORE:
+        if table_bytes(spark, data_dir, name) < cores * _SMALL_BYTES_PER_CORE:
             return table.repartition(cores)
     return table
 
@@ -69,17 +78,25 @@ def scan_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Headered CSV files from other tools, which may hold multi-line text and further columns.
 
     The declared columns are found by name. A cell that does not fit its type, and a number that is
-    not finite, becomes null.
+    not finite, becomes null. All files must have the same header; a folder without any is empty.
     """
-    with batched_listing(spark), default_setting(spark, _GUESS_FOLDER_TYPES, False):
-        texts = spark.read.csv(str(path), header=True, multiLine=True, escape='"', enforceSchema=False)
+    reader = spark.read.options(header=True, multiLine=True, escape='"', enforceSchema=False)
+    try:
+        with batched_listing(spark), default_setting(spark, _GUESS_FOLDER_TYPES, False):
+            texts = reader.csv(str(path))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return small_table(spark, [], declared)
     present = {name.lower() for name in texts.columns}
     if missing := [name for name in declared.names if name.lower() not in present]:
         raise SchemaError(f"{path} lacks the columns {', '.join(missing)}")
-    typed = {f: f"try_cast(`{f.name}` AS {f.dataType.simpleString()})" for f in declared}
-    return texts.selectExpr(
-        *(f"{finite(sql) if f.dataType == DOUBLE else sql} AS `{f.name}`" for f, sql in typed.items())
-    )
+    return texts.selectExpr(*map(_coerced, declared))
+
+
+def _coerced(field: StructField) -> str:
+    value = f"try_cast(`{field.name}` AS {field.dataType.simpleString()})"
+    return f"{finite(value) if field.dataType == DOUBLE else value} AS `{field.name}`"
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], declared: StructType) -> DataFrame:

@@ -23,6 +23,12 @@ WRITE_OPTIONS = {
 }
 # An empty cell is null in any case. Naming another null keeps a quoted empty cell as empty text.
 READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": "\uffff"}}
+# On a mounted disk Hadoop adds a checksum file to every file, which a table with a small file per
+# symbol pays for with a third of its writing time. Other file systems ignore these options.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 def _parquet_encodings(frame: DataFrame) -> dict[str, bool]:
@@ -50,6 +56,10 @@ class Workspace:
         """Whether the last `write` of the table ran to its end."""
         return filesystem.exists(self.spark, self.path(name, "_SUCCESS"))
 
+    def is_flat(self, name: str) -> bool:
+        """Whether the table's files lie directly in its folder rather than in sub-folders."""
+        return filesystem.count_matches(self.spark, self.path(name, "part-*")) > 0
+
     def write(
         self, name: str, frame: DataFrame, fmt: str = "parquet", *, folders: Sequence[str] = ()
     ) -> None:
@@ -58,7 +68,7 @@ class Workspace:
 
     def replace_symbols(self, name: str, frame: DataFrame, fmt: str = "parquet") -> None:
         """Write a sub-folder for each symbol in `frame`; other symbols keep what they have."""
-        if filesystem.count_matches(self.spark, self.path(name, "part-*")):
+        if self.is_flat(name):
             raise ValueError(f"Table {name} is not stored per symbol")
         self._save(name, frame, fmt, ["symbol"], "dynamic")
 
@@ -82,8 +92,8 @@ class Workspace:
         )
 
     def verify(self, name: str, declared: StructType) -> DataFrame:
-        """Like `read`, after checking that the Parquet files really hold the declared columns."""
-        table = self.read(name, declared)
+        """Read a table of symbols, after checking that its files hold the declared columns."""
+        table = self.read(name, declared, folders=["symbol"])
         if not table.isEmpty():
             # The symbol may be a folder name, which has no stored type.
             in_files = StructType([field for field in declared if field.name != "symbol"])
@@ -104,7 +114,9 @@ class Workspace:
     ) -> None:
         self._refuse_foreign_files(name)
         options = _parquet_encodings(frame) if fmt == "parquet" else WRITE_OPTIONS[fmt]
-        writer = frame.write.format(fmt).options(**options).partitionBy(*folders)
+        writer = frame.write.format(fmt).options(**options)
+        if folders:
+            writer = writer.partitionBy(*folders).options(**_NO_CHECKSUM_FILES)
         writer.mode("overwrite").option("partitionOverwriteMode", scope).save(self.path(name))
 
     def _refuse_foreign_files(self, name: str) -> None:

@@ -1,7 +1,7 @@
 """Tables that follow streams of bars, candles, news and predictions.
 
 The streams run the same operators as the batch jobs. Nothing is dropped for being late, so there
-are no watermarks and the state has an entry per key: on a cluster, use the RocksDB state store.
+are no watermarks and the state has an entry per key; it is kept on disk, in RocksDB, by default.
 Batch N writes revision N of its table, so a batch that Spark repeats after a stop replaces its own
 output and nothing counts twice.
 
@@ -20,10 +20,15 @@ from tickertone.functions.windows import DAILY
 from tickertone.operators import candles, evaluation, indicators, sentiment
 from tickertone.operators.cleaning import clean_bars
 from tickertone.operators.scoring import Scorer
+from tickertone.operators.skew import spread
 from tickertone.schemas import BAR_KEY, DOUBLE, INT, SYMBOL_DAY, schema
+from tickertone.session import SHUFFLE_WIDTH_SETTING, default_setting, task_count
 from tickertone.sources.keyed_table import KeyedTable
 from tickertone.sources.workspace import Workspace
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _INDICATORS = (
     *("log_return", "sma_20", "ema_10", "ema_20", "rsi_14"),
     *("macd", "macd_signal", "macd_hist"),
@@ -58,7 +63,14 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     progress = workspace.path("stream_progress", name)
-    return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    spark = workspace.spark
+    # A stream takes its own copy of the settings when it starts.
+    with (
+        default_setting(spark, SHUFFLE_WIDTH_SETTING, task_count(spark)),
+        default_setting(spark, f"{_STATE_STORE}.providerClass", _ROCKSDB),
+        default_setting(spark, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", True),
+    ):
+        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
 def _follow(
@@ -78,7 +90,7 @@ def keep_current(
     name: str,
     interval: str | None = None,
 ) -> LiveTable:
-    """Mirror a streaming aggregate in a keyed table, writing only the rows that each batch changes."""
+    """Mirror a streaming aggregate in a keyed table, writing only what each batch changes."""
     table = KeyedTable(workspace, name, aggregate.schema, keys)
     return _follow(aggregate, table, table.upsert, interval)
 
@@ -145,9 +157,10 @@ def price_indicators(
     def apply_batch(batch: DataFrame, number: int) -> None:
         closes.upsert(clean_bars(batch), number)
         touched = closes.changes(number).groupBy("symbol").agg(*named(_earliest="min(date)"))
-        history = closes.read().join(touched, "symbol", "left_semi").join(touched, "symbol")
+        history = spread(closes.read_with_repeats().join(touched, "symbol"), "symbol")
         computed = (
-            history.transform(indicators.macd, ema_spans=indicators.EMA_SPANS)
+            history.dropDuplicates(list(BAR_KEY))
+            .transform(indicators.macd, ema_spans=indicators.EMA_SPANS)
             .transform(derive, _next_date=f"coalesce({DAILY.lead('date')}, date)")
             .transform(indicators.log_return)
             .transform(indicators.sma, windows=[20])
