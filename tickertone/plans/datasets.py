@@ -1,7 +1,6 @@
 """Jobs that prepare model input: sequences, the chronological split and scaling."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from tickertone.operators import samples
 from tickertone.plans.merged import merged_rows
 from tickertone.plans.prices import price_feature_rows
 from tickertone.schemas import ALL_FEATURES, BAR_KEY
-from tickertone.session import cached
+from tickertone.session import checkpointed
 from tickertone.sources.workspace import Workspace
 
 __all__ = [
@@ -36,12 +35,12 @@ class TrainingData:
     scaled: DataFrame
 
 
-@contextmanager
-def prepared(features: DataFrame, names: Sequence[str] = ALL_FEATURES) -> Iterator[TrainingData]:
-    """Training data from a feature table, computed once for all that happens in the block."""
-    with cached(marked_rows(features, names)) as rows, cached(samples.fit_scaler(rows)) as scaler:
-        scaled = samples.apply_scaler(rows, scaler)
-        yield TrainingData(rows, samples.name_features(scaler, names), scaled)
+def prepared(features: DataFrame, names: Sequence[str] = ALL_FEATURES) -> TrainingData:
+    """Training data from a feature table. It is computed once and stays partitioned by symbol."""
+    rows = checkpointed(marked_rows(features, names), keep_partitioning=True)
+    scaler = checkpointed(samples.fit_scaler(rows), keep_partitioning=True)
+    scaled = samples.apply_scaler(rows, scaler)
+    return TrainingData(rows, samples.name_features(scaler, names), scaled)
 
 
 def sequence_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +70,6 @@ def fit_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def scaled_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every feature row, standardised with its symbol's training means and deviations."""
-    with prepared(merged_rows(spark, data_dir)) as data:
-        scaled = data.scaled.select(*BAR_KEY, "features", "target")
-        return Workspace(spark, output_dir).store("scaled_features", scaled)
+    data = prepared(merged_rows(spark, data_dir))
+    scaled = data.scaled.select(*BAR_KEY, "features", "target")
+    return Workspace(spark, output_dir).store("scaled_features", scaled)

@@ -54,13 +54,13 @@ def predict_from_checkpoints(
     workspace = Workspace(spark, output_dir)
     best = offer_models(workspace, read_table(spark, data_dir, "checkpoints"))
     models = best.where("criterion = 'accuracy'")
-    with prepared(merged_rows(spark, data_dir)) as data:
-        predictions = checkpoints.predict_held_out(data.scaled, models)
-        stored = workspace.store("checkpoint_predictions", predictions)
-        tested = data.rows.where("split = 'test'").select("symbol").distinct()
-        needed = tested.selectExpr("symbol", f"explode(array{VARIANTS}) AS variant")
-        lacking = needed.join(models, ["symbol", "variant"], "left_anti")
-        workspace.write("symbols_without_model", lacking, "csv")
+    data = prepared(merged_rows(spark, data_dir))
+    predictions = checkpoints.predict_held_out(data.scaled, models)
+    stored = workspace.store("checkpoint_predictions", predictions)
+    tested = data.rows.where("split = 'test'").select("symbol").distinct()
+    needed = tested.selectExpr("symbol", f"explode(array{VARIANTS}) AS variant")
+    lacking = needed.join(models, ["symbol", "variant"], "left_anti")
+    workspace.write("symbols_without_model", lacking, "csv")
     return stored
 
 

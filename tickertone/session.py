@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,32 +49,36 @@ def fresh_folder(spark: SparkSession) -> str:
     return join(shared_folder(spark), f"tickertone-{uuid.uuid4().hex}")
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once and keep its rows in the shared folder, safe from executor loss."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep `frame` on the executors while several outputs are written from it.
+def checkpointed(frame: DataFrame, *, keep_partitioning: bool = False) -> DataFrame:
+    """Compute `frame` once and keep its rows in the shared folder, safe from executor loss.
 
-    Its lineage stays, so Spark recomputes what a lost executor held.
+    An adaptive plan does not tell a checkpoint how its rows are partitioned. `keep_partitioning`
+    runs a fixed plan instead, so that later work on the same keys needs no shuffle.
     """
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
+    shared_folder(frame.sparkSession)
+    if not keep_partitioning:
+        return frame.checkpoint()
+    with temporary_setting(frame.sparkSession, "spark.sql.adaptive.enabled", False):
+        return frame.checkpoint()
 
 
 @contextmanager
-def default_setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
-    """Apply a session setting within the block, unless the user has chosen a value for it."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
+def temporary_setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
+    """Apply a session setting within the block."""
+    previous = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)
+
+
+def default_setting(
+    spark: SparkSession, name: str, value: str | int | bool
+) -> AbstractContextManager:
+    """Like `temporary_setting`, unless the user has chosen a value."""
+    chosen = spark.conf.get(name, None) is not None
+    return nullcontext() if chosen else temporary_setting(spark, name, value)
