@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.scalars import full_text, polarity, words
-from tickertone.functions.sql import derive, finite, named
+from tickertone.functions.sql import derive, double, finite, named
 from tickertone.models.text import LABELS, MAX_TOKENS, TextModel, TextScores, TokenWeightModel
 from tickertone.operators.cleaning import filter_blank_text
 from tickertone.schemas import DOUBLE, INT, STRING, schema
@@ -22,8 +22,6 @@ from tickertone.session import checkpointed
 
 Scorer = Callable[[DataFrame], DataFrame]
 
-MAX_VOCABULARY = 250_000
-
 
 def dated_articles(news: DataFrame, missing_title: str = "nan") -> DataFrame:
     """The news rows that have a time, with their `full_text`."""
@@ -81,15 +79,28 @@ class LexiconScorer:
         return derive(hits, _positive=positive, _negative=f"size(_hits) - {positive}").drop("_hits")
 
     def _hits_by_join(self, articles: DataFrame) -> DataFrame:
-        numbered = checkpointed(articles.withColumn("_row", F.monotonically_increasing_id()))
-        hits = (
-            numbered.select("_row", F.explode(words("full_text")).alias("term"))
-            .join(self.terms, "term")
-            .groupBy("_row")
-            .agg(*named(_positive="count_if(is_positive)", _negative="count_if(NOT is_positive)"))
-        )
-        counted = numbered.join(hits, "_row", "left").drop("_row")
-        return counted.fillna(0, ["_positive", "_negative"])
+        hits = named(token="term", _positive="int(is_positive)", _negative="int(NOT is_positive)")
+        return _with_word_sums(articles, self.terms.select(*hits))
+
+
+def _with_word_sums(
+    articles: DataFrame, per_token: DataFrame, max_tokens: int | None = None
+) -> DataFrame:
+    """Add the sum of every other column of `per_token` over each text's words.
+
+    This is the way for vocabularies too large to copy to the workers. Adaptive execution splits
+    the join's partitions for very frequent words.
+    """
+    values = [name for name in per_token.columns if name != "token"]
+    numbered = checkpointed(articles.withColumn("_row", F.monotonically_increasing_id()))
+    seen = words("full_text") if max_tokens is None else F.slice(words("full_text"), 1, max_tokens)
+    sums = (
+        numbered.select("_row", F.explode(seen).alias("token"))
+        .join(per_token.hint("merge"), "token")
+        .groupBy("_row")
+        .agg(*named(**{name: f"sum({name})" for name in values}))
+    )
+    return numbered.join(sums, "_row", "left").drop("_row").fillna(0, values)
 
 
 def _any_of(terms: Collection[str]) -> str:
@@ -145,18 +156,31 @@ def _batch_function(load: Callable[[], TextModel]) -> Callable[[np.ndarray], dic
 
 
 def token_weight_scorer(
-    weights: DataFrame, max_tokens: int | None = MAX_TOKENS, max_vocabulary: int = MAX_VOCABULARY
-) -> ModelScorer:
-    """A scorer for a table of `token` and one `w_LABEL` column per class.
+    weights: DataFrame, max_tokens: int | None = MAX_TOKENS, max_copied_tokens: int = 250_000
+) -> Scorer:
+    """A `TokenWeightModel` from a table of `token` and one `w_LABEL` column per class.
 
-    A row with a null token is a bias. Like any model the table is copied to every worker, so its
-    size is checked first.
+    A row with a null token is a bias, and weights that are not finite count as 0. A table of up to
+    `max_copied_tokens` rows is copied to the workers; a longer one is joined to the words.
     """
-    columns = [f"coalesce({finite(f'w_{label}')}, 0D)" for label in LABELS]
-    rows = weights.selectExpr("token", *columns).take(max_vocabulary + 2)
-    table = {token: values for token, *values in rows}
-    bias = np.array(table.pop(None, 0.0))
-    if len(table) > max_vocabulary:
-        raise ValueError(f"The sentiment model could not be loaded: over {max_vocabulary} tokens")
-    load = partial(TokenWeightModel, list(table), np.array(list(table.values())), bias, max_tokens)
+    usable = named(**{f"_{label}": f"coalesce({finite(f'w_{label}')}, 0D)" for label in LABELS})
+    table = weights.select("token", *usable)
+    rows = table.take(max_copied_tokens + 1)
+    if len(rows) > max_copied_tokens:
+        return partial(_score_by_join, table, max_tokens)
+    known = {token: values for token, *values in rows}
+    bias = np.array(known.pop(None, 0.0))
+    load = partial(TokenWeightModel, list(known), np.array(list(known.values())), bias, max_tokens)
     return ModelScorer(load, batch_size=4096)
+
+
+def _score_by_join(table: DataFrame, max_tokens: int | None, articles: DataFrame) -> DataFrame:
+    biases = table.where("token IS NULL").drop("token").first() or [0] * len(LABELS)
+    logits = ", ".join(f"_{label} + {double(bias)}" for label, bias in zip(LABELS, biases))
+    summed = derive(_with_word_sums(articles, table, max_tokens), _logits=f"array({logits})")
+    is_cut = F.lit(False) if max_tokens is None else F.size(words("full_text")) > max_tokens
+    verdict = named(
+        label=f"array{LABELS}[int(array_position(_logits, array_max(_logits))) - 1]",
+        confidence="1 / aggregate(_logits, 0D, (sum, z) -> sum + exp(z - array_max(_logits)))",
+    )
+    return summed.select(*articles.columns, *verdict, is_cut.alias("truncated"))

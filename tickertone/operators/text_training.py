@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tickertone.functions.scalars import words
 from tickertone.functions.sql import derive, named
 from tickertone.models.text import LABELS
-from tickertone.operators.scoring import MAX_VOCABULARY
 from tickertone.session import checkpointed
 
 
@@ -22,21 +21,15 @@ def with_role(articles: DataFrame, test_from: dt.date) -> DataFrame:
     )
 
 
-def fit_token_weights(labelled: DataFrame, vocabulary: int = MAX_VOCABULARY) -> DataFrame:
+def fit_token_weights(labelled: DataFrame) -> DataFrame:
     """Learn `hand_label` from `full_text` by naive Bayes, in one pass of counting.
 
     The result is a table for `scoring.token_weight_scorer`: each word's smoothed log frequency in
-    each class, and a row with a null `token` for the classes' own shares. The model knows the
-    `vocabulary` most frequent words.
+    each class, and a row with a null `token` for the classes' own shares.
     """
     per_class = named(**{label: f"count_if(hand_label = '{label}') + 1" for label in LABELS})
     tokens = labelled.select("hand_label", F.explode(words("full_text")).alias("token"))
-    counts = checkpointed(
-        tokens.groupBy("token")
-        .agg(*per_class)
-        .orderBy(F.expr(" + ".join(LABELS)).desc(), "token")
-        .limit(vocabulary)
-    )
+    counts = checkpointed(tokens.groupBy("token").agg(*per_class))
     totals = counts.agg(*named(**{label: f"coalesce(sum({label}), 1)" for label in LABELS})).first()
     weights = counts.selectExpr(
         "token", *(f"ln({label} / {totals[label]}) AS w_{label}" for label in LABELS)

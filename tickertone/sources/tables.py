@@ -16,7 +16,6 @@ from tickertone.sources import filesystem
 
 # Stored type and declared type, where the conversion loses nothing.
 _WIDENINGS = {("int", "bigint"), ("float", "double"), ("array<float>", "array<double>")}
-_SMALL_BYTES_PER_CORE = 2 << 20
 _GUESS_FOLDER_TYPES = "spark.sql.sources.partitionColumnTypeInference.enabled"
 
 
@@ -67,10 +66,9 @@ def read_table(
     cluster and is cheap to shuffle, so it is dealt out to all cores; a large one stays as it is.
     """
     table = conform(spark.read.parquet(_table_path(data_dir, name)), INPUT_TABLES[name], name)
-    if all_cores:
-        cores = spark.sparkContext.defaultParallelism
-        if table_bytes(spark, data_dir, name) < cores * _SMALL_BYTES_PER_CORE:
-            return table.repartition(cores)
+    cores = spark.sparkContext.defaultParallelism
+    if all_cores and 2 * table.rdd.getNumPartitions() <= cores:
+        return table.repartition(cores)
     return table
 
 
