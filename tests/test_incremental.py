@@ -117,6 +117,20 @@ def test_a_delivery_of_news_counts_once_and_only_its_own_articles_are_scored(
     assert_same_rows(store.read(), everything.sql(news_sql.SENTIMENT_FEATURES).to_arrow_table())
 
 
+def test_a_later_run_takes_in_only_the_articles_that_arrived_since(spark, tmp_path):
+    news = articles(
+        ("A", at(5), "gain"), ("A", at(9), " "), ("A", at(2), "loss"), ("A", at(11), "x")
+    )
+    for article in news[2:]:
+        article["fetched_on"] = day(20)
+    for arrived in (news[:2], news):
+        data_dir = write_inputs(tmp_path / "in", news=arrived, lexicon=LEXICON)
+        stored = refresh.refresh_sentiment_features(spark, data_dir, tmp_path)
+    expected = duckdb_over(data_dir).sql(news_sql.SENTIMENT_FEATURES).to_arrow_table()
+    assert_same_rows(stored.drop("first_load_count"), expected)
+    assert column(stored, "first_load_count") == [None] * 3 + [1] + [None] * 6
+
+
 def test_a_stored_model_gives_way_only_to_a_better_sound_one(spark, workspace):
     def offer(*models):
         base = {"symbol": "A", "variant": "baseline", "epoch": 5, "bias": 0, "weights": [0.5] * 400}

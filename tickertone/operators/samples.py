@@ -74,6 +74,13 @@ def held_out_rows(marked: DataFrame, sampling: Sampling = STANDARD) -> DataFrame
     return marked.where(f"sample_no + {sampling.lead_in} > train_samples")
 
 
+def newest_sample(rows: DataFrame, sampling: Sampling = STANDARD) -> DataFrame:
+    """Mark rows like `mark_splits`, but with only each symbol's last row held out."""
+    sample_no = f"{DAILY.row_number()} - {sampling.lead_in}"
+    samples = f"{DAILY.over('count(*)', WHOLE)} - {sampling.lead_in}"
+    return derive(rows, sample_no=sample_no, train_samples=f"{samples} - 1")
+
+
 def make_sequences(rows: DataFrame, sampling: Sampling = STANDARD) -> DataFrame:
     """The rows with a full window, its `lookback` vectors oldest first, and its date range."""
     gap = sampling.lead_in - sampling.length + 1

@@ -12,18 +12,19 @@ from tickertone.session import checkpointed, task_count
 SLICE = "_slice"
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def spread(frame: DataFrame, *keys: str, waves: int = 1) -> DataFrame:
     """Partition by `keys` over a fixed number of tasks.
 
     Adaptive execution merges partitions by their size in bytes, which leaves cores idle when the
-    cost lies in training a model or opening a file per key.
+    cost lies in training a model or opening a file per key. Several `waves` of smaller tasks even
+    out keys of very different cost.
     """
-    return frame.repartition(task_count(frame.sparkSession), *keys)
+    return frame.repartition(waves * task_count(frame.sparkSession), *keys)
 
 
 def _join_in_parts(rows: DataFrame, per_part: DataFrame, keys: list[str]) -> DataFrame:
     """Join on the parts' keys. A broadcast of `rows` would run each whole group in one task."""
-    return rows.join(per_part.hint("merge"), keys)
+    return spread(rows, *keys).join(per_part.hint("merge"), keys)
 
 
 def running_total(

@@ -156,6 +156,9 @@ PRICE_FEATURE_TABLE = schema(SYMBOL_DAY, BAR, _INDICATORS, target=INT)
 DAILY_SENTIMENT_TABLE = schema(SYMBOL_DAY, avg_polarity=DOUBLE, avg_confidence=DOUBLE)
 NEWS_FEATURE_TABLE = schema(SYMBOL_DAY, _NEWS)
 MERGED_TABLE = schema(PRICE_FEATURE_TABLE, _NEWS)
+SCALER_TABLE = schema(
+    symbol=STRING, feature=STRING, feature_no=INT, value_count=LONG, mean_value=DOUBLE, scale=DOUBLE
+)
 BASELINE_RESULTS = schema(
     schema(symbol=STRING, train_samples=LONG, test_samples=LONG, test_ups=LONG),
     _METRICS,

@@ -1,4 +1,4 @@
-"""What jobs ask of their Spark session: the shared folder, checkpoints, caching and settings."""
+"""What jobs ask of their Spark session: the shared folder, checkpoints and settings."""
 
 import tempfile
 import uuid

@@ -23,6 +23,8 @@ WRITE_OPTIONS = {
 }
 # An empty cell is null in any case. Naming another null keeps a quoted empty cell as empty text.
 READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": "\uffff"}}
+# `is_complete` needs the marker file, which some clusters switch off.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 # On a mounted disk Hadoop adds a checksum file to every file, which a table with a small file per
 # symbol pays for with a third of its writing time. Other file systems ignore these options.
 _NO_CHECKSUM_FILES = {
@@ -31,11 +33,17 @@ _NO_CHECKSUM_FILES = {
 }
 
 
-def _parquet_encodings(frame: DataFrame) -> dict[str, bool]:
+def _parquet_options(frame: DataFrame) -> dict[str, bool | int]:
     """Dictionaries for text only. Features hardly repeat, and trying triples the writing time."""
-    setting = "parquet.enable.dictionary"
-    texts = [name for name, kind in frame.dtypes if kind == "string"]
-    return {setting: False} | {f"{setting}#{name}": True for name in texts}
+    dictionary = "parquet.enable.dictionary"
+    options = {dictionary: False}
+    for name, kind in frame.dtypes:
+        if kind == "string":
+            options[f"{dictionary}#{name}"] = True
+        elif "binary" in kind:
+            # A model can be megabytes, so the writer must not wait 100 rows to check its buffer.
+            options["parquet.page.size.row.check.min"] = 1
+    return options
 
 
 class Workspace:
@@ -113,8 +121,8 @@ class Workspace:
         self, name: str, frame: DataFrame, fmt: str, folders: Sequence[str], scope: str
     ) -> None:
         self._refuse_foreign_files(name)
-        options = _parquet_encodings(frame) if fmt == "parquet" else WRITE_OPTIONS[fmt]
-        writer = frame.write.format(fmt).options(**options)
+        options = _parquet_options(frame) if fmt == "parquet" else WRITE_OPTIONS[fmt]
+        writer = frame.write.format(fmt).options(**options, **_MARK_SUCCESS)
         if folders:
             writer = writer.partitionBy(*folders).options(**_NO_CHECKSUM_FILES)
         writer.mode("overwrite").option("partitionOverwriteMode", scope).save(self.path(name))
