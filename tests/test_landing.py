@@ -28,7 +28,7 @@ from tests.support import (
 from tickertone.functions import parsing
 from tickertone.plans import landing
 from tickertone.schemas import INPUT_TABLES
-from tickertone.sources import downloads
+from tickertone.sources import downloads, feeds
 
 ODD_SYMBOLS = ["M&M", "A-B", "_X", ".Y", "A B", "A+B", "50%", "%41", "A/B", "A=B", "007", "[*]", ""]
 ODD_TEXTS = [
@@ -203,6 +203,16 @@ def test_landing_bars_replaces_only_the_symbols_written(spark, tmp_path):
     assert column(without_bars, "symbol", "symbol") == ["B"]
 
 
+def test_a_feed_is_found_by_uri_among_the_vendors_other_files(spark, tmp_path):
+    candles, root = [{"symbol": "M&M", "ts": at(0), "close": 1.0}], f"file://{tmp_path}/the feed"
+    assert feeds.publish_feed(input_frame(spark, "candles", candles), root, feeds.CANDLE_FEED) == 1
+    folder = tmp_path / "the feed" / "M&M"
+    (folder / "FUTEQ.parquet.gz").write_bytes((folder / "EQ.parquet.gz").read_bytes())
+    assert_same_rows(
+        feeds.scan_feed(spark, root, feeds.CANDLE_FEED), arrow_table("candles", candles)
+    )
+
+
 def test_a_missing_feed_is_an_error(spark, small_data_dir, tmp_path):
     with pytest.raises(FileNotFoundError):
         landing.land_news(spark, small_data_dir, feed_dir=str(tmp_path / "nowhere"))

@@ -43,7 +43,7 @@ def scan_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
         raise FileNotFoundError(f"There is no feed at {root}")
     in_files = StructType([field for field in feed.rows if field.name != "symbol"])
     reader = spark.read.schema(in_files).options(
-        recursiveFileLookup=True, pathGlobFilter="*" + posixpath.basename(feed.path_ending)
+        recursiveFileLookup=True, pathGlobFilter=posixpath.basename("*" + feed.path_ending)
     )
     with batched_listing(spark):
         files = reader.parquet(root)
