@@ -18,12 +18,13 @@ def _is_single_machine(spark: SparkSession) -> bool:
 
 
 def task_count(spark: SparkSession) -> int:
-    """The session's shuffle width, but at least one task per core.
+    """How many partitions to use where adaptive execution cannot merge small ones.
 
-    Spark's default width is meant for clusters, so a single machine ignores it.
+    On a cluster that is the session's shuffle width, but at least one per core. On a single machine
+    more than one per core only adds files, Python calls and state stores.
     """
     cores = spark.sparkContext.defaultParallelism
-    if _is_single_machine(spark) and spark.conf.get(SHUFFLE_WIDTH_SETTING, None) is None:
+    if _is_single_machine(spark):
         return cores
     return max(int(spark.conf.get(SHUFFLE_WIDTH_SETTING)), cores)
 

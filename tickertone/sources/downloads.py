@@ -111,17 +111,24 @@ def parse_news_files(files: DataFrame) -> DataFrame:
         _places=_field_places("_header", {name: name for name in NEWS_FIELDS}),
         _width="size(_header)",
     )
-    records = headed.selectExpr("*", "posexplode_outer(_records) AS (record_no, record)").where(
-        "record_no > 0 AND record != ''"
+    # Records are split inside the generator. Above it, Spark would repeat the splitting for every
+    # mention of a cell in a filter on `reason`.
+    fields = {f: f"nullif({_unquoted(f'get(cells, _places.{f})')}, '')" for f in NEWS_FIELDS}
+    parsed = record(record="text", _cell_count="size(cells)", **fields)
+    all_cells = f"transform(_records, text -> {_cells('text')})"
+    numbered = f"posexplode_outer(zip_with(_records, {all_cells}, (text, cells) -> {parsed}))"
+    texts = (
+        headed.selectExpr("*", f"{numbered} AS (record_no, _parsed)")
+        .selectExpr("*", "_parsed.*")
+        .where("record_no > 0 AND record != ''")
     )
-    cells = derive(records, _cells=_cells("record"))
-    raw = derive(cells, **{name: f"get(_cells, _places.{name})" for name in NEWS_FIELDS})
-    texts = derive(raw, **{name: f"nullif({_unquoted(name)}, '')" for name in NEWS_FIELDS})
     lacks_field = " OR ".join(f"_places.{name} < 0" for name in NEWS_FIELDS)
     checked = derive(
         texts.withColumn("ts", parse_timestamp("date")),
         reason=f"""CASE WHEN {lacks_field} THEN 'missing_column'
-                        WHEN size(_cells) != _width THEN 'bad_cell_count'
+                        WHEN _cell_count != _width THEN 'bad_cell_count'
                         WHEN ts IS NULL THEN 'bad_date' END""",
     )
-    return checked.drop("content", "date", "_records", "_header", "_places", "_width", "_cells")
+    return checked.select(
+        "path", "symbol", "record_no", "record", "ts", "title", "description", "reason"
+    )

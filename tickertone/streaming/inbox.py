@@ -1,11 +1,17 @@
 """File inboxes: folders into which new Parquet files of an input table keep arriving."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.schemas import INPUT_TABLES
+from tickertone.session import temporary_setting
+from tickertone.sources import filesystem
 from tickertone.sources.tables import read_table
 from tickertone.sources.workspace import Workspace
 
+_ROWS_PER_FILE = "spark.sql.files.maxRecordsPerFile"
+
 
 def read_inbox(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -22,9 +28,12 @@ def backfill(workspace: Workspace, data_dir: str, table: str, batches: int = 3)
 
     The table is copied once into the workspace's `inbox/TABLE`, where live files can follow it.
     """
-    inbox = f"inbox/{table}"
-    history = read_table(workspace.spark, data_dir, table)
-    files_per_batch = max(1, history.rdd.getNumPartitions())
+    spark, inbox = workspace.spark, f"inbox/{table}"
     if not workspace.is_complete(inbox):
-        workspace.write(inbox, history.repartition(batches * files_per_batch))
-    return read_inbox(workspace.spark, workspace.path(inbox), table, files_per_batch)
+        history = read_table(spark, data_dir, table)
+        # Each task cuts its own rows into a file per batch, so the copy needs no shuffle.
+        files = batches * max(1, history.rdd.getNumPartitions())
+        with temporary_setting(spark, _ROWS_PER_FILE, math.ceil(history.count() / files)):
+            workspace.write(inbox, history)
+    files = filesystem.count_matches(spark, workspace.path(inbox, "part-*"))
+    return read_inbox(spark, workspace.path(inbox), table, math.ceil(files / batches))

@@ -22,7 +22,7 @@ from tickertone.operators.cleaning import clean_bars
 from tickertone.operators.scoring import Scorer
 from tickertone.operators.skew import spread
 from tickertone.schemas import BAR_KEY, DOUBLE, INT, SYMBOL_DAY, schema
-from tickertone.session import SHUFFLE_WIDTH_SETTING, default_setting, task_count
+from tickertone.session import SHUFFLE_WIDTH_SETTING, default_setting, task_count, temporary_setting
 from tickertone.sources.keyed_table import KeyedTable
 from tickertone.sources.workspace import Workspace
 
@@ -66,7 +66,7 @@ def _start(
     spark = workspace.spark
     # A stream takes its own copy of the settings when it starts.
     with (
-        default_setting(spark, SHUFFLE_WIDTH_SETTING, task_count(spark)),
+        temporary_setting(spark, SHUFFLE_WIDTH_SETTING, task_count(spark)),
         default_setting(spark, f"{_STATE_STORE}.providerClass", _ROCKSDB),
         default_setting(spark, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", True),
     ):
