@@ -7,7 +7,7 @@ from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.sources.filesystem import join
+from tickertone.sources.filesystem import join, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_WIDTH_SETTING = "spark.sql.shuffle.partitions"
@@ -50,6 +50,17 @@ def fresh_folder(spark: SparkSession) -> str:
     return join(shared_folder(spark), f"tickertone-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """An unused path in the shared folder; what the block writes there is removed after it."""
+    folder = fresh_folder(spark)
+    try:
+        yield folder
+    finally:
+        system, location = locate(spark, folder)
+        system.delete(location, True)
+
+
 def checkpointed(frame: DataFrame, *, keep_partitioning: bool = False) -> DataFrame:
     """Compute `frame` once and keep its rows in the shared folder, safe from executor loss.
 
