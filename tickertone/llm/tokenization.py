@@ -112,8 +112,8 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._units = UnitEncoder(self._encode_units)
         self._by_word = True
-        by_word, _ = self.encode(pa.array([_PROBE_TEXT]))
-        self._by_word = np.array_equal(by_word, self._encode_units([_PROBE_TEXT.encode()])[0])
+        probe = pa.array([_PROBE_TEXT.encode()])
+        self._by_word = np.array_equal(self.encode(probe)[0], self._encode_units(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ragged ids of the texts; a null has none."""
