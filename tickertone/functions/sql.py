@@ -10,6 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as an identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(**expressions: str) -> list[Column]:
     """Aliased columns for `select` and `agg`."""
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
