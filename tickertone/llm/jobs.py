@@ -6,14 +6,27 @@ The folder holds `documents`, `labels`, `embeddings` and `pages` as `NAME.parque
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.llm import forest, inner_products, packing, token_files, urls
+from tickertone.llm import (
+    forest,
+    inner_products,
+    licenses,
+    minhash,
+    packing,
+    quality,
+    sentence_pieces,
+    substrings,
+    token_files,
+    urls,
+)
 from tickertone.llm.tokenization import tokenize, tokenizer_path
 from tickertone.session import fresh_folder
 from tickertone.sources.filesystem import join
 
+PIECE_MODEL = "piece_bpe_32k.model"
 STORE_TOKENIZER, STORE_END_ID = "byte_bpe_50k.json", 0
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
 SEQUENCE_TOKENS = 4096
+NEAR_COPY_PERCENT = 85
 SEARCH_QUERIES = "vec_id % 100 = 0"
 URL_RULES = (
     urls.UrlRule("allow", "org", "/"),
@@ -29,6 +42,45 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(join(data_dir, f"{name}.parquet"))
 
 
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are labelled as good and not as toxic."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
+
+
+def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence sentences, licences and licence category of every document."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return licenses.scan_licenses(docs.select("doc_id", "text")).drop("text")
+
+
+def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that came earlier, and their spans."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return substrings.remove_repeated_passages(docs.select("doc_id", "text"))
+
+
+def encode_sentence_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model_file = tokenizer_path(PIECE_MODEL, tokenizer_dir)
+    decoded = sentence_pieces.decode_pieces(spark, "token_ids", model_file)
+    return sentence_pieces.encode_pieces(docs, model_file).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        (F.xxhash64(decoded) == F.col("text_hash")).alias("round_trip"),
+    )
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the trusted ones, and whether it is kept."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return quality.score_quality(docs, trusted_ids(spark, data_dir))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours that a random-projection forest finds for every hundredth id."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
@@ -51,6 +103,12 @@ def store_token_ids(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, at a shingle similarity of 85%, and which one stays."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return minhash.near_duplicate_groups(docs, NEAR_COPY_PERCENT).drop("n_rows")
+
+
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents as pieces that fit a training sequence, with their `ids` and a checksum of these."""
     tokenizer_file = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
