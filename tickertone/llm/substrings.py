@@ -76,25 +76,28 @@ def repeated_chunks(texts: DataFrame) -> DataFrame:
 
 def _earlier_excerpts(texts: DataFrame) -> DataFrame:
     """Per document, bytes of earlier texts, each with the place `at` which it should recur."""
-    wanted = (
+    aligned = named(shift="start - source_start", part=f"start div {_EXCERPT_BYTES}")
+    reach = named(
+        low=f"greatest(min(source_start) - {_MARGIN}, 0)",
+        high=f"max(source_start + size) + {_MARGIN}",
+    )
+    requests = (
         repeated_chunks(texts)
-        .groupBy(
-            "source_id",
-            *named(reader="doc_id", shift="start - source_start", part=f"start div {_EXCERPT_BYTES}"),
-        )
-        .agg(
-            *named(
-                first=f"greatest(min(source_start) - {_MARGIN}, 0)",
-                last=f"max(source_start + size) + {_MARGIN}",
-            )
-        )
+        .groupBy("source_id", "doc_id", *aligned)
+        .agg(*reach)
+        .groupBy("source_id")
+        .agg(*named(requests="collect_list(struct(doc_id, shift, low, high))"))
     )
-    sources = texts.selectExpr("doc_id AS source_id", "binary(text) AS bytes")
-    excerpt = "named_struct('at', first + shift, 'bytes', substr(bytes, first + 1, last - first))"
+    # The outer `transform` binds the bytes once; otherwise each request would copy the whole text.
+    answers = """inline(transform(array(binary(text)), bytes -> transform(requests, r ->
+        struct(r.doc_id, r.low + r.shift AS at, substr(bytes, r.low + 1, r.high - r.low) AS bytes)
+    ))[0])"""
     return (
-        sources.join(wanted.hint("merge"), "source_id")
-        .groupBy(F.col("reader").alias("doc_id"))
-        .agg(*named(excerpts=f"collect_list({excerpt})"))
+        texts.withColumnRenamed("doc_id", "source_id")
+        .join(requests.hint("merge"), "source_id")
+        .selectExpr(answers)
+        .groupBy("doc_id")
+        .agg(*named(excerpts="collect_list(struct(at, bytes))"))
     )
 
 
