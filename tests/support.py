@@ -10,8 +10,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickertone.schemas import INPUT_TABLES
+from tickertone.sources.tables import small_table
 
 NAN, INF = math.nan, math.inf
 LEXICON = [
@@ -75,6 +77,11 @@ def frame(spark, **columns) -> DataFrame:
     return spark.createDataFrame(pa.table(columns))
 
 
+def table(spark, columns: str, rows: list[tuple]) -> DataFrame:
+    """Rows with the columns of a DDL string."""
+    return small_table(spark, rows, StructType.fromDDL(columns))
+
+
 def write_inputs(folder: Path, **tables: list[dict]) -> str:
     """A data folder with the given tables; the others are empty."""
     folder.mkdir(parents=True, exist_ok=True)
