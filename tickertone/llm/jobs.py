@@ -18,7 +18,7 @@ from tickertone.llm import (
     token_files,
     urls,
 )
-from tickertone.llm.tokenization import tokenize, tokenizer_path
+from tickertone.llm.tokenization import tokenizer_path
 from tickertone.session import fresh_folder
 from tickertone.sources.filesystem import join
 
@@ -97,8 +97,8 @@ def store_token_ids(
     """Write all documents as Huffman-coded token ids, and list what the files give back."""
     docs = read_corpus_table(spark, data_dir, "documents")
     folder = output_dir or fresh_folder(spark)
-    tokens = tokenize(docs, tokenizer_path(STORE_TOKENIZER, tokenizer_dir), STORE_END_ID)
-    token_files.write_token_files(tokens, folder)
+    tokenizer_file = tokenizer_path(STORE_TOKENIZER, tokenizer_dir)
+    token_files.write_token_files(docs, folder, tokenizer_file, STORE_END_ID)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -1,81 +1,121 @@
 """A Huffman-coded store of token ids, in ascending `doc_id` order.
 
-A store is a folder of three tables. Parquet is only their container, so Spark's commit protocol
+A store is a folder of two tables. Parquet is only their container, so Spark's commit protocol
 covers retried tasks and any Hadoop file system will do.
 
 - `code`: the code length of every id in use, which fixes a canonical code, and the block size.
-- `documents`: per document its coded `bits` and, as `checkpoints`, the bit at which each block of
-  ids begins. A file is one `shard`, a range of `doc_id`; `shard_offset` counts the ids before the
-  document there.
-- `shards`: the number of ids before each shard. It is written last and marks the store complete.
+- `documents`: per document its `start` among all ids, its `n_tokens`, its coded `bits` and, as
+  `checkpoints`, the bit at which each block of ids begins. Each file holds a range of `doc_id`.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickertone.functions.windows import SO_FAR, Series
 from tickertone.llm.batches import from_binary, offsets_of, slices, to_binary
 from tickertone.llm.huffman import HuffmanCode, code_lengths
-from tickertone.llm.tokenization import ID
-from tickertone.operators.skew import running_total
+from tickertone.llm.tokenization import map_token_ids
 from tickertone.session import scratch_folder, task_count
 from tickertone.sources.filesystem import join
 from tickertone.sources.tables import small_table
 
-# Ids must be smaller, which bounds the table of counts that the code is built from.
-ID_LIMIT = 1 << 20
+_BUNDLES = "doc_ids array<long>, n_tokens array<long>, ids binary, counts binary"
 _CODE = "id long, bits long, block_ids long"
 _CODED = "doc_id long, n_tokens long, bits binary, checkpoints array<long>"
-_DOCUMENTS = f"{_CODED}, shard int, shard_offset long"
-_CACHED_BYTES = 1 << 20
+_DECODED_BYTES = 1 << 20
+# The payloads are compressed already, and a row can be megabytes.
+_CONTAINER = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.page.size.row.check.min": 1,
+}
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def _bundle(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+    """A slice of documents as one compressed row, with the count of every id."""
+    counts = np.bincount(ids)
+    return pa.record_batch(
+        {
+            "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
+            "n_tokens": [np.diff(offsets)],
+            "ids": [zstandard.compress(ids.astype(np.min_scalar_type(len(counts))), 1)],
+            "counts": [zstandard.compress(counts, 1)],
+        }
+    )
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(ID_LIMIT, np.int64)
-    for batch in slices(batches, "ids"):
-        ids, _ = from_binary(batch["ids"], ID)
-        if ids.max(initial=0) >= ID_LIMIT:
-            raise ValueError(f"Token ids must be below {ID_LIMIT}")
-        found = np.bincount(ids)
-        counts[: len(found)] += found
-    used = np.flatnonzero(counts)
-    yield pa.record_batch({"id": used, "n": counts[used]})
+def _sum_counts(batches: Batches) -> Batches:
+    total = np.zeros(0, np.int64)
+    for batch in batches:
+        for packed in batch["counts"]:
+            counts = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.int64)
+            total = np.pad(total, (0, max(len(counts) - len(total), 0)))
+            total[: len(counts)] += counts
+    yield pa.record_batch({"key": np.flatnonzero(total), "n": total[total > 0]})
 
 
-def _encode(batches: Iterator[pa.RecordBatch], table: Broadcast) -> Iterator[pa.RecordBatch]:
-    code = HuffmanCode(*table.value)
-    for batch in slices(batches, "ids", _CACHED_BYTES):
-        ids, offsets = from_binary(batch["ids"], ID)
-        data, byte_offsets, checkpoints = code.encode(ids, offsets)
-        blocks = offsets_of(code.block_counts(np.diff(offsets)))
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_tokens": np.diff(offsets),
-                "bits": to_binary(data, byte_offsets),
-                "checkpoints": pa.ListArray.from_arrays(blocks, checkpoints),
-            }
-        )
+def _file_numbers(doc_ids: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    return np.searchsorted(bounds, doc_ids.fill_null(np.iinfo(np.int64).min).to_numpy())
 
 
-def _add_shard_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    before = 0
+def _sum_file_sizes(batches: Batches, bounds: np.ndarray) -> Batches:
+    total = np.zeros(len(bounds) + 1, np.int64)
     for batch in batches:
-        offsets = before + offsets_of(batch["n_tokens"].to_numpy())
-        before = offsets[-1]
-        yield batch.append_column("shard_offset", pa.array(offsets[:-1]))
+        files = _file_numbers(batch["doc_ids"].flatten(), bounds)
+        np.add.at(total, files, batch["n_tokens"].flatten().to_numpy())
+    yield pa.record_batch({"key": np.flatnonzero(total), "n": total[total > 0]})
+
 
+def _totals(bundles: DataFrame, per_task) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending keys and the sums of what `per_task` counts: one per id or per file."""
+    sums = bundles.mapInArrow(per_task, "key long, n long").groupBy("key").sum("n")
+    return tuple(np.array(sorted(sums.collect()), np.int64).reshape(-1, 2).T)
 
-def _decode(batches: Iterator[pa.RecordBatch], table: Broadcast) -> Iterator[pa.RecordBatch]:
+
+def _plan_files(bundles: DataFrame, files: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids that divide the documents evenly among the files, and the tokens before each file."""
+    doc_ids = bundles.select(F.explode("doc_ids").alias("doc_id"))
+    shares = [file / files for file in range(1, files)]
+    bounds = np.array(doc_ids.approxQuantile("doc_id", shares, 0.1 / files))
+    used, n_tokens = _totals(bundles.select("doc_ids", "n_tokens"), partial(_sum_file_sizes, bounds=bounds))
+    return bounds, offsets_of(n_tokens)[np.searchsorted(used, np.arange(files))]
+
+
+def _encode(batches: Batches, table: Broadcast, bounds: np.ndarray, starts: np.ndarray) -> Batches:
     code = HuffmanCode(*table.value)
-    for batch in slices(batches, "bits", _CACHED_BYTES):
+    for batch in batches:
+        for doc_ids, n_tokens, packed in zip(*batch.columns, strict=True):
+            offsets = offsets_of(n_tokens.values.to_numpy())
+            raw = zstandard.decompress(packed.as_buffer())
+            ids = np.frombuffer(raw, f"u{len(raw) // offsets[-1]}")
+            data, byte_offsets, checkpoints = code.encode(ids, offsets)
+            blocks = offsets_of(code.block_counts(np.diff(offsets)))
+            files = _file_numbers(doc_ids.values, bounds)
+            yield pa.record_batch(
+                {
+                    "doc_id": doc_ids.values,
+                    "n_tokens": n_tokens.values,
+                    "bits": to_binary(data, byte_offsets),
+                    "checkpoints": pa.ListArray.from_arrays(blocks, checkpoints),
+                    "file": files.astype(np.int32),
+                    "file_start": starts[files],
+                }
+            )
+
+
+def _decode(batches: Batches, table: Broadcast) -> Batches:
+    code = HuffmanCode(*table.value)
+    for batch in slices(batches, "bits", _DECODED_BYTES):
         n_tokens = batch["n_tokens"].to_numpy()
         checkpoints = batch["checkpoints"].flatten().to_numpy()
         ids = code.decode(*from_binary(batch["bits"]), checkpoints, n_tokens)
@@ -83,69 +123,61 @@ def _decode(batches: Iterator[pa.RecordBatch], table: Broadcast) -> Iterator[pa.
         yield described.append_column("ids", to_binary(ids, offsets_of(n_tokens)))
 
 
-@contextmanager
-def _staged(frame: DataFrame) -> Iterator[DataFrame]:
-    """`frame`, computed once and kept compressed in the shared folder during the block."""
-    with scratch_folder(frame.sparkSession) as folder:
-        frame.write.option("parquet.enable.dictionary", False).parquet(folder, compression="zstd")
-        yield frame.sparkSession.read.schema(frame.schema).parquet(folder)
-
-
 def write_token_files(
-    tokens: DataFrame, folder: str, *, max_bits: int = 18, block_ids: int = 256
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int,
+    *,
+    max_bits: int = 18,
+    block_ids: int = 256,
 ) -> None:
-    """Store the `doc_id` and `ids` of `tokens` in `folder`, which must not hold a store yet.
+    """Store the ids of each whole `text`, then `end_id`, in `folder`, which must hold no store yet.
 
-    The code comes from the id counts of all rows, and no code word is longer than `max_bits`.
-    Rows are coded before they are sorted, so the only large shuffle moves compressed data.
+    The code comes from the id counts of all rows, and no code word is longer than `max_bits`. Texts
+    are tokenized once, into a scratch table, and coded before they are sorted, so the only large
+    shuffle moves compressed data.
 
-    Null `ids` are stored as none. Every repeated row is stored, rows with a null `doc_id` come
-    first, and further columns are ignored. An empty table gives an empty store.
+    A null or empty text is stored as `end_id` alone. Every repeated row is stored, rows with a null
+    `doc_id` come first, and further columns are ignored. An empty table gives an empty store.
     """
-    spark = tokens.sparkSession
-    with _staged(tokens.selectExpr("bigint(doc_id) AS doc_id", "ids")) as staged:
-        per_task = staged.select("ids").mapInArrow(_count_ids, "id long, n long")
-        totals = sorted(per_task.groupBy("id").sum("n").collect())
-        ids, counts = np.array(totals, np.int64).reshape(-1, 2).T
+    spark, files = docs.sparkSession, task_count(docs.sparkSession)
+    with scratch_folder(spark) as scratch:
+        tokenized = map_token_ids(docs, tokenizer_file, end_id, _bundle, _BUNDLES)
+        tokenized.write.options(**_CONTAINER).parquet(scratch)
+        bundles = spark.read.schema(_BUNDLES).parquet(scratch)
+
+        ids, counts = _totals(bundles.select("counts"), _sum_counts)
         lengths = code_lengths(counts, max_bits)
         rows = [(*entry, block_ids) for entry in zip(ids.tolist(), lengths.tolist(), strict=True)]
         code = small_table(spark, rows, StructType.fromDDL(_CODE))
         code.coalesce(1).write.parquet(join(folder, "code"))
 
         table = spark.sparkContext.broadcast((ids, lengths, block_ids))
+        bounds, starts = _plan_files(bundles, files)
+        coded = bundles.drop("counts").mapInArrow(
+            partial(_encode, table=table, bounds=bounds, starts=starts),
+            f"{_CODED}, file int, file_start long",
+        )
+        so_far = Series(["file"], "doc_id").over("sum(n_tokens)", SO_FAR)
         (
-            staged.mapInArrow(partial(_encode, table=table), _CODED)
-            .repartitionByRange(task_count(spark), "doc_id")
-            .sortWithinPartitions("doc_id", "bits")
-            .withColumn("shard", F.spark_partition_id())
-            .mapInArrow(_add_shard_offsets, _DOCUMENTS)
-            .write.option("parquet.enable.dictionary#bits", False)
-            .parquet(join(folder, "documents"), compression="none")
+            coded.repartitionById(files, "file")
+            .withColumn("start", F.expr(f"file_start + {so_far} - n_tokens"))
+            .drop("file", "file_start")
+            .write.options(**_CONTAINER)
+            .parquet(join(folder, "documents"))
         )
-    sizes = _documents(spark, folder).groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
-    starts = running_total(sizes, [], ["shard"], "n_tokens")
-    starts.selectExpr("shard", "preceding AS shard_start").write.parquet(join(folder, "shards"))
-
-
-def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_DOCUMENTS).parquet(join(folder, "documents"))
 
 
 def read_token_files(spark: SparkSession, folder: str, where: str = "true") -> DataFrame:
     """Per stored document: `doc_id`, `start` (the ids before it), `n_tokens` and decoded `ids`.
 
-    `where` is a condition on the first three columns; other documents are not decoded.
+    `where` is a condition on the first three columns, and goes down to the scan.
     """
-    entries = spark.read.schema(_CODE).parquet(join(folder, "code")).collect()
-    ids, lengths, block_ids = np.array(entries, np.int64).reshape(-1, 3).T
+    entries = spark.read.schema(_CODE).parquet(join(folder, "code")).toArrow()
+    ids, lengths, block_ids = (column.to_numpy() for column in entries.columns)
     table = spark.sparkContext.broadcast((ids, lengths, int(block_ids.max(initial=1))))
-    return (
-        _documents(spark, folder)
-        .join(spark.read.parquet(join(folder, "shards")), "shard")
-        .withColumn("start", F.col("shard_start") + F.col("shard_offset"))
-        .where(where)
-        .select("doc_id", "start", "n_tokens", "bits", "checkpoints")
-        .mapInArrow(
-            partial(_decode, table=table), "doc_id long, start long, n_tokens long, ids binary"
-        )
+    stored = spark.read.schema(f"{_CODED}, start long").parquet(join(folder, "documents"))
+    return stored.where(where).mapInArrow(
+        partial(_decode, table=table), "doc_id long, start long, n_tokens long, ids binary"
     )

@@ -5,6 +5,7 @@ value rather than element by element.
 """
 
 import os
+import string
 from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
@@ -21,7 +22,10 @@ ID = np.dtype("<u4")
 REMEMBERED_BYTES = 80 << 20
 # The next-to-last UTF-8 bytes of all white-space characters outside ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
-_PROBE_TEXT = "It's one of the  42 cafés, \n in the U.S. (or  so) !\t x "
+_PROBE_TEXT = "It's one of the  42 cafés, \n in the U.S.\n\nIs it\xa0 so?\n(I don't know) !\t x "
+_WORDS_PER_CALL = 200
+# How byte-level vocabularies spell a space and a line feed.
+_WORD_OPENERS = ("Ġ", "Ċ")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -90,46 +94,83 @@ class UnitEncoder:
         return places
 
 
-def _word_ends(text: np.ndarray) -> np.ndarray:
-    """The positions of the spaces in UTF-8 text that certainly do not follow white space."""
-    spaces = np.flatnonzero(text[2:] == ord(" ")) + 2
-    last, before = text[spaces - 1], text[spaces - 2]
-    return spaces[(last > ord(" ")) & ~((last >= 0x80) & np.isin(before, _WIDE_SPACE_BYTES))]
+def _byte_table(characters: str) -> np.ndarray:
+    return np.isin(np.arange(256), list(characters.encode()))
 
 
 class TextEncoder:
     """A tokenizer that gives the library's ids for whole texts, without added special tokens.
 
-    Most tokenizers never join a word to the space after it, so each distinct word is encoded just
-    once. One that encodes a probe text differently that way is given the texts uncut.
+    Most tokenizers never join a word to the punctuation or white space after it, so each distinct
+    word is encoded just once. One that encodes a probe text differently that way gets texts uncut.
     """
 
     def __init__(self, definition: bytes):
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._units = UnitEncoder(self._encode_units)
-        self._by_word = True
-        probe = pa.array([_PROBE_TEXT.encode()])
-        self._by_word = np.array_equal(self.encode(probe)[0], self._encode_units(probe)[0])
+        self._tokenizer = tokenizer = Tokenizer.from_buffer(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+
+        in_special = "".join(map(str, tokenizer.get_added_tokens_decoder().values()))
+        is_mark = _byte_table(string.punctuation) & ~_byte_table(in_special)
+        # Whether a unit ends between two bytes, indexed by the pair as a little-endian number.
+        self._ends_unit = (
+            np.outer(is_mark, _byte_table(string.ascii_letters))
+            | np.outer(_byte_table(" \n"), np.arange(256) > ord(" "))
+        ).ravel()
+
+        self._suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = tokenizer.get_vocab()
+        self._marks_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._marks_word[list(vocabulary.values())] = [
+            token.endswith(self._suffix) if self._suffix else token.startswith(_WORD_OPENERS)
+            for token in vocabulary
+        ]
+
+        self._words = UnitEncoder(self._encode_units)
+        probe = pa.array([_PROBE_TEXT])
+        if not np.array_equal(self.encode(probe)[0], from_binary(self._encode_each(probe), ID)[0]):
+            self._words = None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ragged ids of the texts; a null has none."""
+        if self._words is None:
+            return from_binary(self._encode_each(texts), ID)
         text, offsets = from_binary(texts)
-        return self._units.encode(text, offsets, _word_ends(text) if self._by_word else offsets)
+        return self._words.encode(text, offsets, self._word_ends(text))
+
+    def _word_ends(self, text: np.ndarray) -> np.ndarray:
+        pairs = np.ndarray(max(len(text) - 1, 0), "<u2", text, strides=1)
+        ends = np.flatnonzero(self._ends_unit[pairs]) + 1
+        after_wide = np.flatnonzero(text[ends - 1] >= 0x80)
+        return np.delete(ends, after_wide[np.isin(text[ends[after_wide] - 2], _WIDE_SPACE_BYTES)])
 
     def _encode_units(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [], []
-        # The library's result objects are large, so only a thousand exist at a time.
-        for first in range(0, len(units), 1000):
-            texts = [unit.decode(errors="replace") for unit in to_list(units[first : first + 1000])]
-            found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            rows = [encoding.ids for encoding in found]
-            ids.append(np.fromiter(chain.from_iterable(rows), ID))
-            lengths.extend(map(len, rows))
-        return np.concatenate(ids), offsets_of(lengths)
+        is_word = pc.match_substring_regex(units.view(pa.large_string()), r"^[ \n]\pL+$")
+        words, others = units.filter(is_word), units.filter(pc.invert(is_word))
+        parts = [
+            encode(some[first : first + _WORDS_PER_CALL])
+            for encode, some in ((self._encode_each, others), (self._encode_together, words))
+            for first in range(0, len(some), _WORDS_PER_CALL)
+        ]
+        order = np.argsort(is_word.to_numpy(zero_copy_only=False), kind="stable")
+        return from_binary(pa.concat_arrays(parts).take(np.argsort(order)), ID)
+
+    def _encode_each(self, units: pa.Array) -> pa.Array:
+        units = to_list(units.cast(pa.large_binary()).fill_null(b""))
+        texts = [unit.decode(errors="replace") for unit in units]
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        rows = [encoding.ids for encoding in found]
+        return to_binary(np.fromiter(chain.from_iterable(rows), ID), offsets_of([*map(len, rows)]))
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        """Plain words as one text, which is twice as fast, if their tokens show where each lies."""
+        ids, _ = from_binary(self._encode_each(pa.array([from_binary(words)[0].tobytes()])), ID)
+        marks = np.flatnonzero(self._marks_word[ids])
+        if len(marks) != len(words):
+            return self._encode_each(words)
+        return to_binary(ids, np.append(0, marks + 1) if self._suffix else np.append(marks, len(ids)))
 
 
 def map_token_ids(
@@ -149,16 +190,3 @@ def map_token_ids(
             yield make_rows(batch["doc_id"], ended, offsets + np.arange(len(offsets)))
 
     return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(encode, schema)
-
-
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """`doc_id` and `ids` for each row of `docs`: the ids of its whole `text`, then `end_id`.
-
-    A null or empty text gives `end_id` alone. Repeated rows and null ids are encoded like any
-    other row, and further columns are ignored.
-    """
-
-    def documents(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"doc_id": doc_ids, "ids": to_binary(ids, offsets)})
-
-    return map_token_ids(docs, tokenizer_file, end_id, documents, "doc_id long, ids binary")
