@@ -74,7 +74,7 @@ def repeated_chunks(texts: DataFrame) -> DataFrame:
     )
 
 
-def _earlier_excerpts(texts: DataFrame) -> DataFrame:
+def _earlier_excerpts(rows: DataFrame) -> DataFrame:
     """Per document, bytes of earlier texts, each with the place `at` which it should recur."""
     aligned = named(shift="start - source_start", part=f"start div {_EXCERPT_BYTES}")
     reach = named(
@@ -82,19 +82,20 @@ def _earlier_excerpts(texts: DataFrame) -> DataFrame:
         high=f"max(source_start + size) + {_MARGIN}",
     )
     requests = (
-        repeated_chunks(texts)
+        repeated_chunks(rows.select("doc_id", "row.text").dropna())
         .groupBy("source_id", "doc_id", *aligned)
         .agg(*reach)
         .groupBy("source_id")
         .agg(*named(requests="collect_list(struct(doc_id, shift, low, high))"))
     )
-    # The outer `transform` binds the bytes once; otherwise each request would copy the whole text.
-    answers = """inline(transform(array(binary(text)), bytes -> transform(requests, r ->
+    # Binding the bytes once keeps each request from copying the text. Asking for the whole row, in
+    # an outer join, lets this join and the final one share a single shuffle of the documents.
+    text = "transform(array(row), document -> binary(document.text))"
+    answers = f"""inline(transform({text}, bytes -> transform(requests, r ->
         struct(r.doc_id, r.low + r.shift AS at, substr(bytes, r.low + 1, r.high - r.low) AS bytes)
     ))[0])"""
     return (
-        texts.withColumnRenamed("doc_id", "source_id")
-        .join(requests.hint("merge"), "source_id")
+        rows.join(requests.withColumnRenamed("source_id", "doc_id").hint("merge"), "doc_id", "left")
         .selectExpr(answers)
         .groupBy("doc_id")
         .agg(*named(excerpts="collect_list(struct(at, bytes))"))
@@ -150,9 +151,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         ]
         return pa.array(cuts, _CUT)
 
-    earlier = _earlier_excerpts(docs.selectExpr("bigint(doc_id) AS doc_id", "text").dropna())
     # Carrying the row as a struct keeps the caller's column names apart from ours.
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS row")
     affected_text = F.when(F.col("excerpts").isNotNull(), F.col("row.text").cast("binary"))
     cleaned = (
         F.col("row")
@@ -161,7 +161,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         .withField("removed_words", F.coalesce("cut.words", F.lit(0)))
     )
     return (
-        rows.join(earlier.hint("merge"), "doc_id", "left")
+        rows.join(_earlier_excerpts(rows).hint("merge"), "doc_id", "left")
         .select("row", cut_all(affected_text, "excerpts").alias("cut"))
         .select(F.inline(F.array(cleaned)))
     )
