@@ -6,15 +6,15 @@ one symbol per fragment: that of the known sentence that starts there, or a dot.
 expression over the trail.
 """
 
-import json
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.llm.expressions import constant, first_that_holds, given
 from tickertone.llm.license_rules import COMMON_LICENSES, LicenseCatalog
 
 # A known sentence may be wrapped into this many fragments.
@@ -47,13 +47,8 @@ def _replaced(text: Column, steps: Iterable[tuple[str, str]]) -> Column:
     return reduce(lambda column, step: F.regexp_replace(column, *step), steps, text)
 
 
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once rather than in every step of a loop inside `use`."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _entry(table: Mapping[str, str], key: Column) -> Column:
-    return F.try_element_at(F.from_json(F.lit(json.dumps(table)), "map<string, string>"), key)
+    return F.try_element_at(constant(table, "map<string, string>"), key)
 
 
 def _cue_words(sentences: Iterable[str]) -> list[str]:
@@ -84,7 +79,7 @@ def _trail(text: Column, symbols: Mapping[str, str]) -> Column:
 
     normalised = F.transform(F.split(text, _FRAGMENT_END), lambda part: _replaced(part, _WORD_STEPS))
     has_cue = reduce(or_, map(text.contains, _cue_words(symbols)))
-    return F.when(has_cue, _given(F.array_remove(normalised, ""), trail_of)).otherwise("")
+    return F.when(has_cue, given(F.array_remove(normalised, ""), trail_of)).otherwise("")
 
 
 def scan_licenses(docs: DataFrame, catalog: LicenseCatalog = COMMON_LICENSES) -> DataFrame:
@@ -119,11 +114,12 @@ def scan_licenses(docs: DataFrame, catalog: LicenseCatalog = COMMON_LICENSES) ->
             F.array_distinct(licenses).alias("names"),
         )
 
-    category = F.when(F.lit(False), F.lit(None).cast("string"))
-    for name, members in catalog.categories.items():
-        category = category.when(F.arrays_overlap("licenses.names", F.lit(list(members))), name)
-    trail = _given(F.lower("text"), lambda text: _trail(text, wordings))
-    return docs.withColumn("licenses", _given(trail, findings)).withColumns(
+    category = first_that_holds(
+        (F.arrays_overlap("licenses.names", F.lit(list(members))), name)
+        for name, members in catalog.categories.items()
+    )
+    trail = given(F.lower("text"), lambda text: _trail(text, wordings))
+    return docs.withColumn("licenses", given(trail, findings)).withColumns(
         {
             "licenses": F.col("licenses.names"),
             "license_sentences": F.col("licenses.sentences"),

@@ -3,7 +3,6 @@
 Judging is one projection of SQL functions, with no shuffle and no Python worker.
 """
 
-import json
 import string
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -13,6 +12,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.llm.expressions import constant, first_that_holds, given
 from tickertone.session import checkpointed
 
 GRAM_SIZES = (3, 4, 5)
@@ -59,6 +59,11 @@ def _touched_buckets(buckets: int) -> Column:
     )
 
 
+def _fits(rule: UrlRule) -> Column:
+    on_host = (F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}")
+    return on_host & F.col("path").startswith(rule.path)
+
+
 def apply_url_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     """Add the `host` and `path` of `url`, and the longest fitting `rule` with its `verdict`.
 
@@ -66,18 +71,12 @@ def apply_url_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     runs to a `?` or `#`. Both are empty for a null URL or one without `://`. Of equally long rules
     one that blocks wins. Without a fitting rule, `rule` and `verdict` are null.
     """
-    host, path = F.col("host"), F.col("path")
     ordered = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block", rule.name))
-
-    def of_first_fit(field: str) -> Column:
-        choice = F.when(F.lit(False), F.lit(None).cast("string"))
-        for rule in ordered:
-            on_host = (host == rule.host) | host.endswith(f".{rule.host}")
-            choice = choice.when(on_host & path.startswith(rule.path), getattr(rule, field))
-        return choice
-
     return _with_host_and_path(pages).withColumns(
-        {"rule": of_first_fit("name"), "verdict": of_first_fit("verdict")}
+        {
+            "rule": first_that_holds((_fits(rule), rule.name) for rule in ordered),
+            "verdict": first_that_holds((_fits(rule), rule.verdict) for rule in ordered),
+        }
     )
 
 
@@ -119,12 +118,10 @@ def filter_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = ()
     `allow`. A URL without host and path is judged by the model's bias. Repeated rows are judged
     alike, and further columns are kept unless they have one of the five new names.
     """
-    # One JSON literal, which Spark folds into an array, instead of a call per weight.
-    weights = F.from_json(F.lit(json.dumps(list(model.weights))), "array<double>")
-    log_odds = F.aggregate(
-        _touched_buckets(len(model.weights)),
-        F.lit(float(model.bias)),
-        lambda total, bucket: total + F.get(weights, bucket),
+    touched, bias = _touched_buckets(len(model.weights)), F.lit(float(model.bias))
+    log_odds = given(
+        constant(list(model.weights), "array<double>"),
+        lambda weights: F.aggregate(touched, bias, lambda total, at: total + F.get(weights, at)),
     )
     learned = F.when(F.col("block_probability") > 0.5, "block").otherwise("allow")
     return (
