@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from tickertone.functions.sql import derive, double, named
 from tickertone.llm.batches import SLICE_ROWS, run_starts, scramble, slices
 from tickertone.llm.joins import probe_shards
+from tickertone.llm.lineage import settled
 from tickertone.llm.vocabulary import START, STUCK, Vocabulary
-from tickertone.session import checkpointed, task_count
+from tickertone.session import task_count
 
 # The average number of highest-order n-grams in a shard.
 SHARD_NGRAMS = 100_000
@@ -115,7 +116,7 @@ def _weights(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     for order in range(vocabulary.order - 1, 0, -1):
         # Below the highest order, an n-gram counts once for each token that precedes it.
         suffixes = by_order[-1].groupBy(*named(key=f"key & {vocabulary.suffix_mask(order)}"))
-        by_order.append(checkpointed(suffixes.agg(*named(n="count(*)"))))
+        by_order.append(settled(suffixes.agg(*named(n="count(*)"))))
 
     parts, shorter = [], None
     for lower_order, order_counts in enumerate(reversed(by_order)):
@@ -163,10 +164,10 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> LanguageModel:
     per_task = texts.select("text").mapInArrow(
         partial(_count, vocabulary=vocabulary), "key long, n long"
     )
-    counts = checkpointed(per_task.groupBy("key").agg(*named(n="sum(n)")))
+    counts = settled(per_task.groupBy("key").agg(*named(n="sum(n)")))
     shards = max(1, -(-counts.count() // SHARD_NGRAMS))
     schema = "shard long, payload binary"
-    table = checkpointed(
+    table = settled(
         _weights(counts, vocabulary)
         .mapInArrow(partial(_deal_weights, vocabulary=vocabulary, shards=shards), schema)
         .groupBy("shard")

@@ -3,12 +3,13 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickertone.functions.sql import derive, double, named, quoted
 from tickertone.llm import kneser_ney
 from tickertone.llm.joins import broadcast_if_small, look_up
+from tickertone.llm.lineage import settled
 from tickertone.llm.vocabulary import Vocabulary, frequent_words
-from tickertone.session import checkpointed
 
 # One in ten trusted texts is kept from the model to set the thresholds; copies go together.
 _HELD_OUT = "pmod(xxhash64(text), 10) = 0"
@@ -18,29 +19,26 @@ class QualitySettings(NamedTuple):
     """The model and its thresholds.
 
     The `vocabulary_size` frequent words come from about `vocabulary_documents` trusted documents;
-    n-grams are counted in all of them. A language accepts perplexities between its `quantiles` of
-    held-out trusted text, widened on both sides by the factor `tolerance`, and further for a short
-    document by `exp(noise / sqrt(words))`, as the mean of few words says little.
+    n-grams are counted in all of them. A language accepts perplexities up to `tolerance` times its
+    `quantile` of held-out trusted text. The mean of few words says little, so a document's limit
+    is higher by the factor `exp(noise / sqrt(words))`.
     """
 
     order: int = 3
     vocabulary_size: int = 4000
     vocabulary_documents: int = 10_000
-    quantiles: tuple[float, float] = (0.1, 0.9)
-    tolerance: float = 1.5
+    quantile: float = 0.9
+    tolerance: float = 2.0
     noise: float = 6.0
 
 
-def _thresholds(scores: DataFrame, quantiles: tuple[float, float]) -> DataFrame:
-    """The quantiles per language; one without held-out text takes those of all languages."""
-    # Exact quantiles of rounded logarithms need a state of a few thousand counts at most.
-    value = "if(held_out, round(ln(perplexity), 2), NULL)"
-    bounds = f"percentile({value}, array({', '.join(map(double, quantiles))}))"
-    overall = scores.selectExpr(bounds).first()[0]
-    fallback = f"array({', '.join(map(double, overall))})" if overall else "NULL"
-    return checkpointed(
-        scores.groupBy("language").agg(*named(bounds=f"coalesce({bounds}, {fallback})"))
-    )
+def _thresholds(scores: DataFrame, quantile: float) -> DataFrame:
+    """The log-perplexity quantile per language; one without held-out text takes that of all."""
+    # An exact quantile of rounded logarithms needs a state of a few thousand counts at most.
+    usual = f"percentile(if(held_out, round(ln(perplexity), 2), NULL), {double(quantile)})"
+    overall = scores.selectExpr(usual).first()[0]
+    own_or_overall = F.coalesce(F.expr(usual), F.lit(overall))
+    return settled(scores.groupBy("language").agg(own_or_overall.alias("usual")))
 
 
 def _model_of(texts: DataFrame, settings: QualitySettings) -> kneser_ney.LanguageModel:
@@ -51,43 +49,39 @@ def _model_of(texts: DataFrame, settings: QualitySettings) -> kneser_ney.Languag
 def score_quality(
     docs: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> DataFrame:
-    """Per `doc_id`: `lang`, `n_words`, `perplexity`, `min_perplexity`, `max_perplexity`, `kept`.
+    """Per `doc_id`: `lang`, `n_words`, `perplexity`, `max_perplexity` and `kept`.
 
     The model learns from the documents whose `doc_id` is in `trusted`. A document is `kept` if the
-    perplexity of its whole `text` lies within its bounds: garbled text is above them and mechanical
-    text below.
+    perplexity of its whole `text` is at most its limit. There is no lower limit, since trusted text
+    and its copies are what the model predicts best.
 
     A null text or one without words has a null perplexity and is not kept. A null `lang` is a
-    language of its own. With no held-out trusted text the bounds are null and all documents with
+    language of its own. With no held-out trusted text the limit is null and all documents with
     words are kept. Repeated rows count once, rows with a null id are left out, and further columns
     are ignored.
     """
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "lang").where("doc_id IS NOT NULL")
-    trusted = checkpointed(trusted.selectExpr("doc_id", "true AS trusted").distinct())
+    trusted = settled(trusted.selectExpr("doc_id", "true AS trusted").distinct())
     marked = docs.join(broadcast_if_small(trusted), "doc_id", "left")
     model = _model_of(marked.where(f"trusted AND NOT {_HELD_OUT}"), settings)
 
     described = marked.groupBy("doc_id").agg(
         *named(lang="min(lang)", copies="count(*)", held_out=f"any(trusted AND {_HELD_OUT})")
     )
-    scores = checkpointed(
+    scores = settled(
         derive(
             described.join(kneser_ney.perplexities(docs, model), "doc_id"),
             n_words="n_words div copies",
             language="xxhash64(lang)",
         )
     )
-    thresholds = _thresholds(scores, settings.quantiles)
-    slack = f"ln({double(settings.tolerance)}) + try_divide({double(settings.noise)}, sqrt(n_words))"
-    within = "perplexity BETWEEN min_perplexity AND max_perplexity"
-    return (
-        look_up(scores, thresholds, "language", spread_by="doc_id")
-        .select(
-            *("doc_id", "lang", "n_words", "perplexity"),
-            *named(min_perplexity=f"exp(bounds[0] - ({slack}))"),
-            *named(max_perplexity=f"exp(bounds[1] + ({slack}))"),
-        )
-        .selectExpr("*", f"coalesce({within}, n_words > 0) AS kept")
+    thresholds = _thresholds(scores, settings.quantile)
+    allowance = f"try_divide({double(settings.noise)}, sqrt(n_words))"
+    limit = f"{double(settings.tolerance)} * exp(usual + {allowance})"
+    return look_up(scores, thresholds, "language", spread_by="doc_id").selectExpr(
+        *("doc_id", "lang", "n_words", "perplexity"),
+        f"{limit} AS max_perplexity",
+        f"coalesce(perplexity <= {limit}, n_words > 0) AS kept",
     )
 
 
@@ -95,6 +89,6 @@ def keep_good_documents(
     docs: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> DataFrame:
     """`docs` with all its columns, without what `score_quality` rejects. Null ids stay unjudged."""
-    rejected = checkpointed(score_quality(docs, trusted, settings).where("NOT kept").select("doc_id"))
+    rejected = settled(score_quality(docs, trusted, settings).where("NOT kept").select("doc_id"))
     kept = docs.join(broadcast_if_small(rejected), "doc_id", "left_anti")
     return kept.select(*map(quoted, docs.columns))
