@@ -191,10 +191,10 @@ def _requests(batches: Batches, model: LanguageModel, lanes: int) -> Batches:
     for batch in slices(batches, "text"):
         row, keys = model.vocabulary.ngrams(batch["text"])
         id_gaps = np.diff(batch["doc_id"].to_numpy(), prepend=0)
-        n_words = np.bincount(row, minlength=len(batch))
+        n_tokens = np.bincount(row, minlength=len(batch))
         unigrams = model.unigram_weights[keys & model.vocabulary.suffix_mask(1)]
         known = np.bincount(row, unigrams, len(batch)).astype(np.int64) + model.start_weight
-        payloads = {-1: _pack(np.cumsum(n_words), np.concatenate((known, id_gaps)))}
+        payloads = {-1: _pack(np.cumsum(n_tokens), np.concatenate((known, id_gaps)))}
         tagged = np.sort(keys << _ROW_BITS | row)
         for shard, places in _by_shard(tagged >> _ROW_BITS, model.vocabulary, model.shards):
             payloads[shard] = _pack(tagged[places], id_gaps)
@@ -206,12 +206,12 @@ def _requests(batches: Batches, model: LanguageModel, lanes: int) -> Batches:
 
 def _open_shard(payload: bytes, vocabulary: Vocabulary) -> Callable[[bytes], pa.RecordBatch]:
     """The function that sums this shard's weights per document of a request."""
-    columns = ["doc_id", "n_words", "weight"]
+    columns = ["doc_id", "n_tokens", "weight"]
 
     def pass_on(request: bytes) -> pa.RecordBatch:
-        word_offsets, values = _unpack(request)
+        token_ends, values = _unpack(request)
         known, id_gaps = np.split(values, 2)
-        return pa.record_batch([np.cumsum(id_gaps), np.diff(word_offsets, prepend=0), known], columns)
+        return pa.record_batch([np.cumsum(id_gaps), np.diff(token_ends, prepend=0), known], columns)
 
     def look_up(request: bytes) -> pa.RecordBatch:
         tagged, id_gaps = _unpack(request)
@@ -230,7 +230,7 @@ def _open_shard(payload: bytes, vocabulary: Vocabulary) -> Callable[[bytes], pa.
 
 
 def perplexities(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per `doc_id`, its `n_words` and their `perplexity`, which is null without words.
+    """Per `doc_id`, its `n_tokens`, the words and their end, and their `perplexity`, or null.
 
     Each n-gram travels once, to its shard, and only sums come back. A model with fewer shards than
     the cluster has tasks is copied into lanes. Rows with a null id are left out.
@@ -255,9 +255,9 @@ def perplexities(texts: DataFrame, model: LanguageModel) -> DataFrame:
         requests,
         ["shard", "lane"],
         partial(_open_shard, vocabulary=model.vocabulary),
-        "doc_id long, n_words long, weight long",
+        "doc_id long, n_tokens long, weight long",
     )
-    nats_per_word = f"try_divide(sum(weight) * {double(_UNIT)}, sum(n_words))"
+    nats_per_word = f"try_divide(sum(weight) * {double(_UNIT)}, sum(n_tokens))"
     return sums.groupBy("doc_id").agg(
-        *named(n_words="sum(n_words)", perplexity=f"exp(-{nats_per_word})")
+        *named(n_tokens="sum(n_tokens)", perplexity=f"exp(-{nats_per_word})")
     )

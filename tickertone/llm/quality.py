@@ -71,7 +71,7 @@ def score_quality(
     scores = settled(
         derive(
             described.join(kneser_ney.perplexities(docs, model), "doc_id"),
-            n_words="n_words div copies",
+            n_words="greatest(n_tokens div copies - 1, 0)",
             language="xxhash64(lang)",
         )
     )

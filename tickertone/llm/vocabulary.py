@@ -20,7 +20,8 @@ START = 1
 # A word that repeats both words before it. The model never learns this token, or stuck text
 # would be the most predictable of all.
 STUCK = 2
-_FIRST_SHAPE = 3
+END = 3
+_FIRST_SHAPE = 4
 _CASES, _KINDS, _ENDINGS = 4, 4, 5
 _FIRST_WORD = _FIRST_SHAPE + _CASES * _KINDS * _ENDINGS
 _LONGEST_WORD = 64
@@ -56,7 +57,7 @@ class Vocabulary(NamedTuple):
 
     @property
     def predictable_tokens(self) -> range:
-        """All tokens that a word can become."""
+        """All tokens that can follow another."""
         return range(STUCK, _FIRST_WORD + len(self.words))
 
     def suffix_mask(self, tokens: int) -> int:
@@ -64,13 +65,16 @@ class Vocabulary(NamedTuple):
         return (1 << tokens * self.token_bits) - 1
 
     def ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, its text's row and the key of the n-gram that ends in it."""
+        """For each word, and the `END` after a text's last, the row and key of its n-gram."""
         words, offsets = split_words(texts)
         rank = pc.index_in(words.dictionary, value_set=pa.array(self.words, words.dictionary.type))
         rank, word = rank.fill_null(-1).to_numpy(), words.indices.to_numpy()
         tokens = np.where(rank < 0, _shapes(words.dictionary), _FIRST_WORD + rank)[word]
         row = np.repeat(np.arange(len(texts)), np.diff(offsets))
-        tokens[2:][(word[2:] == word[1:-1]) & (word[2:] == word[:-2]) & (row[2:] == row[:-2])] = STUCK
+        thrice = (word[2:] == word[1:-1]) & (word[2:] == word[:-2]) & (row[2:] == row[:-2])
+        tokens[2:][thrice] = STUCK
+        ends = offsets[1:][np.diff(offsets) > 0]
+        tokens, row = np.insert(tokens, ends, END), np.insert(row, ends, row[ends - 1])
         keys = tokens.copy()
         for back in range(1, self.order):
             earlier = np.full(len(tokens), START)
