@@ -15,7 +15,6 @@ from pyspark.sql.types import ArrayType, BinaryType
 
 from tickertone.functions.scalars import threshold_prediction
 from tickertone.functions.sql import derive, named
-from tickertone.functions.windows import Series
 from tickertone.models.fitting import Samples, Setup, fit
 from tickertone.operators.evaluation import classification_metrics
 from tickertone.operators.samples import STANDARD, Sampling, held_out_rows
@@ -106,21 +105,6 @@ def training_history(fits: DataFrame) -> DataFrame:
     return fits.selectExpr(*MODEL, "inline(history)")
 
 
-def compare_setups(fits: DataFrame) -> DataFrame:
-    """Every fit's test metrics, and its `place` by accuracy among the fits of its symbol."""
-    metrics = classification_metrics(fits.selectExpr(*MODEL, "inline(answers)"), MODEL)
-    place = Series(("symbol",), "accuracy DESC NULLS LAST, loss, variant").row_number()
-    return fits.join(metrics, list(MODEL), "left").selectExpr(
-        *MODEL,
-        "samples AS test_samples",
-        *METRICS,
-        "best_epoch",
-        f"if(error IS NULL, {place}, NULL) AS place",
-        "if(error IS NULL, 'ok', 'failed') AS status",
-        "error",
-    )
-
-
 def answer_table(
     rows: pa.Table, predictors: Mapping[str, Callable[[np.ndarray], np.ndarray]], sampling: Sampling
 ) -> pa.Table:

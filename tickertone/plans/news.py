@@ -4,11 +4,9 @@ Where a job takes a `scorer`, the default is the word list in the `lexicon` tabl
 """
 
 import datetime as dt
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.models.text import ExportedTransformer
 from tickertone.operators import quality, scoring, sentiment, text_training
 from tickertone.operators.cleaning import filter_blank_text
 from tickertone.operators.scoring import Scorer
@@ -20,7 +18,6 @@ from tickertone.sources.workspace import Workspace
 __all__ = [
     "score_news",
     "score_news_with_model",
-    "score_news_transformer",
     "train_news_scorer",
     "daily_article_counts",
     "daily_sentiment",
@@ -66,15 +63,6 @@ def score_news_with_model(
     return scored.select("article_id", "symbol", "truncated", *_SCORES)
 
 
-def score_news_transformer(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Like `score_news_with_model`, with a pretrained language model in batches of 32.
-
-    `model_dir` holds the model's ONNX export; see `ExportedTransformer`.
-    """
-    scorer = scoring.ModelScorer(partial(ExportedTransformer, model_dir), batch_size=32)
-    return score_news_with_model(spark, data_dir, scorer)
-
-
 def train_news_scorer(
     spark: SparkSession,
     data_dir: str,
