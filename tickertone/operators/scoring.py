@@ -10,18 +10,21 @@ from itertools import groupby
 
 import numpy as np
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.scalars import full_text, polarity, words
 from tickertone.functions.sql import derive, double, finite, named
 from tickertone.models.text import LABELS, MAX_TOKENS, TextModel, TextScores, TokenWeightModel
 from tickertone.operators.cleaning import filter_blank_text
+from tickertone.operators.skew import look_up
 from tickertone.schemas import DOUBLE, INT, STRING, schema
 from tickertone.session import checkpointed
 
 Scorer = Callable[[DataFrame], DataFrame]
 
+_BITMAP_WORDS = 1 << 16
+
 
 def dated_articles(news: DataFrame, missing_title: str = "nan") -> DataFrame:
     """The news rows that have a time, with their `full_text`."""
@@ -41,7 +44,7 @@ class LexiconScorer:
     The side with more hits gives the label, and the confidence is that side's share of the hits
     after adding one to each side. A list of up to `max_inline_terms` terms becomes one regular
     expression and needs no shuffle. A longer one stays distributed and is joined to the words,
-    which works on tables but not on streams.
+    with the same result.
     """
 
     def __init__(self, lexicon: DataFrame, max_inline_terms: int = 10_000):
@@ -88,21 +91,31 @@ def _with_word_sums(
 ) -> DataFrame:
     """Add the sum of every other column of `per_token` over each text's words.
 
-    This is the way for vocabularies too large to copy to the workers. Adaptive execution splits
-    the join's partitions for very frequent words.
+    This is the way for vocabularies too large for a single expression or task. Most unknown words
+    are dropped before the join, and a frequent word is spread over tasks by its articles.
     """
     values = [name for name in per_token.columns if name != "token"]
     numbered = checkpointed(articles.withColumn("_row", F.monotonically_increasing_id()))
     seen = words("full_text") if max_tokens is None else F.slice(words("full_text"), 1, max_tokens)
-    sums = (
-        numbered.select("_row", F.explode(seen).alias("token"))
-        .join(per_token.hint("merge"), "token")
+    tokens = numbered.select("_row", F.explode(seen).alias("token")).where(_may_be_in(per_token))
+    sums = checkpointed(
+        look_up(tokens, per_token, "token", spread_by="_row")
         .groupBy("_row")
         .agg(*named(**{name: f"sum({name})" for name in values}))
     )
     return numbered.join(sums, "_row", "left").drop("_row").fillna(0, values)
 
 
+def _may_be_in(vocabulary: DataFrame) -> Column:
+    """True for every `token` of the vocabulary and few others, by a bitmap of fixed size."""
+    word, bit = f"pmod(xxhash64(token) >> 6, {_BITMAP_WORDS})", "int(xxhash64(token) & 63)"
+    filled = vocabulary.groupBy(F.expr(word)).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))")).toArrow()
+    bitmap = np.zeros(_BITMAP_WORDS, np.int64)
+    bitmap[filled.column(0).to_numpy()] = filled.column(1).to_numpy()
+    literal = F.from_json(F.lit(str(bitmap.tolist())), "array<long>")
+    return F.getbit(F.get(literal, F.expr(f"int({word})")), F.expr(bit)) == 1
+
+
 def _any_of(terms: Collection[str]) -> str:
     """A pattern for any of the terms. Shared beginnings are tested once, which keeps it fast."""
     if len(terms) <= 1:
@@ -122,14 +135,15 @@ class ModelScorer:
     """
 
     def __init__(self, load: Callable[[], TextModel], batch_size: int = 32):
-        self.score = predict_batch_udf(
+        self.load = load
+        self._score = predict_batch_udf(
             partial(_batch_function, load),
             return_type=schema(label=STRING, confidence=DOUBLE, truncated=INT),
             batch_size=batch_size,
         )
 
     def __call__(self, articles: DataFrame) -> DataFrame:
-        scored = articles.withColumn("_score", self.score("full_text"))
+        scored = articles.withColumn("_score", self._score("full_text"))
         return derive(
             scored,
             label="_score.label",

@@ -65,13 +65,15 @@ def checkpointed(frame: DataFrame, *, keep_partitioning: bool = False) -> DataFr
     """Compute `frame` once and keep its rows in the shared folder, safe from executor loss.
 
     An adaptive plan does not tell a checkpoint how its rows are partitioned. `keep_partitioning`
-    runs a fixed plan instead, so that later work on the same keys needs no shuffle.
+    fixes the plan beforehand instead, so that later work on the same keys needs no shuffle. It is
+    for plans whose hot keys are already dealt with.
     """
     shared_folder(frame.sparkSession)
-    if not keep_partitioning:
-        return frame.checkpoint()
-    with temporary_setting(frame.sparkSession, "spark.sql.adaptive.enabled", False):
-        return frame.checkpoint()
+    if keep_partitioning:
+        # The setting is changed only while planning, not while the job runs.
+        with temporary_setting(frame.sparkSession, "spark.sql.adaptive.enabled", False):
+            frame._jdf.queryExecution().executedPlan()
+    return frame.checkpoint()
 
 
 @contextmanager
