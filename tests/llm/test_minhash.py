@@ -8,9 +8,10 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words
 from tests.support import table
-from tickertone.llm import joins, minhash
+from tickertone.llm import minhash
 from tickertone.llm.components import connected_components
 from tickertone.llm.shingles import min_max_signatures, shingle_sets
+from tickertone.operators import skew
 
 
 def shingles_of(text):
@@ -55,7 +56,7 @@ def test_groups_equal_brute_force(spark):
 
 def test_tiny_tiles_and_no_broadcasts_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(minhash, "TILE_SHINGLES", 6000)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
     rows = awkward_corpus()
     assert groups(documents(spark, rows), 85) == brute_force(rows, 85)
 

@@ -7,8 +7,9 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, words
 from tests.support import table
-from tickertone.llm import jobs, joins, kneser_ney, quality
+from tickertone.llm import jobs, kneser_ney, quality
 from tickertone.llm.vocabulary import START, STUCK, Vocabulary
+from tickertone.operators import skew
 
 LEXICON = list(dict.fromkeys(words(400, 0)))
 
@@ -80,7 +81,7 @@ def ids(spark, values):
 
 
 def test_each_language_has_its_own_thresholds(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
     rows = [(i, fluent(300, i, 12), "plain") for i in range(100)]
     rows += [(i, fluent(300, i), "rich") for i in range(100, 200)]
     rich = fluent(3000, 1000)

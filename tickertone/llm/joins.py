@@ -9,30 +9,6 @@ from pyspark.sql import functions as F
 from tickertone.functions.sql import named
 from tickertone.operators.skew import SLICE, salted, spread
 
-# A million rows of a few numbers make a hash table of about 64 MB.
-BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(narrow: DataFrame) -> DataFrame:
-    """Count a stored table of a few short columns, and mark it for broadcast if it is small.
-
-    A larger table is joined by a shuffle, with the same result.
-    """
-    return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow.hint("merge")
-
-
-def look_up(rows: DataFrame, narrow: DataFrame, key: str, *, spread_by: str) -> DataFrame:
-    """Left-join `rows` to a stored table of a few short columns that has one row per `key`.
-
-    A small table is broadcast. Otherwise a key's rows are dealt into slices by `spread_by`, and
-    each slice gets its own copy of the key's entry.
-    """
-    if narrow.count() <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(narrow), key, "left")
-    sliced = salted(rows, spread_by)
-    copies = sliced.select(key, SLICE).distinct().join(narrow.hint("merge"), key)
-    return sliced.join(copies.hint("merge"), [key, SLICE], "left").drop(SLICE)
-
 
 def with_totals(
     rows: DataFrame,

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from tickertone.functions.sql import derive, named, quoted
 from tickertone.llm.batches import from_binary, offsets_of, slices, to_binary, to_list
 from tickertone.llm.components import connected_components
-from tickertone.llm.joins import broadcast_if_small, look_up, with_totals
+from tickertone.llm.joins import with_totals
 from tickertone.llm.shingles import band_count, band_keys, shingle_sets, spanning_links
-from tickertone.operators.skew import spread
+from tickertone.operators.skew import broadcast_if_small, look_up, spread
 from tickertone.session import checkpointed
 
 # The average size of a tile. Each document counts some shingles more, which bounds their number.

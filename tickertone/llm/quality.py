@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.sql import derive, double, named, quoted
 from tickertone.llm import kneser_ney
-from tickertone.llm.joins import broadcast_if_small, look_up
 from tickertone.llm.lineage import settled
 from tickertone.llm.vocabulary import Vocabulary, frequent_words
+from tickertone.operators.skew import broadcast_if_small, look_up
 
 # One in ten trusted texts is kept from the model to set the thresholds; copies go together.
 _HELD_OUT = "pmod(xxhash64(text), 10) = 0"
