@@ -1,6 +1,7 @@
 """Stored tables must come out the same however their updates are split, repeated or stopped."""
 
 from contextlib import contextmanager
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -21,6 +22,8 @@ from tests.support import (
 )
 from tickertone.operators.scoring import LexiconScorer
 from tickertone.plans import news_sql, refresh, refresh_sql, runs
+from tickertone.plans.merged import merged_features
+from tickertone.plans.news import sentiment_features
 from tickertone.plans.study import Study, full_study
 from tickertone.sources.tables import SchemaError
 from tickertone.sources.workspace import Workspace
@@ -87,6 +90,21 @@ def test_a_stopped_refresh_is_repeated_and_touches_only_changed_symbols(spark, t
     for _ in range(2):
         assert_same_rows(refresh.refresh_price_features(spark, data_dir, output), expected)
     assert untouched and all(file.exists() for file in untouched)
+    plain = spark.read.parquet(str(output / "price_features"))
+    assert plain.dropna().count() == plain.count() == expected.num_rows
+
+
+def test_merging_one_symbol_reads_only_its_bucket(spark, workspace):
+    bars = input_frame(spark, "bars", [bar for n in range(40) for bar in random_bars(f"S{n}", 2)])
+    store = refresh.merge_downloads(workspace, bars, input_frame(spark, "bar_files", []))
+    own = bars.where("symbol = 'S0'")
+    others = set(store.read().inputFiles()) - set(store.read(near=own).inputFiles())
+    for file in others:
+        # Deliberately corrupt, so that any read of these files fails.
+        Path(file.removeprefix("file:")).write_bytes(b"PAR1")
+    files = input_frame(spark, "bar_files", [download("S0", 1, f"{day(1)},9")])
+    merged_store = refresh.merge_downloads(workspace, bars, files).read(near=own)
+    assert others and column(merged_store.where("symbol = 'S0'"), "outcome") == ["kept", "updated"]
 
 
 def test_a_delivery_of_news_counts_once_and_only_its_own_articles_are_scored(
@@ -131,6 +149,47 @@ def test_a_later_run_takes_in_only_the_articles_that_arrived_since(spark, tmp_pa
     assert column(stored, "first_load_count") == [None] * 3 + [1] + [None] * 6
 
 
+def test_articles_that_arrive_later_on_the_same_day_are_taken_in(spark, tmp_path):
+    first, second = articles(("A", at(5), "gain"), ("A", at(5), "loss"))
+    for news, counts in (([first], [1]), ([first, second, first], [3]), ([first, first, second], [3])):
+        data_dir = write_inputs(tmp_path / "in", news=news, lexicon=LEXICON)
+        stored = refresh.refresh_sentiment_features(spark, data_dir, tmp_path)
+        assert column(stored, "news_article_count") == counts
+    expected = duckdb_over(data_dir).sql(news_sql.SENTIMENT_FEATURES).to_arrow_table()
+    assert_same_rows(stored.drop("first_load_count"), expected)
+    assert len(list(tmp_path.glob("news_store/ledger/revision-*"))) == 2
+
+
+def test_two_later_days_of_arrival_make_two_deliveries(spark, tmp_path):
+    news = articles(*[("A", at(5), "gain")] * 3)
+    news[1]["fetched_on"], news[2]["fetched_on"] = day(200), day(201)
+    data_dir = write_inputs(tmp_path / "in", news=news, lexicon=LEXICON)
+    (row,) = records(refresh.refresh_sentiment_features(spark, data_dir, tmp_path))
+    assert (row["first_load_count"], row["news_article_count"]) == (1, 3)
+    assert len(list(tmp_path.glob("news_store/ledger/revision-*"))) == 3
+
+
+@pytest.mark.parametrize(
+    "job, reused", [(sentiment_features, "daily_sentiment"), (merged_features, "sentiment_features")]
+)
+def test_stored_tables_are_reused_only_for_the_same_input_and_scorer(spark, tmp_path, job, reused):
+    def polarities(**options):
+        return column(job(spark, data_dir, tmp_path, **options), "avg_polarity")
+
+    def doubtful(texts):
+        return texts.selectExpr("*", "'negative' AS label", "0.5D AS confidence")
+
+    news = articles(("A", at(20), "gain"), ("A", at(21), "gain"))
+    inputs = {"folder": tmp_path / "in", "lexicon": LEXICON}
+    data_dir = write_inputs(**inputs, bars=random_bars("A", 21), news=news[:1])
+    assert polarities() == [2 / 3]
+    files = set(tmp_path.glob(f"{reused}/part-*"))
+    assert polarities() == [2 / 3] and set(tmp_path.glob(f"{reused}/part-*")) == files != set()
+    write_inputs(**inputs, bars=random_bars("A", 22), news=news)
+    assert polarities() == [2 / 3, 2 / 3]
+    assert polarities(scorer=doubtful) == [-0.5, -0.5]
+
+
 def test_a_stored_model_gives_way_only_to_a_better_sound_one(spark, workspace):
     def offer(*models):
         base = {"symbol": "A", "variant": "baseline", "epoch": 5, "bias": 0, "weights": [0.5] * 400}
@@ -178,8 +237,15 @@ def test_a_stopped_study_resumes_and_gives_the_same_rows(
         "summary",
     ):
         assert workspace.is_complete(output)
-    with pytest.raises(ValueError, match="study of other input"):
-        full_study(spark, write_inputs(tmp_path / "other"), workspace.root)
+    for change in (
+        {"data_dir": write_inputs(tmp_path / "other")},
+        {"scorer": LexiconScorer(input_frame(spark, "lexicon", LEXICON))},
+        {"baseline": replace(study.baseline, seed=7)},
+        {"sampling": replace(study.sampling, length=5)},
+        {"period": study.period._replace(end=day(0))},
+    ):
+        with pytest.raises(ValueError, match="study of other input"):
+            full_study(spark, **{"data_dir": small_data_dir, "output_dir": workspace.root} | change)
 
 
 def test_a_study_checks_its_inputs_before_it_writes(spark, tmp_path):

@@ -216,3 +216,12 @@ def test_a_feed_is_found_by_uri_among_the_vendors_other_files(spark, tmp_path):
 def test_a_missing_feed_is_an_error(spark, small_data_dir, tmp_path):
     with pytest.raises(FileNotFoundError):
         landing.land_news(spark, small_data_dir, feed_dir=str(tmp_path / "nowhere"))
+
+
+def test_files_of_unlisted_symbols_are_not_opened(spark, tmp_path):
+    feed_dir, news = tmp_path / "the feed", articles(("A", at(0), "title"))
+    feeds.publish_feed(input_frame(spark, "news", news), str(feed_dir), feeds.NEWS_FEED)
+    (feed_dir / "NOT LISTED.parquet.gz").write_bytes(b"not Parquet")
+    data_dir = write_inputs(tmp_path / "in", universe=listed("A"))
+    report = landing.land_news(spark, data_dir, feed_dir=str(feed_dir))
+    assert column(report, "row_count", "symbol") == [1]

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from tests.support import assert_same_rows
+from tickertone.operators import scoring, skew
 from tickertone.plans import comparison, datasets, merged, news, prices, runs, significance
-from tickertone.session import default_setting
+from tickertone.session import checkpointed, default_setting
+from tickertone.sources.tables import read_table
 
 
 def physical_plan(result):
@@ -51,3 +54,30 @@ def test_the_jvm_can_compile_all_generated_code_of_the_feature_table(spark, smal
         execution = merged.merged_rows(spark, small_data_dir)._jdf.queryExecution()
         stages = execution.debug().codegenToSeq()
     assert max(stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size())) < 8000
+
+
+def test_unlisted_symbols_go_before_any_scoring_or_aggregation(spark, small_data_dir):
+    plan = physical_plan(merged.listed_merged_rows(spark, small_data_dir))
+    first_join = plan.index("BroadcastHashJoin")
+    assert plan.count("BroadcastHashJoin") == 2
+    assert plan.rindex("Aggregate") < first_join and plan.rindex("regexp_extract_all") < first_join
+
+
+def test_the_word_join_of_training_data_is_filtered_salted_and_adaptive(
+    spark, small_data_dir, monkeypatch
+):
+    plans = []
+
+    def noting(frame):
+        plans.append(physical_plan(frame))
+        return checkpointed(frame)
+
+    monkeypatch.setattr(scoring, "checkpointed", noting)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    scorer = scoring.LexiconScorer(read_table(spark, small_data_dir, "lexicon"), max_inline_terms=1)
+    joined = datasets.prepared(merged.merged_rows(spark, small_data_dir, scorer))
+    (plan,) = [plan for plan in plans if "SortMergeJoin" in plan]
+    assert plan.startswith("AdaptiveSparkPlan") and "getbit" in plan
+    assert re.search(r"hashpartitioning\(token#\d+, _slice", plan)
+    assert "Exchange" not in physical_plan(joined.scaled)
+    assert_same_rows(joined.rows, datasets.prepared(merged.merged_rows(spark, small_data_dir)).rows)

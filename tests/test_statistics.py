@@ -157,8 +157,6 @@ def test_profiles_on_hot_tied_and_constant_groups(values, groups):
         assert (box["q25"], box["q50"], box["q75"]) == pytest.approx((low, middle, high))
         beyond = np.maximum(low - data, data - high) > 1.5 * (high - low) + 1e-12
         assert box["outliers"] == beyond.sum()
-    medians = dict(profiles.quartiles(values, ["name"]).select("name", "q50").collect())
-    assert medians == pytest.approx({name: np.median(data) for name, data in groups.items()})
     bins = records(profiles.histogram(values, ["name"], bins=7), "name", "bin")
     for name, rows in itertools.groupby(bins, key=lambda row: row["name"]):
         edges = np.histogram_bin_edges(groups[name], 7)
@@ -292,3 +290,63 @@ def test_ties_go_to_the_first_listed_symbol_at_both_ends(spark):
     ranked = comparison.with_listing(scores, universe)
     assert column(comparison.top_k(ranked, "score", 2), "symbol", "place") == ["C", "A"]
     assert column(comparison.bottom_k(ranked, "score", 2), "symbol", "place") == ["D", "C"]
+
+
+def of_accuracy(job, spark, data_dir, *names):
+    found = job(spark, data_dir).where("experiment_id = 1 AND metric = 'accuracy'")
+    return pytest.approx(list(found.select(*names).first()), abs=1e-6)
+
+
+def test_wins_signs_and_uplift_of_the_worked_example(spark, worked_example):
+    example = (spark, worked_example)
+    assert of_accuracy(tests.sign_test, *example, "wins", "losses", "p_value") == [8, 1, 10 / 512]
+    assert of_accuracy(reports.win_loss_tie, *example, "win_pct", "loss_pct", "ties") == [80, 10, 1]
+    uplift = of_accuracy(reports.uplift_summary, *example, "mean_diff", "pct_of_means", "mean_pct")
+    assert uplift == [76 / 2910, 100 * 76 / 1535, 5.140798]
+
+
+def test_gain_against_baseline_in_the_worked_example(spark, worked_example):
+    linked, lone = records(reports.baseline_gain_correlation(spark, worked_example), "experiment_id")
+    assert linked["corr_accuracy"] == pytest.approx(-0.774625, abs=1e-6)
+    assert (linked["reading"], lone["corr_accuracy"]) == ("helps weak baselines", None)
+    line = records(reports.gain_trend_line(spark, worked_example), "point")
+    assert (len(line), line[0]["x"], line[-1]["x"]) == (100, 137 / 291, 166 / 291)
+    start = [line[0][name] for name in ("slope", "intercept", "y")]
+    assert start == pytest.approx([-0.559431, 0.321212, 0.057837], abs=1e-6)
+
+
+def test_ranks_and_movers_of_the_worked_example(spark, worked_example):
+    # Of 291 days, S9 to S0 get 154 153 164 145 157 166 146 158 137 155 right without news,
+    # and 153 166 164 153 165 170 159 163 157 161 with it.
+    def of_example(job):
+        return job(spark, worked_example).where("experiment_id = 1")
+
+    ranks = records(of_example(reports.rank_shift), "symbol")[::-1]
+    assert [row["baseline_rank"] for row in ranks] == [6, 7, 2, 9, 4, 1, 8, 3, 10, 5]
+    assert [row["sentiment_rank"] for row in ranks] == [9, 2, 4, 10, 3, 1, 7, 5, 8, 6]
+    assert [ranks[n]["movement"] for n in (0, 1, 5)] == ["down", "up", "unchanged"]
+
+    movers = records(of_example(reports.top_movers), "list_name", "place")
+    assert {
+        name: " ".join(row["symbol"] for row in rows)
+        for name, rows in itertools.groupby(movers, key=lambda row: row["list_name"])
+    } == {
+        "best_diff": "S1 S8 S3 S6 S5",
+        "best_pct": "S1 S3 S8",
+        "worst_diff": "S9 S7 S4 S2 S0",
+        "worst_pct": "S9",
+    }
+    matrix = of_example(reports.improvement_matrix).where("metric = 'accuracy'").first()
+    assert matrix.symbols == [f"S{9 - number}" for number in range(10)]
+    assert [round(291 * diff, 6) for diff in matrix.diffs] == [-1, 13, 0, 8, 8, 4, 13, 5, 20, 6]
+
+
+def test_the_density_of_two_values_by_hand(spark, tmp_path):
+    results = [run(1, "A", "baseline", 1, 1, 2, 0), run(1, "B", "baseline", 2, 1, 0, 1)]
+    density = reports.metric_density(spark, write_inputs(tmp_path, model_results=results))
+    first, *_, last = records(density.where("metric = 'accuracy'"), "point")
+    # The deviation is 0.353553, so Scott's bandwidth is 0.307786 and the far kernel 0.267267.
+    height = (1 + 0.267267) / 2 / (0.307786 * 2.506628)
+    for point, x in ((first, 0.25), (last, 0.75)):
+        figures = [point[name] for name in ("x", "density", "median_value")]
+        assert figures == pytest.approx([x, height, 0.5], abs=1e-5)

@@ -1,12 +1,19 @@
+import sys
+from functools import partial
 from pathlib import Path
+from subprocess import check_output
 from types import SimpleNamespace
 
 import pytest
 
 from tests.support import NAN, column, day, frame, records
 from tickertone import session
+from tickertone.models.direction import LogisticModel
+from tickertone.models.fitting import Setup
 from tickertone.operators import cleaning
+from tickertone.plans.training import HOLDOUT
 from tickertone.schemas import DATE, DOUBLE, INPUT_TABLES, LONG, STRING, schema
+from tickertone.sources.fingerprints import fingerprint
 from tickertone.sources.keyed_table import KeyedTable
 from tickertone.sources.tables import SchemaError, conform, scan_csv
 
@@ -79,10 +86,38 @@ def test_a_keyed_table_shows_each_keys_latest_row(spark, table):
     assert column(table.read(), "value", "key") == [4, 1, 2, 3]
     assert column(table.read(before=2), "value", "key") == [0, 1, 1]
     assert column(table.changes(since=3), "key", "key") == ["a", "d"]
-    folders_read = {Path(file).parent.name for file in table.read().inputFiles()}
+    folders_read = {Path(file).parents[1].name for file in table.read().inputFiles()}
     assert folders_read == {"snapshot-2", "revision-3", "revision-4"}
 
 
+def test_reading_near_a_key_and_saving_its_changes_touch_one_bucket(spark, table):
+    keys = [f"key {number}" for number in range(200)]
+    for number, some in enumerate([keys, keys, keys, keys[:1], keys[:1], keys[:1]]):
+        table.upsert(frame(spark, key=some, value=[number] * len(some)))
+    assert column(table.read(), "value", "key") == [5] + [2] * 199
+
+    near = table.read(near=frame(spark, key=keys[:1]))
+    assert near.where("key = 'key 0'").collect() == [("key 0", 5)]
+    saved = Path(table.workspace.path("table", "snapshot-4")).glob("*=*")
+    (bucket,) = {Path(file).parent.name for file in near.inputFiles()} | {f.name for f in saved}
+    assert {Path(file).parent.name for file in table.read().inputFiles()} > {bucket}
+
+
+def test_fingerprints_follow_code_captured_values_and_settings():
+    def scorer(word):
+        return lambda texts: (texts, word)
+
+    settings = [scorer("a"), scorer("b"), lambda texts: texts, Setup("a", 1), Setup("a", 1, seed=1)]
+    settings.append(Setup("a", 1, partial(LogisticModel, clip=3)))
+    assert len(set(map(fingerprint, settings))) == len(settings)
+    assert fingerprint(scorer("a")) == fingerprint(scorer("a"))
+    script = (
+        "from tickertone.plans.training import HOLDOUT, fingerprint; print(fingerprint(HOLDOUT))"
+    )
+    printed = check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1], text=True)
+    assert printed.strip() == fingerprint(HOLDOUT)
+
+
 def test_a_stopped_update_is_invisible_and_can_be_repeated(spark, table):
     table.upsert(frame(spark, key=["a"], value=[1]))
     failing = "if(id < 7, id, raise_error('lost power')) AS value"

@@ -1,5 +1,6 @@
 """Live tables must equal the batch result through late rows, repeats, crashes and restarts."""
 
+from itertools import islice, product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,10 +16,12 @@ from tests.support import (
     at,
     day,
     duckdb_over,
+    input_frame,
     random_bars,
     write_inputs,
 )
-from tickertone.plans import streams_sql
+from tickertone.operators import scoring, sentiment
+from tickertone.plans import streams, streams_sql
 from tickertone.plans.news import lexicon_scorer
 from tickertone.sources.keyed_table import KeyedTable
 from tickertone.streaming import live
@@ -88,8 +91,8 @@ def test_a_batch_that_crashed_after_writing_counts_once(
     upsert = KeyedTable.upsert
 
     def catch_up():
-        streams = [read_inbox(spark, tmp_path / table, table) for table in tables]
-        return follow(*streams, *scorer, workspace).wait()
+        inputs = [read_inbox(spark, tmp_path / table, table) for table in tables]
+        return follow(*inputs, *scorer, workspace).wait()
 
     def write_and_crash(table, rows, revision):
         upsert(table, rows, revision)
@@ -123,3 +126,42 @@ def test_a_running_stream_rewrites_only_from_the_bar_before_a_late_one(spark, wo
         running.stop()
     rewritten = running.table.changes(since=1).select("symbol", "date").collect()
     assert sorted(rewritten) == [("A", day(number)) for number in range(29, 40)]
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (streams.stream_daily_sentiment, streams_sql.NEWS_DAY_MEANS),
+        (streams.stream_bars_with_news, streams_sql.BARS_WITH_NEWS),
+    ],
+    ids=["news", "bars_with_news"],
+)
+def test_news_streams_take_a_word_list_of_any_size(spark, tmp_path, job, sql):
+    terms = islice(product("jkqvxz", repeat=6), 10_001 - len(LEXICON))
+    lexicon = LEXICON + [{"term": "".join(term), "tone": "negative"} for term in terms]
+    data_dir = write_inputs(tmp_path, lexicon=lexicon, news=NEWS, bars=BARS)
+    assert_same_rows(job(spark, data_dir), duckdb_over(data_dir).sql(sql).to_arrow_table())
+
+
+def test_a_model_too_large_to_copy_scores_a_stream(spark, workspace, tmp_path):
+    weights = [{"token": token, "w_positive": 1.0} for token in ("gain", "strong")]
+    table = input_frame(spark, "scorer_weights", weights)
+    copied, joined = (scoring.token_weight_scorer(table, max_copied_tokens=n) for n in (2, 1))
+    deliver(tmp_path, "news", 0)
+    stream = read_inbox(spark, tmp_path / "news", "news")
+    expected = sentiment.daily_totals(input_frame(spark, "news", DELIVERIES["news"][0]), copied)
+    streamed = live.daily_sentiment(stream, joined, workspace).wait()
+    assert_same_rows(streamed, sentiment.with_means(expected))
+
+
+@pytest.mark.parametrize(
+    "follow, table, periods",
+    [(live.candle_rollup, "candles", 3), (live.prediction_metrics, "predictions", 2)],
+)
+def test_the_state_has_one_row_per_period(spark, workspace, tmp_path, follow, table, periods):
+    for number in (0, 1):
+        deliver(tmp_path, table, number)
+    running = follow(read_inbox(spark, tmp_path / table, table), workspace)
+    running.wait()
+    (state,) = running.streams[0].lastProgress.stateOperators
+    assert state.numRowsTotal == periods

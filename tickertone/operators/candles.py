@@ -9,36 +9,40 @@ from tickertone.operators.cleaning import all_finite, clean_bars
 from tickertone.operators.skew import in_segments
 from tickertone.schemas import PRICES
 
-
-def _roll_up(candles: DataFrame, **period: str) -> DataFrame:
-    """Aggregate the distinct, fully priced candles. Works on streams as well as on tables."""
-    priced = candles.where(all_finite(PRICES)).dropDuplicates(["symbol", "ts"])
-    return (
-        derive(priced, **period)
-        .groupBy("symbol", *period)
-        .agg(
-            *named(
-                open="min_by(open, ts)",
-                high="max(high)",
-                low="min(low)",
-                close="max_by(close, ts)",
-                volume="coalesce(sum(volume), 0L)",
-                candle_count="count(*)",
-            )
-        )
-    )
+# Repeats of a candle do not change these.
+_PRICE_RANGE = {
+    "open": "min_by(open, ts)",
+    "high": "max(high)",
+    "low": "min(low)",
+    "close": "max_by(close, ts)",
+}
 
 
 def daily_bars(candles: DataFrame) -> DataFrame:
-    """One bar per symbol and `date`."""
-    return _roll_up(candles, date="to_date(ts)")
+    """One bar per symbol and `date`, from the distinct, fully priced candles."""
+    priced = candles.where(all_finite(PRICES)).dropDuplicates(["symbol", "ts"])
+    measures = named(**_PRICE_RANGE, volume="coalesce(sum(volume), 0L)", candle_count="count(*)")
+    return priced.groupBy("symbol", *named(date="to_date(ts)")).agg(*measures)
 
 
 def interval_bars(candles: DataFrame, minutes: int = 15) -> DataFrame:
-    """One bar per symbol and `period_start`, counting periods from midnight on the wall clock."""
+    """One bar per symbol and `period_start`, counting periods from midnight on the wall clock.
+
+    A period holds the few times that it has seen, so repeats merge on the map side and a stream
+    needs a single state row per period.
+    """
     elapsed = f"int((hour(ts) * 60 + minute(ts)) div {minutes} * {minutes})"
-    midnight = "CAST(to_date(ts) AS TIMESTAMP_NTZ)"
-    return _roll_up(candles, period_start=f"{midnight} + make_dt_interval(0, 0, {elapsed})")
+    start = f"CAST(to_date(ts) AS TIMESTAMP_NTZ) + make_dt_interval(0, 0, {elapsed})"
+    periods = (
+        candles.where(all_finite(PRICES))
+        .groupBy("symbol", *named(period_start=start))
+        .agg(*named(**_PRICE_RANGE, _seen="collect_set(struct(ts, coalesce(volume, 0L) AS shares))"))
+    )
+    return derive(
+        periods,
+        volume="aggregate(_seen.shares, 0L, (total, shares) -> total + shares)",
+        candle_count="bigint(size(_seen))",
+    ).drop("_seen")
 
 
 def intraday_macd(

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,28 @@ from pyspark.sql import functions as F
 from tickertone.functions.scalars import has_text
 from tickertone.functions.sql import derive, finite, is_finite
 from tickertone.functions.windows import DAILY, Series
+from tickertone.operators.skew import look_up
 from tickertone.schemas import PRICES
 
 NO_SECTOR = "(none)"
 
 
+class Period(NamedTuple):
+    """The days from `start` up to but not including `end`; None leaves that side open."""
+
+    start: dt.date | None = None
+    end: dt.date | None = None
+
+    def select(self, frame: DataFrame) -> DataFrame:
+        """The rows whose `date` lies in the period."""
+        if self.start:
+            frame = frame.where(F.col("date") >= self.start)
+        return frame.where(F.col("date") < self.end) if self.end else frame
+
+
+ALL_TIME = Period()
+
+
 def null_non_finite(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn NaN and infinities into null, the one spelling of 'missing' that operators know."""
     return derive(frame, **{name: finite(name) for name in columns})
@@ -34,11 +52,15 @@ def select_universe(
     end: dt.date | None = None,
 ) -> DataFrame:
     """The rows of listed symbols, from `start` up to but not including `end`."""
-    if start:
-        frame = frame.where(F.col("date") >= start)
-    if end:
-        frame = frame.where(F.col("date") < end)
-    return frame.join(universe.select("symbol"), "symbol", "left_semi").select(*frame.columns)
+    listed = Period(start, end).select(frame).join(universe.select("symbol"), "symbol", "left_semi")
+    return listed.select(*frame.columns)
+
+
+def select_raw_rows(frame: DataFrame, universe: DataFrame, period: Period = ALL_TIME) -> DataFrame:
+    """`select_universe` for unreduced input, where one symbol may have a large share of the rows."""
+    marks = universe.selectExpr("symbol", "true AS _listed")
+    marked = look_up(period.select(frame), marks, "symbol", spread_by="*")
+    return marked.where("_listed").select(*frame.columns)
 
 
 def attach_sector(frame: DataFrame, universe: DataFrame, unknown: str | None = None) -> DataFrame:

@@ -79,12 +79,43 @@ def _side_by_side(results: DataFrame) -> DataFrame:
     return results.where(IS_USABLE).groupBy(*PAIR).agg(*named(**sizes, **values))
 
 
+def _with_gains(pairs: DataFrame) -> DataFrame:
+    stems = [STEMS[metric] for metric in METRICS]
+    gains = {f"{stem}_diff": difference(f"sentiment_{stem}", f"baseline_{stem}") for stem in stems}
+    return derive(pairs, **gains)
+
+
 def pair_results(results: DataFrame) -> DataFrame:
     """One row per experiment and symbol that has a usable run of both variants."""
     both = _side_by_side(results).where("baseline_acc IS NOT NULL AND sentiment_acc IS NOT NULL")
-    stems = [STEMS[metric] for metric in METRICS]
-    gains = {f"{stem}_diff": difference(f"sentiment_{stem}", f"baseline_{stem}") for stem in stems}
-    return derive(both, **gains)
+    return _with_gains(both)
+
+
+def variants_side_by_side(metrics: DataFrame, by: Sequence[str], **further: str) -> DataFrame:
+    """Both variants' five metrics and their differences per group, with `further` aggregates."""
+    values = {
+        f"{variant}_{STEMS[metric]}": f"max(if(variant = '{variant}', {metric}, NULL))"
+        for variant in VARIANTS
+        for metric in METRICS
+    }
+    return _with_gains(metrics.groupBy(*by).agg(*named(**further, **values)))
+
+
+def compare_reported(lines: DataFrame) -> DataFrame:
+    """Pair result lines that have no status, and give each side a state.
+
+    It is 'missing', 'failed' (no test samples), 'unusable' (a metric is not finite) or 'ok', and
+    only the numbers of an 'ok' side count.
+    """
+    state = f"""CASE WHEN test_samples = 0 THEN 'failed' WHEN {all_finite(METRICS)} THEN 'ok'
+                     ELSE 'unusable' END"""
+    judged = derive(lines, state=state, **{m: f"if({state} = 'ok', {m}, NULL)" for m in METRICS})
+    states = {
+        f"{variant}_state": f"coalesce(max(if(variant = '{variant}', state, NULL)), 'missing')"
+        for variant in VARIANTS
+    }
+    compared = variants_side_by_side(judged, PAIR, **states)
+    return compared.select(*PAIR, *states, "baseline_acc", "sentiment_acc", *DIFF_COLUMNS)
 
 
 def excluded_runs(results: DataFrame) -> DataFrame:
@@ -333,6 +364,13 @@ def bottom_k(listed: DataFrame, measure: str, k: int, by: Sequence[str] = EXPERI
     return top_k(listed, f"-({measure})", k, by)
 
 
+def most_changed(listed_improvements: DataFrame, k: int = 3) -> DataFrame:
+    """Of the rows of `attach_baseline`, each experiment's `k` most improved and most degraded."""
+    improved = top_k(filter_by_outcome(listed_improvements, "improved"), "improvement_pct", k)
+    degraded = bottom_k(filter_by_outcome(listed_improvements, "degraded"), "improvement_pct", k)
+    return improved.union(degraded).drop("listing")
+
+
 def top_movers(listed_pairs: DataFrame, by_percent: int = 3, by_gain: int = 5) -> DataFrame:
     """Four short lists per experiment, from one shuffle.
 

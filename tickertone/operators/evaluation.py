@@ -15,6 +15,7 @@ from tickertone.functions.sql import (
 )
 from tickertone.schemas import METRICS, RUN
 
+MONTH = ("experiment_id", "variant", "month_start")
 IS_USABLE = "target IN (0, 1) AND prob >= 0 AND prob <= 1"
 
 # Name of each confusion count -> (actual class, predicted class).
@@ -22,7 +23,7 @@ _CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 
 
 def usable_predictions(logged: DataFrame) -> DataFrame:
-    """The distinct logged rows with a real label and a probability. Also works on streams."""
+    """The distinct logged rows with a real label and a probability."""
     return logged.where(IS_USABLE).dropDuplicates([*RUN, "date"])
 
 
@@ -104,15 +105,33 @@ def prediction_diagnostics(predictions: DataFrame, by: Sequence[str] = RUN) -> D
     )
 
 
-def monthly_metrics(predictions: DataFrame) -> DataFrame:
-    """Accuracy, loss and collapse per experiment, variant and month. Also works on streams."""
+def run_months(logged: DataFrame) -> DataFrame:
+    """Per run and month, its distinct usable `days`. On a stream that is one state row each."""
+    months = logged.where(IS_USABLE).groupBy(*RUN, *named(month_start="trunc(date, 'month')"))
+    return months.agg(*named(days="collect_set(struct(date, target, prob))"))
+
+
+def run_month_totals(months: DataFrame) -> DataFrame:
+    """The additive counts and the summed loss of each of the `run_months`."""
     return _summarise(
-        derive(predictions, month_start="trunc(date, 'month')"),
-        ("experiment_id", "variant", "month_start"),
+        months.selectExpr(*RUN, "month_start", "inline(days)"),
+        (*RUN, "month_start"),
         predicted_ups="sum(pred)",
-        accuracy="avg(int(pred = target))",
-        loss="avg(_loss)",
-        collapsed="min(pred) = max(pred)",
+        correct="count_if(pred = target)",
+        loss_sum="sum(_loss)",
+    )
+
+
+def monthly_metrics(totals: DataFrame) -> DataFrame:
+    """Accuracy, loss and collapse per experiment, variant and month, from `run_month_totals`."""
+    return totals.groupBy(*MONTH).agg(
+        *named(
+            samples="sum(samples)",
+            predicted_ups="sum(predicted_ups)",
+            accuracy="sum(correct) / sum(samples)",
+            loss="sum(loss_sum) / sum(samples)",
+            collapsed="sum(predicted_ups) IN (0, sum(samples))",
+        )
     )
 
 

@@ -38,11 +38,6 @@ _QUARTILES = {
 }
 
 
-def quartiles(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's size and exact quartiles."""
-    return _ranked_values(values, by).groupBy(*by).agg(*named(**_QUARTILES))
-
-
 def box_stats(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers within 1.5 box lengths of the box, and the number of values beyond."""
     reach = f"1.5D * (q75 - q25) + {double(FENCE_TOLERANCE)}"

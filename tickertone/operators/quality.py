@@ -154,7 +154,7 @@ def table_summary(merged: DataFrame, universe: DataFrame) -> DataFrame:
 def describe_features(daily: DataFrame, features: Sequence[str]) -> DataFrame:
     """Exact count, moments, extremes and quartiles per symbol and feature of a daily table.
 
-    A group holds at most one value per day. For unbounded groups see `profiles.quartiles`.
+    A group holds at most one value per day. For unbounded groups see `profiles.box_stats`.
     """
     quartile = "percentile(value, array(0.25, 0.5, 0.75))"
     return (

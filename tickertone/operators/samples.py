@@ -174,3 +174,24 @@ def apply_scaler(rows: DataFrame, scaler: DataFrame) -> DataFrame:
     standardised = "transform(features, (value, i) -> (value - _means[i]) / _scales[i])"
     joined = rows.join(vectors.hint("merge"), "symbol")
     return derive(joined, features=standardised).drop("_means", "_scales")
+
+
+def fit_market_scaler(marked: DataFrame) -> DataFrame:
+    """Per `feature_no`, the mean and deviation over all symbols' rows in training windows."""
+    seen = marked.where("train_samples > 0 AND sample_no < train_samples")
+    deviation = "stddev_pop(col)"
+    is_constant = f"{deviation} < {double(CONSTANT_BELOW)} * greatest(1D, abs(avg(col)))"
+    return (
+        seen.selectExpr("posexplode(features)")
+        .groupBy(*named(feature_no="pos + 1"))
+        .agg(*named(mean_value="avg(col)", scale=f"if({is_constant}, 1D, {deviation})"))
+    )
+
+
+def apply_market_scaler(rows: DataFrame, scaler: DataFrame) -> DataFrame:
+    """Standardise every symbol's `features` alike. An empty scaler changes nothing."""
+    standardised = ", ".join(
+        f"(features[{feature_no - 1}] - {double(mean)}) / {double(scale)}"
+        for feature_no, mean, scale in sorted(scaler.collect())
+    )
+    return derive(rows, features=f"array({standardised})") if standardised else rows

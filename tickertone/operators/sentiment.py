@@ -43,10 +43,17 @@ def add_totals(totals: DataFrame, keys: Sequence[str] = BAR_KEY, **extra: str) -
 
 
 def daily_totals(news: DataFrame, scorer: Scorer) -> DataFrame:
-    """The `TOTALS` of every symbol and day with news. Works on streams as well as on tables."""
+    """The `TOTALS` of every symbol and day with news."""
     return add_totals(article_totals(news, scorer))
 
 
+def updated_totals(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The new `TOTALS` of the days in `arrived`. Any other column keeps its one non-null value."""
+    touched = earlier.join(arrived, list(BAR_KEY), "left_semi")
+    others = [name for name in arrived.columns if name not in (*BAR_KEY, *TOTALS)]
+    return add_totals(touched.unionByName(arrived), **{name: f"max({name})" for name in others})
+
+
 def with_means(totals: DataFrame) -> DataFrame:
     """Add `avg_polarity` and `avg_confidence`; both are 0 without a scored article."""
     return derive(
@@ -180,16 +187,15 @@ def join_price_sentiment(prices: DataFrame, features: DataFrame) -> DataFrame:
     return joined.fillna(0, list(NEWS_FEATURES))
 
 
-def bar_and_news_days(bars: DataFrame, news: DataFrame, scorer: Scorer) -> DataFrame:
-    """One row per symbol and day with a bar or news: the clean bar, `has_bar`, counts and means.
+def bar_and_news_totals(bars: DataFrame, news: DataFrame, scorer: Scorer) -> DataFrame:
+    """One row per symbol and day with a bar or news: the `TOTALS`, the clean bar and `has_bar`.
 
-    One aggregation removes repeated bars, sums up the articles and matches the two. Works on
-    streams as well as on tables.
+    One aggregation removes repeated bars, sums up the articles and matches the two.
     """
     priced = derive(null_non_finite(bars, PRICES), has_bar="true")
     events = article_totals(news, scorer).unionByName(priced, allowMissingColumns=True)
     days = add_totals(events, **{name: f"max({name})" for name in (*BAR_VALUES, "has_bar")})
-    return with_means(derive(days, news_article_count="coalesce(news_article_count, 0L)"))
+    return derive(days, news_article_count="coalesce(news_article_count, 0L)")
 
 
 def merged_features(bars: DataFrame, news: DataFrame, scorer: Scorer) -> DataFrame:
@@ -198,7 +204,8 @@ def merged_features(bars: DataFrame, news: DataFrame, scorer: Scorer) -> DataFra
     The rows equal those of `join_price_sentiment`. It takes two shuffles of narrow rows and fills
     in no calendar, and the result is partitioned by symbol for whatever follows.
     """
-    days = _with_news_span(spread(bar_and_news_days(bars, news, scorer), "symbol"), DAILY)
+    means = with_means(bar_and_news_totals(bars, news, scorer))
+    days = _with_news_span(spread(means, "symbol"), DAILY)
     trending = sentiment_momentum(sentiment_change(days, first_day="_first"), first_day="_first")
     in_span = {name: f"if(date >= _first AND date <= _last, {name}, 0)" for name in NEWS_FEATURES}
     trading_days = derive(trending.where("has_bar"), **in_span)

@@ -5,11 +5,13 @@ per day, and views it as overlapping windows without copying.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType
 
@@ -38,6 +40,8 @@ FITS = schema(
             val_samples=LONG,
             actual_ups=LONG,
             predicted_ups=LONG,
+            mean_prob=DOUBLE,
+            std_prob=DOUBLE,
         )
     ),
     models=ArrayType(schema(criterion=STRING, epoch=INT, parameters=BinaryType())),
@@ -60,7 +64,7 @@ def _fit_one(symbol: str, rows: pa.Table, setup: Setup, sampling: Sampling) -> d
     matrix = feature_matrix(rows)[:, : setup.width].astype(np.float32)
     labels = rows["target"].to_numpy()[sampling.lead_in :].astype(np.float32)
     samples, cut = Samples(windows_of(matrix, sampling), labels), rows["train_samples"][0].as_py()
-    model, test = setup.new_model(symbol, sampling.length), samples.part(cut, None)
+    model, test = setup.new_model(symbol, *samples.windows.shape[1:]), samples.part(cut, None)
     history, best = fit(model, samples.part(0, cut), test, setup)
     model.load(best["accuracy"].parameters)
     answers = zip(test.labels.astype(int).tolist(), model.predict(test.windows).tolist())
@@ -134,14 +138,15 @@ def predict(
     """
     by_variant = {setup.variant: setup for setup in setups}
 
-    def restore(saved: dict) -> Callable[[np.ndarray], np.ndarray]:
+    def apply(saved: dict, windows: np.ndarray) -> np.ndarray:
         setup = by_variant[saved["variant"]]
-        model = setup.new_model(saved["symbol"], sampling.length)
+        windows = windows[..., : setup.width].astype(np.float32)
+        model = setup.new_model(saved["symbol"], *windows.shape[1:])
         model.load(saved["parameters"])
-        return lambda windows: model.predict(windows[..., : setup.width].astype(np.float32))
+        return model.predict(windows)
 
     def predict_symbol(rows: pa.Table, models: pa.Table) -> pa.Table:
-        predictors = {saved["variant"]: restore(saved) for saved in models.to_pylist()}
+        predictors = {saved["variant"]: partial(apply, saved) for saved in models.to_pylist()}
         return answer_table(rows, predictors, sampling)
 
     saved = fits.where(fits["variant"].isin(*by_variant)).selectExpr(*MODEL, "inline(models)")
@@ -152,9 +157,13 @@ def predict(
 
 
 def result_table(
-    universe: DataFrame, marked: DataFrame, fits: DataFrame, predictions: DataFrame
+    universe: DataFrame,
+    marked: DataFrame,
+    fits: DataFrame,
+    predictions: DataFrame,
+    setups: Sequence[Setup],
 ) -> DataFrame:
-    """One variant's sample counts, test metrics and status for every listed symbol.
+    """Sample counts, test metrics and status for every listed symbol and `variant`.
 
     A failed symbol has null metrics rather than zeros, so it cannot drag a mean down.
     """
@@ -165,13 +174,14 @@ def result_table(
             test_ups="count_if(split = 'test' AND target = 1)",
         )
     )
-    metrics = classification_metrics(predictions, ["symbol"]).select("symbol", *METRICS)
+    variants = F.explode(F.lit([setup.variant for setup in setups]))
     joined = (
         universe.join(sizes, "symbol", "left")
         .fillna(0)
-        .join(fits.select("symbol", "best_epoch", "error"), "symbol", "left")
-        .join(metrics, "symbol", "left")
+        .withColumn("variant", variants)
+        .join(fits.select(*MODEL, "best_epoch", "error"), list(MODEL), "left")
+        .join(classification_metrics(predictions, MODEL)[*MODEL, *METRICS], list(MODEL), "left")
     )
     explained = derive(joined, error="if(train_samples = 0, 'no training samples', error)")
     results = derive(explained, status="if(error IS NULL, 'ok', 'failed')")
-    return results.selectExpr(*BASELINE_RESULTS.names)
+    return results.selectExpr(*MODEL, *BASELINE_RESULTS.names[1:])

@@ -72,6 +72,12 @@ def store_comparison_report(
     return workspace.store("comparison_report", report, "csv")
 
 
+def store_most_changed(workspace: Workspace, results: DataFrame, universe: DataFrame) -> None:
+    """Write the symbols whose accuracy the news features raised and lowered most."""
+    listed = comparison.with_listing(comparison.attach_baseline(results), universe)
+    workspace.write("most_changed", comparison.most_changed(listed), "csv")
+
+
 def store_summary(workspace: Workspace, results: DataFrame, universe: DataFrame) -> DataFrame:
     """Write one nested JSON record per experiment."""
     pairs = checkpointed(comparison.with_listing(comparison.pair_results(results), universe))

@@ -1,11 +1,12 @@
 """Jobs that prepare model input: sequences, the chronological split and scaling."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators import samples
+from tickertone.operators.samples import STANDARD, Sampling
 from tickertone.plans.merged import merged_rows
 from tickertone.plans.prices import price_feature_rows
 from tickertone.schemas import ALL_FEATURES, BAR_KEY
@@ -21,26 +22,29 @@ __all__ = [
 ]
 
 
-def marked_rows(features: DataFrame, names: Sequence[str] = ALL_FEATURES) -> DataFrame:
-    """A feature table as vectors, marked with the split that each row belongs to."""
-    return samples.mark_splits(samples.assemble_features(features, names))
-
-
 @dataclass(frozen=True)
 class TrainingData:
-    """Split-marked feature vectors, their scaler, and the vectors after scaling."""
+    """Split-marked feature vectors, their scaler, the vectors after scaling, and how they are cut."""
 
     rows: DataFrame
     scaler: DataFrame
     scaled: DataFrame
+    sampling: Sampling
+
+
+def prepared_vectors(vectors: DataFrame, sampling: Sampling = STANDARD) -> TrainingData:
+    """Training data from feature vectors. It is computed once and stays partitioned by symbol."""
+    rows = checkpointed(samples.mark_splits(vectors, sampling), keep_partitioning=True)
+    scaler = checkpointed(samples.fit_scaler(rows, sampling), keep_partitioning=True)
+    return TrainingData(rows, scaler, samples.apply_scaler(rows, scaler), sampling)
 
 
-def prepared(features: DataFrame, names: Sequence[str] = ALL_FEATURES) -> TrainingData:
-    """Training data from a feature table. It is computed once and stays partitioned by symbol."""
-    rows = checkpointed(marked_rows(features, names), keep_partitioning=True)
-    scaler = checkpointed(samples.fit_scaler(rows), keep_partitioning=True)
-    scaled = samples.apply_scaler(rows, scaler)
-    return TrainingData(rows, samples.name_features(scaler, names), scaled)
+def prepared(
+    features: DataFrame, names: Sequence[str] = ALL_FEATURES, sampling: Sampling = STANDARD
+) -> TrainingData:
+    """Training data from the named columns of a feature table."""
+    data = prepared_vectors(samples.assemble_features(features, names), sampling)
+    return replace(data, scaler=samples.name_features(data.scaler, names))
 
 
 def sequence_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +68,8 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each symbol's feature means and deviations, fitted on its training windows only."""
-    scaler = samples.fit_scaler(marked_rows(merged_rows(spark, data_dir)))
+    vectors = samples.assemble_features(merged_rows(spark, data_dir), ALL_FEATURES)
+    scaler = samples.fit_scaler(samples.mark_splits(vectors))
     return Workspace(spark, output_dir).store("scaler", samples.name_features(scaler, ALL_FEATURES))
 
 

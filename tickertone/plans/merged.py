@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators import quality, sentiment
-from tickertone.operators.cleaning import first_rows
+from tickertone.operators.cleaning import ALL_TIME, Period, first_rows, select_raw_rows
 from tickertone.operators.scoring import Scorer
 from tickertone.operators.skew import spread
 from tickertone.plans import news, prices
@@ -32,33 +32,54 @@ __all__ = [
 MERGED = "merged_features"
 
 
-def merged_rows(spark: SparkSession, data_dir: str, scorer: Scorer | None = None) -> DataFrame:
+def merged_rows(
+    spark: SparkSession, data_dir: str, scorer: Scorer | None = None, period: Period = ALL_TIME
+) -> DataFrame:
     """The merged table as one plan over the inputs, with nothing stored on the way."""
     return sentiment.merged_features(
-        read_table(spark, data_dir, "bars"),
+        period.select(read_table(spark, data_dir, "bars")),
         news.news_to_score(spark, data_dir),
         scorer or news.lexicon_scorer(spark, data_dir),
     )
 
 
+def listed_merged_rows(
+    spark: SparkSession, data_dir: str, period: Period = ALL_TIME, scorer: Scorer | None = None
+) -> DataFrame:
+    """`merged_rows` of the listed symbols' bars in `period`. Other symbols' news is not scored."""
+    universe = read_table(spark, data_dir, "universe")
+    return sentiment.merged_features(
+        select_raw_rows(read_table(spark, data_dir, "bars"), universe, period),
+        select_raw_rows(news.news_to_score(spark, data_dir), universe),
+        scorer or news.lexicon_scorer(spark, data_dir),
+    )
+
+
 def merged_features(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     scorer: Scorer | None = None,
     per_symbol: bool = True,
+    period: Period = ALL_TIME,
 ) -> DataFrame:
     """Store the model input: every trading day's price features, label and news features.
 
-    Joins the two stored feature tables, which are built if the output folder lacks them. A missing
-    value or a changed row count stops the job before the table counts as written.
+    Joins the two stored feature tables, which are built unless the output folder has them for the
+    same inputs and scorer. A missing value or a changed row count stops the job before the table
+    counts as written.
     """
-    workspace = Workspace(spark, output_dir)
-    if not workspace.is_complete(prices.PRICE_TABLE):
-        workspace.write(prices.PRICE_TABLE, prices.price_feature_rows(spark, data_dir))
-    if not workspace.is_complete(news.FEATURE_TABLE):
-        days = news.sentiment_days(spark, data_dir, scorer)
-        workspace.write(news.FEATURE_TABLE, sentiment.news_features(days))
+    workspace, scorer = Workspace(spark, output_dir), scorer or news.lexicon_scorer(spark, data_dir)
+    workspace.ensure(
+        prices.PRICE_TABLE,
+        prices.price_origin(spark, data_dir, period),
+        lambda: prices.price_feature_rows(spark, data_dir, period),
+    )
+    workspace.ensure(
+        news.FEATURE_TABLE,
+        news.news_origin(spark, data_dir, scorer),
+        lambda: sentiment.news_features(news.sentiment_days(spark, data_dir, scorer)),
+    )
     stored_prices = prices.stored_price_features(workspace)
     stored_news = workspace.read(news.FEATURE_TABLE, NEWS_FEATURE_TABLE, folders=["symbol"])
     merged = quality.checked_merge(spread(stored_prices, "symbol"), spread(stored_news, "symbol"))

@@ -12,6 +12,7 @@ from tickertone.operators.cleaning import filter_blank_text
 from tickertone.operators.scoring import Scorer
 from tickertone.operators.skew import spread
 from tickertone.schemas import DAILY_SENTIMENT_TABLE
+from tickertone.sources.fingerprints import fingerprint, input_files
 from tickertone.sources.tables import read_table
 from tickertone.sources.workspace import Workspace
 
@@ -39,6 +40,11 @@ def lexicon_scorer(spark: SparkSession, data_dir: str) -> Scorer:
     return scoring.LexiconScorer(read_table(spark, data_dir, "lexicon"))
 
 
+def news_origin(spark: SparkSession, data_dir: str, scorer: Scorer) -> str:
+    """The fingerprint of all that the daily sentiment tables depend on."""
+    return fingerprint(input_files(spark, data_dir, "news"), scorer)
+
+
 def news_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The news table, laid out for work on its texts."""
     return read_table(spark, data_dir, "news", all_cores=True)
@@ -115,12 +121,14 @@ def daily_sentiment(
     Articles without a time are set aside. A report counts them, and names the symbols that were
     processed and those without usable text.
     """
-    workspace = Workspace(spark, output_dir)
-    news = read_table(spark, data_dir, "news")
+    workspace, scorer = Workspace(spark, output_dir), scorer or lexicon_scorer(spark, data_dir)
+    origin, news = news_origin(spark, data_dir, scorer), read_table(spark, data_dir, "news")
     workspace.write("undated_news", news.where("ts IS NULL"))
     workspace.write("daily_sentiment_symbols", quality.news_status(news), "csv")
     daily = sentiment_days(spark, data_dir, scorer).select(*DAILY_SENTIMENT_TABLE.names)
-    return workspace.store(DAILY_TABLE, daily, folders=["symbol"] if per_symbol else [])
+    stored = workspace.store(DAILY_TABLE, daily, folders=["symbol"] if per_symbol else [])
+    workspace.stamp(DAILY_TABLE, origin)
+    return stored
 
 
 def sentiment_features(
@@ -132,21 +140,21 @@ def sentiment_features(
 ) -> DataFrame:
     """Store the six daily news features: two means, the article count, change and momentums.
 
-    The means come from the stored daily sentiment, which is built if the output folder has none.
-    Symbols that lack it, or lack raw news, are skipped and reported.
+    The means come from the stored daily sentiment, which is built unless the output folder has it
+    for the same news and scorer. Symbols that lack it, or lack raw news, are skipped and reported.
     """
-    workspace = Workspace(spark, output_dir)
-    if not workspace.is_complete(DAILY_TABLE):
-        means = sentiment_days(spark, data_dir, scorer).select(*DAILY_SENTIMENT_TABLE.names)
-        workspace.write(DAILY_TABLE, means)
+    workspace, scorer = Workspace(spark, output_dir), scorer or lexicon_scorer(spark, data_dir)
+    origin, means = news_origin(spark, data_dir, scorer), DAILY_SENTIMENT_TABLE.names
+    workspace.ensure(DAILY_TABLE, origin, lambda: sentiment_days(spark, data_dir, scorer)[means])
     daily = workspace.read(DAILY_TABLE, DAILY_SENTIMENT_TABLE, folders=["symbol"])
     news = read_table(spark, data_dir, "news")
     inputs = quality.pair_inputs(sentiment=daily, news=news)
-    status = workspace.store("sentiment_feature_symbols", inputs, "csv")
-    paired = daily.join(status.where("status = 'no_news'"), "symbol", "left_anti")
-    counted = sentiment.join_sentiment_counts(paired, sentiment.daily_article_count(news))
+    workspace.write("sentiment_feature_symbols", inputs, "csv")
+    counted = sentiment.join_sentiment_counts(daily, sentiment.daily_article_count(news))
     features = sentiment.news_features(spread(counted, "symbol"))
-    return workspace.store(FEATURE_TABLE, features, folders=["symbol"] if per_symbol else [])
+    stored = workspace.store(FEATURE_TABLE, features, folders=["symbol"] if per_symbol else [])
+    workspace.stamp(FEATURE_TABLE, origin)
+    return stored
 
 
 def sector_daily_sentiment(

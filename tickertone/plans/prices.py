@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators import candles, indicators, quality
-from tickertone.operators.cleaning import clean_bars
+from tickertone.operators.cleaning import ALL_TIME, Period, clean_bars
 from tickertone.operators.skew import spread
 from tickertone.schemas import BAR_KEY, BAR_VALUES, PRICE_FEATURE_TABLE, PRICE_FEATURES
+from tickertone.sources.fingerprints import fingerprint, input_files
 from tickertone.sources.tables import read_table
 from tickertone.sources.workspace import Workspace
 
@@ -97,29 +98,37 @@ def next_day_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.next_day_target(daily_series(spark, data_dir)).drop(*BAR_VALUES)
 
 
-def price_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price feature table as a plan over the bars, partitioned by symbol."""
-    return indicators.price_features(daily_series(spark, data_dir))
+def price_feature_rows(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
+    """The price feature table as a plan over the bars of `period`, partitioned by symbol."""
+    return indicators.price_features(period.select(daily_series(spark, data_dir)))
 
 
 def stored_price_features(workspace: Workspace) -> DataFrame:
     """The stored price feature table."""
-    stored = workspace.read(PRICE_TABLE, PRICE_FEATURE_TABLE, folders=["symbol"])
-    # A refresh that leaves a symbol without rows puts one undated row in its folder.
-    return stored.where("date IS NOT NULL")
+    return workspace.read(PRICE_TABLE, PRICE_FEATURE_TABLE, folders=["symbol"])
+
+
+def price_origin(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> str:
+    """The fingerprint of all that the price feature table depends on."""
+    return fingerprint(input_files(spark, data_dir, "bars"), period)
 
 
 def price_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, per_symbol: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    per_symbol: bool = True,
+    period: Period = ALL_TIME,
 ) -> DataFrame:
     """Store the 40 price, volume and technical features and the label of every complete bar.
 
     A report records each symbol's rows before and after cleaning, and its up and down labels.
     """
-    workspace = Workspace(spark, output_dir)
-    features = price_feature_rows(spark, data_dir)
+    workspace, origin = Workspace(spark, output_dir), price_origin(spark, data_dir, period)
+    features = price_feature_rows(spark, data_dir, period)
     stored = workspace.store(PRICE_TABLE, features, folders=["symbol"] if per_symbol else [])
-    attrition = quality.row_attrition(read_table(spark, data_dir, "bars"), stored)
+    workspace.stamp(PRICE_TABLE, origin)
+    attrition = quality.row_attrition(period.select(read_table(spark, data_dir, "bars")), stored)
     workspace.write("price_feature_rows", attrition, "csv")
     return stored
 

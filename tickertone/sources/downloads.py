@@ -18,7 +18,7 @@ from tickertone.functions.parsing import (
     parse_whole_number,
     unescape,
 )
-from tickertone.functions.sql import derive, record
+from tickertone.functions.sql import derive, named, record
 from tickertone.schemas import BAR_VALUES, PRICES
 
 BAR_FILE_SUFFIX = "_daily_data.csv"
@@ -33,7 +33,10 @@ _RECORD = rf"\G({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
 
 
 def scan_keyed_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """The UTF-8 files below `folder` whose name ends in `suffix`: path, fetched_at and content."""
+    """The UTF-8 files below `folder` whose name ends in `suffix`: path, fetched_at and content.
+
+    Spark passes over files of zero bytes.
+    """
     reader = spark.read.format("binaryFile")
     files = reader.load(folder, pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
     return files.select(
@@ -94,27 +97,24 @@ def _unquoted(cell: str) -> str:
     return f"""if({quoted}, replace({inner}, '""', '"'), {cell})"""
 
 
-def parse_news_files(files: DataFrame) -> DataFrame:
-    """One row per record of the news files, whose quoted cells may span lines.
+def csv_records(files: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per record of each file's `content`, whose quoted cells may span lines.
 
-    Fields are bound by name, and text stays exactly as written; only an empty cell becomes null.
-    A record gets a `reason` if its file lacks a field, if its cell count differs from the
-    header's, or if its date is not real.
+    The `fields` are bound by their name in the file's header, and text stays exactly as written;
+    only an empty or absent cell becomes null. Adds `record_no`, the raw `record`, and a `reason`
+    if the file lacks a field or the record's cell count differs from the header's.
     """
-    split = derive(
-        with_symbol_from_name(files, NEWS_FILE_SUFFIX),
-        _records=f"regexp_extract_all(content, r'{_RECORD}')",
-    )
+    split = derive(files, _records=f"regexp_extract_all(content, r'{_RECORD}')")
     titled = derive(split, _header=f"transform({_cells('_records[0]')}, c -> {_unquoted('c')})")
     headed = derive(
         titled,
-        _places=_field_places("_header", {name: name for name in NEWS_FIELDS}),
+        _places=_field_places("_header", {name: name for name in fields}),
         _width="size(_header)",
     )
     # Records are split inside the generator. Above it, Spark would repeat the splitting for every
     # mention of a cell in a filter on `reason`.
-    fields = {f: f"nullif({_unquoted(f'get(cells, _places.{f})')}, '')" for f in NEWS_FIELDS}
-    parsed = record(record="text", _cell_count="size(cells)", **fields)
+    cells = {f: f"nullif({_unquoted(f'get(cells, _places.{f})')}, '')" for f in fields}
+    parsed = record(record="text", _cell_count="size(cells)", **cells)
     all_cells = f"transform(_records, text -> {_cells('text')})"
     numbered = f"posexplode_outer(zip_with(_records, {all_cells}, (text, cells) -> {parsed}))"
     texts = (
@@ -122,12 +122,19 @@ def parse_news_files(files: DataFrame) -> DataFrame:
         .selectExpr("*", "_parsed.*")
         .where("record_no > 0 AND record != ''")
     )
-    lacks_field = " OR ".join(f"_places.{name} < 0" for name in NEWS_FIELDS)
+    lacks_field = " OR ".join(f"_places.{name} < 0" for name in fields)
+    reason = f"""CASE WHEN {lacks_field} THEN 'missing_column'
+                      WHEN _cell_count != _width THEN 'bad_cell_count' END"""
+    about_file = files.drop("content").columns
+    return texts.select(*about_file, "record_no", "record", *fields, *named(reason=reason))
+
+
+def parse_news_files(files: DataFrame) -> DataFrame:
+    """The `csv_records` of the news files. One whose date is not real gets a `reason` as well."""
+    records = csv_records(with_symbol_from_name(files, NEWS_FILE_SUFFIX), NEWS_FIELDS)
     checked = derive(
-        texts.withColumn("ts", parse_timestamp("date")),
-        reason=f"""CASE WHEN {lacks_field} THEN 'missing_column'
-                        WHEN _cell_count != _width THEN 'bad_cell_count'
-                        WHEN ts IS NULL THEN 'bad_date' END""",
+        records.withColumn("ts", parse_timestamp("date")),
+        reason="coalesce(reason, if(ts IS NULL, 'bad_date', NULL))",
     )
     return checked.select(
         "path", "symbol", "record_no", "record", "ts", "title", "description", "reason"

@@ -3,21 +3,17 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 from urllib.parse import quote
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertone.functions.parsing import unescape
 from tickertone.functions.sql import derive
-from tickertone.schemas import INPUT_TABLES, STRING, schema
+from tickertone.operators.skew import spread
+from tickertone.schemas import INPUT_TABLES
 from tickertone.sources import filesystem
 from tickertone.sources.tables import batched_listing
 
@@ -34,58 +30,64 @@ NEWS_FEED = Feed(INPUT_TABLES["news"], ".parquet.gz")
 CANDLE_FEED = Feed(INPUT_TABLES["candles"], "/EQ.parquet.gz")
 
 _NAMELESS = "(empty)"
-_FAST_GZIP = {"compression": "gzip", "compression_level": 1}
 
 
-def scan_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
-    """All of a feed's rows with their symbol. `root` is any URI that Hadoop is configured for."""
+def _file_name(symbol: str) -> str:
+    """The symbol with what a file name cannot hold escaped, and a start that would hide it."""
+    escaped = quote(symbol, safe="&") or _NAMELESS
+    return re.sub(r"^[._]", lambda start: f"%{ord(start[0]):02X}", escaped)
+
+
+def symbol_in(name: Column) -> Column:
+    """The symbol that stands in a file's name, as `write_symbol_files` spells it."""
+    return F.when(name.contains("%"), unescape(name)).when(name == _NAMELESS, "").otherwise(name)
+
+
+def scan_feed(
+    spark: SparkSession, root: str, feed: Feed, universe: DataFrame | None = None
+) -> DataFrame:
+    """A feed's rows with their symbol. `root` is any URI that Hadoop is configured for.
+
+    With a `universe`, the files of other symbols are not opened.
+    """
     if not filesystem.exists(spark, root):
         raise FileNotFoundError(f"There is no feed at {root}")
+    options = {"recursiveFileLookup": True, "pathGlobFilter": posixpath.basename("*" + feed.path_ending)}
     in_files = StructType([field for field in feed.rows if field.name != "symbol"])
-    reader = spark.read.schema(in_files).options(
-        recursiveFileLookup=True, pathGlobFilter=posixpath.basename("*" + feed.path_ending)
-    )
-    with batched_listing(spark):
-        files = reader.parquet(root)
-    stem = f"left(_metadata.file_path, length(_metadata.file_path) - {len(feed.path_ending)})"
-    named_files = derive(files, symbol=f"substring_index({stem}, '/', -1)")
+    path = "_metadata.file_path"
+    name = F.expr(f"substring_index(left({path}, length({path}) - {len(feed.path_ending)}), '/', -1)")
     # The path is a URI, so a name that was escaped when it was published is escaped twice.
-    name = F.col("symbol")
-    symbol = F.when(name.contains("%"), unescape(unescape(name))).when(name == _NAMELESS, "")
-    return named_files.withColumn("symbol", symbol.otherwise(name)).selectExpr(*feed.rows.names)
-
-
-def publish_feed(rows: DataFrame, root: str, feed: Feed) -> int:
-    """Write `rows` in a feed's layout, and return how many files that made.
-
-    Spark's own writer cannot name its files, so each task streams its symbols to their places in
-    batches. A file appears only when it is whole, which makes a repeated task harmless.
+    symbol = symbol_in(F.when(name.contains("%"), unescape(name)).otherwise(name))
+    with batched_listing(spark):
+        rows = spark.read.schema(in_files).parquet(root, **options)
+        if universe is not None:
+            files = spark.read.load(root, "binaryFile", **options)
+            owners = files.select(symbol.alias("symbol"), F.hex(path).alias("path"))
+            # A part of the list of files, which planning any scan holds in one place as well.
+            unlisted = owners.join(universe, "symbol", "left_anti").collect()
+            if paths := ", ".join(f"string(X'{file.path}')" for file in unlisted):
+                rows = rows.where(f"{path} NOT IN ({paths})")
+    return rows.withColumn("symbol", symbol).selectExpr(*feed.rows.names)
+
+
+def write_symbol_files(rows: DataFrame, root: str, path_ending: str, **options: object) -> int:
+    """Write each symbol's rows to the new file `root/SYMBOL` + `path_ending`; return how many.
+
+    Spark's writer, which gets the `options`, cannot name its files, so they are written to a hidden
+    folder and renamed once the job has committed.
     """
-    spark = rows.sparkSession
-    filesystem.make_folder(spark, root)
-    # Arrow knows the S3 connector under its plain name.
-    uri = re.sub("^s3a:", "s3:", filesystem.qualified_uri(spark, root))
-    path_ending = feed.path_ending
-
-    def write_file(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        system, folder = FileSystem.from_uri(uri)
-        target = posixpath.join(folder, _file_name(key[0].as_py()) + path_ending)
-        draft = posixpath.join(folder, f"_draft-{uuid.uuid4().hex}")
-        unkeyed = (batch.drop_columns("symbol") for batch in batches)
-        first = next(unkeyed)
-        with pq.ParquetWriter(draft, first.schema, system, **_FAST_GZIP) as writer:
-            for batch in chain([first], unkeyed):
-                writer.write_batch(batch)
-        system.create_dir(posixpath.dirname(target))
-        system.move(draft, target)
-        yield pa.record_batch({"path": [target]})
-
-    return rows.groupBy("symbol").applyInArrow(write_file, schema(path=STRING)).count()
+    spark, draft = rows.sparkSession, filesystem.join(root, f"_draft-{uuid.uuid4().hex}")
+    keyed = derive(spread(rows, "symbol"), symbol="concat('x', hex(symbol))")
+    keyed.write.save(draft, partitionBy="symbol", maxRecordsPerFile=0, **options)
+    parts = filesystem.matches(spark, filesystem.join(draft, "symbol=x*", "part-*"))
+    for part in parts:
+        symbol = bytes.fromhex(part.split("/")[-2].removeprefix("symbol=x")).decode()
+        target = filesystem.join(root, _file_name(symbol) + path_ending)
+        filesystem.make_folder(spark, posixpath.dirname(target))
+        filesystem.rename(spark, part, target)
+    return len(parts)
 
 
-def _file_name(symbol: str) -> str:
-    """The symbol with what a file name cannot hold escaped, and a start that would hide it."""
-    escaped = quote(symbol, safe="&") or _NAMELESS
-    return re.sub(r"^[._]", lambda start: f"%{ord(start[0]):02X}", escaped)
+def publish_feed(rows: DataFrame, root: str, feed: Feed) -> int:
+    """Write `rows` in a feed's layout, and return how many files that made."""
+    return write_symbol_files(rows, root, feed.path_ending, format="parquet", compression="gzip")

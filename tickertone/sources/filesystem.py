@@ -26,16 +26,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The total size of the files at or below `path`."""
-    system, location = locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
-def qualified_uri(spark: SparkSession, path: str) -> str:
-    """`path` as a full URI, resolved against the cluster's default file system."""
-    system, location = locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path in an existing folder of the same file system."""
+    system, location = locate(spark, source)
+    if not system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}")
 
 
 def _glob(spark: SparkSession, pattern: str):

@@ -1,6 +1,7 @@
 """A Parquet table that is kept up to date by key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -8,17 +9,21 @@ from pyspark.sql.types import StructType
 from tickertone.functions.windows import Series
 from tickertone.operators.cleaning import first_rows
 from tickertone.schemas import LONG, schema
+from tickertone.session import task_count
 from tickertone.sources import filesystem
-from tickertone.sources.tables import small_table
+from tickertone.sources.tables import batched_listing, small_table
 from tickertone.sources.workspace import Workspace
 
+_BUCKET = "key_bucket"
+
 
 class KeyedTable:
     """Changed rows are written as numbered revisions, and readers see each key's latest row.
 
-    An update costs as much as the rows it changes. A revision counts only once it is completely
-    written, so a writer can be stopped anywhere and run again. Every `snapshot_every` revisions
-    the whole table is saved, which keeps reads short. There must be one writer at a time.
+    Rows lie in buckets by a hash of their first key, so an update reads only the buckets that it
+    touches and writes only the rows that it changes. A revision counts only once it is completely
+    written, so a writer can be stopped anywhere and run again. Every `snapshot_every` revisions the
+    buckets that changed are saved whole, which keeps reads short. There must be one writer at a time.
     """
 
     def __init__(
@@ -53,50 +58,77 @@ class KeyedTable:
             revision = self.next_revision()
         self._write("revision", revision, rows)
         if revision and revision % self.snapshot_every == 0:
-            self._write("snapshot", revision, self._latest(self._folders(revision + 1)))
+            histories = self._histories(revision + 1)
+            changed = [paths for paths in histories if "revision-" in paths[-1].split("/")[-2]]
+            self._write("snapshot", revision, self._latest(changed))
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those as they stood before the given revision.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those as they stood before the given revision."""
-        return self._latest(self._folders(self.next_revision() if before is None else before))
+        With `near`, only the buckets are read that hold the first keys of its rows.
+        """
+        return self._latest(self._histories(before, near))
 
-    def read_with_repeats(self) -> DataFrame:
+    def read_with_repeats(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows and some that they replaced. Cheaper, where those are mere copies."""
-        return self._load(self._folders(self.next_revision())).drop("_revision")
+        paths = [path for history in self._histories(None, near) for path in history]
+        return self._load(paths).drop("_revision")
 
     def changes(self, since: int) -> DataFrame:
         """All rows written by revision `since` and later ones."""
-        folders = [f"revision-{number}" for number in self.revisions() if number >= since]
-        return self._load(folders).drop("_revision")
+        folders = self._bucket_folders("revision", (n for n in self.revisions() if n >= since))
+        return self._load([path for _, path in folders]).drop("_revision")
+
+    @cached_property
+    def _bucket(self) -> str:
+        """A row's bucket. A table has one per task of the session that made it, noted in a name."""
+        spark, prefix = self.workspace.spark, self.workspace.path(self.name, "_buckets-")
+        noted = filesystem.matches(spark, f"{prefix}*") or [f"{prefix}{task_count(spark)}"]
+        filesystem.make_folder(spark, noted[0])
+        return f"pmod(hash({self.keys[0]}), {noted[0].rpartition('-')[2]}) AS {_BUCKET}"
 
     def _write(self, kind: str, number: int, rows: DataFrame) -> None:
-        numbered = rows.selectExpr(*self.declared.names, f"{number}L AS _revision")
-        self.workspace.write(f"{self.name}/{kind}-{number}", numbered)
+        placed = rows.selectExpr(*self.declared.names, f"{number}L AS _revision", self._bucket)
+        gathered = placed.hint("rebalance", _BUCKET)
+        self.workspace.write(f"{self.name}/{kind}-{number}", gathered, folders=[_BUCKET])
 
     def _finished(self, kind: str) -> list[int]:
         pattern = self.workspace.path(self.name, f"{kind}-*", "_SUCCESS")
         markers = filesystem.matches(self.workspace.spark, pattern)
         return sorted(int(path.split("/")[-2].removeprefix(f"{kind}-")) for path in markers)
 
-    def _folders(self, before: int) -> list[str]:
+    def _bucket_folders(self, kind: str, numbers: Iterable[int]) -> list[tuple[int, str]]:
+        patterns = (self.workspace.path(self.name, f"{kind}-{n}", f"{_BUCKET}=*") for n in numbers)
+        paths = (p for pattern in patterns for p in filesystem.matches(self.workspace.spark, pattern))
+        return [(int(path.rpartition("=")[2]), path) for path in paths]
+
+    def _histories(self, before: int | None, near: DataFrame | None = None) -> list[list[str]]:
+        """For each bucket, the folders that make up its rows, oldest first."""
+        before = self.next_revision() if before is None else before
         # The newest revision may still be repeated, so its own snapshot is not relied on yet.
-        base = max((n for n in self._finished("snapshot") if n < before - 1), default=-1)
-        later = [f"revision-{number}" for number in self.revisions() if base < number < before]
-        return later if base < 0 else [f"snapshot-{base}", *later]
-
-    def _load(self, folders: Sequence[str]) -> DataFrame:
-        stored = schema(self.declared, _revision=LONG)
-        spark = self.workspace.spark
-        if not folders:
+        snapshots = [number for number in self._finished("snapshot") if number < before - 1]
+        later = (n for n in self.revisions() if max(snapshots, default=-1) < n < before)
+        histories = {bucket: [path] for bucket, path in self._bucket_folders("snapshot", snapshots)}
+        for bucket, path in self._bucket_folders("revision", later):
+            histories.setdefault(bucket, []).append(path)
+        if near is None or not histories:
+            return list(histories.values())
+        touched = {bucket for (bucket,) in near.selectExpr(self._bucket).distinct().collect()}
+        return [paths for bucket, paths in histories.items() if bucket in touched]
+
+    def _load(self, paths: Sequence[str]) -> DataFrame:
+        spark, stored = self.workspace.spark, schema(self.declared, _revision=LONG)
+        if not paths:
             return small_table(spark, [], stored)
-        paths = [self.workspace.path(self.name, folder) for folder in folders]
-        return spark.read.schema(stored).parquet(*paths)
-
-    def _latest(self, folders: Sequence[str]) -> DataFrame:
-        """The oldest folder holds most rows. It is not shuffled while the updates are small."""
-        rows = self._load(folders[:1])
-        if folders[1:]:
-            updates = newest = self._load(folders[1:])
-            if folders[2:]:
+        with batched_listing(spark):
+            return spark.read.schema(stored).parquet(*paths, recursiveFileLookup=True)
+
+    def _latest(self, histories: Sequence[Sequence[str]]) -> DataFrame:
+        """The oldest folders hold most rows. They are not shuffled while the updates are small."""
+        rows = self._load([paths[0] for paths in histories])
+        if later := [path for paths in histories for path in paths[1:]]:
+            updates = newest = self._load(later)
+            if any(len(paths) > 2 for paths in histories):
                 newest = first_rows(updates, 1, Series(self.keys, "_revision DESC")).drop("place")
             rows = rows.join(updates, self.keys, "left_anti").unionByName(newest)
         return rows.selectExpr(*self.declared.names)

@@ -48,15 +48,11 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager:
     return default_setting(spark, setting, spark.sparkContext.defaultParallelism)
 
 
-def _table_path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
     return filesystem.join(data_dir, f"{name}.parquet")
 
 
-def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
-    """The size of an input table's files."""
-    return filesystem.size_in_bytes(spark, _table_path(data_dir, name))
-
-
 def read_table(
     spark: SparkSession, data_dir: str, name: str, *, all_cores: bool = False
 ) -> DataFrame:
@@ -65,7 +61,7 @@ def read_table(
     `all_cores` is for costly per-row work. A small table has too few row groups to occupy the
     cluster and is cheap to shuffle, so it is dealt out to all cores; a large one stays as it is.
     """
-    table = conform(spark.read.parquet(_table_path(data_dir, name)), INPUT_TABLES[name], name)
+    table = conform(spark.read.parquet(table_path(data_dir, name)), INPUT_TABLES[name], name)
     cores = spark.sparkContext.defaultParallelism
     if all_cores and 2 * table.rdd.getNumPartitions() <= cores:
         return table.repartition(cores)

@@ -1,6 +1,6 @@
 """A job's output folder, holding one sub-folder per table or report."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tickertone.session import fresh_folder
 from tickertone.sources import filesystem
-from tickertone.sources.tables import batched_listing, conform
+from tickertone.sources.tables import batched_listing, conform, small_table
 
 # With these options any text, and times to the microsecond, come back as they were written.
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
@@ -64,6 +64,21 @@ class Workspace:
         """Whether the last `write` of the table ran to its end."""
         return filesystem.exists(self.spark, self.path(name, "_SUCCESS"))
 
+    def stamp(self, name: str, origin: str) -> None:
+        """Note the fingerprint of what a table was made from. Writing it again clears the note."""
+        filesystem.make_folder(self.spark, self.path(name, f"_made_from-{origin}"))
+
+    def is_current(self, name: str, origin: str) -> bool:
+        """Whether the table is complete and was stamped with this fingerprint."""
+        stamped = filesystem.exists(self.spark, self.path(name, f"_made_from-{origin}"))
+        return stamped and self.is_complete(name)
+
+    def ensure(self, name: str, origin: str, build: Callable[[], DataFrame]) -> None:
+        """Write and stamp the table that `build` gives, unless the stored one is current."""
+        if not self.is_current(name, origin):
+            self.write(name, build())
+            self.stamp(name, origin)
+
     def is_flat(self, name: str) -> bool:
         """Whether the table's files lie directly in its folder rather than in sub-folders."""
         return filesystem.count_matches(self.spark, self.path(name, "part-*")) > 0
@@ -80,6 +95,14 @@ class Workspace:
             raise ValueError(f"Table {name} is not stored per symbol")
         self._save(name, frame, fmt, ["symbol"], "dynamic")
 
+    def empty_symbols(self, name: str, symbols: DataFrame, declared: StructType) -> None:
+        """Replace any rows of a few symbols by none, which `replace_symbols` cannot be asked for."""
+        naming = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        for (symbol,) in symbols.select("symbol").toLocalIterator():
+            folder = f"{name}/{naming.getPartitionPathString('symbol', symbol)}"
+            if filesystem.exists(self.spark, self.path(folder)):
+                self.write(folder, small_table(self.spark, [], declared).drop("symbol"))
+
     def store(
         self, name: str, frame: DataFrame, fmt: str = "parquet", *, folders: Sequence[str] = ()
     ) -> DataFrame:

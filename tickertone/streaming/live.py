@@ -1,7 +1,8 @@
 """Tables that follow streams of bars, candles, news and predictions.
 
 The streams run the same operators as the batch jobs. Nothing is dropped for being late, so there
-are no watermarks and the state has an entry per key; it is kept on disk, in RocksDB, by default.
+are no watermarks and the state has an entry per key, on disk: in RocksDB or in a keyed table.
+Articles are scored batch by batch, so any scorer that works on a table works here.
 Batch N writes revision N of its table, so a batch that Spark repeats after a stop replaces its own
 output and nothing counts twice.
 
@@ -21,8 +22,24 @@ from tickertone.operators import candles, evaluation, indicators, sentiment
 from tickertone.operators.cleaning import clean_bars
 from tickertone.operators.scoring import Scorer
 from tickertone.operators.skew import spread
-from tickertone.schemas import BAR_KEY, DOUBLE, INT, SYMBOL_DAY, schema
-from tickertone.session import SHUFFLE_WIDTH_SETTING, default_setting, task_count, temporary_setting
+from tickertone.schemas import (
+    BAR,
+    BAR_KEY,
+    BOOLEAN,
+    DOUBLE,
+    INT,
+    LONG,
+    NEWS_TOTAL_TABLE,
+    SYMBOL_DAY,
+    schema,
+)
+from tickertone.session import (
+    SHUFFLE_WIDTH_SETTING,
+    checkpointed,
+    default_setting,
+    task_count,
+    temporary_setting,
+)
 from tickertone.sources.keyed_table import KeyedTable
 from tickertone.sources.workspace import Workspace
 
@@ -34,6 +51,9 @@ _INDICATORS = (
     *("macd", "macd_signal", "macd_hist"),
 )
 INDICATOR_TABLE = schema(SYMBOL_DAY, **dict.fromkeys(_INDICATORS, DOUBLE), target=INT)
+_MEANS = schema(avg_polarity=DOUBLE, avg_confidence=DOUBLE)
+NEWS_DAY_TABLE = schema(SYMBOL_DAY, schema(news_article_count=LONG, scored_count=LONG), _MEANS)
+BAR_DAY_TABLE = schema(SYMBOL_DAY, schema(close=DOUBLE, volume=LONG, news_article_count=LONG), _MEANS)
 
 
 @dataclass(frozen=True)
@@ -95,12 +115,25 @@ def keep_current(
     return _follow(aggregate, table, table.upsert, interval)
 
 
+def _add_to(totals: KeyedTable, arrived: DataFrame, number: int) -> DataFrame:
+    """Add a batch's day totals to those before it, and return the changed days with their means."""
+    arrived = checkpointed(arrived)
+    earlier = totals.read(before=number, near=arrived)
+    totals.upsert(sentiment.updated_totals(earlier, arrived), number)
+    return sentiment.with_means(totals.changes(number))
+
+
 def daily_sentiment(
     news: DataFrame, scorer: Scorer, workspace: Workspace, interval: str | None = None
 ) -> LiveTable:
     """Article counts and mean sentiment per symbol and day. Undated articles are set aside."""
-    means = sentiment.with_means(sentiment.daily_totals(news, scorer))
-    live = keep_current(means, BAR_KEY, workspace, "live_sentiment", interval)
+    totals = KeyedTable(workspace, "live_sentiment_totals", NEWS_TOTAL_TABLE, BAR_KEY)
+    table = KeyedTable(workspace, "live_sentiment", NEWS_DAY_TABLE, BAR_KEY)
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        table.upsert(_add_to(totals, sentiment.daily_totals(batch, scorer), number), number)
+
+    live = _follow(news, table, apply_batch, interval)
     undated = news.where("ts IS NULL").writeStream.format("parquet")
     aside = undated.option("path", workspace.path("live_undated_news"))
     return LiveTable(live.table, [*live.streams, _start(aside, workspace, "undated", interval)])
@@ -115,14 +148,20 @@ def bars_with_news(
 ) -> LiveTable:
     """Every bar with the news of its day, whichever arrives first.
 
-    Both streams feed one aggregate, which keeps a few numbers per symbol and day where a join
-    would keep every article. A day shows once its bar is in.
+    Both streams feed one table of totals, which keeps a few numbers per symbol and day where a
+    join would keep every article. A day shows once its bar is in.
     """
-    days = sentiment.bar_and_news_days(bars, news, scorer)
-    matched = days.where("has_bar").select(
-        *BAR_KEY, "close", "volume", "news_article_count", "avg_polarity", "avg_confidence"
-    )
-    return keep_current(matched, BAR_KEY, workspace, "live_bars_with_news", interval)
+    day_totals = schema(NEWS_TOTAL_TABLE, BAR, has_bar=BOOLEAN)
+    totals = KeyedTable(workspace, "live_bar_and_news_totals", day_totals, BAR_KEY)
+    table = KeyedTable(workspace, "live_bars_with_news", BAR_DAY_TABLE, BAR_KEY)
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        new_bars = batch.where("date IS NOT NULL").select(*bars.columns)
+        articles = batch.where("ts IS NOT NULL").select(*news.columns)
+        days = _add_to(totals, sentiment.bar_and_news_totals(new_bars, articles, scorer), number)
+        table.upsert(days.where("has_bar"), number)
+
+    return _follow(bars.unionByName(news, allowMissingColumns=True), table, apply_batch, interval)
 
 
 def candle_rollup(
@@ -136,10 +175,23 @@ def candle_rollup(
 def prediction_metrics(
     predictions: DataFrame, workspace: Workspace, interval: str | None = None
 ) -> LiveTable:
-    """Accuracy, loss and one-class collapse per experiment, variant and month."""
-    metrics = evaluation.monthly_metrics(evaluation.usable_predictions(predictions))
-    keys = ("experiment_id", "variant", "month_start")
-    return keep_current(metrics, keys, workspace, "live_metrics", interval)
+    """Accuracy, loss and one-class collapse per experiment, variant and month.
+
+    The stream keeps a state row per run and month; a batch sums up the months that it changes.
+    """
+    months = evaluation.run_months(predictions)
+    layout = evaluation.run_month_totals(months)
+    totals = KeyedTable(workspace, "live_metric_totals", layout.schema, (*evaluation.MONTH, "symbol"))
+    metrics = evaluation.monthly_metrics(layout).schema
+    table = KeyedTable(workspace, "live_metrics", metrics, evaluation.MONTH)
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        totals.upsert(evaluation.run_month_totals(batch), number)
+        changed = totals.changes(number).select(*evaluation.MONTH).distinct()
+        summed = evaluation.monthly_metrics(totals.read(near=changed))
+        table.upsert(summed.join(changed, list(evaluation.MONTH), "left_semi"), number)
+
+    return _follow(months, table, apply_batch, interval)
 
 
 def price_indicators(
@@ -157,7 +209,7 @@ def price_indicators(
     def apply_batch(batch: DataFrame, number: int) -> None:
         closes.upsert(clean_bars(batch), number)
         touched = closes.changes(number).groupBy("symbol").agg(*named(_earliest="min(date)"))
-        history = spread(closes.read_with_repeats().join(touched, "symbol"), "symbol")
+        history = spread(closes.read_with_repeats(near=touched).join(touched, "symbol"), "symbol")
         computed = (
             history.dropDuplicates(list(BAR_KEY))
             .transform(indicators.macd, ema_spans=indicators.EMA_SPANS)
