@@ -4,6 +4,8 @@ import pytest
 
 from tests.support import assert_same_rows, duckdb_over
 from tickertone.plans import (
+    appraisal,
+    appraisal_sql,
     comparison,
     comparison_sql,
     datasets,
@@ -103,6 +105,8 @@ JOBS_AND_SQL = [
     (streams.stream_bars_with_news, streams_sql.BARS_WITH_NEWS),
     (streams.stream_candle_rollup, streams_sql.QUARTER_HOUR_BARS),
     (streams.stream_prediction_metrics, streams_sql.MONTHLY_PREDICTION_METRICS),
+    (appraisal.backtest_predictions, appraisal_sql.BACKTEST),
+    (appraisal.feature_importance, appraisal_sql.BLANKING_EFFECTS),
 ]
 
 
