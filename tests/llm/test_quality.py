@@ -72,8 +72,8 @@ def test_perplexities_equal_the_textbook_model(spark, monkeypatch, order, shard_
     context = textbook.grams(fluent(150, 1))[5][:-1]
     total = sum(textbook.probability((*context, token)) for token in vocabulary.predictable_tokens)
     assert total == pytest.approx(1)
-    expected = [value and pytest.approx(value, 5e-4) for value in map(textbook.perplexity, texts)]
-    assert [found[doc_id].perplexity for doc_id in range(len(texts))] == expected
+    expected = {i: value for i, value in enumerate(map(textbook.perplexity, texts)) if value}
+    assert {i: row.perplexity for i, row in found.items()} == pytest.approx(expected, rel=5e-4)
 
 
 def ids(spark, values):

@@ -21,7 +21,7 @@ from tickertone.functions.sql import derive, double, named
 from tickertone.llm.batches import SLICE_ROWS, run_starts, scramble, slices
 from tickertone.llm.joins import probe_shards
 from tickertone.llm.lineage import settled
-from tickertone.llm.vocabulary import START, STUCK, Vocabulary
+from tickertone.llm.vocabulary import END, START, STUCK, Vocabulary
 from tickertone.session import task_count
 
 # The average number of highest-order n-grams in a shard.
@@ -30,6 +30,8 @@ SHARD_NGRAMS = 100_000
 _UNIT = 2.0**-14
 _ROW_BITS = (SLICE_ROWS - 1).bit_length()
 _COUNTED_AT_ONCE = 4_000_000
+# About this many documents show how the look-ups will spread over the shards.
+_PILOT_DOCUMENTS = 2000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -41,11 +43,10 @@ class LanguageModel(NamedTuple):
     table: DataFrame
     shards: int
     unigram_weights: np.ndarray
-    start_weight: int
 
 
 def _pack(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """Sorted `keys` as their gaps, then `values`, compressed byte plane by byte plane."""
+    """The gaps between `keys`, small if they are sorted, then `values`, compressed by byte plane."""
     numbers = np.concatenate(([len(keys)], np.diff(keys, prepend=0), values)).astype("<i8")
     return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
@@ -149,12 +150,17 @@ def _deal_weights(batches: Batches, vocabulary: Vocabulary, shards: int) -> Batc
         yield pa.record_batch(list(map(list, zip(*rows, strict=True))), ["shard", "payload"])
 
 
-def _merge_weights(parts: pa.Table) -> pa.Table:
-    keys, weights = map(np.concatenate, zip(*map(_unpack, parts["payload"].to_pylist()), strict=True))
+def _summed(payloads: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of several packed payloads, and the sum of each one's values."""
+    unpacked = map(_unpack, payloads.to_pylist())
+    keys, values = map(np.concatenate, zip(*unpacked, strict=True))
     order = np.argsort(keys)
     starts = run_starts(keys[order])
-    payload = _pack(keys[order[starts]], np.add.reduceat(weights[order], starts))
-    return pa.table({"shard": parts["shard"][:1], "payload": [payload]})
+    return keys[order[starts]], np.add.reduceat(values[order], starts)
+
+
+def _merge_weights(parts: pa.Table) -> pa.Table:
+    return pa.table({"shard": parts["shard"][:1], "payload": [_pack(*_summed(parts["payload"]))]})
 
 
 def train(texts: DataFrame, vocabulary: Vocabulary) -> LanguageModel:
@@ -167,9 +173,12 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> LanguageModel:
     counts = settled(per_task.groupBy("key").agg(*named(n="sum(n)")))
     shards = max(1, -(-counts.count() // SHARD_NGRAMS))
     schema = "shard long, payload binary"
+    # Every shard starts with a neutral entry, so that none is missing and every search lands.
+    neutral = texts.sparkSession.range(shards).select("id", F.lit(_pack([0], [0])))
     table = settled(
         _weights(counts, vocabulary)
         .mapInArrow(partial(_deal_weights, vocabulary=vocabulary, shards=shards), schema)
+        .union(neutral)
         .groupBy("shard")
         .applyInArrow(_merge_weights, schema)
     )
@@ -180,84 +189,98 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> LanguageModel:
     is_unigram = keys <= vocabulary.suffix_mask(1)
     unigrams = np.zeros(1 << vocabulary.token_bits, np.int64)
     unigrams[keys[is_unigram]] = weights[is_unigram]
-    start_weight = int(unigrams[START] + weights[~is_unigram].sum())
+    # What the contexts at the start of a text cost is due once, and so is charged at its end.
+    unigrams[END] += unigrams[START] + weights[~is_unigram].sum()
     # Key 0 is the empty context, which every word backs off from to the uniform distribution.
     every_word = unigrams[0] + (int(uniform[0]) if common else 0)
-    return LanguageModel(vocabulary, table, shards, unigrams + every_word, start_weight)
+    return LanguageModel(vocabulary, table.where("shard >= 0"), shards, unigrams + every_word)
+
+
+def _shard_loads(batches: Batches, vocabulary: Vocabulary, shards: int) -> Batches:
+    for batch in slices(batches, "text"):
+        _, keys = vocabulary.ngrams(batch["text"])
+        loads = [(shard, len(places)) for shard, places in _by_shard(keys, vocabulary, shards)]
+        yield pa.record_batch([*np.array(loads, np.int64).reshape(-1, 2).T], ["shard", "load"])
+
+
+def _lanes(texts: DataFrame, model: LanguageModel) -> np.ndarray:
+    """How many copies of each shard share its look-ups, so that a hot one spans several tasks."""
+    one_in = max(1, texts.count() // _PILOT_DOCUMENTS)
+    pilot = texts.where(f"pmod(xxhash64(doc_id), {one_in}) = 0").mapInArrow(
+        partial(_shard_loads, vocabulary=model.vocabulary, shards=model.shards),
+        "shard long, load long",
+    )
+    loads = np.ones(model.shards)
+    for shard, load in pilot.groupBy("shard").sum("load").collect():
+        loads[shard] += load
+    return np.ceil(task_count(texts.sparkSession) * loads / loads.sum()).astype(np.int64)
 
 
-def _requests(batches: Batches, model: LanguageModel, lanes: int) -> Batches:
-    """Per slice and shard, the n-grams to look up. Shard -1 gets what is known without look-ups."""
+def _copies(batches: Batches, lanes: np.ndarray) -> Batches:
+    for batch in batches:
+        for place, shard in enumerate(batch["shard"].to_pylist()):
+            for lane in range(lanes[shard]):
+                yield batch.slice(place, 1).append_column("lane", pa.array([lane]))
+
+
+def _requests(batches: Batches, vocabulary: Vocabulary, lanes: np.ndarray) -> Batches:
+    """Per slice and shard, the n-grams to look up, each tagged with its document's row."""
     for batch in slices(batches, "text"):
-        row, keys = model.vocabulary.ngrams(batch["text"])
+        row, keys = vocabulary.ngrams(batch["text"])
         id_gaps = np.diff(batch["doc_id"].to_numpy(), prepend=0)
-        n_tokens = np.bincount(row, minlength=len(batch))
-        unigrams = model.unigram_weights[keys & model.vocabulary.suffix_mask(1)]
-        known = np.bincount(row, unigrams, len(batch)).astype(np.int64) + model.start_weight
-        payloads = {-1: _pack(np.cumsum(n_tokens), np.concatenate((known, id_gaps)))}
         tagged = np.sort(keys << _ROW_BITS | row)
-        for shard, places in _by_shard(tagged >> _ROW_BITS, model.vocabulary, model.shards):
-            payloads[shard] = _pack(tagged[places], id_gaps)
-        lane = int(scramble(id_gaps[:1].astype(np.uint64))[0] % lanes)
-        yield pa.record_batch(
-            {"shard": [*payloads], "lane": [lane] * len(payloads), "payload": [*payloads.values()]}
-        )
+        if parts := dict(_by_shard(tagged >> _ROW_BITS, vocabulary, len(lanes))):
+            turn = int(scramble(id_gaps[:1].astype(np.uint64))[0] >> 1)
+            payloads = [_pack(tagged[places], id_gaps) for places in parts.values()]
+            yield pa.record_batch(
+                {"shard": [*parts], "payload": payloads, "lane": turn % lanes[[*parts]]}
+            )
 
 
-def _open_shard(payload: bytes, vocabulary: Vocabulary) -> Callable[[bytes], pa.RecordBatch]:
-    """The function that sums this shard's weights per document of a request."""
-    columns = ["doc_id", "n_tokens", "weight"]
-
-    def pass_on(request: bytes) -> pa.RecordBatch:
-        token_ends, values = _unpack(request)
-        known, id_gaps = np.split(values, 2)
-        return pa.record_batch([np.cumsum(id_gaps), np.diff(token_ends, prepend=0), known], columns)
+def _open_shard(payload: bytes, model: LanguageModel) -> Callable[[bytes], pa.RecordBatch]:
+    """The function that answers a request with one packed row of sums, one per document."""
+    keys, weights = _unpack(payload)
+    vocabulary = model.vocabulary
 
     def look_up(request: bytes) -> pa.RecordBatch:
         tagged, id_gaps = _unpack(request)
-        row, sums = tagged & (SLICE_ROWS - 1), np.zeros(len(id_gaps), np.int64)
+        grams, row = tagged >> _ROW_BITS, tagged & (SLICE_ROWS - 1)
+        found = model.unigram_weights[grams & vocabulary.suffix_mask(1)]
         for order in range(2, vocabulary.order + 1):
-            wanted = (tagged >> _ROW_BITS) & vocabulary.suffix_mask(order)
-            place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            found = weights[place] * (keys[place] == wanted)
-            sums += np.bincount(row, found, len(sums)).astype(np.int64)
-        return pa.record_batch([np.cumsum(id_gaps), 0 * sums, sums], columns).filter(sums != 0)
-
-    if not payload:
-        return pass_on
-    keys, weights = _unpack(payload)
+            wanted = grams & vocabulary.suffix_mask(order)
+            place = np.searchsorted(keys, wanted, "right") - 1
+            found += weights[place] * (keys[place] == wanted)
+        n_tokens = np.bincount(row)
+        rows = np.flatnonzero(n_tokens)
+        doc_ids, sums = np.cumsum(id_gaps)[rows], np.bincount(row, found).astype(np.int64)[rows]
+        answer = {"tokens": [_pack(doc_ids, n_tokens[rows])], "weights": [_pack(doc_ids, sums)]}
+        return pa.record_batch({"first_id": id_gaps[:1], **answer})
+
     return look_up
 
 
+def _merge_answers(answers: pa.Table) -> pa.Table:
+    (doc_ids, n_tokens), (_, weights) = _summed(answers["tokens"]), _summed(answers["weights"])
+    return pa.table({"doc_id": doc_ids, "n_tokens": n_tokens, "weight": weights})
+
+
 def perplexities(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per `doc_id`, its `n_tokens`, the words and their end, and their `perplexity`, or null.
+    """Per `doc_id`, its `n_tokens`, the words and their end, and their `perplexity`.
 
-    Each n-gram travels once, to its shard, and only sums come back. A model with fewer shards than
-    the cluster has tasks is copied into lanes. Rows with a null id are left out.
+    Each n-gram travels once, to its shard, and a slice of documents gets one packed row of sums
+    back from each shard. Texts without words and rows with a null id give no row.
     """
-    spark = texts.sparkSession
-    lanes = -(-task_count(spark) // model.shards)
-    shards = (
-        model.table.where("shard >= 0")
-        .union(spark.sql("SELECT -1L AS shard, X'' AS payload"))
-        .withColumn("lane", F.explode(F.expr(f"sequence(0L, {lanes - 1})")))
-    )
-    requests = (
-        texts.selectExpr("bigint(doc_id) AS doc_id", "text")
-        .where("doc_id IS NOT NULL")
-        .mapInArrow(
-            partial(_requests, model=model._replace(table=None), lanes=lanes),
-            "shard long, lane long, payload binary",
-        )
-    )
-    sums = probe_shards(
-        shards,
-        requests,
+    texts = texts.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
+    lanes, in_lanes = _lanes(texts, model), "shard long, payload binary, lane long"
+    answers = probe_shards(
+        model.table.mapInArrow(partial(_copies, lanes=lanes), in_lanes),
+        texts.mapInArrow(partial(_requests, vocabulary=model.vocabulary, lanes=lanes), in_lanes),
         ["shard", "lane"],
-        partial(_open_shard, vocabulary=model.vocabulary),
-        "doc_id long, n_tokens long, weight long",
+        partial(_open_shard, model=model._replace(table=None)),
+        "first_id long, tokens binary, weights binary",
     )
-    nats_per_word = f"try_divide(sum(weight) * {double(_UNIT)}, sum(n_tokens))"
-    return sums.groupBy("doc_id").agg(
-        *named(n_tokens="sum(n_tokens)", perplexity=f"exp(-{nats_per_word})")
+    sums = answers.groupBy("first_id").applyInArrow(
+        _merge_answers, "doc_id long, n_tokens long, weight long"
     )
+    perplexity = f"exp(-sum(weight) * {double(_UNIT)} / sum(n_tokens))"
+    return sums.groupBy("doc_id").agg(*named(n_tokens="sum(n_tokens)", perplexity=perplexity))

@@ -70,7 +70,7 @@ def score_quality(
     )
     scores = settled(
         derive(
-            described.join(kneser_ney.perplexities(docs, model), "doc_id"),
+            described.join(kneser_ney.perplexities(docs, model), "doc_id", "left"),
             n_words="greatest(n_tokens div copies - 1, 0)",
             language="xxhash64(lang)",
         )
