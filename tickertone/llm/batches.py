@@ -26,6 +26,8 @@ def slices(
             rows = int(np.clip(fitting, 1, SLICE_ROWS))
             yield batch.slice(first, rows)
             first += rows
+    # A worker outlives its task, and would otherwise sit on what its largest slice needed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:

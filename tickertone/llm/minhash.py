@@ -22,9 +22,9 @@ from tickertone.functions.sql import derive, named, quoted
 from tickertone.llm.batches import from_binary, offsets_of, slices, to_binary, to_list
 from tickertone.llm.components import connected_components
 from tickertone.llm.joins import with_totals
+from tickertone.llm.lineage import settled
 from tickertone.llm.shingles import band_count, band_keys, shingle_sets, spanning_links
 from tickertone.operators.skew import broadcast_if_small, look_up, spread
-from tickertone.session import checkpointed
 
 # The average size of a tile. Each document counts some shingles more, which bounds their number.
 TILE_SHINGLES = 400_000
@@ -120,7 +120,7 @@ def _visits(members: DataFrame) -> DataFrame:
     """Seat each tile of a bucket's outsiders with each tile of its members that it has not met."""
     outsiders = members.where("component_id != majority")
     parties = _tiled(outsiders.dropDuplicates(["doc_id"])).selectExpr("doc_id", "tile AS party")
-    visitors = checkpointed(outsiders.join(parties, "doc_id").drop("tile"))
+    visitors = settled(outsiders.join(parties, "doc_id").drop("tile"))
     meetings = (
         visitors.select("bucket", "party")
         .distinct()
@@ -141,15 +141,15 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
         .selectExpr("doc_id", "n_shingles", "explode(buckets) AS bucket")
     )
     shared = {"having": "size > 1", "size": "count(*)", "home": "min(doc_id)"}
-    return checkpointed(with_totals(placed, "bucket", spread_by="doc_id", **shared))
+    return settled(with_totals(placed, "bucket", spread_by="doc_id", **shared))
 
 
 def _merges(texts: DataFrame, sketches: DataFrame, words: int, percent: int) -> Iterator[DataFrame]:
     """The component merges from comparing within tiles, then those from the open buckets."""
     members = _bucket_members(sketches)
     homes = members.groupBy("doc_id").agg(*named(n_shingles="max(n_shingles)", home="min(home)"))
-    tiles = checkpointed(_tiled(homes))
-    sets = checkpointed(
+    tiles = settled(_tiled(homes))
+    sets = settled(
         texts.join(broadcast_if_small(tiles.select("doc_id")), "doc_id", "left_semi").mapInArrow(
             partial(_full_sets, shingle_words=words), "doc_id long, shingles binary"
         )
@@ -159,7 +159,7 @@ def _merges(texts: DataFrame, sketches: DataFrame, words: int, percent: int) ->
     yield roots
 
     grouped = _relabelled(derive(tiles.drop("guests", "tiles"), component_id="doc_id"), roots)
-    unsettled = checkpointed(
+    unsettled = settled(
         with_totals(
             members.select("doc_id", "bucket").join(grouped, "doc_id"),
             "bucket",
@@ -170,7 +170,7 @@ def _merges(texts: DataFrame, sketches: DataFrame, words: int, percent: int) ->
         )
     )
     if unsettled.count():
-        yield _confirm(_visits(checkpointed(_without_loners(unsettled, sets, percent))), sets, percent)
+        yield _confirm(_visits(settled(_without_loners(unsettled, sets, percent))), sets, percent)
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
@@ -186,7 +186,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, shingle_words: int
     if not 0 < percent <= 100:
         raise ValueError("The similarity is a percentage above 0")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
-    sketches = checkpointed(
+    sketches = settled(
         texts.mapInArrow(
             partial(_sketch, shingle_words=shingle_words, bands=band_count(percent)),
             "doc_id long, n_shingles long, digest binary, buckets array<long>",
@@ -205,7 +205,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, shingle_words: int
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """`docs` with all its columns and one row of each group. Rows with a null id all stay."""
     groups = near_duplicate_groups(docs, percent, shingle_words)
-    touched = checkpointed(groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept"))
+    touched = settled(groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept"))
     result = docs.join(broadcast_if_small(touched.select("doc_id")), "doc_id", "left_anti")
     if (repeated := touched.where("kept").select("doc_id")).count():
         once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
