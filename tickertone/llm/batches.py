@@ -68,6 +68,11 @@ def to_list(column: pa.Array) -> list:
     return column.to_numpy(zero_copy_only=False).tolist()
 
 
+def byte_pairs(data: np.ndarray) -> np.ndarray:
+    """Each byte with its successor as one little-endian 16-bit number, without copying."""
+    return np.ndarray(max(len(data) - 1, 0), "<u2", data, strides=1)
+
+
 def hash_rows(column: pa.Array) -> np.ndarray:
     """A 64-bit hash of each value of a string or binary column without nulls."""
     values = to_list(column.cast(pa.large_binary()))

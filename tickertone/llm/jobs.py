@@ -66,7 +66,7 @@ def encode_sentence_pieces(
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     docs = read_corpus_table(spark, data_dir, "documents")
     model_file = tokenizer_path(PIECE_MODEL, tokenizer_dir)
-    decoded = sentence_pieces.decode_pieces(spark, "token_ids", model_file)
+    decoded = sentence_pieces.decode_pieces("token_ids", model_file)
     return sentence_pieces.encode_pieces(docs, model_file).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -12,11 +12,20 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from tickertone.llm.batches import enumerate_rows, from_binary, offsets_of, run_starts
+from tickertone.llm.batches import (
+    byte_pairs,
+    enumerate_rows,
+    from_binary,
+    offsets_of,
+    run_starts,
+    to_list,
+)
 from tickertone.llm.tokenization import ID, UnitEncoder
 
+SPACE_MARK = "▁"
 # Appended to a model, these protobuf fields switch off the dummy prefix and white-space clean-up.
 _VERBATIM = b"\x1a\x04\x18\x00\x20\x00"
 _UNKNOWN_PENALTY = 10.0
@@ -75,6 +84,10 @@ class PieceLattice:
         inner = np.setdiff1d(np.arange(len(chars)), offsets)
         self._may_join = np.zeros(1 << _TABLE_BITS, bool)
         self._may_join[_slots(chars[inner - 1], chars[inner])] = True
+        data, offsets = from_binary(pa.array([text.replace(SPACE_MARK, " ") for text in self._texts]))
+        starts_char = (np.arange(1 << 16) >> 14) != 0b10
+        inside = np.delete(byte_pairs(data), offsets[(offsets > 0) & (offsets < len(data))] - 1)
+        self._is_barrier = starts_char & ~np.isin(np.arange(1 << 16), inside)
 
         self._merger = None
         if not _is_unigram(processor):
@@ -147,11 +160,14 @@ class PieceLattice:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ragged ids on the best path through each normalised text."""
-        chars, offsets = code_points(texts)
-        return self._units.encode(chars, offsets, self.barriers(chars))
+        # Cutting UTF-8 with plain spaces, by pairs of bytes, moves a quarter of the memory.
+        data, offsets = from_binary(pa.array([text.replace(SPACE_MARK, " ") for text in texts]))
+        cuts = np.flatnonzero(self._is_barrier[byte_pairs(data)]) + 1
+        return self._units.encode(data, offsets, cuts)
 
     def _encode_units(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        chars, offsets = from_binary(units, ID)
+        marked = pc.replace_substring(units.view(pa.large_string()), " ", SPACE_MARK)
+        chars, offsets = code_points(to_list(marked))
         _, _, last = self.forward(chars, offsets)
         n_ids = np.zeros(len(chars), np.int64)
         position, starts = offsets[1:] - 1, offsets[:-1]

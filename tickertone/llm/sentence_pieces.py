@@ -9,25 +9,23 @@ chunk has nothing to fix and is encoded where it is read.
 from collections.abc import Callable, Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tickertone.functions.sql import named
-from tickertone.llm.batches import from_binary, offsets_of, slices, to_binary, to_list
-from tickertone.llm.piece_lattice import PieceLattice, best_entry_states
+from tickertone.llm.batches import slices, to_list
+from tickertone.llm.expressions import constant, given
+from tickertone.llm.piece_lattice import SPACE_MARK, PieceLattice, best_entry_states
 from tickertone.llm.tokenization import per_worker
 from tickertone.operators.skew import spread
 
-_SPACE_MARK = "▁"
 _IDENTITY = "doc_id long, text_hash long"
 _CHUNKS = f"{_IDENTITY}, document string, chunk long, text string, low long, high long"
 _MATRICES = "document string, chunk long, leads array<long>, matrix array<double>"
 _BOUNDARIES = "document string, chunk long, lead long, next_lead long"
 _MATRIX_SLICE_BYTES = 1 << 19
-_DECODED_ROWS = 256
 
 Batches = Iterator[pa.RecordBatch]
 GetLattice = Callable[[], PieceLattice]
@@ -144,48 +142,27 @@ def encode_pieces(docs: DataFrame, model_file: str, chunk_chars: int = 16_384) -
     return short.union(long)
 
 
-class _PieceDecoder:
-    """The bytes of every piece, and then again as they are at the start of a text."""
-
-    def __init__(self, model: bytes):
-        processor = SentencePieceProcessor(model_proto=model)
-        inner, opening = [], []
-        for piece in range(processor.vocab_size()):
-            name = processor.id_to_piece(piece)
-            if processor.is_byte(piece):
-                opening.append(bytes.fromhex(name[3:5]))
-            else:
-                opening.append(processor.decode([piece]).encode())
-            inner.append(name.replace(_SPACE_MARK, " ").encode() if _SPACE_MARK in name else opening[-1])
-        self._bytes = pa.array(inner + opening, pa.large_binary())
-        self._is_visible = np.array([len(spelling) > 0 for spelling in inner])
-        self._unknown = processor.unk_id()
-
-    def decode(self, rows: pa.Array) -> list[str | None]:
-        ids = rows.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._is_visible)), ids, self._unknown)
-        visible = self._is_visible[ids]
-        offsets = offsets_of(visible)[offsets_of(rows.value_lengths().fill_null(0).to_numpy())]
-        ids = ids[visible]
-        ids[offsets[:-1][np.diff(offsets) > 0]] += len(self._is_visible)
-        data, byte_offsets = from_binary(self._bytes.take(ids))
-        texts = to_list(to_binary(data, byte_offsets[offsets]))
-        return [
-            text.decode(errors="replace") if present else None
-            for text, present in zip(texts, to_list(rows.is_valid()), strict=True)
-        ]
-
-
-def decode_pieces(spark: SparkSession, token_ids: Column | str, model_file: str) -> Column:
+def _spelling(processor: SentencePieceProcessor, piece: int) -> str:
+    """The bytes that a piece stands for, in hexadecimal, with its space marks still in place."""
+    name = processor.id_to_piece(piece)
+    if processor.is_byte(piece):
+        return name[3:5]
+    return (name if SPACE_MARK in name else processor.decode([piece])).encode().hex()
+
+
+def decode_pieces(token_ids: Column | str, model_file: str) -> Column:
     """The text of an array of ids, or null for null. An id outside the model counts as unknown.
 
     Decoding undoes encoding up to the model's normalisation; the space mark U+2581 becomes a space.
+    It is a SQL expression, so it needs no second Python worker next to the encoder's.
     """
-    get_decoder = per_worker(spark, model_file, _PieceDecoder)
-
-    @F.arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
-        parts = (rows[first : first + _DECODED_ROWS] for first in range(0, len(rows), _DECODED_ROWS))
-        return pa.array([text for part in parts for text in get_decoder().decode(part)], pa.string())
-
-    return decode(token_ids)
+    processor = SentencePieceProcessor(model_file=model_file)
+    spellings = [_spelling(processor, piece) for piece in range(processor.vocab_size())]
+    spelled = given(
+        constant(spellings, "array<string>"),
+        lambda table: F.transform(token_ids, lambda piece: F.get(table, piece)),
+    )
+    joined = F.unhex(F.array_join(spelled, "", spellings[processor.unk_id()])).cast("string")
+    dummy_prefix = processor.normalize("a").removesuffix("a")
+    marked = F.regexp_replace(F.make_valid_utf8(joined), f"^{dummy_prefix}", "")
+    return F.replace(marked, F.lit(SPACE_MARK), F.lit(" "))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from tickertone.llm.batches import from_binary, offsets_of, slices, to_binary, to_list
+from tickertone.llm.batches import byte_pairs, from_binary, offsets_of, slices, to_binary, to_list
 
 ID = np.dtype("<u4")
 REMEMBERED_BYTES = 80 << 20
@@ -141,8 +141,7 @@ class TextEncoder:
         return self._words.encode(text, offsets, self._word_ends(text))
 
     def _word_ends(self, text: np.ndarray) -> np.ndarray:
-        pairs = np.ndarray(max(len(text) - 1, 0), "<u2", text, strides=1)
-        ends = np.flatnonzero(self._ends_unit[pairs]) + 1
+        ends = np.flatnonzero(self._ends_unit[byte_pairs(text)]) + 1
         after_wide = np.flatnonzero(text[ends - 1] >= 0x80)
         return np.delete(ends, after_wide[np.isin(text[ends[after_wide] - 2], _WIDE_SPACE_BYTES)])
 
