@@ -63,7 +63,7 @@ def test_tiny_tiles_and_no_broadcasts_lose_no_link(spark, monkeypatch):
 
 def test_odd_rows_and_the_exact_threshold(spark):
     at_threshold, below = words(104, 7), words(104, 8)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "A b\tC", "a B c\n", "c b a", "É x", "é x", "a b c a b c a b c"]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "A b\tC", "a B c\n", "c b a", "É x", "é x", "a b c " * 3]
     texts += map(" ".join, (at_threshold, at_threshold[:89], below, below[:88]))
     texts += [prose(700_000, 9), prose(690_000, 9)]
     rows = list(enumerate(texts, -3))

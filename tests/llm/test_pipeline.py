@@ -32,7 +32,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     docs = data_folder(spark, tmp_path, texts)
 
     packed = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()
-    stored = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES]
+    stored = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
     assert all(frame.dtypes == docs.dtypes for frame in stored[:3])
     good, distinct, cut = map(by_id, (stored[0].distinct(), *stored[1:3]))
     assert set(good) == {*clean, *copies, *quoting}

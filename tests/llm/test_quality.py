@@ -89,7 +89,8 @@ def test_each_language_has_its_own_thresholds(spark, monkeypatch):
     junk = [rich.upper().replace(" ", "!! "), rich.replace(" ", " | "), f"{LEXICON[0]} " * 200]
     good = [(200, rich, "rich"), (201, rich, None), (202, rich, "new"), (203, LEXICON[9], "rich")]
     good += [(204, fluent(800_000, 1), "rich")]
-    bad = [(300, rich, "plain"), *((i, t, "rich") for i, t in enumerate([*junk, None, "", " "], 301))]
+    bad = [(i, text, "rich") for i, text in enumerate([*junk, None, "", " "], 301)]
+    bad += [(300, rich, "plain")]
     docs = table(spark, "doc_id long, text string, lang string", [*rows, *good, good[0], *bad])
     docs = docs.union(spark.sql("SELECT NULL, 'x', 'rich'")).selectExpr("*", "1 trusted", "1 kept")
 

@@ -60,7 +60,8 @@ def test_a_passage_in_most_documents_stays_once(spark):
 
 def test_odd_rows(spark):
     long, inner, twice = prose(700_000, 2), prose(60, 3), prose(80, 4)
-    rows = [*enumerate(ODD_TEXTS * 2), (100, long), (101, f"new {long}"), (102, f"{inner} 0 {inner}")]
+    rows = [*enumerate(ODD_TEXTS * 2), (100, long), (101, f"new {long}")]
+    rows += [(102, f"{inner} 0 {inner}")]
     rows += [(103, twice), (103, twice), (None, twice), (104, twice)]
     docs = documents(spark, rows, ["excerpts", "cut", "row", "removed_words"])
     cut = remove_repeated_passages(docs)

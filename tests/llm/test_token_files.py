@@ -89,7 +89,8 @@ def test_any_block_decodes_on_its_own(limit):
     assert lengths.max() == limit
     assert code.decode(data, offsets, checkpoints, n_ids).tolist() == ids.tolist()
     data[: checkpoints[3] // 8] = 0
-    assert code.decode_blocks(data, checkpoints[3:4], np.array([16])).tolist() == ids[48:64].tolist()
+    fourth = code.decode_blocks(data, checkpoints[3:4], np.array([16]))
+    assert fourth.tolist() == ids[48:64].tolist()
 
 
 def expected_store(rows):
@@ -119,7 +120,8 @@ def test_odd_rows_come_back_in_id_order(spark, tmp_path):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_stores_with_no_or_one_distinct_id(spark, tmp_path, rows):
-    write_token_files(documents(spark, rows), str(tmp_path), tokenizer_path(jobs.STORE_TOKENIZER), 0)
+    tokenizer_file = tokenizer_path(jobs.STORE_TOKENIZER)
+    write_token_files(documents(spark, rows), str(tmp_path), tokenizer_file, 0)
     assert sorted(read_token_files(spark, str(tmp_path)).collect()) == list(expected_store(rows))
 
 

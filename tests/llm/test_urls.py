@@ -31,7 +31,8 @@ def labelled_urls(spark, count, seed):
     draw, rows = random.Random(seed), []
     for name in words(count, seed):
         good = f"https://{name}-{draw.choice(['news', 'wiki'])}.test/story/{draw.randrange(999)}"
-        bad = draw.choice([f"https://{name}casino.test/story/1", good.replace("story", "buy-pills")])
+        bad_host, bad_path = f"https://{name}casino.test/story/1", good.replace("story", "pills")
+        bad = draw.choice([bad_host, bad_path])
         rows += [(good, "allow"), (bad, "block")]
     return table(spark, "url string, verdict string", rows)
 
@@ -71,6 +72,7 @@ def test_job_judges_every_page_without_python_or_a_shuffle(spark, data_dir):
     rows, ruled = judged.collect(), {rule.name: rule.verdict for rule in jobs.URL_RULES}
     assert len(rows) == jobs.read_corpus_table(spark, data_dir, "pages").count()
     for row in rows:
-        assert row.verdict == ruled.get(row.rule, "block" if row.block_probability > 0.5 else "allow")
+        learned = "block" if row.block_probability > 0.5 else "allow"
+        assert row.verdict == ruled.get(row.rule, learned)
     plan = judged._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange", "html"))

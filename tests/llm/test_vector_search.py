@@ -7,7 +7,7 @@ from tests.support import table
 from tickertone.llm import forest, inner_products, jobs
 
 NAN, INF = float("nan"), float("inf")
-UNUSABLE = [(900, None), (901, [1.0, None]), (902, [NAN, 1.0]), (903, [-INF, 1.0]), (None, [1.0, 1.0])]
+UNUSABLE = [*enumerate([None, [1.0, None], [NAN, 1.0], [-INF, 1.0]], 900), (None, [1.0, 1.0])]
 
 
 def vectors(spark, rows):
@@ -86,7 +86,8 @@ def test_partial_sums_rule_out_most_pairs_and_no_good_one():
     shard = inner_products.sort_and_rotate(np.arange(2000), points)
     scores = shard["vectors"][:20] @ shard["vectors"].T
     needed = np.sort(scores)[:, -10] - 0.5
-    pairs = set(zip(*inner_products.surviving_pairs(shard["rotated"][:20], shard["rotated"], needed)))
+    rotated = shard["rotated"]
+    pairs = set(zip(*inner_products.surviving_pairs(rotated[:20], rotated, needed)))
     assert set(zip(*np.nonzero(scores >= needed[:, None]))) <= pairs
     assert len(pairs) < 0.1 * scores.size
 
@@ -102,5 +103,5 @@ def test_neighbour_job_finds_nine_in_ten(spark, data_dir):
     embeddings = jobs.read_corpus_table(spark, data_dir, "embeddings")
     rows = embeddings.select("vec_id", "embedding").dropna().collect()
     truth = brute_force(rows, [row for row in rows if row.vec_id % 100 == 0], math.dist, 1)
-    found = {(row.query_id, row.vec_id) for row in jobs.nearest_embeddings(spark, data_dir).collect()}
+    found = set(jobs.nearest_embeddings(spark, data_dir).select("query_id", "vec_id").collect())
     assert sum((query, i) in found for query, _, i, _ in truth) >= 0.9 * len(truth)

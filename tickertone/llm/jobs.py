@@ -55,7 +55,7 @@ def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages of 50 words or more that came earlier, and their spans."""
+    """Every document less its passages of 50 words or more that came earlier, with their spans."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return substrings.remove_repeated_passages(docs.select("doc_id", "text"))
 
@@ -104,13 +104,13 @@ def store_token_ids(
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near copies, at a shingle similarity of 85%, and which one stays."""
+    """Every document's group of near copies, at a similarity of 85%, and which one stays."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return minhash.near_duplicate_groups(docs, NEAR_COPY_PERCENT).drop("n_rows")
 
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Documents as pieces that fit a training sequence, with their `ids` and a checksum of these."""
+    """Documents as pieces that fit a training sequence, with their `ids` and a checksum."""
     tokenizer_file = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
     pieces = packing.cut_pieces(docs, tokenizer_file, PACKING_END_ID, SEQUENCE_TOKENS)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))

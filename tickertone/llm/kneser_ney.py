@@ -46,7 +46,7 @@ class LanguageModel(NamedTuple):
 
 
 def _pack(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """The gaps between `keys`, small if they are sorted, then `values`, compressed by byte plane."""
+    """The gaps between `keys`, small if they are sorted, and `values`, compressed by byte plane."""
     numbers = np.concatenate(([len(keys)], np.diff(keys, prepend=0), values)).astype("<i8")
     return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
@@ -68,7 +68,8 @@ def _by_shard(keys: np.ndarray, vocabulary: Vocabulary, shards: int) -> Iterator
 
 def _count(batches: Batches, vocabulary: Vocabulary) -> Batches:
     def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch([*np.unique(np.concatenate(parts), return_counts=True)], ["key", "n"])
+        keys, counts = np.unique(np.concatenate(parts), return_counts=True)
+        return pa.record_batch({"key": keys, "n": counts})
 
     pending = []
     for batch in slices(batches, "text"):

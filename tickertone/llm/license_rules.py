@@ -64,8 +64,8 @@ _TEXTS = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
         ' software and associated documentation files (the "Software"), to deal in the Software'
         " without restriction, including without limitation the rights to use, copy, modify, merge,"
-        " publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons"
-        " to whom the Software is furnished to do so, subject to the following conditions:"
+        " publish, distribute, sublicense, and/or sell copies of the Software, and to permit"
+        " persons to whom the Software is furnished to do so, subject to the following conditions:"
     ),
     "mit-condition": (
         "The above copyright notice and this permission notice shall be included in all copies or"
@@ -104,7 +104,9 @@ _TEXTS = {
     "mpl-header": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
     ),
-    "unlicense-dedication": "This is free and unencumbered software released into the public domain.",
+    "unlicense-dedication": (
+        "This is free and unencumbered software released into the public domain."
+    ),
     "gnu-verbatim": (
         "Everyone is permitted to copy and distribute verbatim copies of this license document, but"
         " changing it is not allowed."

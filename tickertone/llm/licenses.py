@@ -77,7 +77,8 @@ def _trail(text: Column, symbols: Mapping[str, str]) -> Column:
         found = F.transform(fragments, lambda part, place: symbol_at(fragments, part, place))
         return F.array_join(found, "", ".")
 
-    normalised = F.transform(F.split(text, _FRAGMENT_END), lambda part: _replaced(part, _WORD_STEPS))
+    parts = F.split(text, _FRAGMENT_END)
+    normalised = F.transform(parts, lambda part: _replaced(part, _WORD_STEPS))
     has_cue = reduce(or_, map(text.contains, _cue_words(symbols)))
     return F.when(has_cue, given(F.array_remove(normalised, ""), trail_of)).otherwise("")
 
@@ -108,7 +109,7 @@ def scan_licenses(docs: DataFrame, catalog: LicenseCatalog = COMMON_LICENSES) ->
         name_of = {value: name for name, value in symbol.items()}
         sentences = F.regexp_extract_all(trail, F.lit("[^.]"), 0)
         matches = F.regexp_extract_all(trail, F.lit(any_rule), 0)
-        licenses = F.transform(matches, lambda match: _entry(license_of, F.translate(match, ".", "")))
+        licenses = F.transform(matches, lambda hit: _entry(license_of, F.translate(hit, ".", "")))
         return F.struct(
             F.transform(sentences, lambda found: _entry(name_of, found)).alias("sentences"),
             F.array_distinct(licenses).alias("names"),

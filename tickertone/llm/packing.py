@@ -58,7 +58,7 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
 
 
 def _ranked_by_length(sliced: DataFrame, counts: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0, slice by slice, as one length may be most of them."""
+    """Number each length's pieces from 0, slice by slice, as one length may be most of them."""
     earlier = Window.partitionBy("length").orderBy(SLICE)
     firsts = counts.select(
         "length", SLICE, (F.sum("count").over(earlier) - F.col("count")).alias("_rank")
@@ -101,7 +101,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One training row per sequence: its `length`, `ids`, and its pieces' `doc_ids` and `offsets`."""
+    """A training row per sequence: `length`, `ids`, and its pieces' `doc_ids` and `offsets`."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         packed.groupBy("sequence_id")

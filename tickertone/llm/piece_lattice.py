@@ -45,6 +45,17 @@ def _slots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (first * np.uint32(0x85EBCA6B) + second) * np.uint32(0x9E3779B1) >> (32 - _TABLE_BITS)
 
 
+def _plain_bytes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Normalised texts as ragged UTF-8 with plain spaces, a quarter of their UTF-32 size."""
+    return from_binary(pa.array([text.replace(SPACE_MARK, " ") for text in texts]))
+
+
+def _text_of(processor: SentencePieceProcessor, piece: int) -> str:
+    """The text that a piece matches; none for control, byte and other special pieces."""
+    special = (processor.is_control, processor.is_byte, processor.is_unknown, processor.is_unused)
+    return "" if any(test(piece) for test in special) else processor.id_to_piece(piece)
+
+
 def _is_unigram(processor: SentencePieceProcessor) -> bool:
     try:
         processor.nbest_encode_as_ids("a", 1)
@@ -59,11 +70,7 @@ class PieceLattice:
     def __init__(self, model: bytes):
         self.processor = processor = SentencePieceProcessor(model_proto=model)
         self.unknown = processor.unk_id()
-        special = (processor.is_control, processor.is_byte, processor.is_unknown, processor.is_unused)
-        self._texts = [
-            "" if any(test(piece) for test in special) else processor.id_to_piece(piece)
-            for piece in range(processor.vocab_size())
-        ]
+        self._texts = [_text_of(processor, piece) for piece in range(processor.vocab_size())]
         self.lengths = np.array([max(len(text), 1) for text in self._texts])
         self.longest = int(self.lengths.max())
         self.scores = np.array([processor.get_score(piece) for piece in range(len(self._texts))])
@@ -80,11 +87,12 @@ class PieceLattice:
         self._branches = pd.Index(list(branches), np.int64)
         self._piece_at = np.array([piece_at.get(node, -1) for node in range(len(branches) + 1)])
 
+        # Which neighbours occur inside a piece: as hashed characters, and as pairs of bytes.
         chars, offsets = code_points(self._texts)
         inner = np.setdiff1d(np.arange(len(chars)), offsets)
         self._may_join = np.zeros(1 << _TABLE_BITS, bool)
         self._may_join[_slots(chars[inner - 1], chars[inner])] = True
-        data, offsets = from_binary(pa.array([text.replace(SPACE_MARK, " ") for text in self._texts]))
+        data, offsets = _plain_bytes(self._texts)
         starts_char = (np.arange(1 << 16) >> 14) != 0b10
         inside = np.delete(byte_pairs(data), offsets[(offsets > 0) & (offsets < len(data))] - 1)
         self._is_barrier = starts_char & ~np.isin(np.arange(1 << 16), inside)
@@ -132,13 +140,14 @@ class PieceLattice:
         return known & 1 == 1
 
     def forward(self, chars: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Weight, first piece and last piece of the best path from its text's start to each char."""
+        """Weight, first and last piece of the best path from its text's start to each character."""
         weight = np.full(len(chars), -np.inf)
         first, last = np.full((2, len(chars)), self.unknown, np.int32)
         groups = run_starts(offsets[:-1] // _CHARS_AT_ONCE)
         for low, high in pairwise([*groups, len(offsets) - 1]):
             part, edges = slice(offsets[low], offsets[high]), offsets[low : high + 1] - offsets[low]
-            self._sweep(self.pieces(chars[part], edges), edges, weight[part], first[part], last[part])
+            lattice = self.pieces(chars[part], edges)
+            self._sweep(lattice, edges, weight[part], first[part], last[part])
         return weight, first, last
 
     def _sweep(self, lattice, offsets, weight, first, last) -> None:
@@ -152,7 +161,8 @@ class PieceLattice:
             start, piece = position[text], options[found]
             previous = np.full_like(piece, self.unknown) if opening else last[start - 1]
             total = self.scores[piece] + (0 if opening else weight[start - 1])
-            better = np.flatnonzero(self.may_follow(previous, piece) & (total > weight[start + extra]))
+            gains = total > weight[start + extra]
+            better = np.flatnonzero(gains & self.may_follow(previous, piece))
             start, piece, end = start[better], piece[better], (start + extra)[better]
             weight[end], last[end] = total[better], piece
             first[end] = piece if opening else first[start - 1]
@@ -160,8 +170,7 @@ class PieceLattice:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ragged ids on the best path through each normalised text."""
-        # Cutting UTF-8 with plain spaces, by pairs of bytes, moves a quarter of the memory.
-        data, offsets = from_binary(pa.array([text.replace(SPACE_MARK, " ") for text in texts]))
+        data, offsets = _plain_bytes(texts)
         cuts = np.flatnonzero(self._is_barrier[byte_pairs(data)]) + 1
         return self._units.encode(data, offsets, cuts)
 
@@ -186,7 +195,7 @@ class PieceLattice:
         return ids, offsets_of(n_ids)[offsets]
 
     def _shortened(self, text: str, low: int, high: int) -> tuple[str, int, int]:
-        """Replace the stretch between a chunk's outer barriers, which weighs the same on any path."""
+        """Cut out the stretch between a chunk's outer barriers; it weighs the same on any path."""
         barriers = self.barriers(code_points([text])[0])
         inner = barriers[(barriers > low + self.longest) & (barriers < high - self.longest)]
         if len(inner) < 2:
@@ -238,7 +247,7 @@ def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def best_entry_states(matrices: list[np.ndarray]) -> list[int]:
-    """Each chunk's entry state on the best path: products up a binary tree, then choices down it."""
+    """Each chunk's entry state on the best path: products up a binary tree, choices down it."""
     levels = [matrices]
     while len(level := levels[-1]) > 1:
         unpaired = level[len(level) // 2 * 2 :]

@@ -79,7 +79,7 @@ def _transfer(batches: Batches, get_lattice: GetLattice) -> Batches:
 
 
 def _scan(chunks: pa.Table) -> pa.Table:
-    """How many characters before each chunk, and before the next, the best path has a piece start."""
+    """How far before each chunk, and before the next, a piece of the best path starts."""
     chunks = chunks.sort_by("chunk")
     leads = to_list(chunks["leads"])
     flat = to_list(chunks["matrix"])

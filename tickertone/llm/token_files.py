@@ -87,7 +87,8 @@ def _plan_files(bundles: DataFrame, files: int) -> tuple[np.ndarray, np.ndarray]
     doc_ids = bundles.select(F.explode("doc_ids").alias("doc_id"))
     shares = [file / files for file in range(1, files)]
     bounds = np.array(doc_ids.approxQuantile("doc_id", shares, 0.1 / files))
-    used, n_tokens = _totals(bundles.select("doc_ids", "n_tokens"), partial(_sum_file_sizes, bounds=bounds))
+    sizes = bundles.select("doc_ids", "n_tokens")
+    used, n_tokens = _totals(sizes, partial(_sum_file_sizes, bounds=bounds))
     return bounds, offsets_of(n_tokens)[np.searchsorted(used, np.arange(files))]
 
 

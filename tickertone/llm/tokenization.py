@@ -169,7 +169,8 @@ class TextEncoder:
         marks = np.flatnonzero(self._marks_word[ids])
         if len(marks) != len(words):
             return self._encode_each(words)
-        return to_binary(ids, np.append(0, marks + 1) if self._suffix else np.append(marks, len(ids)))
+        offsets = np.append(0, marks + 1) if self._suffix else np.append(marks, len(ids))
+        return to_binary(ids, offsets)
 
 
 def map_token_ids(
