@@ -67,7 +67,8 @@ def test_every_setting_cuts_its_own_samples_from_the_period(spark, tmp_path):
     assert rows[-1]["mean_prob"] is None
     history = spark.read.parquet(str(tmp_path / "sweep_5_80_history"))
     best = history.where(f"variant = 'baseline' AND epoch = {rows[0]['best_epoch']}").first()
-    assert (best.mean_prob, best.std_prob) == pytest.approx((rows[0]["mean_prob"], rows[0]["std_prob"]))
+    for name in ("mean_prob", "std_prob"):
+        assert best[name] == pytest.approx(rows[0][name])
 
 
 def test_a_year_is_scored_by_models_that_know_only_the_years_before(spark, tmp_path):

@@ -151,7 +151,8 @@ def test_a_later_run_takes_in_only_the_articles_that_arrived_since(spark, tmp_pa
 
 def test_articles_that_arrive_later_on_the_same_day_are_taken_in(spark, tmp_path):
     first, second = articles(("A", at(5), "gain"), ("A", at(5), "loss"))
-    for news, counts in (([first], [1]), ([first, second, first], [3]), ([first, first, second], [3])):
+    later = [first, second, first]
+    for news, counts in (([first], [1]), (later, [3]), (later, [3])):
         data_dir = write_inputs(tmp_path / "in", news=news, lexicon=LEXICON)
         stored = refresh.refresh_sentiment_features(spark, data_dir, tmp_path)
         assert column(stored, "news_article_count") == counts
@@ -170,7 +171,8 @@ def test_two_later_days_of_arrival_make_two_deliveries(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job, reused", [(sentiment_features, "daily_sentiment"), (merged_features, "sentiment_features")]
+    "job, reused",
+    [(sentiment_features, "daily_sentiment"), (merged_features, "sentiment_features")],
 )
 def test_stored_tables_are_reused_only_for_the_same_input_and_scorer(spark, tmp_path, job, reused):
     def polarities(**options):

@@ -306,7 +306,7 @@ def test_wins_signs_and_uplift_of_the_worked_example(spark, worked_example):
 
 
 def test_gain_against_baseline_in_the_worked_example(spark, worked_example):
-    linked, lone = records(reports.baseline_gain_correlation(spark, worked_example), "experiment_id")
+    lone, linked = records(reports.baseline_gain_correlation(spark, worked_example), "n")
     assert linked["corr_accuracy"] == pytest.approx(-0.774625, abs=1e-6)
     assert (linked["reading"], lone["corr_accuracy"]) == ("helps weak baselines", None)
     line = records(reports.gain_trend_line(spark, worked_example), "point")

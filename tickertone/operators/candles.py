@@ -36,7 +36,7 @@ def interval_bars(candles: DataFrame, minutes: int = 15) -> DataFrame:
     periods = (
         candles.where(all_finite(PRICES))
         .groupBy("symbol", *named(period_start=start))
-        .agg(*named(**_PRICE_RANGE, _seen="collect_set(struct(ts, coalesce(volume, 0L) AS shares))"))
+        .agg(*named(**_PRICE_RANGE, _seen="collect_set(struct(ts, nvl(volume, 0L) AS shares))"))
     )
     return derive(
         periods,

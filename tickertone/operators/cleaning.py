@@ -57,7 +57,7 @@ def select_universe(
 
 
 def select_raw_rows(frame: DataFrame, universe: DataFrame, period: Period = ALL_TIME) -> DataFrame:
-    """`select_universe` for unreduced input, where one symbol may have a large share of the rows."""
+    """`select_universe` for unreduced input, where one symbol may have many of the rows."""
     marks = universe.selectExpr("symbol", "true AS _listed")
     marked = look_up(period.select(frame), marks, "symbol", spread_by="*")
     return marked.where("_listed").select(*frame.columns)

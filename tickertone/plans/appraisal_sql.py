@@ -40,7 +40,8 @@ BLANKING_EFFECTS = f"""
     judged AS (
         SELECT *, 1 / (1 + exp(least(700, -z))) AS prob,
             1 / (1 + exp(least(700, share - z))) AS blanked
-        FROM (SELECT *, bias + sum(share) OVER (PARTITION BY symbol, variant, date) AS z FROM shares))
+        FROM (SELECT *, bias + sum(share) OVER (PARTITION BY symbol, variant, date) AS z
+              FROM shares))
     SELECT variant, {list(ALL_FEATURES)}[place] AS feature, count(*) AS samples,
         avg(((prob > 0.5) = (target = 1))::INT) AS accuracy, avg({_LOSS.format("prob")}) AS loss,
         accuracy - avg(((blanked > 0.5) = (target = 1))::INT) AS accuracy_drop,

@@ -24,7 +24,7 @@ __all__ = [
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Split-marked feature vectors, their scaler, the vectors after scaling, and how they are cut."""
+    """Split-marked feature vectors, their scaler, the scaled vectors, and how they are cut."""
 
     rows: DataFrame
     scaler: DataFrame

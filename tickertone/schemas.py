@@ -155,7 +155,9 @@ _NEWS = schema(**(dict.fromkeys(NEWS_FEATURES, DOUBLE) | {"news_article_count":
 PRICE_FEATURE_TABLE = schema(SYMBOL_DAY, BAR, _INDICATORS, target=INT)
 DAILY_SENTIMENT_TABLE = schema(SYMBOL_DAY, avg_polarity=DOUBLE, avg_confidence=DOUBLE)
 NEWS_TOTAL_TABLE = schema(
-    SYMBOL_DAY, news_article_count=LONG, scored_count=LONG, polarity_sum=DOUBLE, confidence_sum=DOUBLE
+    schema(SYMBOL_DAY, news_article_count=LONG, scored_count=LONG),
+    polarity_sum=DOUBLE,
+    confidence_sum=DOUBLE,
 )
 NEWS_FEATURE_TABLE = schema(SYMBOL_DAY, _NEWS)
 MERGED_TABLE = schema(PRICE_FEATURE_TABLE, _NEWS)

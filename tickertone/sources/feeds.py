@@ -52,10 +52,12 @@ def scan_feed(
     """
     if not filesystem.exists(spark, root):
         raise FileNotFoundError(f"There is no feed at {root}")
-    options = {"recursiveFileLookup": True, "pathGlobFilter": posixpath.basename("*" + feed.path_ending)}
+    file_names = posixpath.basename("*" + feed.path_ending)
+    options = {"recursiveFileLookup": True, "pathGlobFilter": file_names}
     in_files = StructType([field for field in feed.rows if field.name != "symbol"])
     path = "_metadata.file_path"
-    name = F.expr(f"substring_index(left({path}, length({path}) - {len(feed.path_ending)}), '/', -1)")
+    stem = f"left({path}, length({path}) - {len(feed.path_ending)})"
+    name = F.expr(f"substring_index({stem}, '/', -1)")
     # The path is a URI, so a name that was escaped when it was published is escaped twice.
     symbol = symbol_in(F.when(name.contains("%"), unescape(name)).otherwise(name))
     with batched_listing(spark):

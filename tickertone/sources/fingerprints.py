@@ -53,7 +53,7 @@ def _described(value: object, enclosing: frozenset[int]) -> object:
         case CodeType():
             return describe((value.co_code, value.co_names, value.co_consts))
         case type():
-            methods = [member for member in vars(value).values() if isinstance(member, FunctionType)]
+            methods = [part for part in vars(value).values() if isinstance(part, FunctionType)]
             return describe((value.__qualname__, value.__bases__, methods))
     if isinstance(value, ModuleType) or not hasattr(value, "__dict__"):
         return value

@@ -23,7 +23,7 @@ class KeyedTable:
     Rows lie in buckets by a hash of their first key, so an update reads only the buckets that it
     touches and writes only the rows that it changes. A revision counts only once it is completely
     written, so a writer can be stopped anywhere and run again. Every `snapshot_every` revisions the
-    buckets that changed are saved whole, which keeps reads short. There must be one writer at a time.
+    changed buckets are saved whole, which keeps reads short. There must be one writer at a time.
     """
 
     def __init__(
@@ -99,7 +99,8 @@ class KeyedTable:
 
     def _bucket_folders(self, kind: str, numbers: Iterable[int]) -> list[tuple[int, str]]:
         patterns = (self.workspace.path(self.name, f"{kind}-{n}", f"{_BUCKET}=*") for n in numbers)
-        paths = (p for pattern in patterns for p in filesystem.matches(self.workspace.spark, pattern))
+        spark = self.workspace.spark
+        paths = (path for pattern in patterns for path in filesystem.matches(spark, pattern))
         return [(int(path.rpartition("=")[2]), path) for path in paths]
 
     def _histories(self, before: int | None, near: DataFrame | None = None) -> list[list[str]]:

@@ -96,7 +96,7 @@ class Workspace:
         self._save(name, frame, fmt, ["symbol"], "dynamic")
 
     def empty_symbols(self, name: str, symbols: DataFrame, declared: StructType) -> None:
-        """Replace any rows of a few symbols by none, which `replace_symbols` cannot be asked for."""
+        """Replace any rows of a few symbols by none, which `replace_symbols` cannot express."""
         naming = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
         for (symbol,) in symbols.select("symbol").toLocalIterator():
             folder = f"{name}/{naming.getPartitionPathString('symbol', symbol)}"

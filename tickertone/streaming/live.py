@@ -53,7 +53,8 @@ _INDICATORS = (
 INDICATOR_TABLE = schema(SYMBOL_DAY, **dict.fromkeys(_INDICATORS, DOUBLE), target=INT)
 _MEANS = schema(avg_polarity=DOUBLE, avg_confidence=DOUBLE)
 NEWS_DAY_TABLE = schema(SYMBOL_DAY, schema(news_article_count=LONG, scored_count=LONG), _MEANS)
-BAR_DAY_TABLE = schema(SYMBOL_DAY, schema(close=DOUBLE, volume=LONG, news_article_count=LONG), _MEANS)
+_BAR_DAY = schema(SYMBOL_DAY, close=DOUBLE, volume=LONG, news_article_count=LONG)
+BAR_DAY_TABLE = schema(_BAR_DAY, _MEANS)
 
 
 @dataclass(frozen=True)
@@ -181,7 +182,8 @@ def prediction_metrics(
     """
     months = evaluation.run_months(predictions)
     layout = evaluation.run_month_totals(months)
-    totals = KeyedTable(workspace, "live_metric_totals", layout.schema, (*evaluation.MONTH, "symbol"))
+    run_month = (*evaluation.MONTH, "symbol")
+    totals = KeyedTable(workspace, "live_metric_totals", layout.schema, run_month)
     metrics = evaluation.monthly_metrics(layout).schema
     table = KeyedTable(workspace, "live_metrics", metrics, evaluation.MONTH)
 
