@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.sql import derive, double, named
-from tickertone.llm.batches import SLICE_ROWS, run_starts, scramble, slices
+from tickertone.llm.batches import SLICE_ROWS, offsets_of, run_starts, scramble, slices
 from tickertone.llm.joins import probe_shards
 from tickertone.llm.lineage import settled
 from tickertone.llm.vocabulary import END, START, STUCK, Vocabulary
@@ -57,13 +57,16 @@ def _unpack(payload: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(numbers[1 : numbers[0] + 1]), numbers[numbers[0] + 1 :]
 
 
-def _by_shard(keys: np.ndarray, vocabulary: Vocabulary, shards: int) -> Iterator[tuple]:
-    """Each shard that the `keys` need, with the places of its keys in their given order."""
+def _shard_of(keys: np.ndarray, vocabulary: Vocabulary, shards: int) -> np.ndarray:
     last_two = (keys & vocabulary.suffix_mask(2)).astype(np.uint64)
-    shard = (scramble(last_two) % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    starts = run_starts(shard[order])
-    return zip(shard[order[starts]].tolist(), np.split(order, starts[1:]), strict=False)
+    return (scramble(last_two) % shards).astype(np.int64)
+
+
+def _places_of(numbers: np.ndarray) -> dict[int, np.ndarray]:
+    """Where each of the small numbers occurs, in rising order."""
+    order = np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
+    starts = run_starts(numbers[order])
+    return dict(zip(numbers[order[starts]].tolist(), np.split(order, starts[1:]), strict=False))
 
 
 def _count(batches: Batches, vocabulary: Vocabulary) -> Batches:
@@ -146,7 +149,7 @@ def _deal_weights(batches: Batches, vocabulary: Vocabulary, shards: int) -> Batc
         common = (keys <= vocabulary.suffix_mask(1)) | np.isin(keys, opening)
         rows = [(-1, _pack(keys[common], weights[common]))] if common.any() else []
         keys, weights = keys[~common], weights[~common]
-        for shard, places in _by_shard(keys, vocabulary, shards):
+        for shard, places in _places_of(_shard_of(keys, vocabulary, shards)).items():
             rows.append((shard, _pack(keys[places], weights[places])))
         yield pa.record_batch(list(map(list, zip(*rows, strict=True))), ["shard", "payload"])
 
@@ -200,8 +203,8 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> LanguageModel:
 def _shard_loads(batches: Batches, vocabulary: Vocabulary, shards: int) -> Batches:
     for batch in slices(batches, "text"):
         _, keys = vocabulary.ngrams(batch["text"])
-        loads = [(shard, len(places)) for shard, places in _by_shard(keys, vocabulary, shards)]
-        yield pa.record_batch([*np.array(loads, np.int64).reshape(-1, 2).T], ["shard", "load"])
+        used, loads = np.unique(_shard_of(keys, vocabulary, shards), return_counts=True)
+        yield pa.record_batch({"shard": used, "load": loads})
 
 
 def _lanes(texts: DataFrame, model: LanguageModel) -> np.ndarray:
@@ -218,24 +221,28 @@ def _lanes(texts: DataFrame, model: LanguageModel) -> np.ndarray:
 
 
 def _copies(batches: Batches, lanes: np.ndarray) -> Batches:
+    first_lane = offsets_of(lanes)
     for batch in batches:
         for place, shard in enumerate(batch["shard"].to_pylist()):
-            for lane in range(lanes[shard]):
-                yield batch.slice(place, 1).append_column("lane", pa.array([lane]))
+            for lane in range(first_lane[shard], first_lane[shard + 1]):
+                yield pa.record_batch({"lane": [lane], "payload": batch["payload"].slice(place, 1)})
 
 
 def _requests(batches: Batches, vocabulary: Vocabulary, lanes: np.ndarray) -> Batches:
-    """Per slice and shard, the n-grams to look up, each tagged with its document's row."""
+    """Per slice and lane, the n-grams to look up, each tagged with its document's row.
+
+    The lane depends on the n-gram and the document alone, so a repeated task sends it the same way.
+    """
+    first_lane = offsets_of(lanes)
     for batch in slices(batches, "text"):
         row, keys = vocabulary.ngrams(batch["text"])
-        id_gaps = np.diff(batch["doc_id"].to_numpy(), prepend=0)
-        tagged = np.sort(keys << _ROW_BITS | row)
-        if parts := dict(_by_shard(tagged >> _ROW_BITS, vocabulary, len(lanes))):
-            turn = int(scramble(id_gaps[:1].astype(np.uint64))[0] >> 1)
+        doc_ids, tagged = batch["doc_id"].to_numpy(), np.sort(keys << _ROW_BITS | row)
+        shard = _shard_of(tagged >> _ROW_BITS, vocabulary, len(lanes))
+        turn = scramble(doc_ids.astype(np.uint64)).astype(np.uint32)[tagged & (SLICE_ROWS - 1)]
+        if parts := _places_of(first_lane[shard] + turn % lanes[shard]):
+            id_gaps = np.diff(doc_ids, prepend=0)
             payloads = [_pack(tagged[places], id_gaps) for places in parts.values()]
-            yield pa.record_batch(
-                {"shard": [*parts], "payload": payloads, "lane": turn % lanes[[*parts]]}
-            )
+            yield pa.record_batch({"lane": [*parts], "payload": payloads})
 
 
 def _open_shard(payload: bytes, model: LanguageModel) -> Callable[[bytes], pa.RecordBatch]:
@@ -272,11 +279,11 @@ def perplexities(texts: DataFrame, model: LanguageModel) -> DataFrame:
     back from each shard. Texts without words and rows with a null id give no row.
     """
     texts = texts.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
-    lanes, in_lanes = _lanes(texts, model), "shard long, payload binary, lane long"
+    lanes, in_lanes = _lanes(texts, model), "lane long, payload binary"
     answers = probe_shards(
         model.table.mapInArrow(partial(_copies, lanes=lanes), in_lanes),
         texts.mapInArrow(partial(_requests, vocabulary=model.vocabulary, lanes=lanes), in_lanes),
-        ["shard", "lane"],
+        ["lane"],
         partial(_open_shard, model=model._replace(table=None)),
         "first_id long, tokens binary, weights binary",
     )
