@@ -1,9 +1,11 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: `corpus_pipeline.py DATA_DIR OUTPUT_DIR`.
 
 Each stage takes `(spark, docs, sf_dir)` and works on everything that the stage before it kept.
 All but the last return the columns of `documents`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(join(folder, name))
         docs = spark.read.parquet(join(folder, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="gets a new folder per stage")
+    folders = parser.parse_args()
+    run(SparkSession.builder.getOrCreate(), folders.data_dir, folders.output_dir)

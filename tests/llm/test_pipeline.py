@@ -1,3 +1,5 @@
+import runpy
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,3 +50,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_every_stage_takes_an_empty_table(spark, tmp_path, name, stage):
     assert stage(spark, data_folder(spark, tmp_path, []), str(tmp_path)).collect() == []
+
+
+def test_a_job_runs_from_the_command_line(spark, small_data_dir, tmp_path, monkeypatch):
+    job = "scan_document_licenses"
+    monkeypatch.setattr("sys.argv", ["", job, small_data_dir, "--output-dir", str(tmp_path)])
+    runpy.run_module("tickertone.llm", run_name="__main__")
+    assert "licenses" in spark.read.parquet(str(tmp_path / job)).columns

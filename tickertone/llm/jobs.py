@@ -22,6 +22,19 @@ from tickertone.llm.tokenization import tokenizer_path
 from tickertone.session import fresh_folder
 from tickertone.sources.filesystem import join
 
+__all__ = [
+    "scan_document_licenses",
+    "cut_repeated_passages",
+    "encode_sentence_pieces",
+    "score_document_quality",
+    "nearest_embeddings",
+    "store_token_ids",
+    "group_near_duplicates",
+    "pack_documents",
+    "top_embedding_products",
+    "judge_page_urls",
+]
+
 PIECE_MODEL = "piece_bpe_32k.model"
 STORE_TOKENIZER, STORE_END_ID = "byte_bpe_50k.json", 0
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
