@@ -8,6 +8,7 @@ from tickertone.operators import indicators, smoothing
 from tickertone.operators.cleaning import all_finite, clean_bars
 from tickertone.operators.skew import in_segments
 from tickertone.schemas import PRICES
+from tickertone.session import checkpointed
 
 # Repeats of a candle do not change these.
 _PRICE_RANGE = {
@@ -57,7 +58,7 @@ def intraday_macd(
     """
     fast, slow, signal = spans
     lines = in_segments(
-        clean_bars(candles, INTRADAY).select("symbol", "ts", "close"),
+        checkpointed(clean_bars(candles, INTRADAY).select("symbol", "ts", "close")),
         INTRADAY,
         lambda closes, segment: indicators.macd(closes, spans, segment),
         value="close",

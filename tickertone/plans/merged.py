@@ -14,7 +14,7 @@ from tickertone.schemas import (
     NEWS_FEATURE_TABLE,
     NEWS_FEATURES,
 )
-from tickertone.session import default_setting
+from tickertone.session import joins_on_partial_keys
 from tickertone.sources.tables import read_table, scan_csv
 from tickertone.sources.workspace import Workspace
 
@@ -83,8 +83,7 @@ def merged_features(
     stored_prices = prices.stored_price_features(workspace)
     stored_news = workspace.read(news.FEATURE_TABLE, NEWS_FEATURE_TABLE, folders=["symbol"])
     merged = quality.checked_merge(spread(stored_prices, "symbol"), spread(stored_news, "symbol"))
-    # Lets the join use the partitioning by symbol, so the wide rows are shuffled only once.
-    with default_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", False):
+    with joins_on_partial_keys(spark):
         return workspace.store(MERGED, merged, folders=["symbol"] if per_symbol else [])
 
 

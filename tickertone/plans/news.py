@@ -12,6 +12,7 @@ from tickertone.operators.cleaning import filter_blank_text
 from tickertone.operators.scoring import Scorer
 from tickertone.operators.skew import spread
 from tickertone.schemas import DAILY_SENTIMENT_TABLE
+from tickertone.session import checkpointed, joins_on_partial_keys
 from tickertone.sources.fingerprints import fingerprint, input_files
 from tickertone.sources.tables import read_table
 from tickertone.sources.workspace import Workspace
@@ -147,12 +148,13 @@ def sentiment_features(
     origin, means = news_origin(spark, data_dir, scorer), DAILY_SENTIMENT_TABLE.names
     workspace.ensure(DAILY_TABLE, origin, lambda: sentiment_days(spark, data_dir, scorer)[means])
     daily = workspace.read(DAILY_TABLE, DAILY_SENTIMENT_TABLE, folders=["symbol"])
-    news = read_table(spark, data_dir, "news")
-    inputs = quality.pair_inputs(sentiment=daily, news=news)
+    counts = checkpointed(sentiment.daily_article_count(read_table(spark, data_dir, "news")))
+    inputs = quality.pair_inputs(sentiment=daily, news=counts)
     workspace.write("sentiment_feature_symbols", inputs, "csv")
-    counted = sentiment.join_sentiment_counts(daily, sentiment.daily_article_count(news))
-    features = sentiment.news_features(spread(counted, "symbol"))
-    stored = workspace.store(FEATURE_TABLE, features, folders=["symbol"] if per_symbol else [])
+    counted = sentiment.join_sentiment_counts(spread(daily, "symbol"), spread(counts, "symbol"))
+    features = sentiment.news_features(counted)
+    with joins_on_partial_keys(spark):
+        stored = workspace.store(FEATURE_TABLE, features, folders=["symbol"] if per_symbol else [])
     workspace.stamp(FEATURE_TABLE, origin)
     return stored
 

@@ -96,3 +96,8 @@ def default_setting(
     """Like `temporary_setting`, unless the user has chosen a value."""
     chosen = spark.conf.get(name, None) is not None
     return nullcontext() if chosen else temporary_setting(spark, name, value)
+
+
+def joins_on_partial_keys(spark: SparkSession) -> AbstractContextManager:
+    """Let a join on symbol and date use a partitioning by symbol alone, which saves a shuffle."""
+    return default_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", False)

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.schemas import INPUT_TABLES
-from tickertone.session import temporary_setting
+from tickertone.session import task_count, temporary_setting
 from tickertone.sources import filesystem
 from tickertone.sources.tables import read_table
 from tickertone.sources.workspace import Workspace
@@ -27,6 +27,7 @@ def backfill(workspace: Workspace, data_dir: str, table: str, batches: int = 3)
     """A stream that delivers a stored table in several batches, then whatever else arrives.
 
     The table is copied once into the workspace's `inbox/TABLE`, where live files can follow it.
+    A large table takes more than `batches` batches, since none holds more than a split per task.
     """
     spark, inbox = workspace.spark, f"inbox/{table}"
     if not workspace.is_complete(inbox):
@@ -36,4 +37,5 @@ def backfill(workspace: Workspace, data_dir: str, table: str, batches: int = 3)
         with temporary_setting(spark, _ROWS_PER_FILE, math.ceil(history.count() / files)):
             workspace.write(inbox, history)
     files = filesystem.count_matches(spark, workspace.path(inbox, "part-*"))
-    return read_inbox(spark, workspace.path(inbox), table, math.ceil(files / batches))
+    per_batch = min(math.ceil(files / batches), batches * task_count(spark))
+    return read_inbox(spark, workspace.path(inbox), table, per_batch)
