@@ -44,13 +44,15 @@ def grow_forest(
 ) -> Arrays:
     """Balanced trees over one shard. Node `n` has the children `2n` and `2n + 1`; the root is 1.
 
-    A node splits its rows at the median of a random projection. `rows[tree]` lists the shard's
-    rows leaf by leaf, and `edges` says where each leaf begins.
+    The trees hold each distinct vector once, so copies cannot use up a search; `row_of` gives each
+    id's row. A node splits its rows at the median of a random projection. `rows[tree]` lists them
+    leaf by leaf, and `edges` says where each leaf begins.
     """
+    vectors, row_of = np.unique(vectors, axis=0, return_inverse=True)
     random = np.random.default_rng(seed)
-    leaves = 1 << (-(-len(ids) // leaf_rows) - 1).bit_length()
-    edges = np.arange(leaves + 1) * len(ids) // leaves
-    rows = np.tile(np.arange(len(ids), dtype=np.int32), (trees, 1))
+    leaves = 1 << (-(-len(vectors) // leaf_rows) - 1).bit_length()
+    edges = np.arange(leaves + 1) * len(vectors) // leaves
+    rows = np.tile(np.arange(len(vectors), dtype=np.int32), (trees, 1))
     directions = np.zeros((trees, leaves, vectors.shape[1]))
     medians = np.zeros((trees, leaves))
     for tree in range(trees):
@@ -66,6 +68,7 @@ def grow_forest(
             members[:] = members[order]
     return {
         "ids": ids,
+        "row_of": row_of,
         "vectors": vectors,
         "rows": rows,
         "edges": edges,
@@ -75,7 +78,7 @@ def grow_forest(
 
 
 def leaf_candidates(forest: Arrays, query: np.ndarray, budget: int) -> np.ndarray:
-    """The rows in the most promising leaves, visited until these have held `budget` entries.
+    """The places of the ids in the most promising leaves, which hold about `budget` entries.
 
     All trees share one priority queue. A branch's cost is the sum of the squared distances from
     the query to the splits that it must cross to get there.
@@ -83,7 +86,7 @@ def leaf_candidates(forest: Arrays, query: np.ndarray, budget: int) -> np.ndarra
     directions, medians, edges = forest["directions"], forest["medians"], forest["edges"]
     trees, leaves = medians.shape
     queue = [(0.0, tree, 1) for tree in range(trees)]
-    seen = np.zeros(len(forest["ids"]), bool)
+    seen = np.zeros(len(forest["vectors"]), bool)
     while queue and budget > 0:
         cost, tree, node = heapq.heappop(queue)
         while node < leaves:
@@ -93,7 +96,7 @@ def leaf_candidates(forest: Arrays, query: np.ndarray, budget: int) -> np.ndarra
         members = forest["rows"][tree, edges[node - leaves] : edges[node - leaves + 1]]
         seen[members] = True
         budget -= len(members)
-    return np.flatnonzero(seen)
+    return np.flatnonzero(seen[forest["row_of"]])
 
 
 def _search(
@@ -101,12 +104,12 @@ def _search(
 ) -> pa.RecordBatch:
     found = []
     for query_id, query in zip(ids, vectors, strict=True):
-        rows = leaf_candidates(forest, query, budget)
-        rows = rows[forest["ids"][rows] != query_id]
-        distances = np.sqrt(np.square(forest["vectors"][rows] - query).sum(axis=1))
-        # Rows are in id order, so a stable sort gives ties to the smaller id.
+        places = leaf_candidates(forest, query, budget)
+        places = places[forest["ids"][places] != query_id]
+        distances = np.linalg.norm(forest["vectors"][forest["row_of"][places]] - query, axis=1)
+        # Candidates are in id order, so a stable sort gives ties to the smaller id.
         best = np.argsort(distances, kind="stable")[:k]
-        found.append((np.full(len(best), query_id), forest["ids"][rows[best]], distances[best]))
+        found.append((np.full(len(best), query_id), forest["ids"][places[best]], distances[best]))
     columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
     return pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
