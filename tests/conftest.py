@@ -34,14 +34,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def data_set(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def data_dir(pytestconfig):
-    return os.path.join(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("--data-set", "sf0.01"))
+    return data_set(pytestconfig.getoption("--data-set", "sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def small_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_set("sf0.001")
 
 
 @pytest.fixture
