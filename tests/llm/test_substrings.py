@@ -34,7 +34,7 @@ def test_chunks_cover_each_text_whatever_its_neighbours():
     together = chunks(*texts)
     assert together == [chunk for text in texts for chunk in chunks(text)]
     assert b"".join(together).decode() == "".join(texts)
-    assert max(map(len, together)) == LONGEST_CHUNK
+    assert max(map(len, together)) <= LONGEST_CHUNK
 
 
 def test_passages_are_cut_exactly_and_first_occurrences_stay(spark):
@@ -58,6 +58,13 @@ def test_a_passage_in_most_documents_stays_once(spark):
     assert [found[doc_id].text for doc_id in range(600)] == expected
 
 
+def test_a_stuck_word_is_cut_down_to_its_first_chunk(spark):
+    words = ["a", "né", "stuck", "incomprehensibilities"]
+    found = by_id(remove_repeated_passages(documents(spark, [f"{word} " * 80 for word in words])))
+    # A chunk is the fewest repeats that exceed 20 bytes.
+    assert [len(found[doc_id].text.split()) for doc_id in range(4)] == [11, 6, 4, 1]
+
+
 def test_odd_rows(spark):
     long, inner, twice = prose(700_000, 2), prose(60, 3), prose(80, 4)
     rows = [*enumerate(ODD_TEXTS * 2), (100, long), (101, f"new {long}")]

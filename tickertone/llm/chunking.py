@@ -33,7 +33,11 @@ def _local_minima(hashes: np.ndarray) -> np.ndarray:
         covered += step
     middle = hashes[RADIUS:-RADIUS]
     before, after = lowest[: -RADIUS - 1], lowest[RADIUS + 1 :]
-    return np.flatnonzero((middle < before) & (middle <= after)) + RADIUS
+    minima = np.flatnonzero((middle <= before) & (middle <= after)) + RADIUS
+    # Text of a short period has tied minima close together. Every n-th makes equal chunks of it.
+    gaps, number = np.diff(minima, prepend=-1), np.arange(len(minima))
+    place_in_tie = number - np.maximum.accumulate(np.where(gaps > RADIUS, number, 0))
+    return minima[place_in_tie % (RADIUS // gaps + 1) == 0]
 
 
 def chunk_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -44,6 +48,5 @@ def chunk_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     gaps_before = np.searchsorted(offsets + gap * np.arange(len(offsets)), ends, "right")
     ends = np.maximum(ends - gap * gaps_before, offsets[gaps_before - 1])
     edges = np.sort(np.concatenate((ends, offsets)))
-    # Text of a very short period has no strict minimum and is cut by length.
     chunk, part = enumerate_rows(-(-np.diff(edges) // LONGEST_CHUNK))
     return np.append(edges[chunk] + part * LONGEST_CHUNK, len(data))

@@ -6,6 +6,9 @@
 2. The earlier document supplies the bytes of those chunks and a margin around them.
 3. The later document compares them with its own, which confirms the digests and extends each
    match to its exact ends, and cuts every repeated stretch that is long enough.
+
+Nothing is cut that did not occur earlier. Where the neighbour holds only part of a passage, a few
+words at the passage's edge can escape.
 """
 
 from collections.abc import Iterator
