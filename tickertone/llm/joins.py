@@ -1,13 +1,62 @@
-"""Joins that stay balanced when one key holds much of the data."""
+"""Joins that move little data, and stay balanced when one key holds much of it."""
 
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.sql import named
-from tickertone.operators.skew import SLICE, salted, spread
+from tickertone.functions.sql import named, quoted
+from tickertone.llm.lineage import settled
+from tickertone.operators.skew import BROADCAST_ROWS, SLICE, salted, spread
+
+# A sieve has this many bits per id, in Spark's bitmaps of 4 KB, but never more than 128 MB.
+SIEVE_BITS_PER_ID = 64
+_BITMAP_BITS = 32_768
+_MOST_BITMAPS = 32_768
+
+
+def _sieved(docs: DataFrame, ids: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The `docs` that may be among the `ids`, and those that surely are not, with no shuffle."""
+    bitmaps = min(count * SIEVE_BITS_PER_ID // _BITMAP_BITS + 1, _MOST_BITMAPS)
+
+    def address(frame: DataFrame) -> tuple[Column, Column]:
+        hashed = F.xxhash64(frame["doc_id"].cast("long"))
+        return F.shiftrightunsigned(hashed, 32) % bitmaps, F.pmod(hashed, F.lit(_BITMAP_BITS))
+
+    number, bit = address(ids)
+    sieve = settled(
+        ids.groupBy(number.alias("number")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    )
+    number, bit = address(docs)
+    byte = F.substr(sieve["bitmap"], F.shiftright(bit, 3).cast("int") + 1, F.lit(1))
+    is_set = F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
+    hit, sieve = (sieve["number"] == number) & is_set, F.broadcast(sieve)
+    return docs.join(sieve, hit, "left_semi"), docs.join(sieve, hit, "left_anti")
+
+
+def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `docs` whose `doc_id` is in the stored table `ids`.
+
+    A short list is broadcast. Of a long one only a hashed bitmap of bounded size is, and just the
+    rows that it lets through are shuffled for the exact join.
+    """
+    if (count := ids.count()) <= BROADCAST_ROWS:
+        return _by_id(docs, F.broadcast(ids), "left_semi")
+    possible, _ = _sieved(docs, ids, count)
+    return _by_id(possible, ids.hint("merge"), "left_semi")
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that `only_ids` leaves out, those with a null id among them, at the same cost."""
+    if (count := ids.count()) <= BROADCAST_ROWS:
+        return _by_id(docs, F.broadcast(ids), "left_anti")
+    possible, others = _sieved(docs, ids, count)
+    return others.union(_by_id(possible, ids.hint("merge"), "left_anti"))
+
+
+def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    return docs.join(ids, "doc_id", how).select(*map(quoted, docs.columns))
 
 
 def with_totals(

@@ -18,13 +18,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.sql import derive, named, quoted
+from tickertone.functions.sql import derive, named
 from tickertone.llm.batches import from_binary, offsets_of, slices, to_binary, to_list
 from tickertone.llm.components import connected_components
-from tickertone.llm.joins import with_totals
+from tickertone.llm.joins import only_ids, with_totals, without_ids
 from tickertone.llm.lineage import settled
 from tickertone.llm.shingles import band_count, band_keys, shingle_sets, spanning_links
-from tickertone.operators.skew import broadcast_if_small, look_up, spread
+from tickertone.operators.skew import look_up, spread
 
 # The average size of a tile. Each document counts some shingles more, which bounds their number.
 TILE_SHINGLES = 400_000
@@ -150,7 +150,7 @@ def _merges(texts: DataFrame, sketches: DataFrame, words: int, percent: int) ->
     homes = members.groupBy("doc_id").agg(*named(n_shingles="max(n_shingles)", home="min(home)"))
     tiles = settled(_tiled(homes))
     sets = settled(
-        texts.join(broadcast_if_small(tiles.select("doc_id")), "doc_id", "left_semi").mapInArrow(
+        only_ids(texts, tiles.select("doc_id")).mapInArrow(
             partial(_full_sets, shingle_words=words), "doc_id long, shingles binary"
         )
     )
@@ -206,8 +206,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int
     """`docs` with all its columns and one row of each group. Rows with a null id all stay."""
     groups = near_duplicate_groups(docs, percent, shingle_words)
     touched = settled(groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept"))
-    result = docs.join(broadcast_if_small(touched.select("doc_id")), "doc_id", "left_anti")
+    result = without_ids(docs, touched.select("doc_id"))
     if (repeated := touched.where("kept").select("doc_id")).count():
-        once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        result = result.unionByName(once)
-    return result.select(*map(quoted, docs.columns))
+        result = result.unionByName(only_ids(docs, repeated).dropDuplicates(["doc_id"]))
+    return result

@@ -5,11 +5,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.sql import derive, double, named, quoted
+from tickertone.functions.sql import derive, double, named
 from tickertone.llm import kneser_ney
+from tickertone.llm.joins import only_ids, without_ids
 from tickertone.llm.lineage import settled
 from tickertone.llm.vocabulary import Vocabulary, frequent_words
-from tickertone.operators.skew import broadcast_if_small, look_up
+from tickertone.operators.skew import look_up
 
 # One in ten trusted texts is kept from the model to set the thresholds; copies go together.
 _HELD_OUT = "pmod(xxhash64(text), 10) = 0"
@@ -62,17 +63,21 @@ def score_quality(
     """
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "lang").where("doc_id IS NOT NULL")
     trusted = settled(trusted.selectExpr("doc_id", "true AS trusted").distinct())
-    marked = docs.join(broadcast_if_small(trusted), "doc_id", "left")
-    model = _model_of(marked.where(f"trusted AND NOT {_HELD_OUT}"), settings)
-
-    described = marked.groupBy("doc_id").agg(
-        *named(lang="min(lang)", copies="count(*)", held_out=f"any(trusted AND {_HELD_OUT})")
+    model = _model_of(only_ids(docs.where(f"NOT {_HELD_OUT}"), trusted), settings)
+
+    # An aggregate of strings sorts its input, so the texts are left behind first.
+    described = (
+        docs.selectExpr("doc_id", "lang", f"{_HELD_OUT} AS held_out")
+        .groupBy("doc_id")
+        .agg(*named(lang="min(lang)", copies="count(*)", held_out="any(held_out)"))
+        .join(trusted.hint("merge"), "doc_id", "left")
     )
     scores = settled(
         derive(
             described.join(kneser_ney.perplexities(docs, model), "doc_id", "left"),
             n_words="greatest(n_tokens div copies - 1, 0)",
             language="xxhash64(lang)",
+            held_out="held_out AND trusted",
         )
     )
     thresholds = _thresholds(scores, settings.quantile)
@@ -90,5 +95,4 @@ def keep_good_documents(
 ) -> DataFrame:
     """`docs` with all its columns, without what `score_quality` rejects. Null ids stay unjudged."""
     rejected = settled(score_quality(docs, trusted, settings).where("NOT kept").select("doc_id"))
-    kept = docs.join(broadcast_if_small(rejected), "doc_id", "left_anti")
-    return kept.select(*map(quoted, docs.columns))
+    return without_ids(docs, rejected)
