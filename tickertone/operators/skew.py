@@ -60,14 +60,6 @@ def salted(frame: DataFrame, *columns: str) -> DataFrame:
     return derive(frame, **{SLICE: f"pmod(xxhash64({', '.join(columns)}), {slices})"})
 
 
-def broadcast_if_small(narrow: DataFrame) -> DataFrame:
-    """Count a stored table of a few short columns, and mark it for broadcast if it is small.
-
-    A larger table is joined by a shuffle, with the same result.
-    """
-    return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow.hint("merge")
-
-
 def look_up(rows: DataFrame, narrow: DataFrame, key: str, *, spread_by: str) -> DataFrame:
     """Left-join `rows` to a stored table of a few short columns that has one row per `key`.
 
