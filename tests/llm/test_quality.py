@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, words
 from tests.support import table
 from tickertone.llm import jobs, joins, kneser_ney, quality
-from tickertone.llm.vocabulary import START, STUCK, Vocabulary
+from tickertone.llm.vocabulary import START, STUCK, Vocabulary, frequent_words
 from tickertone.operators import skew
 
 LEXICON = list(dict.fromkeys(words(400, 0)))
@@ -76,6 +76,16 @@ def test_perplexities_equal_the_textbook_model(spark, monkeypatch, order, shard_
     assert {i: row.perplexity for i, row in found.items()} == pytest.approx(expected, rel=5e-4)
 
 
+@pytest.mark.parametrize("min_count, one_in", [(1, 300), (3, 50_000), (10**6, 50_000)])
+def test_frequent_words_come_from_exact_counts_of_all_texts(spark, min_count, one_in):
+    texts = [*(fluent(100, seed) for seed in range(60)), None, "", f"{'long' * 20} " * 50]
+    counts = Counter(word for text in texts for word in (text or "").split())
+    needed = max(min_count, counts.total() / one_in)
+    expected = {word for word, count in counts.items() if count >= needed and len(word) <= 64}
+    found = frequent_words(documents(spark, texts).repartition(5), min_count, one_in)
+    assert sorted(found) == sorted(expected)
+
+
 def ids(spark, values):
     return table(spark, "doc_id long", [(value,) for value in values])
 

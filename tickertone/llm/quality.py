@@ -19,15 +19,17 @@ _HELD_OUT = "pmod(xxhash64(text), 10) = 0"
 class QualitySettings(NamedTuple):
     """The model and its thresholds.
 
-    The `vocabulary_size` frequent words come from about `vocabulary_documents` trusted documents;
-    n-grams are counted in all of them. A language accepts perplexities up to `tolerance` times its
-    `quantile` of held-out trusted text. The mean of few words says little, so a document's limit
-    is higher by the factor `exp(noise / sqrt(words))`.
+    Words and n-grams are counted in all the text that the model learns from. A word is a token of
+    its own if it occurs `min_word_count` times, and at least once in `word_rarity` words.
+
+    A language accepts perplexities up to `tolerance` times its `quantile` of held-out trusted text.
+    The mean of few words says little, so a document's limit is higher by the factor
+    `exp(noise / sqrt(words))`.
     """
 
     order: int = 3
-    vocabulary_size: int = 4000
-    vocabulary_documents: int = 10_000
+    min_word_count: int = 3
+    word_rarity: int = 50_000
     quantile: float = 0.9
     tolerance: float = 2.0
     noise: float = 6.0
@@ -43,7 +45,7 @@ def _thresholds(scores: DataFrame, quantile: float) -> DataFrame:
 
 
 def _model_of(texts: DataFrame, settings: QualitySettings) -> kneser_ney.LanguageModel:
-    words = frequent_words(texts, settings.vocabulary_size, settings.vocabulary_documents)
+    words = frequent_words(texts, settings.min_word_count, settings.word_rarity)
     return kneser_ney.train(texts, Vocabulary(words, settings.order))
 
 

@@ -5,6 +5,7 @@ represented by its shape: its case, its kind of characters and its trailing punc
 """
 
 import string
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.batches import split_words
+from tickertone.llm.batches import slices, split_words
+from tickertone.llm.lineage import settled
 
 # Tokens start at 1, so n-grams of different orders never have the same key.
 START = 1
@@ -83,14 +85,24 @@ class Vocabulary(NamedTuple):
         return row, keys
 
 
-def frequent_words(texts: DataFrame, size: int, documents: int) -> list[str]:
-    """The `size` most frequent words in about that many `documents`, drawn by their id's hash."""
-    one_in = max(1, -(-texts.count() // documents))
-    counts = (
-        texts.where(f"pmod(xxhash64(doc_id), {one_in}) = 0")
-        .select(F.explode(F.split("text", r"\s+")).alias("word"))
-        .where(f"length(word) BETWEEN 1 AND {_LONGEST_WORD}")
-        .groupBy("word")
-        .count()
-    )
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs in a slice. The empty word stands for all words together."""
+    for batch in slices(batches, "text"):
+        words, _ = split_words(batch["text"])
+        counts = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+        short = pc.less_equal(pc.utf8_length(words.dictionary), _LONGEST_WORD)
+        yield pa.record_batch({"word": words.dictionary, "n": counts}).filter(short)
+        yield pa.record_batch({"word": pa.array([""], words.dictionary.type), "n": [len(words)]})
+
+
+def frequent_words(texts: DataFrame, min_count: int, one_in: int) -> list[str]:
+    """The words that occur `min_count` times in all texts, and at least once in `one_in` words.
+
+    No more than `one_in` words can be that frequent, which bounds what is collected.
+    """
+    per_slice = texts.select("text").mapInArrow(_word_counts, "word string, n long")
+    counts = per_slice.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    leading = dict(settled(counts.orderBy(F.desc("n"), "word").limit(one_in + 1)).collect())
+    total = leading.pop("", 0)
+    frequent = [word for word, count in leading.items() if count * one_in >= total]
+    return sorted(frequent, key=lambda word: (-leading[word], word))
