@@ -5,6 +5,7 @@ import pytest
 
 from tests.support import table
 from tickertone.llm import forest, inner_products, jobs
+from tickertone.llm.vectors import pack_arrays, unpack_arrays
 
 NAN, INF = float("nan"), float("inf")
 UNUSABLE = [*enumerate([None, [1.0, None], [NAN, 1.0], [-INF, 1.0]], 900), (None, [1.0, 1.0])]
@@ -43,6 +44,36 @@ def test_recall_on_structureless_vectors_with_the_default_settings(spark):
     assert [row.score for row in found] == pytest.approx(distances, rel=1e-14)
 
 
+def test_queries_among_clusters_ask_few_shards_and_a_crowd_of_copies_is_spread(spark):
+    random = np.random.default_rng(4)
+    centres = random.standard_normal((60, 16))
+    points = centres[random.integers(60, size=12_000)] + 0.1 * random.standard_normal((12_000, 16))
+    points[::3] = points[0]
+    rows = [*enumerate(points.tolist()), (20_000, [1.0]), (20_001, [2.0])]
+    frame = vectors(spark, rows)
+    index = forest.build_forest(frame, trees=4, shard_rows=150, sample_rows=6000)
+    found = forest.nearest_neighbours(index, frame.where("vec_id % 100 = 0")).collect()
+
+    truth = {(query, i) for query, _, i, _ in brute_force(rows, rows[::100], math.dist, 1)}
+    pairs = {(row.query_id, row.vec_id) for row in found}
+    assert len(found) == len(truth) and (20_000, 20_001) in pairs
+    assert len(truth & pairs) >= 0.98 * len(truth)
+    asked = index.trunk.shards_to_ask(points[1::3])
+    per_query = sum(len(shards) * asking.mean() for shards, asking in asked)
+    assert per_query < index.trunk.offsets[-1] / 4
+    sizes = [len(unpack_arrays(row.payload)["ids"]) for row in index.table.collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < 300
+
+
+def test_stored_arrays_shrink_and_come_back_exactly():
+    whole = np.arange(2000.0)
+    arrays = {"whole": whole, "large": whole * 1024, "thirds": whole / 3, "ids": np.arange(9)}
+    restored = unpack_arrays(pack_arrays(arrays))
+    for name, values in arrays.items():
+        assert restored[name].dtype == values.dtype and (restored[name] == values).all()
+    assert len(pack_arrays({"whole": whole})) < whole.nbytes / 3
+
+
 def test_every_tree_holds_every_row_and_a_search_stops_at_its_budget():
     points = np.random.default_rng(1).standard_normal((3001, 8))
     grown = forest.grow_forest(np.arange(3001), points, trees=4, leaf_rows=16, seed=0)

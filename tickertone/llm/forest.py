@@ -1,26 +1,44 @@
 """Approximate nearest neighbours from forests of random-projection trees.
 
-Every vector is indexed. Each shard has its own forest and search budget, so recall does not fall
-as the table grows, and a task's memory is that of one shard.
+Every vector is indexed. A trunk (see `routing`) puts it into a shard of its neighbourhood, and a
+query asks only the shards where its neighbours are likely to be. Each shard has its own forest and
+search budget, so recall does not fall as the table grows, and a task's memory is that of one shard.
 """
 
 import heapq
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.llm.routing import Trunk, fit_trunk
 from tickertone.llm.vectors import (
+    PAYLOADS,
     Arrays,
-    ShardedIndex,
+    as_matrix,
     best_per_query,
-    build_shards,
+    pack_arrays,
+    pack_shards,
+    query_blocks,
     search_shards,
+    unpack_arrays,
     usable_vectors,
 )
 
+# A cell is split only if it has more sample rows than this, or its size could not be estimated.
+_CELL_SAMPLE_ROWS = 64
+
+
+class ForestIndex(NamedTuple):
+    """A `table` with the forest of each vector length and shard, and the `trunk` above them."""
+
+    table: DataFrame
+    trunk: Trunk
+
 
 def _nonzero(vectors: DataFrame) -> DataFrame:
     return usable_vectors(vectors).where("exists(embedding, x -> x != 0)")
@@ -36,7 +54,8 @@ def _random_direction(points: np.ndarray, random: np.random.Generator) -> np.nda
         if 0 < np.linalg.norm(tilted) < np.inf:
             direction = tilted
         direction /= np.linalg.norm(direction)
-    return direction
+    # Half precision splits as well, and takes a quarter of the space in a stored shard.
+    return direction.astype(np.float16)
 
 
 def grow_forest(
@@ -50,7 +69,7 @@ def grow_forest(
     """
     vectors, row_of = np.unique(vectors, axis=0, return_inverse=True)
     random = np.random.default_rng(seed)
-    leaves = 1 << (-(-len(vectors) // leaf_rows) - 1).bit_length()
+    leaves = 1 << (max(len(vectors) - 1, 0) // leaf_rows).bit_length()
     edges = np.arange(leaves + 1) * len(vectors) // leaves
     rows = np.tile(np.arange(len(vectors), dtype=np.int32), (trees, 1))
     directions = np.zeros((trees, leaves, vectors.shape[1]))
@@ -114,29 +133,78 @@ def _search(
     return pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
 
+def _grow_trunk(
+    vectors: DataFrame, shard_rows: int, sample_rows: int, recall: float, seed: int
+) -> Trunk:
+    """The trunk for all `vectors`, from a sample of those that have the most common length."""
+    rows, width = vectors.selectExpr("count(*)", "coalesce(mode(size(embedding), true), 1)").first()
+    # Drawing about twice the sample first keeps each task from sending a whole sample of its own.
+    draws = max(1, rows // (2 * sample_rows))
+    drawn = vectors.where(f"size(embedding) = {width} AND pmod(xxhash64(vec_id), {draws}) = 0")
+    chosen = drawn.orderBy(F.xxhash64("vec_id", "embedding")).limit(sample_rows).toArrow()
+    sample = as_matrix(chosen["embedding"].combine_chunks(), width)
+    shards = max(1, rows / shard_rows)
+    leaf_rows = max(_CELL_SAMPLE_ROWS, int(len(sample) / shards))
+    tree = grow_forest(np.arange(len(sample)), sample, trees=1, leaf_rows=leaf_rows, seed=seed)
+    return fit_trunk(tree["directions"][0], tree["medians"][0], sample, shards, recall)
+
+
 def build_forest(
     vectors: DataFrame,
     *,
     trees: int = 32,
     leaf_rows: int = 32,
     shard_rows: int = 16_384,
+    sample_rows: int = 32_768,
+    routing_recall: float = 0.995,
     seed: int = 0,
-) -> ShardedIndex:
-    """Index all usable vectors (see `vectors`) except zero ones. The result can be stored."""
+) -> ForestIndex:
+    """Index all usable vectors (see `vectors`) except zero ones. The result can be stored.
+
+    The trunk is fitted on at most `sample_rows` vectors. A query will visit as many cells as hold
+    the share `routing_recall` of the true neighbours in that sample: few if the vectors form
+    clusters, nearly all if they have no structure. Pass 1 for queries unlike the indexed vectors.
+    """
     if leaf_rows < 2:
         raise ValueError("A leaf must be allowed at least two rows")
+    vectors = _nonzero(vectors)
+    trunk = _grow_trunk(vectors, shard_rows, sample_rows, routing_recall, seed)
+
+    @F.arrow_udf("long")
+    def shard_of(ids: pa.Array, embeddings: pa.Array) -> pa.Array:
+        widths, shards = embeddings.value_lengths().to_numpy(), np.empty(len(ids), np.int64)
+        for width in np.unique(widths):
+            rows = widths == width
+            matrix = as_matrix(embeddings.filter(rows), width)
+            shards[rows] = trunk.shards_of(ids.to_numpy()[rows], matrix)
+        return pa.array(shards)
+
     grow = partial(grow_forest, trees=trees, leaf_rows=leaf_rows, seed=seed)
-    return build_shards(_nonzero(vectors), shard_rows, grow)
+    return ForestIndex(pack_shards(vectors, shard_of("vec_id", "embedding"), grow), trunk)
+
+
+def _requests(blocks: Iterator[pa.RecordBatch], trunk: Trunk) -> Iterator[pa.RecordBatch]:
+    """For each shard, the part of each block of queries that asks it."""
+    for batch in blocks:
+        for payload in batch["payload"]:
+            block = unpack_arrays(payload.as_py())
+            width = block["vectors"].shape[1]
+            for shards, asking in trunk.shards_to_ask(block["vectors"]):
+                part = pack_arrays({name: values[asking] for name, values in block.items()})
+                for shard in shards:
+                    yield pa.record_batch({"width": [width], "shard": [shard], "payload": [part]})
 
 
 def nearest_neighbours(
-    index: ShardedIndex, queries: DataFrame, k: int = 10, *, budget: int = 8192
+    index: ForestIndex, queries: DataFrame, k: int = 10, *, budget: int = 8192
 ) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `score` of the `k` nearest vectors found for each query.
 
-    The forest proposes `budget` leaf entries per shard, which are reranked by their exact
+    The forest proposes `budget` leaf entries per shard asked, which are reranked by their exact
     Euclidean distance, the `score`. Ties go to the smaller `vec_id`. A query never finds its own
     id and gets fewer rows if there are fewer candidates; an unusable or zero query gets none.
     """
-    found = search_shards(index, _nonzero(queries), partial(_search, k=k, budget=budget), "double")
+    blocks = query_blocks(_nonzero(queries))
+    requests = blocks.mapInArrow(partial(_requests, trunk=index.trunk), PAYLOADS)
+    found = search_shards(index.table, requests, partial(_search, k=k, budget=budget), "double")
     return best_per_query(found, k, F.asc("score"))

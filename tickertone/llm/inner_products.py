@@ -18,6 +18,7 @@ from tickertone.llm.vectors import (
     Arrays,
     best_per_query,
     build_shards,
+    query_blocks,
     search_shards,
     usable_vectors,
 )
@@ -125,5 +126,7 @@ def top_inner_products(
     the rows that do not.
     """
     index = build_shards(_quantised(vectors, scale), shard_rows, sort_and_rotate)
-    found = search_shards(index, _quantised(queries, scale), partial(_search, k=k), "long")
+    every_shard = F.explode(F.expr(f"sequence(0L, {index.shards - 1})"))
+    requests = query_blocks(_quantised(queries, scale)).withColumn("shard", every_shard)
+    found = search_shards(index.table, requests, partial(_search, k=k), "long")
     return best_per_query(found, k, F.desc("score"))

@@ -1,8 +1,8 @@
 """What the vector searches share: shards of bounded size, blocks of queries, and the final merge.
 
 Vector tables have `vec_id` and `embedding`; further columns are ignored. Rows with a null id, a
-null vector or a null or non-finite component take no part. Rows with one id count once. A vector
-is compared only with vectors of its own length.
+null vector or a null or non-finite component take no part. Repeated rows count once. A vector is
+compared only with vectors of its own length.
 """
 
 import io
@@ -19,6 +19,7 @@ from tickertone.llm.joins import probe_shards
 from tickertone.operators.skew import spread
 
 QUERY_BLOCK_ROWS = 256
+PAYLOADS = "width long, shard long, payload binary"
 Arrays = dict[str, np.ndarray]
 
 
@@ -37,8 +38,54 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     ).where(f"vec_id IS NOT NULL AND {finite}")
 
 
-def _unpack(payload: bytes) -> Arrays:
-    return dict(np.load(io.BytesIO(payload)))
+def as_matrix(embeddings: pa.Array, width: int) -> np.ndarray:
+    """A list column whose rows all have `width` components, as a matrix."""
+    return embeddings.flatten().to_numpy().reshape(len(embeddings), width)
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    if values.dtype == np.float64:
+        with np.errstate(over="ignore"):
+            for dtype in (np.float16, np.float32):
+                if np.array_equal(narrow := values.astype(dtype), values):
+                    return narrow
+    return values
+
+
+def pack_arrays(arrays: Arrays) -> bytes:
+    """Named arrays as one value, with doubles in the shortest type that holds them exactly."""
+    payload = io.BytesIO()
+    np.savez(payload, **{name: _narrowed(values) for name, values in arrays.items()})
+    return payload.getvalue()
+
+
+def unpack_arrays(payload: bytes) -> Arrays:
+    """The arrays that `pack_arrays` was given."""
+    return {
+        name: values.astype(np.float64) if values.dtype.kind == "f" else values
+        for name, values in np.load(io.BytesIO(payload)).items()
+    }
+
+
+def pack_shards(vectors: DataFrame, shard: Column, build: Callable[..., Arrays]) -> DataFrame:
+    """A row per vector length and `shard`, with `build(ids=, vectors=)` as its `payload`."""
+
+    def pack(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("vec_id", "ascending"), ("tie_break", "ascending")])
+        rows = rows.take(run_starts(rows["vec_id"].to_numpy()))
+        width, number = (part.as_py() for part in key)
+        matrix = as_matrix(rows["embedding"].combine_chunks(), width)
+        payload = pack_arrays(build(ids=rows["vec_id"].to_numpy(), vectors=matrix))
+        return pa.table({"width": [width], "shard": [number], "payload": [payload]})
+
+    dealt = vectors.select(
+        "vec_id",
+        "embedding",
+        F.xxhash64("embedding").alias("tie_break"),
+        F.size("embedding").cast("long").alias("width"),
+        shard.alias("shard"),
+    )
+    return spread(dealt, "width", "shard").groupBy("width", "shard").applyInArrow(pack, PAYLOADS)
 
 
 def build_shards(
@@ -49,43 +96,26 @@ def build_shards(
     Shards go by a hash of the id, so copies of one vector spread evenly.
     """
     shards = max(1, -(-vectors.count() // shard_rows))
+    shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
+    return ShardedIndex(pack_shards(vectors, shard, build), shards)
 
-    def pack(key: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("vec_id", "ascending"), ("tie_break", "ascending")])
-        rows = rows.take(run_starts(rows["vec_id"].to_numpy()))
-        width, shard = (part.as_py() for part in key)
-        matrix = rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), width)
-        payload = io.BytesIO()
-        np.savez(payload, **build(ids=rows["vec_id"].to_numpy(), vectors=matrix))
-        return pa.table({"width": [width], "shard": [shard], "payload": [payload.getvalue()]})
 
-    dealt = vectors.selectExpr(
-        "vec_id",
-        "embedding",
-        "xxhash64(embedding) AS tie_break",
-        "bigint(size(embedding)) AS width",
-        f"pmod(xxhash64(vec_id), {shards}) AS shard",
-    )
-    groups = spread(dealt, "width", "shard").groupBy("width", "shard")
-    return ShardedIndex(groups.applyInArrow(pack, "width long, shard long, payload binary"), shards)
+def query_blocks(queries: DataFrame) -> DataFrame:
+    """Queries in blocks of one `width`, each with its `ids` and `vectors` as the `payload`."""
+    return build_shards(queries, QUERY_BLOCK_ROWS).table.drop("shard")
 
 
 def search_shards(
-    index: ShardedIndex,
-    queries: DataFrame,
-    search: Callable[..., pa.RecordBatch],
-    score_type: str,
+    shards: DataFrame, requests: DataFrame, search: Callable[..., pa.RecordBatch], score_type: str
 ) -> DataFrame:
-    """Send each block of queries to each shard, for `search(shard, ids=, vectors=)` to answer."""
+    """Send each block of queries to its `shard`, for `search(shard, ids=, vectors=)` to answer."""
 
     def open_shard(payload: bytes) -> Callable[[bytes], pa.RecordBatch]:
-        shard = _unpack(payload)
-        return lambda block: search(shard, **_unpack(block))
+        shard = unpack_arrays(payload)
+        return lambda block: search(shard, **unpack_arrays(block))
 
-    blocks = build_shards(queries, QUERY_BLOCK_ROWS).table
-    requests = blocks.withColumn("shard", F.explode(F.expr(f"sequence(0L, {index.shards - 1})")))
     schema = f"query_id long, vec_id long, score {score_type}"
-    return probe_shards(index.table, requests, ["width", "shard"], open_shard, schema)
+    return probe_shards(shards, requests, ["width", "shard"], open_shard, schema)
 
 
 def best_per_query(found: DataFrame, k: int, best_first: Column) -> DataFrame:
