@@ -3,6 +3,8 @@
 Ragged rows are a pair `(values, offsets)`, where row `i` is `values[offsets[i]:offsets[i + 1]]`.
 """
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,8 +28,14 @@ def slices(
             rows = int(np.clip(fitting, 1, SLICE_ROWS))
             yield batch.slice(first, rows)
             first += rows
-    # A worker outlives its task, and would otherwise sit on what its largest slice needed.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system, as a worker outlives its task and would sit on it."""
     pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.sql import named, quoted
+from tickertone.llm.batches import release_memory
 from tickertone.llm.lineage import settled
 from tickertone.operators.skew import BROADCAST_ROWS, SLICE, salted, spread
 
@@ -108,6 +109,7 @@ def probe_shards(
                     open_key, answer = key, open_shard(row["payload"])
                 elif key == open_key:
                     yield answer(row["payload"])
+        release_memory()
 
     both = shards.select(*keys, "payload", F.lit(False).alias("is_request")).unionByName(
         requests.select(*keys, "payload", F.lit(True).alias("is_request"))

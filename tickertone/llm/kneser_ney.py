@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.sql import derive, double, named
-from tickertone.llm.batches import SLICE_ROWS, offsets_of, run_starts, scramble, slices
+from tickertone.llm.batches import (
+    SLICE_ROWS,
+    offsets_of,
+    release_memory,
+    run_starts,
+    scramble,
+    slices,
+)
 from tickertone.llm.joins import probe_shards
 from tickertone.llm.lineage import settled
 from tickertone.llm.vocabulary import END, START, STUCK, Vocabulary
@@ -72,6 +79,7 @@ def _places_of(numbers: np.ndarray) -> dict[int, np.ndarray]:
 def _count(batches: Batches, vocabulary: Vocabulary) -> Batches:
     def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
         keys, counts = np.unique(np.concatenate(parts), return_counts=True)
+        parts.clear()
         return pa.record_batch({"key": keys, "n": counts})
 
     pending = []
@@ -80,9 +88,9 @@ def _count(batches: Batches, vocabulary: Vocabulary) -> Batches:
         pending.append(keys[keys & vocabulary.suffix_mask(1) != STUCK])
         if sum(map(len, pending)) > _COUNTED_AT_ONCE:
             yield counted(pending)
-            pending = []
     if pending:
         yield counted(pending)
+    release_memory()
 
 
 def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[float, ...]:
