@@ -1,5 +1,6 @@
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, words
 from tests.support import table
 from tickertone.llm import jobs, joins, kneser_ney, quality
-from tickertone.llm.vocabulary import START, STUCK, Vocabulary, frequent_words
+from tickertone.llm.vocabulary import SHAPE_MASK, SHAPES, START, STUCK, ngrams
 from tickertone.operators import skew
 
 LEXICON = list(dict.fromkeys(words(400, 0)))
@@ -23,26 +24,30 @@ def fluent(count, seed, size=len(LEXICON)):
 class TextbookModel:
     """Interpolated modified Kneser-Ney, straight from its recursive definition."""
 
-    def __init__(self, texts, vocabulary):
-        self.vocabulary, self.followers, self.discounts = vocabulary, defaultdict(Counter), {}
+    def __init__(self, texts, order):
+        self.order, self.followers, self.discounts = order, defaultdict(Counter), {}
         counts = Counter(gram for text in texts for gram in self.grams(text) if gram[-1] != STUCK)
-        for order in range(vocabulary.order, 0, -1):
+        for order in range(self.order, 0, -1):
             seen = Counter(counts.values())
             self.discounts[order] = (0, *kneser_ney.discounts(*(seen[n] for n in (1, 2, 3, 4))))
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
             counts = Counter(gram[1:] for gram in counts)
+        self.known = list(self.followers[()])
+        self.shapes = Counter(token & SHAPE_MASK for token in self.known)
 
     def grams(self, text):
-        _, keys = self.vocabulary.ngrams(pa.array([text], pa.string()))
-        order = self.vocabulary.order
-        tokens = [START] * (order - 1) + (keys & self.vocabulary.suffix_mask(1)).tolist()
-        return [tuple(tokens[i : i + order]) for i in range(len(keys))]
+        _, (own,) = ngrams(pa.array([text], pa.string()), 1)
+        tokens = [START] * (self.order - 1) + own.tolist()
+        return [tuple(tokens[i : i + self.order]) for i in range(len(own))]
 
     def probability(self, gram):
-        if not gram:
-            return 1 / len(self.vocabulary.predictable_tokens)
-        lower, followers = self.probability(gram[1:]), self.followers[gram[:-1]]
+        if len(gram) == 1:
+            share = (self.shapes[gram[0] & SHAPE_MASK] + 1) / (len(self.known) + len(SHAPES))
+            lower = share / (len(self.known) + 1)
+        else:
+            lower = self.probability(gram[1:])
+        followers = self.followers[gram[:-1]]
         if not followers:
             return lower
         discounts, count = self.discounts[len(gram)], followers[gram[-1]]
@@ -62,28 +67,30 @@ def test_discounts_by_hand():
 @pytest.mark.parametrize("order, shard_ngrams, lessons", [(3, 300, 40), (4, 10**5, 9), (2, 300, 0)])
 def test_perplexities_equal_the_textbook_model(spark, monkeypatch, order, shard_ngrams, lessons):
     monkeypatch.setattr(kneser_ney, "SHARD_NGRAMS", shard_ngrams)
-    vocabulary = Vocabulary(LEXICON[:150], order)
     trusted = [fluent(150, seed) for seed in range(lessons)]
     texts = [*ODD_TEXTS, *(fluent(seed * 9, seed) for seed in range(1, 45, 4)), "ka ka ka ka ka"]
-    model = kneser_ney.train(documents(spark, trusted), vocabulary)
+    model = kneser_ney.train(documents(spark, trusted), order)
     found = by_id(kneser_ney.perplexities(documents(spark, texts), model))
 
-    textbook = TextbookModel(trusted, vocabulary)
+    textbook = TextbookModel(trusted, order)
     context = textbook.grams(fluent(150, 1))[5][:-1]
-    total = sum(textbook.probability((*context, token)) for token in vocabulary.predictable_tokens)
+    total = sum(textbook.probability((*context, token)) for token in textbook.known)
+    for shape in SHAPES:
+        unseen = len(textbook.known) + 1 - textbook.shapes[shape]
+        total += unseen * textbook.probability((*context, SHAPE_MASK + 1 + shape))
     assert total == pytest.approx(1)
     expected = {i: value for i, value in enumerate(map(textbook.perplexity, texts)) if value}
     assert {i: row.perplexity for i, row in found.items()} == pytest.approx(expected, rel=5e-4)
 
 
-@pytest.mark.parametrize("min_count, one_in", [(1, 300), (3, 50_000), (10**6, 50_000)])
-def test_frequent_words_come_from_exact_counts_of_all_texts(spark, min_count, one_in):
-    texts = [*(fluent(100, seed) for seed in range(60)), None, "", f"{'long' * 20} " * 50]
-    counts = Counter(word for text in texts for word in (text or "").split())
-    needed = max(min_count, counts.total() / one_in)
-    expected = {word for word, count in counts.items() if count >= needed and len(word) <= 64}
-    found = frequent_words(documents(spark, texts).repartition(5), min_count, one_in)
-    assert sorted(found) == sorted(expected)
+@pytest.mark.parametrize("distinct", [600, 60_000])
+def test_the_vocabulary_holds_every_word_of_all_texts(spark, distinct):
+    texts = [" ".join(f"w{n}" for n in range(first, distinct, 60)) for first in range(60)] * 3
+    texts += [None, "", f"once {'long' * 20}"]
+    model = kneser_ney.train(documents(spark, texts).repartition(5), 3)
+    assert model.vocabulary_size == distinct + len(["once", "long", "the end of a text"])
+    found = by_id(kneser_ney.perplexities(documents(spark, ["once", "never"]), model))
+    assert found[0].perplexity < found[1].perplexity
 
 
 def ids(spark, values):
@@ -123,6 +130,18 @@ def test_an_empty_table_has_no_scores(spark):
     assert quality.score_quality(documents(spark, [], ["lang"]), ids(spark, [1])).collect() == []
 
 
+def test_lower_case_gibberish_is_rejected(spark, data_dir):
+    # Deliberately meaningless text, made up for the test.
+    draw, rows = random.Random(0), []
+    for number, lang in enumerate(["en", "fr", "de", "es"], 1):
+        salad = ("".join(draw.choices(string.ascii_lowercase, k=7)) for _ in range(200))
+        rows.append((-number, " ".join(salad), lang))
+    gibberish = table(spark, "doc_id long, text string, lang string", rows)
+    docs = jobs.read_corpus_table(spark, data_dir, "documents").select(*gibberish.columns)
+    scores = quality.score_quality(docs.union(gibberish), jobs.trusted_ids(spark, data_dir))
+    assert [row.kept for row in scores.where("doc_id < 0").collect()] == [False] * 4
+
+
 def test_verdicts_agree_with_labels_that_the_model_has_not_seen(spark, data_dir):
     docs, labels = (jobs.read_corpus_table(spark, data_dir, t) for t in ("documents", "labels"))
     scores = quality.score_quality(docs, jobs.trusted_ids(spark, data_dir).where("doc_id % 2 = 0"))

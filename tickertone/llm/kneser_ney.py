@@ -1,14 +1,20 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), kept in shards.
 
-Counts are summed in the map tasks, and no context or suffix has more n-grams than there are tokens,
-so no step has a hot key. The model is stored as additive weights: a text's log-probability is the
-sum of the weights of every n-gram, of any order, that ends at one of its words. An n-gram's weight
-holds what it gains over backing off, and the back-off factor that it costs the next word. All that
-a word needs beyond its unigram thus lies in the one shard that its last two tokens select.
+The model is stored as additive weights: a text's log-probability is the sum of the weights of every
+n-gram, of any order, that ends at one of its words. An n-gram's weight holds what it gains over
+backing off, and the back-off factor that it costs the next word. Words lie in the shards like all
+other n-grams, so no machine has to hold the vocabulary.
+
+Below the unigrams, each shape has the share that it has among the distinct words, spread evenly
+over one word more than the model knows. So an unseen word costs what one word of its shape does.
+
+Counts are summed in the map tasks and joined back rather than taken over windows, so that adaptive
+execution can split the n-grams of a very common word.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -18,25 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.sql import derive, double, named
-from tickertone.llm.batches import (
-    SLICE_ROWS,
-    offsets_of,
-    release_memory,
-    run_starts,
-    scramble,
-    slices,
-)
+from tickertone.llm.batches import offsets_of, release_memory, run_starts, scramble, slices
 from tickertone.llm.joins import probe_shards
 from tickertone.llm.lineage import settled
-from tickertone.llm.vocabulary import END, START, STUCK, Vocabulary
+from tickertone.llm.vocabulary import END, SHAPE_MASK, SHAPES, START, STUCK, ngrams, suffix_keys
 from tickertone.session import task_count
 
 # The average number of highest-order n-grams in a shard.
 SHARD_NGRAMS = 100_000
 # Weights are whole multiples of this many nats, so their sums do not depend on the order.
 _UNIT = 2.0**-14
-_ROW_BITS = (SLICE_ROWS - 1).bit_length()
-_COUNTED_AT_ONCE = 4_000_000
+_DEALT_AT_ONCE = 1_000_000
 # About this many documents show how the look-ups will spread over the shards.
 _PILOT_DOCUMENTS = 2000
 
@@ -44,12 +42,13 @@ Batches = Iterator[pa.RecordBatch]
 
 
 class LanguageModel(NamedTuple):
-    """Weights of the longer n-grams in a `table` of `shards`, and those that every task needs."""
+    """Weights of n-grams in a `table` of `shards`, and those of shapes, which every task needs."""
 
-    vocabulary: Vocabulary
+    order: int
+    vocabulary_size: int
     table: DataFrame
     shards: int
-    unigram_weights: np.ndarray
+    shape_weights: np.ndarray
 
 
 def _pack(keys: np.ndarray, values: np.ndarray) -> bytes:
@@ -64,9 +63,9 @@ def _unpack(payload: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(numbers[1 : numbers[0] + 1]), numbers[numbers[0] + 1 :]
 
 
-def _shard_of(keys: np.ndarray, vocabulary: Vocabulary, shards: int) -> np.ndarray:
-    last_two = (keys & vocabulary.suffix_mask(2)).astype(np.uint64)
-    return (scramble(last_two) % shards).astype(np.int64)
+def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """A shard is a range of keys, which keeps the gaps between them small."""
+    return ((keys >> 32) + (1 << 31)) * shards >> 32
 
 
 def _places_of(numbers: np.ndarray) -> dict[int, np.ndarray]:
@@ -76,21 +75,15 @@ def _places_of(numbers: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(numbers[order[starts]].tolist(), np.split(order, starts[1:]), strict=False))
 
 
-def _count(batches: Batches, vocabulary: Vocabulary) -> Batches:
-    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(parts), return_counts=True)
-        parts.clear()
-        return pa.record_batch({"key": keys, "n": counts})
+def _token_columns(order: int) -> list[str]:
+    """The columns of an n-gram, from its last token back."""
+    return [f"token_{back}" for back in range(order)]
 
-    pending = []
+
+def _ngram_rows(batches: Batches, order: int) -> Batches:
     for batch in slices(batches, "text"):
-        _, keys = vocabulary.ngrams(batch["text"])
-        pending.append(keys[keys & vocabulary.suffix_mask(1) != STUCK])
-        if sum(map(len, pending)) > _COUNTED_AT_ONCE:
-            yield counted(pending)
-    if pending:
-        yield counted(pending)
-    release_memory()
+        _, grams = ngrams(batch["text"], order)
+        yield pa.record_batch(list(grams), _token_columns(order)).filter(grams[0] != STUCK)
 
 
 def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[float, ...]:
@@ -107,59 +100,79 @@ def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[floa
     return 0.5, 1.0, 1.5
 
 
-def _discounted(counts: DataFrame, token_bits: int) -> DataFrame:
-    """Each n-gram's `own` share of its `context`, and the `backoff` share of the lower order."""
+def _discounted(counts: DataFrame) -> DataFrame:
+    """`counts` with each n-gram's `discount`."""
     rare = counts.selectExpr(*(f"count_if(n = {n})" for n in (1, 2, 3, 4))).first()
     choices = ", ".join(map(double, discounts(*rare)))
-    counts = derive(
-        counts, context=f"key >> {token_bits}", discount=f"array({choices})[int(least(n, 3)) - 1]"
-    )
-    in_context = "OVER (PARTITION BY context)"
-    return counts.selectExpr(
-        "key",
-        "context",
-        f"(n - discount) / sum(n) {in_context} AS own",
-        f"sum(discount) {in_context} / sum(n) {in_context} AS backoff",
+    return derive(counts, discount=f"array({choices})[int(least(n, 3)) - 1]")
+
+
+def _unigrams(counts: DataFrame) -> tuple[DataFrame, int, np.ndarray]:
+    """The words with their `own` and `inherited` probability, their number, and shape weights."""
+    words = derive(_discounted(counts), shape=f"int(token_0 & {SHAPE_MASK})")
+    sums = named(words="count(*)", total="sum(n)", freed="sum(discount)")
+    by_shape = np.zeros((SHAPE_MASK + 1, 3))
+    for shape, *values in words.groupBy("shape").agg(*sums).collect():
+        by_shape[shape] = values
+    size, total, freed = by_shape.sum(axis=0).tolist()
+    shares = (by_shape[SHAPES, 0] + 1) / (size + len(SHAPES))
+    inherited = np.ones(SHAPE_MASK + 1)
+    inherited[SHAPES] = (freed / total if total else 1) * shares / (size + 1)
+    words = derive(
+        words,
+        own=f"(n - discount) / {double(total)}",
+        inherited=f"array({', '.join(map(double, inherited.tolist()))})[shape]",
     )
+    return words, int(size), np.rint(np.log(inherited) / _UNIT).astype(np.int64)
+
+
+def _weights(unigrams: DataFrame, longer_counts: list[DataFrame]) -> DataFrame:
+    """Rows of tokens and `weight` for all orders; an n-gram's weight is the sum of its rows."""
+    columns = _token_columns(len(longer_counts) + 1)
+
+    def weighted(rows: DataFrame, tokens: list[str], nats: str) -> DataFrame:
+        padded = dict(zip_longest(columns, tokens, fillvalue="0L"))
+        return rows.select(*named(**padded, weight=f"bigint(rint({nats} / {double(_UNIT)}))"))
+
+    gain = "log1p(own / inherited)"
+    grams, parts = unigrams, [weighted(unigrams, columns[:1], gain)]
+    for order, counts in enumerate(map(_discounted, longer_counts), 2):
+        suffix, context = columns[: order - 1], columns[1:order]
+        sums = named(total="sum(n)", backoff="sum(discount) / sum(n)")
+        contexts = settled(counts.groupBy(*context).agg(*sums))
+        shorter = grams.selectExpr(*suffix, "own + inherited AS lower")
+        grams = derive(
+            counts.join(contexts.hint("merge"), context).join(shorter.hint("merge"), suffix),
+            own="(n - discount) / total",
+            inherited="backoff * lower",
+        )
+        parts.append(weighted(contexts, context, "ln(backoff)"))
+        parts.append(weighted(grams, columns[:order], gain))
+    return reduce(DataFrame.union, parts)
+
+
+def _deal_weights(batches: Batches, order: int, shards: int) -> Batches:
+    """Packed weights per shard."""
+
+    def dealt(parts: list[np.ndarray]) -> Batches:
+        pairs = np.concatenate(parts, axis=1)
+        parts.clear()
+        keys, weights = pairs[:, np.argsort(pairs[0])]
+        if by_shard := _places_of(_shard_of(keys, shards)):
+            payloads = [_pack(keys[places], weights[places]) for places in by_shard.values()]
+            yield pa.record_batch({"shard": [*by_shard], "payload": payloads})
 
-
-def _weights(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Rows of `key` and `weight` for all orders; a key's weight is the sum of its rows."""
-    by_order = [counts]
-    for order in range(vocabulary.order - 1, 0, -1):
-        # Below the highest order, an n-gram counts once for each token that precedes it.
-        suffixes = by_order[-1].groupBy(*named(key=f"key & {vocabulary.suffix_mask(order)}"))
-        by_order.append(settled(suffixes.agg(*named(n="count(*)"))))
-
-    parts, shorter = [], None
-    for lower_order, order_counts in enumerate(reversed(by_order)):
-        shares = _discounted(order_counts, vocabulary.token_bits)
-        contexts = shares.groupBy(F.col("context").alias("key"))
-        parts.append(contexts.agg(*named(nats="ln(first(backoff))")))
-        if shorter is None:
-            grams = derive(shares, lower=double(1 / len(vocabulary.predictable_tokens)))
-        else:
-            suffix = f"key & {vocabulary.suffix_mask(lower_order)}"
-            grams = derive(shares, suffix=suffix).join(shorter, "suffix")
-        parts.append(grams.selectExpr("key", "log1p(own / (backoff * lower)) AS nats"))
-        shorter = grams.selectExpr("key AS suffix", "own + backoff * lower AS lower")
-    return reduce(DataFrame.union, parts).selectExpr(
-        "key", f"bigint(rint(nats / {double(_UNIT)})) AS weight"
-    )
-
-
-def _deal_weights(batches: Batches, vocabulary: Vocabulary, shards: int) -> Batches:
-    """Packed weights per shard. Unigrams and the contexts that open a text go to shard -1."""
-    opening = np.cumsum(START << vocabulary.token_bits * np.arange(vocabulary.order - 1))
+    pending = []
     for batch in batches:
-        batch = batch.sort_by("key")
-        keys, weights = batch["key"].to_numpy(), batch["weight"].to_numpy()
-        common = (keys <= vocabulary.suffix_mask(1)) | np.isin(keys, opening)
-        rows = [(-1, _pack(keys[common], weights[common]))] if common.any() else []
-        keys, weights = keys[~common], weights[~common]
-        for shard, places in _places_of(_shard_of(keys, vocabulary, shards)).items():
-            rows.append((shard, _pack(keys[places], weights[places])))
-        yield pa.record_batch(list(map(list, zip(*rows, strict=True))), ["shard", "payload"])
+        grams = np.stack([batch[name].to_numpy() for name in _token_columns(order)])
+        # What the contexts at the start of a text cost is due once, and so is charged at its end.
+        keys = np.where(grams[0] == START, END, suffix_keys(grams)[-1])
+        pending.append(np.stack((keys, batch["weight"].to_numpy())))
+        if sum(part.shape[1] for part in pending) > _DEALT_AT_ONCE:
+            yield from dealt(pending)
+    if pending:
+        yield from dealt(pending)
+    release_memory()
 
 
 def _summed(payloads: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,43 +188,37 @@ def _merge_weights(parts: pa.Table) -> pa.Table:
     return pa.table({"shard": parts["shard"][:1], "payload": [_pack(*_summed(parts["payload"]))]})
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary) -> LanguageModel:
+def train(texts: DataFrame, order: int) -> LanguageModel:
     """Estimate the model from every n-gram of every `text`. Without any, it is uniform."""
-    if vocabulary.order < 2 or vocabulary.order * vocabulary.token_bits + _ROW_BITS > 63:
-        raise ValueError("The order must be at least 2, and its n-grams must fit into 51 bits")
-    per_task = texts.select("text").mapInArrow(
-        partial(_count, vocabulary=vocabulary), "key long, n long"
+    if order < 2:
+        raise ValueError("The order must be at least 2")
+    columns, by_order = _token_columns(order), []
+    counts = texts.select("text").mapInArrow(
+        partial(_ngram_rows, order=order), ", ".join(f"{name} long" for name in columns)
     )
-    counts = settled(per_task.groupBy("key").agg(*named(n="sum(n)")))
-    shards = max(1, -(-counts.count() // SHARD_NGRAMS))
+    for length in range(order, 0, -1):
+        # Below the highest order, an n-gram counts once for each token that precedes it.
+        counts = settled(counts.groupBy(*columns[:length]).agg(*named(n="count(*)")))
+        by_order.insert(0, counts)
+    unigrams, vocabulary_size, shape_weights = _unigrams(by_order[0])
+    shards = max(1, -(-by_order[-1].count() // SHARD_NGRAMS))
     schema = "shard long, payload binary"
     # Every shard starts with a neutral entry, so that none is missing and every search lands.
     neutral = texts.sparkSession.range(shards).select("id", F.lit(_pack([0], [0])))
     table = settled(
-        _weights(counts, vocabulary)
-        .mapInArrow(partial(_deal_weights, vocabulary=vocabulary, shards=shards), schema)
+        _weights(unigrams, by_order[1:])
+        .mapInArrow(partial(_deal_weights, order=order, shards=shards), schema)
         .union(neutral)
         .groupBy("shard")
         .applyInArrow(_merge_weights, schema)
     )
-
-    common = table.where("shard = -1").first()
-    uniform = np.rint([-np.log(len(vocabulary.predictable_tokens)) / _UNIT])
-    keys, weights = _unpack(common.payload) if common else (np.zeros(1, np.int64), uniform)
-    is_unigram = keys <= vocabulary.suffix_mask(1)
-    unigrams = np.zeros(1 << vocabulary.token_bits, np.int64)
-    unigrams[keys[is_unigram]] = weights[is_unigram]
-    # What the contexts at the start of a text cost is due once, and so is charged at its end.
-    unigrams[END] += unigrams[START] + weights[~is_unigram].sum()
-    # Key 0 is the empty context, which every word backs off from to the uniform distribution.
-    every_word = unigrams[0] + (int(uniform[0]) if common else 0)
-    return LanguageModel(vocabulary, table.where("shard >= 0"), shards, unigrams + every_word)
+    return LanguageModel(order, vocabulary_size, table, shards, shape_weights)
 
 
-def _shard_loads(batches: Batches, vocabulary: Vocabulary, shards: int) -> Batches:
+def _shard_loads(batches: Batches, order: int, shards: int) -> Batches:
     for batch in slices(batches, "text"):
-        _, keys = vocabulary.ngrams(batch["text"])
-        used, loads = np.unique(_shard_of(keys, vocabulary, shards), return_counts=True)
+        _, grams = ngrams(batch["text"], order)
+        used, loads = np.unique(_shard_of(suffix_keys(grams), shards), return_counts=True)
         yield pa.record_batch({"shard": used, "load": loads})
 
 
@@ -219,7 +226,7 @@ def _lanes(texts: DataFrame, model: LanguageModel) -> np.ndarray:
     """How many copies of each shard share its look-ups, so that a hot one spans several tasks."""
     one_in = max(1, texts.count() // _PILOT_DOCUMENTS)
     pilot = texts.where(f"pmod(xxhash64(doc_id), {one_in}) = 0").mapInArrow(
-        partial(_shard_loads, vocabulary=model.vocabulary, shards=model.shards),
+        partial(_shard_loads, order=model.order, shards=model.shards),
         "shard long, load long",
     )
     loads = np.ones(model.shards)
@@ -236,38 +243,36 @@ def _copies(batches: Batches, lanes: np.ndarray) -> Batches:
                 yield pa.record_batch({"lane": [lane], "payload": batch["payload"].slice(place, 1)})
 
 
-def _requests(batches: Batches, vocabulary: Vocabulary, lanes: np.ndarray) -> Batches:
-    """Per slice and lane, the n-grams to look up, each tagged with its document's row.
+def _requests(batches: Batches, order: int, lanes: np.ndarray) -> Batches:
+    """Per slice and lane, the n-grams of all orders to look up, their rows, and the rows' ids.
 
     The lane depends on the n-gram and the document alone, so a repeated task sends it the same way.
     """
     first_lane = offsets_of(lanes)
     for batch in slices(batches, "text"):
-        row, keys = vocabulary.ngrams(batch["text"])
-        doc_ids, tagged = batch["doc_id"].to_numpy(), np.sort(keys << _ROW_BITS | row)
-        shard = _shard_of(tagged >> _ROW_BITS, vocabulary, len(lanes))
-        turn = scramble(doc_ids.astype(np.uint64)).astype(np.uint32)[tagged & (SLICE_ROWS - 1)]
+        row, grams = ngrams(batch["text"], order)
+        doc_ids, keys = batch["doc_id"].to_numpy(), suffix_keys(grams).ravel()
+        by_key = np.argsort(keys)
+        keys, row = keys[by_key], np.tile(row, order)[by_key]
+        shard = _shard_of(keys, len(lanes))
+        turn = scramble(doc_ids.astype(np.uint64)).astype(np.uint32)[row]
         if parts := _places_of(first_lane[shard] + turn % lanes[shard]):
             id_gaps = np.diff(doc_ids, prepend=0)
-            payloads = [_pack(tagged[places], id_gaps) for places in parts.values()]
+            payloads = [_pack(keys[part], np.append(row[part], id_gaps)) for part in parts.values()]
             yield pa.record_batch({"lane": [*parts], "payload": payloads})
 
 
 def _open_shard(payload: bytes, model: LanguageModel) -> Callable[[bytes], pa.RecordBatch]:
     """The function that answers a request with one packed row of sums, one per document."""
     keys, weights = _unpack(payload)
-    vocabulary = model.vocabulary
 
     def look_up(request: bytes) -> pa.RecordBatch:
-        tagged, id_gaps = _unpack(request)
-        grams, row = tagged >> _ROW_BITS, tagged & (SLICE_ROWS - 1)
-        found = model.unigram_weights[grams & vocabulary.suffix_mask(1)]
-        for order in range(2, vocabulary.order + 1):
-            wanted = grams & vocabulary.suffix_mask(order)
-            place = np.searchsorted(keys, wanted, "right") - 1
-            found += weights[place] * (keys[place] == wanted)
-        n_tokens = np.bincount(row)
-        rows = np.flatnonzero(n_tokens)
+        wanted, values = _unpack(request)
+        row, id_gaps = np.split(values, [len(wanted)])
+        place = np.searchsorted(keys, wanted, "right") - 1
+        found = model.shape_weights[wanted & SHAPE_MASK] + weights[place] * (keys[place] == wanted)
+        n_tokens = np.bincount(row, wanted & 1).astype(np.int64)
+        rows = np.flatnonzero(np.bincount(row))
         doc_ids, sums = np.cumsum(id_gaps)[rows], np.bincount(row, found).astype(np.int64)[rows]
         answer = {"tokens": [_pack(doc_ids, n_tokens[rows])], "weights": [_pack(doc_ids, sums)]}
         return pa.record_batch({"first_id": id_gaps[:1], **answer})
@@ -290,7 +295,7 @@ def perplexities(texts: DataFrame, model: LanguageModel) -> DataFrame:
     lanes, in_lanes = _lanes(texts, model), "lane long, payload binary"
     answers = probe_shards(
         model.table.mapInArrow(partial(_copies, lanes=lanes), in_lanes),
-        texts.mapInArrow(partial(_requests, vocabulary=model.vocabulary, lanes=lanes), in_lanes),
+        texts.mapInArrow(partial(_requests, order=model.order, lanes=lanes), in_lanes),
         ["lane"],
         partial(_open_shard, model=model._replace(table=None)),
         "first_id long, tokens binary, weights binary",

@@ -9,7 +9,6 @@ from tickertone.functions.sql import derive, double, named
 from tickertone.llm import kneser_ney
 from tickertone.llm.joins import only_ids, without_ids
 from tickertone.llm.lineage import settled
-from tickertone.llm.vocabulary import Vocabulary, frequent_words
 from tickertone.operators.skew import look_up
 
 # One in ten trusted texts is kept from the model to set the thresholds; copies go together.
@@ -19,8 +18,8 @@ _HELD_OUT = "pmod(xxhash64(text), 10) = 0"
 class QualitySettings(NamedTuple):
     """The model and its thresholds.
 
-    Words and n-grams are counted in all the text that the model learns from. A word is a token of
-    its own if it occurs `min_word_count` times, and at least once in `word_rarity` words.
+    Words and n-grams are counted in all the text that the model learns from. Every word is a token
+    of its own, however rare.
 
     A language accepts perplexities up to `tolerance` times its `quantile` of held-out trusted text.
     The mean of few words says little, so a document's limit is higher by the factor
@@ -28,8 +27,6 @@ class QualitySettings(NamedTuple):
     """
 
     order: int = 3
-    min_word_count: int = 3
-    word_rarity: int = 50_000
     quantile: float = 0.9
     tolerance: float = 2.0
     noise: float = 6.0
@@ -44,11 +41,6 @@ def _thresholds(scores: DataFrame, quantile: float) -> DataFrame:
     return settled(scores.groupBy("language").agg(own_or_overall.alias("usual")))
 
 
-def _model_of(texts: DataFrame, settings: QualitySettings) -> kneser_ney.LanguageModel:
-    words = frequent_words(texts, settings.min_word_count, settings.word_rarity)
-    return kneser_ney.train(texts, Vocabulary(words, settings.order))
-
-
 def score_quality(
     docs: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> DataFrame:
@@ -65,7 +57,7 @@ def score_quality(
     """
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "lang").where("doc_id IS NOT NULL")
     trusted = settled(trusted.selectExpr("doc_id", "true AS trusted").distinct())
-    model = _model_of(only_ids(docs.where(f"NOT {_HELD_OUT}"), trusted), settings)
+    model = kneser_ney.train(only_ids(docs.where(f"NOT {_HELD_OUT}"), trusted), settings.order)
 
     # An aggregate of strings sorts its input, so the texts are left behind first.
     described = (

@@ -1,32 +1,28 @@
-"""The closed vocabulary of the n-gram model, and texts as n-grams packed into integers.
+"""The open vocabulary of the n-gram model: words and n-grams as 64-bit keys.
 
-Frequent words, with their case and punctuation, are tokens of their own. Any other word is
-represented by its shape: its case, its kind of characters and its trailing punctuation.
+Every word, with its case and punctuation, is a token of its own, so no list of words is needed. A
+token is the word's hash, with a lowest byte that tells its shape: its case, its kind of characters
+and its trailing punctuation. That byte is odd, and the keys of longer n-grams are even.
 """
 
 import string
-from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickertone.llm.batches import slices, split_words
-from tickertone.llm.lineage import settled
+from tickertone.llm.batches import hash_rows, scramble, split_words
 
-# Tokens start at 1, so n-grams of different orders never have the same key.
 START = 1
 # A word that repeats both words before it. The model never learns this token, or stuck text
 # would be the most predictable of all.
-STUCK = 2
-END = 3
-_FIRST_SHAPE = 4
+STUCK = 3
+END = 5
+_FIRST_SHAPE = 7
 _CASES, _KINDS, _ENDINGS = 4, 4, 5
-_FIRST_WORD = _FIRST_SHAPE + _CASES * _KINDS * _ENDINGS
-_LONGEST_WORD = 64
+SHAPE_MASK = 255
+# The shapes of all tokens that can follow another.
+SHAPES = range(STUCK, _FIRST_SHAPE + 2 * _CASES * _KINDS * _ENDINGS, 2)
 
 
 def _first_true(*conditions: pa.Array) -> np.ndarray:
@@ -43,66 +39,33 @@ def _shapes(words: pa.Array) -> np.ndarray:
     ending = _first_true(
         pc.equal(marks, 0), pc.greater(marks, 1), pc.ends_with(words, "."), pc.ends_with(words, ",")
     )
-    return _FIRST_SHAPE + (case * _KINDS + kind) * _ENDINGS + ending
+    return _FIRST_SHAPE + 2 * ((case * _KINDS + kind) * _ENDINGS + ending)
 
 
-class Vocabulary(NamedTuple):
-    """The frequent `words`, for n-grams of the given `order`."""
+def ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, and the `END` after a text's last, its row and its n-gram.
 
-    words: list[str]
-    order: int
-
-    @property
-    def token_bits(self) -> int:
-        """The bits that one token takes in a key."""
-        return (_FIRST_WORD + len(self.words) - 1).bit_length()
-
-    @property
-    def predictable_tokens(self) -> range:
-        """All tokens that can follow another."""
-        return range(STUCK, _FIRST_WORD + len(self.words))
-
-    def suffix_mask(self, tokens: int) -> int:
-        """The mask that leaves the last `tokens` of a key."""
-        return (1 << tokens * self.token_bits) - 1
-
-    def ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, and the `END` after a text's last, the row and key of its n-gram."""
-        words, offsets = split_words(texts)
-        rank = pc.index_in(words.dictionary, value_set=pa.array(self.words, words.dictionary.type))
-        rank, word = rank.fill_null(-1).to_numpy(), words.indices.to_numpy()
-        tokens = np.where(rank < 0, _shapes(words.dictionary), _FIRST_WORD + rank)[word]
-        row = np.repeat(np.arange(len(texts)), np.diff(offsets))
-        thrice = (word[2:] == word[1:-1]) & (word[2:] == word[:-2]) & (row[2:] == row[:-2])
-        tokens[2:][thrice] = STUCK
-        ends = offsets[1:][np.diff(offsets) > 0]
-        tokens, row = np.insert(tokens, ends, END), np.insert(row, ends, row[ends - 1])
-        keys = tokens.copy()
-        for back in range(1, self.order):
-            earlier = np.full(len(tokens), START)
-            earlier[back:] = np.where(row[back:] == row[:-back], tokens[:-back], START)
-            keys |= earlier << back * self.token_bits
-        return row, keys
-
-
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word occurs in a slice. The empty word stands for all words together."""
-    for batch in slices(batches, "text"):
-        words, _ = split_words(batch["text"])
-        counts = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
-        short = pc.less_equal(pc.utf8_length(words.dictionary), _LONGEST_WORD)
-        yield pa.record_batch({"word": words.dictionary, "n": counts}).filter(short)
-        yield pa.record_batch({"word": pa.array([""], words.dictionary.type), "n": [len(words)]})
-
-
-def frequent_words(texts: DataFrame, min_count: int, one_in: int) -> list[str]:
-    """The words that occur `min_count` times in all texts, and at least once in `one_in` words.
-
-    No more than `one_in` words can be that frequent, which bounds what is collected.
+    An n-gram is a column of tokens: the word's own first, then those before it, going back.
     """
-    per_slice = texts.select("text").mapInArrow(_word_counts, "word string, n long")
-    counts = per_slice.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    leading = dict(settled(counts.orderBy(F.desc("n"), "word").limit(one_in + 1)).collect())
-    total = leading.pop("", 0)
-    frequent = [word for word, count in leading.items() if count * one_in >= total]
-    return sorted(frequent, key=lambda word: (-leading[word], word))
+    words, offsets = split_words(texts)
+    hashes, word = hash_rows(words.dictionary).view(np.int64), words.indices.to_numpy()
+    tokens = (hashes & ~SHAPE_MASK | _shapes(words.dictionary))[word]
+    row = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    thrice = (word[2:] == word[1:-1]) & (word[2:] == word[:-2]) & (row[2:] == row[:-2])
+    tokens[2:][thrice] = STUCK
+    ends = offsets[1:][np.diff(offsets) > 0]
+    tokens, row = np.insert(tokens, ends, END), np.insert(row, ends, row[ends - 1])
+    grams = np.full((order, len(tokens)), START, np.int64)
+    grams[0] = tokens
+    for back in range(1, order):
+        grams[back, back:] = np.where(row[back:] == row[:-back], tokens[:-back], START)
+    return row, grams
+
+
+def suffix_keys(grams: np.ndarray) -> np.ndarray:
+    """The keys of each n-gram's last token, its last two, and so on. A token 0 is padding."""
+    keys = grams.astype(np.uint64)
+    for back in range(1, len(keys)):
+        longer = scramble(scramble(keys[back - 1]) + keys[back]) << 1
+        keys[back] = np.where(keys[back] == 0, keys[back - 1], longer)
+    return keys.view(np.int64)
