@@ -1,7 +1,11 @@
+import random
+import string
+
 import numpy as np
+import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
-from tickertone.llm import jobs
+from tickertone.llm import jobs, word_windows
 from tickertone.llm.batches import offsets_of
 from tickertone.llm.chunking import GEAR, LONGEST_CHUNK, chunk_edges, gear_hashes
 from tickertone.llm.substrings import remove_repeated_passages
@@ -58,6 +62,27 @@ def test_a_passage_in_most_documents_stays_once(spark):
     assert [found[doc_id].text for doc_id in range(600)] == expected
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_partial_copy_between_two_full_ones_hides_nothing(spark, monkeypatch, partitions):
+    monkeypatch.setattr(word_windows, "SHARD_BYTES", 10_000)
+    texts = []
+    for seed in range(40):
+        footer = prose(45, seed)
+        passage = f"a b c d {seed}: {footer} :{seed} w x y z"
+        texts += [f"first {passage} one", f"between {footer} them", f"second {passage} two"]
+    found = by_id(remove_repeated_passages(documents(spark, texts).repartition(partitions)))
+    assert [found[doc_id].removed_words for doc_id in range(120)] == [0, 0, 55] * 40
+    assert {found[doc_id].text for doc_id in range(2, 120, 3)} == {"second  two"}
+
+
+def test_a_passage_too_short_for_a_whole_chunk_is_cut(spark):
+    draw = random.Random(0)
+    passages = [" ".join(draw.choices(string.ascii_letters, k=50)) for _ in range(40)]
+    texts = [f"start{i} {passage} {i}end" for i, passage in enumerate(passages * 2)]
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert [found[doc_id].removed_words for doc_id in range(80)] == [0] * 40 + [50] * 40
+
+
 def test_a_stuck_word_is_cut_down_to_its_first_chunk(spark):
     words = ["a", "né", "stuck", "incomprehensibilities"]
     found = by_id(remove_repeated_passages(documents(spark, [f"{word} " * 80 for word in words])))

@@ -19,7 +19,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from tickertone.functions.sql import derive, double, named
 from tickertone.llm.batches import offsets_of, release_memory, run_starts, scramble, slices
 from tickertone.llm.joins import probe_shards
 from tickertone.llm.lineage import settled
+from tickertone.llm.payloads import pack, shard_of, unpack
 from tickertone.llm.vocabulary import END, SHAPE_MASK, SHAPES, START, STUCK, ngrams, suffix_keys
 from tickertone.session import task_count
 
@@ -51,23 +51,6 @@ class LanguageModel(NamedTuple):
     shape_weights: np.ndarray
 
 
-def _pack(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """The gaps between `keys`, small if they are sorted, and `values`, compressed by byte plane."""
-    numbers = np.concatenate(([len(keys)], np.diff(keys, prepend=0), values)).astype("<i8")
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(payload: bytes) -> tuple[np.ndarray, np.ndarray]:
-    planes = np.frombuffer(zstandard.decompress(payload), np.uint8).reshape(8, -1)
-    numbers = planes.T.copy().view("<i8").ravel()
-    return np.cumsum(numbers[1 : numbers[0] + 1]), numbers[numbers[0] + 1 :]
-
-
-def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """A shard is a range of keys, which keeps the gaps between them small."""
-    return ((keys >> 32) + (1 << 31)) * shards >> 32
-
-
 def _places_of(numbers: np.ndarray) -> dict[int, np.ndarray]:
     """Where each of the small numbers occurs, in rising order."""
     order = np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
@@ -158,8 +141,8 @@ def _deal_weights(batches: Batches, order: int, shards: int) -> Batches:
         pairs = np.concatenate(parts, axis=1)
         parts.clear()
         keys, weights = pairs[:, np.argsort(pairs[0])]
-        if by_shard := _places_of(_shard_of(keys, shards)):
-            payloads = [_pack(keys[places], weights[places]) for places in by_shard.values()]
+        if by_shard := _places_of(shard_of(keys, shards)):
+            payloads = [pack(keys[places], weights[places]) for places in by_shard.values()]
             yield pa.record_batch({"shard": [*by_shard], "payload": payloads})
 
     pending = []
@@ -177,7 +160,7 @@ def _deal_weights(batches: Batches, order: int, shards: int) -> Batches:
 
 def _summed(payloads: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of several packed payloads, and the sum of each one's values."""
-    unpacked = map(_unpack, payloads.to_pylist())
+    unpacked = map(unpack, payloads.to_pylist())
     keys, values = map(np.concatenate, zip(*unpacked, strict=True))
     order = np.argsort(keys)
     starts = run_starts(keys[order])
@@ -185,7 +168,7 @@ def _summed(payloads: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _merge_weights(parts: pa.Table) -> pa.Table:
-    return pa.table({"shard": parts["shard"][:1], "payload": [_pack(*_summed(parts["payload"]))]})
+    return pa.table({"shard": parts["shard"][:1], "payload": [pack(*_summed(parts["payload"]))]})
 
 
 def train(texts: DataFrame, order: int) -> LanguageModel:
@@ -204,7 +187,7 @@ def train(texts: DataFrame, order: int) -> LanguageModel:
     shards = max(1, -(-by_order[-1].count() // SHARD_NGRAMS))
     schema = "shard long, payload binary"
     # Every shard starts with a neutral entry, so that none is missing and every search lands.
-    neutral = texts.sparkSession.range(shards).select("id", F.lit(_pack([0], [0])))
+    neutral = texts.sparkSession.range(shards).select("id", F.lit(pack([0], [0])))
     table = settled(
         _weights(unigrams, by_order[1:])
         .mapInArrow(partial(_deal_weights, order=order, shards=shards), schema)
@@ -218,7 +201,7 @@ def train(texts: DataFrame, order: int) -> LanguageModel:
 def _shard_loads(batches: Batches, order: int, shards: int) -> Batches:
     for batch in slices(batches, "text"):
         _, grams = ngrams(batch["text"], order)
-        used, loads = np.unique(_shard_of(suffix_keys(grams), shards), return_counts=True)
+        used, loads = np.unique(shard_of(suffix_keys(grams), shards), return_counts=True)
         yield pa.record_batch({"shard": used, "load": loads})
 
 
@@ -254,27 +237,27 @@ def _requests(batches: Batches, order: int, lanes: np.ndarray) -> Batches:
         doc_ids, keys = batch["doc_id"].to_numpy(), suffix_keys(grams).ravel()
         by_key = np.argsort(keys)
         keys, row = keys[by_key], np.tile(row, order)[by_key]
-        shard = _shard_of(keys, len(lanes))
+        shard = shard_of(keys, len(lanes))
         turn = scramble(doc_ids.astype(np.uint64)).astype(np.uint32)[row]
         if parts := _places_of(first_lane[shard] + turn % lanes[shard]):
             id_gaps = np.diff(doc_ids, prepend=0)
-            payloads = [_pack(keys[part], np.append(row[part], id_gaps)) for part in parts.values()]
+            payloads = [pack(keys[part], np.append(row[part], id_gaps)) for part in parts.values()]
             yield pa.record_batch({"lane": [*parts], "payload": payloads})
 
 
 def _open_shard(payload: bytes, model: LanguageModel) -> Callable[[bytes], pa.RecordBatch]:
     """The function that answers a request with one packed row of sums, one per document."""
-    keys, weights = _unpack(payload)
+    keys, weights = unpack(payload)
 
     def look_up(request: bytes) -> pa.RecordBatch:
-        wanted, values = _unpack(request)
+        wanted, values = unpack(request)
         row, id_gaps = np.split(values, [len(wanted)])
         place = np.searchsorted(keys, wanted, "right") - 1
         found = model.shape_weights[wanted & SHAPE_MASK] + weights[place] * (keys[place] == wanted)
         n_tokens = np.bincount(row, wanted & 1).astype(np.int64)
         rows = np.flatnonzero(np.bincount(row))
         doc_ids, sums = np.cumsum(id_gaps)[rows], np.bincount(row, found).astype(np.int64)[rows]
-        answer = {"tokens": [_pack(doc_ids, n_tokens[rows])], "weights": [_pack(doc_ids, sums)]}
+        answer = {"tokens": [pack(doc_ids, n_tokens[rows])], "weights": [pack(doc_ids, sums)]}
         return pa.record_batch({"first_id": id_gaps[:1], **answer})
 
     return look_up

@@ -3,12 +3,13 @@
 1. Texts are cut into chunks, and each chunk whose digest occurred before is paired with a
    preceding occurrence. Pairing with a neighbour rather than with the very first means that a
    passage in a third of the corpus makes no document a hot spot.
-2. The earlier document supplies the bytes of those chunks and a margin around them.
-3. The later document compares them with its own, which confirms the digests and extends each
+2. That neighbour may hold only part of a passage, and a passage of short words may hold no whole
+   chunk. So every window of the least length to cut is paired with a preceding occurrence as well.
+3. The earlier document supplies the bytes of those chunks and windows, and a margin around them.
+4. The later document compares them with its own, which confirms the digests and extends each
    match to its exact ends, and cuts every repeated stretch that is long enough.
 
-Nothing is cut that did not occur earlier. Where the neighbour holds only part of a passage, a few
-words at the passage's edge can escape.
+Nothing is cut that did not occur earlier.
 """
 
 from collections.abc import Iterator
@@ -22,10 +23,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tickertone.functions.sql import named
 from tickertone.llm.batches import from_binary, hash_rows, run_starts, scramble, slices, to_binary
 from tickertone.llm.chunking import LONGEST_CHUNK, RADIUS, WINDOW, chunk_edges
+from tickertone.llm.lineage import settled
+from tickertone.llm.word_windows import repeated_windows, true_runs, word_ranges
 
 _MARGIN = LONGEST_CHUNK + WINDOW + RADIUS
 _EXCERPT_BYTES = 4096
-_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _CHUNKS = "digest long, doc_id long, start int, size int, source_id long, source_start int"
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _CUT = pa.struct([("text", pa.string()), ("spans", pa.list_(_SPAN)), ("words", pa.int64())])
@@ -77,17 +79,23 @@ def repeated_chunks(texts: DataFrame) -> DataFrame:
     )
 
 
-def _earlier_excerpts(rows: DataFrame) -> DataFrame:
+def _earlier_excerpts(rows: DataFrame, min_words: int) -> DataFrame:
     """Per document, bytes of earlier texts, each with the place `at` which it should recur."""
     aligned = named(shift="start - source_start", part=f"start div {_EXCERPT_BYTES}")
     reach = named(
         low=f"greatest(min(source_start) - {_MARGIN}, 0)",
         high=f"max(source_start + size) + {_MARGIN}",
     )
+    texts = rows.select("doc_id", "row.text").dropna()
+    # Settling frees the disk that each kind of digest took before the next step needs it.
+    of_windows, of_chunks = (
+        settled(pairs.groupBy("source_id", "doc_id", *aligned).agg(*reach))
+        for pairs in (repeated_windows(texts, min_words), repeated_chunks(texts))
+    )
     requests = (
-        repeated_chunks(rows.select("doc_id", "row.text").dropna())
-        .groupBy("source_id", "doc_id", *aligned)
-        .agg(*reach)
+        of_windows.union(of_chunks)
+        .groupBy("source_id", "doc_id", "shift", "part")
+        .agg(*named(low="int(min(low))", high="int(max(high))"))
         .groupBy("source_id")
         .agg(*named(requests="collect_list(struct(doc_id, shift, low, high))"))
     )
@@ -105,11 +113,6 @@ def _earlier_excerpts(rows: DataFrame) -> DataFrame:
     )
 
 
-def _true_runs(mask: np.ndarray) -> np.ndarray:
-    """A row of start and end for each run of true values."""
-    return np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
-
-
 def _cut(text: bytes, excerpts: list[dict], min_words: int) -> dict | None:
     """The text without its repeated stretches of `min_words` whole words; None if it has none."""
     data, repeated = np.frombuffer(text, np.uint8), np.zeros(len(text), bool)
@@ -117,11 +120,11 @@ def _cut(text: bytes, excerpts: list[dict], min_words: int) -> dict | None:
         at = max(excerpt["at"], 0)
         earlier = np.frombuffer(excerpt["bytes"], np.uint8)[at - excerpt["at"] :]
         here = data[at : at + len(earlier)]
-        runs = at + _true_runs(here == earlier[: len(here)])
+        runs = at + true_runs(here == earlier[: len(here)])
         for start, end in runs[runs[:, 1] - runs[:, 0] > RADIUS]:
             repeated[start:end] = True
 
-    words, stretches = _true_runs(~_IS_SPACE[data]), _true_runs(repeated)
+    words, stretches = word_ranges(data), true_runs(repeated)
     firsts = np.searchsorted(words[:, 0], stretches[:, 0])
     counts = np.searchsorted(words[:, 1], stretches[:, 1], "right") - firsts
     firsts, counts = firsts[counts >= min_words], counts[counts >= min_words]
@@ -164,7 +167,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         .withField("removed_words", F.coalesce("cut.words", F.lit(0)))
     )
     return (
-        rows.join(_earlier_excerpts(rows).hint("merge"), "doc_id", "left")
+        rows.join(_earlier_excerpts(rows, min_words).hint("merge"), "doc_id", "left")
         .select("row", cut_all(affected_text, "excerpts").alias("cut"))
         .select(F.inline(F.array(cleaned)))
     )
