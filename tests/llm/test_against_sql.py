@@ -7,6 +7,8 @@ from tickertone.llm import jobs, jobs_sql
 JOBS_AND_SQL = [
     (jobs.group_near_duplicates, jobs_sql.NEAR_DUPLICATE_GROUPS),
     (jobs.top_embedding_products, jobs_sql.TOP_INNER_PRODUCTS),
+    (jobs.mine_collocations, jobs_sql.COLLOCATIONS),
+    (jobs.join_similar_documents, jobs_sql.SIMILAR_DOCUMENT_GROUPS),
 ]
 
 

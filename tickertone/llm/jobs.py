@@ -1,17 +1,20 @@
 """The corpus operators as jobs over a data folder, with their production settings.
 
-The folder holds `documents`, `labels`, `embeddings` and `pages` as `NAME.parquet`.
+The folder holds `documents`, `labels`, `embeddings`, `pages` and `conversations` as `NAME.parquet`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.llm import (
+    collocations,
     forest,
     inner_products,
+    jaccard_join,
     licenses,
     minhash,
     packing,
+    prefix_trie,
     quality,
     sentence_pieces,
     substrings,
@@ -33,6 +36,9 @@ __all__ = [
     "pack_documents",
     "top_embedding_products",
     "judge_page_urls",
+    "conversation_prefixes",
+    "mine_collocations",
+    "join_similar_documents",
 ]
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -40,6 +46,7 @@ STORE_TOKENIZER, STORE_END_ID = "byte_bpe_50k.json", 0
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
 SEQUENCE_TOKENS = 4096
 NEAR_COPY_PERCENT = 85
+JOIN_PERCENT, JOIN_SHINGLE_WORDS = 90, 3
 SEARCH_QUERIES = "vec_id % 100 = 0"
 URL_RULES = (
     urls.UrlRule("allow", "org", "/"),
@@ -155,3 +162,20 @@ def judge_page_urls(
     if labelled is None:
         labelled = urls.apply_url_rules(pages, URL_RULES)
     return urls.filter_urls(pages, urls.train_url_model(labelled), URL_RULES).drop("url")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct beginning of a conversation, with its last turn and what sharing it saves."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return prefix_trie.with_texts(prefix_trie.build_trie(turns).nodes, turns)
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 most tightly bound phrases of two or three words."""
+    return collocations.mine_collocations(read_corpus_table(spark, data_dir, "documents"))
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under an exact join of three-word shingles at a similarity of 90%."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return jaccard_join.jaccard_join(docs, JOIN_PERCENT, JOIN_SHINGLE_WORDS).groups

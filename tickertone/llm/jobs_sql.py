@@ -1,20 +1,21 @@
 """The exact corpus jobs once more, by brute force in DuckDB SQL."""
 
-NEAR_DUPLICATE_GROUPS = r"""
+_LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
+def _linked_groups(words: int, percent: int, further_column: str) -> str:
+    later_words = ", ".join(f"lead(word, {step}) OVER text" for step in range(1, words))
+    return rf"""
 WITH RECURSIVE worded AS (
-    SELECT doc_id, regexp_extract_all(
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-        '[^\x20\x09-\x0D]+') AS words
-    FROM documents
+    SELECT doc_id, regexp_extract_all({_LOWER}, '[^\x20\x09-\x0D]+') AS words FROM documents
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n
     FROM worded
 ), shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text,
-        lead(word, 3) OVER text, lead(word, 4) OVER text) AS shingle
+    SELECT DISTINCT doc_id, concat_ws(' ', word, {later_words}) AS shingle
     FROM placed
     WINDOW text AS (PARTITION BY doc_id ORDER BY place)
-    QUALIFY place <= greatest(n - 4, 1)
+    QUALIFY place <= greatest(n - {words - 1}, 1)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles
     FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -22,17 +23,23 @@ WITH RECURSIVE worded AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ), links AS (
-    SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
-    WHERE 100 * common >= 85 * (a.n_shingles + b.n_shingles - common)
+    SELECT one, other, 2 * common = a.n_shingles + b.n_shingles AS equal
+    FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * common >= {percent} * (a.n_shingles + b.n_shingles - common)
 ), reach(doc_id, reached) AS (
     SELECT doc_id, doc_id FROM worded
     UNION
     SELECT doc_id, other FROM reach JOIN links ON one = reached
 )
-SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+SELECT doc_id, n_shingles, min(reached) AS component_id, {further_column}
 FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 """
 
+
+NEAR_DUPLICATE_GROUPS = _linked_groups(5, 85, "doc_id = min(reached) AS kept")
+_FIRST_COPY = "coalesce((SELECT min(other) FROM links WHERE one = doc_id AND equal), doc_id)"
+SIMILAR_DOCUMENT_GROUPS = _linked_groups(3, 90, f"{_FIRST_COPY} AS copy_of")
+
 TOP_INNER_PRODUCTS = """
 WITH quantised AS (
     SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS v
@@ -47,3 +54,36 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
     vec_id, score
 FROM scored QUALIFY rank <= 10
 """
+
+COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+              unnest(regexp_split_to_array({_LOWER}, '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)
+), counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) words
+          FROM pieces, range(1, 4) sizes(size))
+    GROUP BY ALL
+), candidates AS (
+    FROM counts WHERE len(words) > 1 AND f >= 10
+), cuts AS (
+    SELECT c.lang, c.words, c.f AS a, one.f AS l, other.f AS r, k,
+        (1000000::HUGEINT * c.f * c.f // (one.f::HUGEINT * other.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+    JOIN counts one ON one.lang = c.lang AND one.words = c.words[:k]
+    JOIN counts other ON other.lang = c.lang AND other.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+), inside AS (
+    SELECT lang, unnest([words[:2], words[2:]]) AS words, f FROM candidates WHERE len(words) = 3
+), standing AS (
+    SELECT *, array_to_string(words, ' ') AS phrase FROM cuts
+    ANTI JOIN inside ON inside.lang = cuts.lang AND inside.words = cuts.words AND 100 * f >= 50 * a
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score, k
+FROM standing
+JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
