@@ -5,8 +5,8 @@ blocks. By the pigeonhole principle they agree in one of any `slack + 1` blocks.
 blocks in the same order, here the rarest first, they agree in one that both have taken.
 
 1. Equal sets collapse to their smallest id.
-2. A set with more than `slack` blocks of its own has no link. That rules out most of a corpus, along
-   with documents that only share boilerplate.
+2. A set with more than `slack` blocks of its own has no link. That rules out most of a corpus,
+   along with documents that only share boilerplate.
 3. The others join the buckets of their rarest blocks. Each is verified against its `hub`, the most
    typical set in any of its buckets, which joins a crowd of near copies in linear time.
 4. In a bucket that still holds several groups, the sets outside the largest meet all the others.

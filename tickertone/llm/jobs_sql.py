@@ -63,7 +63,8 @@ WITH pieces AS (
           FROM documents)
 ), counts AS (
     SELECT lang, words, count(*) AS f
-    FROM (SELECT lang, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) words
+    FROM (SELECT lang,
+              unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
           FROM pieces, range(1, 4) sizes(size))
     GROUP BY ALL
 ), candidates AS (

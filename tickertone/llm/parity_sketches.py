@@ -16,8 +16,8 @@ import numpy as np
 
 from tickertone.llm.batches import enumerate_rows, offsets_of, scramble
 
-# One block more than two linked sets can differ in would do. With twice as many, a set can pass over
-# the half that it shares most widely, such as those that hold only boilerplate.
+# One block more than two linked sets can differ in would do. With twice as many, a set can pass
+# over the half that it shares most widely, such as those that hold only boilerplate.
 _SPARE_FACTOR = 2
 
 
