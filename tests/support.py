@@ -2,7 +2,10 @@
 
 import datetime as dt
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import numpy as np
@@ -139,3 +142,28 @@ def assert_same_rows(
         _assert_same_values(
             name, got[name].combine_chunks(), wanted[name].combine_chunks(), tolerance
         )
+
+
+def files_of(rows: DataFrame) -> list[Path]:
+    """The files that a plan reads."""
+    return [Path(unquote(urlparse(file).path)) for file in rows.inputFiles()]
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def executed_plans(spark) -> Iterator[list[str]]:
+    """A list that, after the block, holds the final plan of every query and write that it ran."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    spark.range(1).collect()
+    before = newest()
+    yield plans
+    runs = (store.execution(number) for number in range(before + 1, newest() + 1))
+    plans.extend(run.get().physicalPlanDescription() for run in runs if run.isDefined())

@@ -10,6 +10,8 @@ from tickertone.plans import (
     comparison_sql,
     datasets,
     datasets_sql,
+    from_files,
+    from_files_sql,
     landing,
     landing_sql,
     merged,
@@ -107,6 +109,10 @@ JOBS_AND_SQL = [
     (streams.stream_prediction_metrics, streams_sql.MONTHLY_PREDICTION_METRICS),
     (appraisal.backtest_predictions, appraisal_sql.BACKTEST),
     (appraisal.feature_importance, appraisal_sql.BLANKING_EFFECTS),
+    (appraisal.feature_drift, appraisal_sql.FEATURE_DRIFT),
+    (appraisal.tune_decision_thresholds, appraisal_sql.TUNED_THRESHOLDS),
+    (news.align_news_to_sessions, news_sql.SESSION_NEWS),
+    (from_files.hand_over_study_files, from_files_sql.HANDED_OVER_FILES),
 ]
 
 

@@ -4,7 +4,17 @@ import math
 
 import pytest
 
-from tests.support import assert_same_rows, column, day, listed, random_bars, records, write_inputs
+from tests.support import (
+    assert_same_rows,
+    column,
+    day,
+    frame,
+    listed,
+    random_bars,
+    records,
+    write_inputs,
+)
+from tickertone.operators import drift, samples
 from tickertone.operators.cleaning import Period
 from tickertone.plans import appraisal, datasets, prices, runs
 
@@ -84,3 +94,33 @@ def test_a_year_is_scored_by_models_that_know_only_the_years_before(spark, tmp_p
     assert_same_rows(same_days.drop("target"), before.drop("target"))
     skipped = spark.read.csv(f"{late}/out/years_without_model", header=True)
     assert skipped.collect() == [("2023",)]
+
+
+def test_drift_compares_the_test_days_with_all_earlier_ones(spark):
+    # Rows 1 to 4 come before the first test sample. The second feature never changes.
+    values = [[value, 0.0] for value in (1.0, 2.0, 2.0, 3.0, 0.5, 3.0000001, 4.0, 4.5)]
+    rows = frame(spark, symbol=["A"] * 8, date=list(map(day, range(8))), features=values)
+    found = drift.feature_drift(samples.mark_splits(rows, samples.Sampling(1, 0.5)))
+    assert sorted(found.collect()) == [("A", 1, 4, 4, 1, 0.75, 0.5), ("A", 2, 4, 4, 0, 0, 0)]
+
+
+def test_cut_offs_are_tuned_on_earlier_days_only(spark, tmp_path):
+    last_day = [(4, 0, 0.6), (4, 1, 0.6), (4, 1, 1)]
+    logs = {
+        1: [(0, 0, 0.6), (1, 1, 0.7), (2, 0, 0.8), (3, 1, 0.9), *last_day],
+        2: [(0, 0, 0.2), (0, 1, 0.8), (1, 1, 0.3), (2, None, 0.3), (3, 1, -1)],
+        3: [(0, 1, 0.1), (1, 0, 0.0), (1, 1, 0.2)],
+        4: [(0, 1, 0.5)],
+    }
+    logged = [
+        dict(experiment_id=run, symbol=str(n), variant="a", date=day(on), target=target, prob=prob)
+        for run, rows in logs.items()
+        for n, (on, target, prob) in enumerate(rows)
+    ]
+    data_dir = write_inputs(tmp_path, predictions=logged + logged[:3])
+    assert sorted(appraisal.tune_decision_thresholds(spark, data_dir).collect()) == [
+        (1, "a", 4, 3, 0.6, 0.75, 2 / 3, 2 / 3, 0.75),
+        (2, "a", 2, 1, 0.5, 1, 0, 0, None),
+        (3, "a", 1, 2, 0, 1, 1, 0.5, 1),
+        (4, "a", 0, 1, 0.5, None, 0, 0, None),
+    ]

@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -79,16 +80,17 @@ def test_a_stopped_refresh_is_repeated_and_touches_only_changed_symbols(spark, t
         download("EMPTIED", 1, f"{day(15)},junk"),
     ]
     data_dir, output = write_inputs(tmp_path / "in", bars=bars, bar_files=files), tmp_path / "out"
+    refresh_folders = partial(refresh.refresh_price_features, spark, data_dir, output, True)
     with stopped_before_writing("bar_store"):
-        refresh.refresh_price_features(spark, data_dir, output)
+        refresh_folders()
     untouched = list(output.glob("price_features/symbol=SAME/*.parquet"))
     with stopped_before_writing("price_features/_refreshed"):
-        refresh.refresh_price_features(spark, data_dir, output)
+        refresh_folders()
 
     expected = duckdb_over(data_dir).sql(refresh_sql.REFRESHED_PRICE_FEATURES).to_arrow_table()
     assert set(expected["symbol"].to_pylist()) == {"SAME", "FIXED"}
     for _ in range(2):
-        assert_same_rows(refresh.refresh_price_features(spark, data_dir, output), expected)
+        assert_same_rows(refresh_folders(), expected)
     assert untouched and all(file.exists() for file in untouched)
     plain = spark.read.parquet(str(output / "price_features"))
     assert plain.dropna().count() == plain.count() == expected.num_rows

@@ -18,9 +18,11 @@ from tests.support import (
     at,
     column,
     duckdb_over,
+    files_of,
     frame,
     input_frame,
     listed,
+    physical_plan,
     random_bars,
     records,
     write_inputs,
@@ -225,3 +227,33 @@ def test_files_of_unlisted_symbols_are_not_opened(spark, tmp_path):
     data_dir = write_inputs(tmp_path / "in", universe=listed("A"))
     report = landing.land_news(spark, data_dir, feed_dir=str(feed_dir))
     assert column(report, "row_count", "symbol") == [1]
+
+
+def test_unlisted_files_leave_no_trace_in_the_plan(spark, tmp_path):
+    root, news = tmp_path / "feed [1]", articles(("A", at(0), "title"))
+    feeds.publish_feed(input_frame(spark, "news", news), str(root), feeds.NEWS_FEED)
+
+    def plan():
+        files = feeds.feed_files(spark, str(root), feeds.NEWS_FEED).where("symbol = 'A'")
+        (wave,) = feeds.scan_in_waves(files, feeds.NEWS_FEED)
+        assert files_of(wave) == [root / "A.parquet.gz"] and wave.count() == 1
+        return re.sub(r"#\d+", "", physical_plan(wave))
+
+    alone = plan()
+    for number in range(500):
+        (root / f"OTHER{number}.parquet.gz").write_bytes(b"not Parquet")
+    assert plan() == alone
+
+
+def test_a_feed_lands_in_waves_that_keep_a_symbols_files_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "WAVE_SYMBOLS", 2)
+    root = tmp_path / "feed"
+    news = input_frame(spark, "news", articles(*((symbol, at(0), "title") for symbol in "ABCDEF")))
+    for year in ("2023", "2024"):
+        feeds.publish_feed(news, str(root / year), feeds.NEWS_FEED)
+    files = feeds.feed_files(spark, str(root), feeds.NEWS_FEED)
+    assert [len(files_of(wave)) for wave in feeds.scan_in_waves(files, feeds.NEWS_FEED)] == [4] * 3
+    for symbols, counts in (("ABCDEZ", [2, 2, 2, 2, 2, 0]), ("Z", [0])):
+        data_dir = write_inputs(tmp_path / "in", universe=listed(*symbols))
+        report = landing.land_news(spark, data_dir, feed_dir=str(root))
+        assert column(report, "row_count", "symbol") == counts

@@ -4,21 +4,19 @@ import re
 
 import pytest
 
-from tests.support import assert_same_rows
-from tickertone.operators import scoring, skew
+from tests.support import assert_same_rows, executed_plans, physical_plan
+from tickertone.operators import samples, scoring, skew
 from tickertone.plans import comparison, datasets, merged, news, prices, runs, significance
 from tickertone.session import checkpointed, default_setting
 from tickertone.sources.tables import read_table
 
 
-def physical_plan(result):
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize(
     "job, shuffles",
     [
         (prices.price_feature_rows, 2),
+        (prices.feature_row_attrition, 2),
+        (news.align_news_to_sessions, 2),
         (merged.merged_rows, 2),
         (merged.describe_sentiment_features, 2),
         (datasets.sequence_samples, 2),
@@ -81,3 +79,16 @@ def test_the_word_join_of_training_data_is_filtered_salted_and_adaptive(
     assert re.search(r"hashpartitioning\(token#\d+, _slice", plan)
     assert "Exchange" not in physical_plan(joined.scaled)
     assert_same_rows(joined.rows, datasets.prepared(merged.merged_rows(spark, small_data_dir)).rows)
+
+
+def test_the_price_table_and_its_report_share_one_scan_of_the_bars(spark, small_data_dir):
+    with executed_plans(spark) as plans:
+        prices.price_features(spark, small_data_dir)
+    scans = re.findall(r"Scan parquet.*\n.*\n.*\nLocation: .*bars\.parquet", "".join(plans))
+    assert len(scans) == 1
+
+
+def test_the_scaler_aggregates_whole_vectors_where_they_lie(spark, small_data_dir):
+    rows = datasets.prepared(merged.merged_rows(spark, small_data_dir)).rows
+    plan = physical_plan(samples.fit_scaler(rows))
+    assert "Exchange" not in plan and "Generate" not in plan[plan.index("Aggregate") :]

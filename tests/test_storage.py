@@ -13,9 +13,10 @@ from tickertone.models.fitting import Setup
 from tickertone.operators import cleaning
 from tickertone.plans.training import HOLDOUT
 from tickertone.schemas import DATE, DOUBLE, INPUT_TABLES, LONG, STRING, schema
+from tickertone.sources.downloads import scan_csv
 from tickertone.sources.fingerprints import fingerprint
 from tickertone.sources.keyed_table import KeyedTable
-from tickertone.sources.tables import SchemaError, conform, scan_csv
+from tickertone.sources.tables import SchemaError, conform
 
 
 def test_every_schema_mismatch_is_named(spark):

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.scalars import has_text
-from tickertone.functions.sql import derive, finite, is_finite
+from tickertone.functions.sql import derive, finite, is_finite, named
 from tickertone.functions.windows import DAILY, Series
 from tickertone.operators.skew import look_up
-from tickertone.schemas import PRICES
+from tickertone.schemas import BAR_KEY, BAR_VALUES, PRICES
 
 NO_SECTOR = "(none)"
 
@@ -45,6 +45,12 @@ def clean_bars(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     return null_non_finite(bars, PRICES).dropDuplicates([*series.keys, series.order])
 
 
+def counted_bars(bars: DataFrame) -> DataFrame:
+    """The `clean_bars` of daily bars, with how many `copies` of each were delivered."""
+    values = named(**{name: f"first({name})" for name in BAR_VALUES}, copies="count(*)")
+    return null_non_finite(bars, PRICES).groupBy(*BAR_KEY).agg(*values)
+
+
 def select_universe(
     frame: DataFrame,
     universe: DataFrame,

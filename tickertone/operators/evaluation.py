@@ -18,6 +18,7 @@ from tickertone.schemas import METRICS, RUN
 MONTH = ("experiment_id", "variant", "month_start")
 IS_USABLE = "target IN (0, 1) AND prob >= 0 AND prob <= 1"
 
+_MONTH_TOTALS = ("samples", "predicted_ups", "correct", "loss_sum")
 # Name of each confusion count -> (actual class, predicted class).
 _CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 
@@ -112,26 +113,39 @@ def run_months(logged: DataFrame) -> DataFrame:
 
 
 def run_month_totals(months: DataFrame) -> DataFrame:
-    """The additive counts and the summed loss of each of the `run_months`."""
+    """The additive counts and the summed loss of each of the `run_months`.
+
+    The loss is a decimal, so adding totals and taking them back leaves no rounding error behind.
+    """
     return _summarise(
         months.selectExpr(*RUN, "month_start", "inline(days)"),
         (*RUN, "month_start"),
         predicted_ups="sum(pred)",
         correct="count_if(pred = target)",
-        loss_sum="sum(_loss)",
+        loss_sum="sum(CAST(_loss AS DECIMAL(38, 20)))",
     )
 
 
-def monthly_metrics(totals: DataFrame) -> DataFrame:
-    """Accuracy, loss and collapse per experiment, variant and month, from `run_month_totals`."""
-    return totals.groupBy(*MONTH).agg(
-        *named(
-            samples="sum(samples)",
-            predicted_ups="sum(predicted_ups)",
-            accuracy="sum(correct) / sum(samples)",
-            loss="sum(loss_sum) / sum(samples)",
-            collapsed="sum(predicted_ups) IN (0, sum(samples))",
-        )
+def month_sums(totals: DataFrame) -> DataFrame:
+    """`run_month_totals` added up per experiment, variant and month."""
+    return totals.groupBy(*MONTH).agg(*named(**{name: f"sum({name})" for name in _MONTH_TOTALS}))
+
+
+def revised_month_sums(sums: DataFrame, former: DataFrame, current: DataFrame) -> DataFrame:
+    """The `month_sums` that change when `current` run-month totals replace their `former` ones."""
+    replaced = former.join(current, [*RUN, "month_start"], "left_semi")
+    taken_back = derive(replaced, **{name: f"-{name}" for name in _MONTH_TOTALS})
+    touched = sums.join(current.select(*MONTH).distinct(), list(MONTH), "left_semi")
+    return month_sums(union_results(touched, taken_back, current))
+
+
+def monthly_metrics(sums: DataFrame) -> DataFrame:
+    """Accuracy, loss and collapse per experiment, variant and month, from `month_sums`."""
+    return sums.selectExpr(
+        *(*MONTH, "samples", "predicted_ups"),
+        "correct / samples AS accuracy",
+        "double(loss_sum) / samples AS loss",
+        "predicted_ups IN (0, samples) AS collapsed",
     )
 
 

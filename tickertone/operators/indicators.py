@@ -134,6 +134,10 @@ def _ema_columns(spans: Sequence[int]) -> dict[str, str]:
     return {f"ema_{span}": f"_ema_{span}" for span in spans}
 
 
+def _macd_columns(line: str) -> dict[str, str]:
+    return {"macd": line, "macd_signal": "_signal", "macd_hist": f"{line} - _signal"}
+
+
 def ema(bars: DataFrame, spans: Sequence[int] = EMA_SPANS, series: Series = DAILY) -> DataFrame:
     """`ema_N`: the exponential average of span N over all closes so far."""
     layers = [_close_averages(spans)]
@@ -154,11 +158,38 @@ def macd(
     fast, slow, signal = spans
     line = f"_ema_{fast} - _ema_{slow}"
     layers = [_close_averages([fast, slow, *ema_spans]), {"_signal": (line, signal)}]
-    lines = {"macd": line, "macd_signal": "_signal", "macd_hist": f"{line} - _signal"}
-    columns = _ema_columns(ema_spans) | lines
+    columns = _ema_columns(ema_spans) | _macd_columns(line)
     return smoothing.exponential_averages(bars, layers, columns, series=series)
 
 
+def resumed_averages(bars: DataFrame, series: Series = DAILY) -> DataFrame:
+    """The columns of `ema` and `macd` for series that go on from a carried state.
+
+    A series may start with `lead_in` rows that were averaged before, the last of which holds the
+    state in `averages`; that column is null in all other rows. In the result it holds the state
+    after each close.
+    """
+    fast, slow, signal = MACD_SPANS
+    line = f"_ema_{fast} - _ema_{slow}"
+    fresh = [_close_averages([fast, slow, *EMA_SPANS]), {"_signal": (line, signal)}]
+    names = [name for layer in fresh for name in layer]
+    # An average starts at its first value, so the carried one takes the place of that row's own.
+    layers = [
+        {n: (f"nvl(averages[{names.index(n)}], {own})", span) for n, (own, span) in layer.items()}
+        for layer in fresh
+    ]
+    columns = _ema_columns(EMA_SPANS) | _macd_columns(line)
+    results = {name: f"if(close IS NULL, NULL, {value})" for name, value in columns.items()}
+    results["averages"] = f"if(_signal IS NULL, NULL, array({', '.join(names)}))"
+    present = "if(lead_in, averages[0], close)"
+    return smoothing.exponential_averages(bars, layers, results, present, series)
+
+
+def _with_averages(bars: DataFrame, series: Series) -> DataFrame:
+    missing = {*_ema_columns(EMA_SPANS), "macd"} - set(bars.columns)
+    return macd(bars, series=series, ema_spans=EMA_SPANS) if missing else bars
+
+
 def _with_moves(bars: DataFrame, series: Series) -> DataFrame:
     previous = series.lag("close")
     # `greatest` skips nulls, so an unknown change counts as none.
@@ -233,7 +264,7 @@ def all_indicators(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     """The 40 price features and the label on every bar, warm-up rows included.
 
     The result equals chaining the operators above. Here all trailing windows share their passes,
-    and the rows stay narrow until the last of them.
+    and the rows stay narrow until the last of them. Averages from `resumed_averages` are kept.
     """
     windows = (
         _close_means(PRICE_WINDOWS)
@@ -245,7 +276,7 @@ def all_indicators(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     return (
         bars.transform(log_return, series)
         .transform(_with_moves, series)
-        .transform(macd, series=series, ema_spans=EMA_SPANS)
+        .transform(_with_averages, series)
         .transform(intraday_ratios)
         .transform(price_volume_trend, series)
         .transform(price_change, series=series)

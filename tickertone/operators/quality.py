@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tickertone.functions.scalars import full_text, has_text
 from tickertone.functions.sql import derive, double, named, pearson, percent
 from tickertone.operators.cleaning import NO_SECTOR, attach_sector, is_complete
+from tickertone.operators.indicators import DECIDING_FEATURES, all_indicators
 from tickertone.operators.sentiment import join_price_sentiment
 from tickertone.schemas import ALL_FEATURES, BAR_KEY
 
@@ -76,31 +77,27 @@ def pair_inputs(**inputs: DataFrame) -> DataFrame:
     return seen.groupBy("symbol").agg(*named(status=f"CASE {lacking} ELSE 'processed' END"))
 
 
-def row_attrition(raw_bars: DataFrame, features: DataFrame) -> DataFrame:
-    """Per symbol, the bars that went into the feature table, those left, and their labels."""
-    before = (
-        raw_bars.groupBy(*BAR_KEY)
-        .count()
-        .groupBy("symbol")
-        .agg(*named(raw_rows="sum(count)", rows_before="count(*)"))
-    )
-    after = features.groupBy("symbol").agg(
-        *named(rows_after="count(*)", ups="count_if(target = 1)", downs="count_if(target = 0)")
-    )
-    return (
-        before.join(after, "symbol", "left")
-        .fillna(0)
-        .selectExpr(
-            "symbol",
-            "raw_rows",
-            "rows_before",
-            "rows_after",
-            "rows_before - rows_after AS rows_removed",
-            "ups",
-            "downs",
-            f"{percent('ups', 'rows_after')} AS up_pct",
+def row_attrition(counted: DataFrame) -> DataFrame:
+    """Per symbol of the `counted_bars`: its rows, those that the feature table keeps, their labels.
+
+    Both sides come from one pass, in which only the features that decide on a row are worked out.
+    """
+    judged = derive(all_indicators(counted), _kept=is_complete(DECIDING_FEATURES))
+    counts = judged.groupBy("symbol").agg(
+        *named(
+            raw_rows="sum(copies)",
+            rows_before="count(*)",
+            rows_after="count_if(_kept)",
+            ups="count_if(_kept AND target = 1)",
         )
     )
+    return counts.selectExpr(
+        *("symbol", "raw_rows", "rows_before", "rows_after"),
+        "rows_before - rows_after AS rows_removed",
+        "ups",
+        "rows_after - ups AS downs",
+        f"{percent('ups', 'rows_after')} AS up_pct",
+    )
 
 
 def null_profile(

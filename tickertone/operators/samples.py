@@ -7,10 +7,15 @@ windows are built last, where they are used.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickertone.functions.sql import derive, double, named, percent
+from tickertone.functions.sql import derive, double, named, percent, record
 from tickertone.functions.windows import DAILY, WHOLE
 
 # A feature is constant if its deviation is below this share of its size.
@@ -119,6 +124,25 @@ def class_weights(balance: DataFrame) -> DataFrame:
     return derive(weighted, pos_weight="weight_up / weight_down")
 
 
+def vector_moments(
+    rows: DataFrame, by: Sequence[str], vector: str, weight: str = "1L"
+) -> DataFrame:
+    """Per group, the total `weight`, and the weighted `means` and population `variances` by place.
+
+    The vectors stay whole: each task keeps one running summary per group, and summaries merge.
+    """
+    summary = Summarizer.metrics("mean", "variance").summary(
+        array_to_vector(F.expr(vector)), F.expr(f"double({weight})")
+    )
+    sums = named(weight=f"sum({weight})", _squares=f"sum({weight} * {weight})")
+    summed = rows.groupBy(*by).agg(summary.alias("_summary"), *sums)
+    # The summary's variance is the unbiased estimate for weighted values.
+    biased = F.expr("1 - _squares / weight / weight")
+    variances = F.transform(vector_to_array(F.col("_summary.variance")), lambda v: v * biased)
+    means = vector_to_array(F.col("_summary.mean"))
+    return summed.select(*by, "weight", means.alias("means"), variances.alias("variances"))
+
+
 def fit_scaler(marked: DataFrame, sampling: Sampling = STANDARD) -> DataFrame:
     """Per symbol and `feature_no`, the mean and population deviation over the training windows.
 
@@ -132,36 +156,28 @@ def fit_scaler(marked: DataFrame, sampling: Sampling = STANDARD) -> DataFrame:
         _weight=f"least({row_no}, train_samples) - greatest({row_no} - {sampling.length}, 0)",
         _origin=DAILY.over("first(features)", WHOLE),
     ).where("_weight > 0")
-    values = weighted.selectExpr("*", "posexplode(features) AS (_place, _value)").selectExpr(
-        "symbol",
-        "_place + 1 AS feature_no",
-        "_weight",
-        "_origin[_place] AS _base",
-        "_value - _origin[_place] AS _offset",
-    )
-    moments = values.groupBy("symbol", "feature_no").agg(
-        *named(
-            value_count="sum(_weight)",
-            _centre="first(_base)",
-            _mean="sum(_weight * _offset) / sum(_weight)",
-            _mean_square="sum(_weight * _offset * _offset) / sum(_weight)",
-        )
-    )
-    deviation = "sqrt(greatest(_mean_square - _mean * _mean, 0D))"
-    is_constant = f"{deviation} < {double(CONSTANT_BELOW)} * greatest(1D, abs(_centre + _mean))"
-    return moments.selectExpr(
-        "symbol",
-        "feature_no",
-        "value_count",
-        "_centre + _mean AS mean_value",
-        f"if({is_constant}, 1D, {deviation}) AS scale",
+    offsets = "zip_with(features, _origin, (value, base) -> value - base)"
+    moments = vector_moments(weighted, ["symbol", "_origin"], offsets, "_weight")
+    mean, deviation = "_origin[i] + means[i]", "sqrt(variances[i])"
+    is_constant = f"{deviation} < {double(CONSTANT_BELOW)} * greatest(1D, abs({mean}))"
+    feature = record(
+        feature_no="i + 1",
+        value_count="weight",
+        mean_value=mean,
+        scale=f"if({is_constant}, 1D, {deviation})",
     )
+    return moments.selectExpr("symbol", f"inline(transform(means, (_, i) -> {feature}))")
+
+
+def feature_name(features: Sequence[str]) -> str:
+    """SQL for the name of the feature with the number `feature_no`."""
+    names = ", ".join(f"'{name}'" for name in features)
+    return f"element_at(array({names}), feature_no)"
 
 
 def name_features(scaler: DataFrame, features: Sequence[str]) -> DataFrame:
     """A fitted scaler with each feature's name next to its number."""
-    names = ", ".join(f"'{name}'" for name in features)
-    feature = f"element_at(array({names}), feature_no) AS feature"
+    feature = f"{feature_name(features)} AS feature"
     return scaler.selectExpr("symbol", feature, "feature_no", "value_count", "mean_value", "scale")
 
 
@@ -176,22 +192,35 @@ def apply_scaler(rows: DataFrame, scaler: DataFrame) -> DataFrame:
     return derive(joined, features=standardised).drop("_means", "_scales")
 
 
-def fit_market_scaler(marked: DataFrame) -> DataFrame:
-    """Per `feature_no`, the mean and deviation over all symbols' rows in training windows."""
-    seen = marked.where("train_samples > 0 AND sample_no < train_samples")
-    deviation = "stddev_pop(col)"
-    is_constant = f"{deviation} < {double(CONSTANT_BELOW)} * greatest(1D, abs(avg(col)))"
-    return (
-        seen.selectExpr("posexplode(features)")
-        .groupBy(*named(feature_no="pos + 1"))
-        .agg(*named(mean_value="avg(col)", scale=f"if({is_constant}, 1D, {deviation})"))
-    )
+class Moments(NamedTuple):
+    """One group of `vector_moments`."""
 
+    weight: int
+    means: np.ndarray
+    variances: np.ndarray
 
-def apply_market_scaler(rows: DataFrame, scaler: DataFrame) -> DataFrame:
-    """Standardise every symbol's `features` alike. An empty scaler changes nothing."""
-    standardised = ", ".join(
-        f"(features[{feature_no - 1}] - {double(mean)}) / {double(scale)}"
-        for feature_no, mean, scale in sorted(scaler.collect())
-    )
-    return derive(rows, features=f"array({standardised})") if standardised else rows
+    @classmethod
+    def pooled(cls, parts: Sequence[Self]) -> Self:
+        """The moments of several groups' rows taken together."""
+        weights, means, variances = map(np.array, zip(*parts, strict=True))
+        mean = np.average(means, axis=0, weights=weights)
+        variance = np.average(variances + (means - mean) ** 2, axis=0, weights=weights)
+        return cls(int(weights.sum()), mean, variance)
+
+    @property
+    def scales(self) -> np.ndarray:
+        """The deviations, and 1 for a constant feature."""
+        deviations = np.sqrt(self.variances)
+        return np.where(deviations < CONSTANT_BELOW * np.maximum(1, abs(self.means)), 1, deviations)
+
+
+def market_moments(marked: DataFrame, sampling: Sampling = STANDARD) -> dict[int, Moments]:
+    """The moments of all symbols' rows, by the first `era` in which a sample's window holds them.
+
+    A symbol's eras must not fall with time. Pooling those up to an era gives its market scaler.
+    """
+    of_first_sample = DAILY.over("min(if(sample_no > 0, era, NULL))", WHOLE)
+    of_next_window = "era" if sampling.include_current else DAILY.lead("era")
+    used = derive(marked, era=f"if(sample_no > 0, {of_next_window}, {of_first_sample})")
+    moments = vector_moments(used.where("era IS NOT NULL"), ["era"], "features").collect()
+    return {era: Moments(weight, *map(np.array, vectors)) for era, weight, *vectors in moments}

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tickertone.functions.scalars import has_text, polarity
-from tickertone.functions.sql import derive, named, ratio_or_zero
+from tickertone.functions.sql import derive, named, one_row_each, ratio_or_zero, record
 from tickertone.functions.windows import DAILY, WHOLE, Series
 from tickertone.operators import indicators
 from tickertone.operators.cleaning import NO_SECTOR, attach_sector, null_non_finite
@@ -22,17 +22,20 @@ TOTALS = ("news_article_count", "scored_count", "polarity_sum", "confidence_sum"
 MOMENTUM_DAYS = (3, 5)
 
 
-def article_totals(news: DataFrame, scorer: Scorer) -> DataFrame:
-    """What each dated article adds to its day's `TOTALS`. A blank one is counted but not scored."""
+def article_totals(
+    news: DataFrame, scorer: Scorer, date: str = "to_date(ts)", **further: str
+) -> DataFrame:
+    """What each dated article adds to its `date`'s `TOTALS`. A blank one is counted, not scored."""
     scored = scorer(dated_articles(news))
     return scored.withColumns({"_usable": has_text("full_text"), "polarity": polarity()}).select(
         *named(
             symbol="symbol",
-            date="to_date(ts)",
+            date=date,
             news_article_count="1L",
             scored_count="bigint(_usable)",
             polarity_sum="if(_usable, polarity, 0D)",
             confidence_sum="if(_usable, confidence, 0D)",
+            **further,
         )
     )
 
@@ -140,30 +143,51 @@ def news_features(daily: DataFrame, series: Series = DAILY, carry: Sequence[str]
     return trending.selectExpr(*series.keys, series.order, *NEWS_FEATURES, *carry)
 
 
-def revised_news_features(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The feature rows that are new or different once the `arrived` totals join the `earlier` ones.
+def widened_spans(former: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Per symbol of the `arrived` totals, its `first_day` and `last_day` with a scored article.
 
-    A day's arrivals reach as far as the longest momentum. So does a new first day, because the
-    momentums of the former first days were 0.
+    Those of the `former` spans are kept as `former_first` and `former_last`.
     """
-    touched = earlier.join(arrived.select("symbol").distinct(), "symbol", "left_semi")
-    totals = add_totals(
-        derive(touched, _new="false").unionByName(derive(arrived, _new="true")),
-        _arrivals="count_if(_new)",
-        _scored_earlier="count_if(NOT _new AND scored_count > 0)",
+    scored_day = "if(scored_count > 0, date, NULL)"
+    own = arrived.groupBy("symbol").agg(*named(low=f"min({scored_day})", high=f"max({scored_day})"))
+    spans = named(
+        first_day="least(low, first_day)",
+        last_day="greatest(high, last_day)",
+        former_first="first_day",
+        former_last="last_day",
     )
-    reach, scored_earlier = max(MOMENTUM_DAYS) - 1, "if(_scored_earlier > 0, date, NULL)"
-    days = derive(
-        daily_sentiment(spread(totals, "symbol")),
-        _recent_arrivals=DAILY.over("sum(_arrivals)", f"ROWS {reach} PRECEDING"),
-        _first=DAILY.over("min(date)", WHOLE),
-        _former_first=DAILY.over(f"min({scored_earlier})", WHOLE),
-        _former_last=DAILY.over(f"max({scored_earlier})", WHOLE),
+    widened = own.join(former, "symbol", "left").select("symbol", *spans)
+    return widened.where("first_day IS NOT NULL")
+
+
+def days_to_revise(spans: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The days whose features are `revised` by the `arrived` totals, and those that they look at.
+
+    A day's arrivals reach as far as the longest momentum. So does a new first day, because the
+    momentums of the former first days were 0. `spans` comes from `widened_spans`.
+    """
+    reach = max(MOMENTUM_DAYS) - 1
+    ends = one_row_each(
+        record(
+            start="nullif(first_day, former_first)",
+            until=f"nvl(former_first + {reach - 1}, last_day)",
+        ),
+        record(start="former_last + 1", until="last_day"),
     )
-    settled_from = f"_former_first + if(_first < _former_first, {reach}, 0)"
-    unchanged = f"_recent_arrivals = 0 AND date >= {settled_from} AND date <= _former_last"
-    features = news_features(derive(days, _unchanged=unchanged), carry=["_unchanged"])
-    return features.where("_unchanged IS NOT TRUE").drop("_unchanged")
+    late = arrived.join(spans, "symbol").where("date BETWEEN former_first AND former_last")
+    within = late.selectExpr(*spans.columns, "date AS start", f"date + {reach} AS until")
+    ranges = derive(spans.selectExpr("*", ends).union(within), until="least(until, last_day)")
+    dates = f"explode(sequence(greatest(start - {reach}, first_day), until)) AS date"
+    days = ranges.where("start <= until").selectExpr("*", dates)
+    return days.groupBy(*BAR_KEY, "first_day").agg(*named(revised="any(date >= start)"))
+
+
+def revised_news_features(days: DataFrame, totals: DataFrame) -> DataFrame:
+    """The feature rows of the `days_to_revise`, from totals that cover at least those days."""
+    means = with_means(days.join(totals, list(BAR_KEY), "left").fillna(0, list(TOTALS)))
+    changes = sentiment_change(spread(means, "symbol"), first_day="first_day")
+    features = sentiment_momentum(changes, first_day="first_day")
+    return features.where("revised").select(*BAR_KEY, *NEWS_FEATURES)
 
 
 def join_sentiment_counts(daily: DataFrame, counts: DataFrame) -> DataFrame:

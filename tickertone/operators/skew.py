@@ -24,6 +24,15 @@ def spread(frame: DataFrame, *keys: str, waves: int = 1) -> DataFrame:
     return frame.repartition(waves * task_count(frame.sparkSession), *keys)
 
 
+def rebalanced(frame: DataFrame, *keys: str) -> DataFrame:
+    """Bring each key's rows together for writing, a large key's in several tasks.
+
+    That split takes adaptive execution, which Spark switches off in streams with state.
+    """
+    is_adaptive = frame.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    return frame.hint("rebalance", *keys) if is_adaptive else spread(frame, *keys)
+
+
 def _join_in_parts(rows: DataFrame, per_part: DataFrame, keys: list[str]) -> DataFrame:
     """Join on the parts' keys. A broadcast of `rows` would run each whole group in one task."""
     return spread(rows, *keys).join(per_part.hint("merge"), keys)

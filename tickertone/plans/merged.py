@@ -1,5 +1,7 @@
 """Jobs on the merged table of price and news features: building it, checking it, profiling it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators import quality, sentiment
@@ -15,7 +17,9 @@ from tickertone.schemas import (
     NEWS_FEATURES,
 )
 from tickertone.session import joins_on_partial_keys
-from tickertone.sources.tables import read_table, scan_csv
+from tickertone.sources.downloads import scan_csv
+from tickertone.sources.fingerprints import fingerprint
+from tickertone.sources.tables import read_table
 from tickertone.sources.workspace import Workspace
 
 __all__ = [
@@ -55,6 +59,26 @@ def listed_merged_rows(
     )
 
 
+def ensure_price_features(workspace: Workspace, data_dir: str, period: Period = ALL_TIME) -> str:
+    """Store the price features unless the output folder has them; return their fingerprint."""
+    origin = prices.price_origin(workspace.spark, data_dir, period)
+    build = partial(prices.price_feature_rows, workspace.spark, data_dir, period)
+    workspace.ensure(prices.PRICE_TABLE, origin, build, series=True)
+    return origin
+
+
+def joined_tables(workspace: Workspace) -> DataFrame:
+    """The checked join of the stored price and news features, bucket by bucket."""
+    stored_news = workspace.read_series(news.FEATURE_TABLE, NEWS_FEATURE_TABLE)
+    return quality.checked_merge(prices.stored_price_features(workspace), stored_news)
+
+
+def store_merged(workspace: Workspace, per_symbol: bool) -> DataFrame:
+    """Store the `joined_tables`. No row is shuffled on its way from those files to the new ones."""
+    with joins_on_partial_keys(workspace.spark):
+        return workspace.store_series(MERGED, joined_tables(workspace), per_symbol)
+
+
 def merged_features(
     spark: SparkSession,
     data_dir: str,
@@ -70,46 +94,69 @@ def merged_features(
     counts as written.
     """
     workspace, scorer = Workspace(spark, output_dir), scorer or news.lexicon_scorer(spark, data_dir)
-    workspace.ensure(
-        prices.PRICE_TABLE,
-        prices.price_origin(spark, data_dir, period),
-        lambda: prices.price_feature_rows(spark, data_dir, period),
-    )
+    of_prices = ensure_price_features(workspace, data_dir, period)
+    of_news = news.news_origin(spark, data_dir, scorer)
     workspace.ensure(
         news.FEATURE_TABLE,
-        news.news_origin(spark, data_dir, scorer),
+        of_news,
         lambda: sentiment.news_features(news.sentiment_days(spark, data_dir, scorer)),
+        series=True,
     )
-    stored_prices = prices.stored_price_features(workspace)
-    stored_news = workspace.read(news.FEATURE_TABLE, NEWS_FEATURE_TABLE, folders=["symbol"])
-    merged = quality.checked_merge(spread(stored_prices, "symbol"), spread(stored_news, "symbol"))
-    with joins_on_partial_keys(spark):
-        return workspace.store(MERGED, merged, folders=["symbol"] if per_symbol else [])
+    stored = store_merged(workspace, per_symbol)
+    workspace.stamp(MERGED, fingerprint(of_prices, of_news))
+    return stored
 
 
-def _verified_table(workspace: Workspace, data_dir: str) -> DataFrame:
-    if not workspace.is_complete(MERGED):
-        workspace.write(MERGED, merged_rows(workspace.spark, data_dir))
+def _verified_table(
+    workspace: Workspace, data_dir: str, scorer: Scorer | None, period: Period
+) -> DataFrame:
+    """The merged table, built if missing. One that was merged from files has no stamp to check."""
+    spark, is_stored = workspace.spark, workspace.is_complete(MERGED)
+    if workspace.origin(MERGED) or not is_stored:
+        scorer = scorer or news.lexicon_scorer(spark, data_dir)
+        of_prices = prices.price_origin(spark, data_dir, period)
+        origin = fingerprint(of_prices, news.news_origin(spark, data_dir, scorer))
+        if is_stored and workspace.origin(MERGED) != origin:
+            raise ValueError(
+                f"{workspace.path(MERGED)} was made from other input or settings; "
+                "run merged_features again"
+            )
+        build = partial(merged_rows, spark, data_dir, scorer, period)
+        workspace.ensure(MERGED, origin, build, series=True)
     return workspace.verify(MERGED, MERGED_TABLE)
 
 
 def export_merged_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scorer: Scorer | None = None,
+    period: Period = ALL_TIME,
 ) -> DataFrame:
-    """Export the stored merged table, built if missing, as a CSV file per symbol for other tools.
+    """Export the stored merged table, built if missing, as a CSV folder per symbol for other tools.
 
-    Returns the export as a reader finds it who knows only the header and the column types.
+    A table of other input, scorer or period is refused. Returns the export as a reader finds it who
+    knows only the header and the column types. For files to train on, see `hand_over_study_files`.
     """
     workspace = Workspace(spark, output_dir)
-    merged = spread(_verified_table(workspace, data_dir), "symbol")
+    merged = spread(_verified_table(workspace, data_dir, scorer, period), "symbol")
     workspace.write("merged_csv", merged.sortWithinPartitions(*BAR_KEY), "csv", folders=["symbol"])
     return scan_csv(spark, workspace.path("merged_csv"), MERGED_TABLE)
 
 
-def merge_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check the stored merged table, built if missing, and report on every listed symbol."""
+def merge_summary(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scorer: Scorer | None = None,
+    period: Period = ALL_TIME,
+) -> DataFrame:
+    """Check the stored merged table, built if missing, and report on every listed symbol.
+
+    A table of other input, scorer or period is refused.
+    """
     workspace = Workspace(spark, output_dir)
-    merged = _verified_table(workspace, data_dir)
+    merged = _verified_table(workspace, data_dir, scorer, period)
     summary = quality.table_summary(merged, read_table(spark, data_dir, "universe"))
     in_order = summary.orderBy("ordinal", "symbol").drop("ordinal")
     return workspace.store("merge_summary", in_order, "csv")

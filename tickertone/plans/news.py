@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.operators import quality, scoring, sentiment, text_training
+from tickertone.operators import quality, scoring, sentiment, sessions, text_training
 from tickertone.operators.cleaning import filter_blank_text
 from tickertone.operators.scoring import Scorer
 from tickertone.operators.skew import spread
@@ -24,6 +24,7 @@ __all__ = [
     "daily_article_counts",
     "daily_sentiment",
     "sentiment_features",
+    "align_news_to_sessions",
     "sector_daily_sentiment",
     "approx_news_coverage",
     "symbol_input_status",
@@ -127,11 +128,32 @@ def daily_sentiment(
     workspace.write("undated_news", news.where("ts IS NULL"))
     workspace.write("daily_sentiment_symbols", quality.news_status(news), "csv")
     daily = sentiment_days(spark, data_dir, scorer).select(*DAILY_SENTIMENT_TABLE.names)
-    stored = workspace.store(DAILY_TABLE, daily, folders=["symbol"] if per_symbol else [])
+    stored = workspace.store_series(DAILY_TABLE, daily, per_symbol)
     workspace.stamp(DAILY_TABLE, origin)
     return stored
 
 
+def stored_daily_sentiment(
+    workspace: Workspace, data_dir: str, scorer: Scorer, origin: str
+) -> DataFrame:
+    """The stored daily means, which are built unless they have this `news_origin`."""
+
+    def means() -> DataFrame:
+        return sentiment_days(workspace.spark, data_dir, scorer)[DAILY_SENTIMENT_TABLE.names]
+
+    workspace.ensure(DAILY_TABLE, origin, means, series=True)
+    return workspace.read_series(DAILY_TABLE, DAILY_SENTIMENT_TABLE)
+
+
+def store_news_features(
+    workspace: Workspace, daily: DataFrame, counts: DataFrame, per_symbol: bool
+) -> DataFrame:
+    """Store the news features of gapless daily means, partitioned by symbol, and article counts."""
+    counted = sentiment.join_sentiment_counts(daily, spread(counts, "symbol"))
+    with joins_on_partial_keys(workspace.spark):
+        return workspace.store_series(FEATURE_TABLE, sentiment.news_features(counted), per_symbol)
+
+
 def sentiment_features(
     spark: SparkSession,
     data_dir: str,
@@ -145,20 +167,31 @@ def sentiment_features(
     for the same news and scorer. Symbols that lack it, or lack raw news, are skipped and reported.
     """
     workspace, scorer = Workspace(spark, output_dir), scorer or lexicon_scorer(spark, data_dir)
-    origin, means = news_origin(spark, data_dir, scorer), DAILY_SENTIMENT_TABLE.names
-    workspace.ensure(DAILY_TABLE, origin, lambda: sentiment_days(spark, data_dir, scorer)[means])
-    daily = workspace.read(DAILY_TABLE, DAILY_SENTIMENT_TABLE, folders=["symbol"])
+    origin = news_origin(spark, data_dir, scorer)
+    daily = stored_daily_sentiment(workspace, data_dir, scorer, origin)
     counts = checkpointed(sentiment.daily_article_count(read_table(spark, data_dir, "news")))
     inputs = quality.pair_inputs(sentiment=daily, news=counts)
     workspace.write("sentiment_feature_symbols", inputs, "csv")
-    counted = sentiment.join_sentiment_counts(spread(daily, "symbol"), spread(counts, "symbol"))
-    features = sentiment.news_features(counted)
-    with joins_on_partial_keys(spark):
-        stored = workspace.store(FEATURE_TABLE, features, folders=["symbol"] if per_symbol else [])
+    stored = store_news_features(workspace, daily, counts, per_symbol)
     workspace.stamp(FEATURE_TABLE, origin)
     return stored
 
 
+def align_news_to_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    scorer: Scorer | None = None,
+    close: dt.time = sessions.MARKET_CLOSE,
+) -> DataFrame:
+    """Every bar with the news since the close before it, so that none leaks and none is lost.
+
+    By calendar day, evening news enters features of a day that is already traded, and weekend news
+    meets no bar at all.
+    """
+    bars, scorer = read_table(spark, data_dir, "bars"), scorer or lexicon_scorer(spark, data_dir)
+    return sessions.session_news(bars, news_to_score(spark, data_dir), scorer, close)
+
+
 def sector_daily_sentiment(
     spark: SparkSession, data_dir: str, scorer: Scorer | None = None
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """The results of `plans.news`, stated in DuckDB SQL."""
 
+from tickertone.plans.prices_sql import CLEAN_BARS
+
 _ARTICLES = r"""
     SELECT *, ts::DATE AS date,
         coalesce(title, 'nan') || ' ' || coalesce(description, '') AS full_text,
@@ -89,6 +91,16 @@ SENTIMENT_FEATURES = f"""
 DAILY_SENTIMENT = f"SELECT symbol, date, avg_polarity, avg_confidence FROM ({SENTIMENT_FEATURES})"
 SECTOR_DAILY_SENTIMENT = news_features_of(with_sector(SCORED_ARTICLES), "sector")
 
+SESSION_NEWS = f"""
+    WITH closes AS (SELECT symbol, date, date + TIME '15:30:00' AS closing FROM ({CLEAN_BARS})),
+    assigned AS (
+        SELECT c.symbol, c.date, ts, polarity, confidence
+        FROM ({SCORED_ARTICLES}) a ASOF JOIN closes c ON a.symbol = c.symbol AND ts < closing)
+    SELECT symbol, date, count(ts) AS news_article_count,
+        count(*) FILTER (ts::DATE < date) AS carried_count, count(confidence) AS scored_count,
+        coalesce(avg(polarity), 0) AS avg_polarity, coalesce(avg(confidence), 0) AS avg_confidence
+    FROM closes LEFT JOIN assigned USING (symbol, date) GROUP BY symbol, date"""
+
 DAILY_ARTICLE_COUNTS = f"""
     WITH dated AS (SELECT symbol, ts, ts::DATE AS date FROM news)
     SELECT symbol, date, count(ts) AS news_article_count

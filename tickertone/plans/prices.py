@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators import candles, indicators, quality
-from tickertone.operators.cleaning import ALL_TIME, Period, clean_bars
+from tickertone.operators.cleaning import ALL_TIME, Period, clean_bars, counted_bars
 from tickertone.operators.skew import spread
 from tickertone.schemas import BAR_KEY, BAR_VALUES, PRICE_FEATURE_TABLE, PRICE_FEATURES
+from tickertone.session import checkpointed
 from tickertone.sources.fingerprints import fingerprint, input_files
 from tickertone.sources.tables import read_table
 from tickertone.sources.workspace import Workspace
@@ -29,6 +30,8 @@ __all__ = [
 ]
 
 PRICE_TABLE = "price_features"
+# The log lies inside the table, so that it starts afresh whenever the table is rebuilt.
+REFRESH_LOG = f"{PRICE_TABLE}/_refreshed"
 
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +107,12 @@ def price_feature_rows(spark: SparkSession, data_dir: str, period: Period = ALL_
 
 
 def stored_price_features(workspace: Workspace) -> DataFrame:
-    """The stored price feature table."""
-    return workspace.read(PRICE_TABLE, PRICE_FEATURE_TABLE, folders=["symbol"])
+    """The stored price feature table, partitioned by symbol."""
+    return workspace.read_series(PRICE_TABLE, PRICE_FEATURE_TABLE)
+
+
+def _counted_series(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
+    return spread(counted_bars(period.select(read_table(spark, data_dir, "bars"))), "symbol")
 
 
 def price_origin(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> str:
@@ -125,18 +132,17 @@ def price_features(
     A report records each symbol's rows before and after cleaning, and its up and down labels.
     """
     workspace, origin = Workspace(spark, output_dir), price_origin(spark, data_dir, period)
-    features = price_feature_rows(spark, data_dir, period)
-    stored = workspace.store(PRICE_TABLE, features, folders=["symbol"] if per_symbol else [])
+    # The table and the report share one scan, and one shuffle by symbol, of the narrow bars.
+    bars = checkpointed(_counted_series(spark, data_dir, period), keep_partitioning=True)
+    stored = workspace.store_series(PRICE_TABLE, indicators.price_features(bars), per_symbol)
     workspace.stamp(PRICE_TABLE, origin)
-    attrition = quality.row_attrition(period.select(read_table(spark, data_dir, "bars")), stored)
-    workspace.write("price_feature_rows", attrition, "csv")
+    workspace.write("price_feature_rows", quality.row_attrition(bars), "csv")
     return stored
 
 
 def feature_row_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, how many bars the feature table drops and how the remaining labels split."""
-    features = price_feature_rows(spark, data_dir)
-    return quality.row_attrition(read_table(spark, data_dir, "bars"), features)
+    return quality.row_attrition(_counted_series(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

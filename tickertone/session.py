@@ -98,6 +98,14 @@ def default_setting(
     return nullcontext() if chosen else temporary_setting(spark, name, value)
 
 
-def joins_on_partial_keys(spark: SparkSession) -> AbstractContextManager:
-    """Let a join on symbol and date use a partitioning by symbol alone, which saves a shuffle."""
-    return default_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", False)
+@contextmanager
+def joins_on_partial_keys(spark: SparkSession) -> Iterator[None]:
+    """Let a join on symbol and date use a partitioning by symbol alone, which saves a shuffle.
+
+    It also relies on the stored order of buckets that are a single file, which saves a sort.
+    """
+    with (
+        default_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", False),
+        default_setting(spark, "spark.sql.legacy.bucketedTableScan.outputOrdering", True),
+    ):
+        yield

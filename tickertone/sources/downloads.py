@@ -1,49 +1,44 @@
 """Downloaded CSV files, one per symbol, turned into typed rows.
 
 Every file has its own header, so the files cannot share one CSV schema. They are taken as rows of
-`path` and `content` instead, and split with built-in functions. Bad lines stay in the result with
-a `reason`, for the caller to set aside.
+`path` and `content` instead, large ones in several `pieces`, and split with built-in functions. Bad
+lines stay in the result with a `reason`, for the caller to set aside.
 """
 
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tickertone.functions.parsing import (
     parse_date,
     parse_number,
     parse_timestamp,
     parse_whole_number,
-    unescape,
 )
-from tickertone.functions.sql import derive, named, record
-from tickertone.schemas import BAR_VALUES, PRICES
+from tickertone.functions.sql import derive, finite, record
+from tickertone.schemas import BAR_VALUES, DOUBLE, PRICES
+from tickertone.session import default_setting
+from tickertone.sources.pieces import CELL, CSV, RECORD, Layout, in_pieces, scan_pieces
+from tickertone.sources.tables import SchemaError, batched_listing, small_table
 
 BAR_FILE_SUFFIX = "_daily_data.csv"
 NEWS_FILE_SUFFIX = "_news.csv"
 BAR_HEADER_LINES = 3
+BAR_FILE_LAYOUT = Layout(BAR_HEADER_LINES, quoted=False)
 NEWS_FIELDS = ("date", "title", "description")
 
-# A CSV cell is quoted text with doubled quotes, or plain text up to a comma or a line end.
-# Possessive repeats keep the matcher's stack flat however long a cell is.
-_CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
+_GUESS_FOLDER_TYPES = "spark.sql.sources.partitionColumnTypeInference.enabled"
 
 
-def scan_keyed_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """The UTF-8 files below `folder` whose name ends in `suffix`: path, fetched_at and content.
-
-    Spark passes over files of zero bytes.
-    """
-    reader = spark.read.format("binaryFile")
-    files = reader.load(folder, pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
-    return files.select(
-        unescape(F.col("_metadata.file_path")).alias("path"),
-        F.expr("CAST(modificationTime AS TIMESTAMP_NTZ) AS fetched_at"),
-        F.expr("CAST(content AS STRING) AS content"),
-    )
+def scan_keyed_files(
+    spark: SparkSession, folder: str, suffix: str, layout: Layout = CSV
+) -> DataFrame:
+    """The `scan_pieces` of all files below `folder` whose name ends in `suffix`."""
+    return scan_pieces(spark, folder, layout, pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
 
 
 def with_symbol_from_name(files: DataFrame, suffix: str) -> DataFrame:
@@ -68,13 +63,14 @@ def parse_bar_files(files: DataFrame, further_fields: Sequence[str] = ()) -> Dat
     ready-made features. A cell that is not a number becomes null. A line that does not start with
     a real date gets a `reason`.
     """
-    split = derive(with_symbol_from_name(files, BAR_FILE_SUFFIX), _lines=r"split(content, '\r?\n')")
+    pieces = in_pieces(with_symbol_from_name(files, BAR_FILE_SUFFIX), BAR_FILE_LAYOUT)
+    split = derive(pieces, _lines=r"split(content, '\r?\n')")
     titles = {name: name.capitalize() for name in BAR_VALUES} | {f: f for f in further_fields}
     headed = derive(split, _places=_field_places("split(_lines[0], ',')", titles))
     lines = headed.selectExpr("*", "posexplode_outer(_lines) AS (_index, line)").where(
         f"_index >= {BAR_HEADER_LINES} AND line != ''"
     )
-    cells = derive(lines, line_no="_index + 1", _cells="split(line, ',')")
+    cells = derive(lines, line_no="skipped + _index + 1", _cells="split(line, ',')")
     texts = derive(cells, date="_cells[0]", **{n: f"get(_cells, _places.{n})" for n in titles})
     typed = texts.withColumns(
         {
@@ -84,11 +80,11 @@ def parse_bar_files(files: DataFrame, further_fields: Sequence[str] = ()) -> Dat
         }
     )
     checked = derive(typed, reason="if(date IS NULL, 'bad_date', NULL)")
-    return checked.drop("content", "_lines", "_places", "_index", "_cells")
+    return checked.drop("content", "skipped", "_lines", "_places", "_index", "_cells")
 
 
 def _cells(record_text: str) -> str:
-    return rf"regexp_extract_all(concat({record_text}, ','), r'\G({_CELL}),')"
+    return rf"regexp_extract_all(concat({record_text}, ','), r'\G({CELL}),')"
 
 
 def _unquoted(cell: str) -> str:
@@ -104,7 +100,7 @@ def csv_records(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     only an empty or absent cell becomes null. Adds `record_no`, the raw `record`, and a `reason`
     if the file lacks a field or the record's cell count differs from the header's.
     """
-    split = derive(files, _records=f"regexp_extract_all(content, r'{_RECORD}')")
+    split = derive(in_pieces(files), _records=f"regexp_extract_all(content, r'{RECORD}')")
     titled = derive(split, _header=f"transform({_cells('_records[0]')}, c -> {_unquoted('c')})")
     headed = derive(
         titled,
@@ -125,8 +121,46 @@ def csv_records(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     lacks_field = " OR ".join(f"_places.{name} < 0" for name in fields)
     reason = f"""CASE WHEN {lacks_field} THEN 'missing_column'
                       WHEN _cell_count != _width THEN 'bad_cell_count' END"""
-    about_file = files.drop("content").columns
-    return texts.select(*about_file, "record_no", "record", *fields, *named(reason=reason))
+    about_file = files.drop("content", "skipped").columns
+    explained = derive(texts, record_no="skipped + record_no", reason=reason)
+    return explained.select(*about_file, "record_no", "record", *fields, "reason")
+
+
+def scan_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """Headered CSV files from other tools, which may hold multi-line text and further columns.
+
+    The declared columns are found by name, in the header or in folders named COLUMN=VALUE. A cell
+    that is empty or does not fit its type, and a number that is not finite, becomes null. A large
+    file is read by several tasks; a folder without any file is empty.
+    """
+    with default_setting(spark, _GUESS_FOLDER_TYPES, False):
+        titles = {title.lower(): title for title in _titles(spark, path)}
+        if not titles:
+            return small_table(spark, [], declared)
+        if missing := [name for name in declared.names if name.lower() not in titles]:
+            raise SchemaError(f"{path} lacks the columns {', '.join(missing)}")
+        pieces = scan_pieces(spark, path).drop("fetched_at").withColumnRenamed("path", "_path")
+    wanted = [titles[name.lower()] for name in declared.names]
+    records = csv_records(pieces, [title for title in wanted if title not in pieces.columns])
+    failure = "raise_error(_path || ' lacks columns that the other files have')"
+    checked = records.where(f"if(reason = 'missing_column', {failure}, true)")
+    return checked.selectExpr(*map(_coerced, declared))
+
+
+def _titles(spark: SparkSession, path: str) -> list[str]:
+    """The columns of the first file's header and of the folder names; none without a file."""
+    try:
+        with batched_listing(spark):
+            return spark.read.csv(str(path), header=True, multiLine=True, escape='"').columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return []
+
+
+def _coerced(field: StructField) -> str:
+    value = f"try_cast(`{field.name}` AS {field.dataType.simpleString()})"
+    return f"{finite(value) if field.dataType == DOUBLE else value} AS `{field.name}`"
 
 
 def parse_news_files(files: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,12 +31,15 @@ class Feed:
 NEWS_FEED = Feed(INPUT_TABLES["news"], ".parquet.gz")
 CANDLE_FEED = Feed(INPUT_TABLES["candles"], "/EQ.parquet.gz")
 
+# A scan names the files of at most this many symbols, which bounds its plan.
+WAVE_SYMBOLS = 20_000
+
 _NAMELESS = "(empty)"
 
 
 def _file_name(symbol: str) -> str:
     """The symbol with what a file name cannot hold escaped, and a start that would hide it."""
-    escaped = quote(symbol, safe="&") or _NAMELESS
+    escaped = quote(symbol, safe="& !$'()+,;=@^") or _NAMELESS
     return re.sub(r"^[._]", lambda start: f"%{ord(start[0]):02X}", escaped)
 
 
@@ -43,53 +48,84 @@ def symbol_in(name: Column) -> Column:
     return F.when(name.contains("%"), unescape(name)).when(name == _NAMELESS, "").otherwise(name)
 
 
-def scan_feed(
-    spark: SparkSession, root: str, feed: Feed, universe: DataFrame | None = None
-) -> DataFrame:
-    """A feed's rows with their symbol. `root` is any URI that Hadoop is configured for.
+def _symbol_of_file(feed: Feed) -> Column:
+    path = "_metadata.file_path"
+    stem = f"left({path}, length({path}) - {len(feed.path_ending)})"
+    name = F.expr(f"substring_index({stem}, '/', -1)")
+    # The path is a URI, so a name that was escaped when it was published is escaped twice.
+    return symbol_in(F.when(name.contains("%"), unescape(name)).otherwise(name))
 
-    With a `universe`, the files of other symbols are not opened.
-    """
+
+def _search_options(spark: SparkSession, root: str, feed: Feed) -> dict[str, object]:
     if not filesystem.exists(spark, root):
         raise FileNotFoundError(f"There is no feed at {root}")
     file_names = posixpath.basename("*" + feed.path_ending)
-    options = {"recursiveFileLookup": True, "pathGlobFilter": file_names}
+    return {"recursiveFileLookup": True, "pathGlobFilter": file_names}
+
+
+def _scan(spark: SparkSession, paths: Sequence[str], feed: Feed, **options: object) -> DataFrame:
     in_files = StructType([field for field in feed.rows if field.name != "symbol"])
-    path = "_metadata.file_path"
-    stem = f"left({path}, length({path}) - {len(feed.path_ending)})"
-    name = F.expr(f"substring_index({stem}, '/', -1)")
-    # The path is a URI, so a name that was escaped when it was published is escaped twice.
-    symbol = symbol_in(F.when(name.contains("%"), unescape(name)).otherwise(name))
     with batched_listing(spark):
-        rows = spark.read.schema(in_files).parquet(root, **options)
-        if universe is not None:
-            files = spark.read.load(root, "binaryFile", **options)
-            owners = files.select(symbol.alias("symbol"), F.hex(path).alias("path"))
-            # A part of the list of files, which planning any scan holds in one place as well.
-            unlisted = owners.join(universe, "symbol", "left_anti").collect()
-            if paths := ", ".join(f"string(X'{file.path}')" for file in unlisted):
-                rows = rows.where(f"{path} NOT IN ({paths})")
-    return rows.withColumn("symbol", symbol).selectExpr(*feed.rows.names)
+        rows = spark.read.schema(in_files).parquet(*map(filesystem.literal, paths), **options)
+    return rows.withColumn("symbol", _symbol_of_file(feed)).selectExpr(*feed.rows.names)
 
 
-def write_symbol_files(rows: DataFrame, root: str, path_ending: str, **options: object) -> int:
-    """Write each symbol's rows to the new file `root/SYMBOL` + `path_ending`; return how many.
+def scan_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
+    """All of a feed's rows with their symbol. `root` is any URI that Hadoop is configured for."""
+    return _scan(spark, [str(root)], feed, **_search_options(spark, root, feed))
 
-    Spark's writer, which gets the `options`, cannot name its files, so they are written to a hidden
-    folder and renamed once the job has committed.
+
+def feed_files(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
+    """The `symbol` and `path` of each of a feed's files, none of which is opened."""
+    options = _search_options(spark, root, feed)
+    with batched_listing(spark):
+        files = spark.read.load(filesystem.literal(str(root)), "binaryFile", **options)
+    return files.select(_symbol_of_file(feed).alias("symbol"), "path")
+
+
+def scan_in_waves(files: DataFrame, feed: Feed) -> Iterator[DataFrame]:
+    """The rows of just the files in a table of `symbol` and `path`, as a series of scans.
+
+    The table may be a part of `feed_files`, or a vendor's manifest, and can be of any size: it is
+    fetched a partition at a time. A symbol's files are all in one wave.
+    """
+    per_symbol = files.groupBy("symbol").agg(F.collect_set("path").alias("paths"))
+    for wave in batched(per_symbol.toLocalIterator(), WAVE_SYMBOLS):
+        paths = [path for symbol in wave for path in symbol.paths]
+        yield _scan(files.sparkSession, paths, feed, recursiveFileLookup=True)
+
+
+def draft_symbol_files(
+    rows: DataFrame, folder: str, order: Sequence[str] = (), **options: object
+) -> None:
+    """Write a sub-folder with one file per symbol, sorted by `order`, which is not written.
+
+    Spark's writer, which gets the `options`, cannot name its files; `name_symbol_files` does.
     """
-    spark, draft = rows.sparkSession, filesystem.join(root, f"_draft-{uuid.uuid4().hex}")
     keyed = derive(spread(rows, "symbol"), symbol="concat('x', hex(symbol))")
-    keyed.write.save(draft, partitionBy="symbol", maxRecordsPerFile=0, **options)
-    parts = filesystem.matches(spark, filesystem.join(draft, "symbol=x*", "part-*"))
+    in_order = keyed.sortWithinPartitions("symbol", *order).drop(*order)
+    in_order.write.save(folder, partitionBy="symbol", maxRecordsPerFile=0, **options)
+
+
+def name_symbol_files(spark: SparkSession, draft: str, root: str, path_ending: str) -> int:
+    """Rename each file that was just drafted to `root/SYMBOL` + `path_ending`; return how many."""
+    parts = filesystem.matches(spark, f"{filesystem.literal(draft)}/symbol=x*/part-*")
     for part in parts:
         symbol = bytes.fromhex(part.split("/")[-2].removeprefix("symbol=x")).decode()
         target = filesystem.join(root, _file_name(symbol) + path_ending)
-        filesystem.make_folder(spark, posixpath.dirname(target))
+        if "/" in path_ending:
+            filesystem.make_folder(spark, posixpath.dirname(target))
         filesystem.rename(spark, part, target)
     return len(parts)
 
 
+def write_symbol_files(rows: DataFrame, root: str, path_ending: str, **options: object) -> int:
+    """Write each symbol's rows to the new file `root/SYMBOL` + `path_ending`; return how many."""
+    draft = filesystem.join(root, f"_draft-{uuid.uuid4().hex}")
+    draft_symbol_files(rows, draft, **options)
+    return name_symbol_files(rows.sparkSession, draft, root, path_ending)
+
+
 def publish_feed(rows: DataFrame, root: str, feed: Feed) -> int:
     """Write `rows` in a feed's layout, and return how many files that made."""
     return write_symbol_files(rows, root, feed.path_ending, format="parquet", compression="gzip")

@@ -1,5 +1,7 @@
 """Folder look-ups on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,17 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of `path`, with the name of its file system."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def literal(path: str) -> str:
+    """The glob pattern that matches just `path`. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, location = locate(spark, path)

@@ -1,29 +1,37 @@
 """A Parquet table that is kept up to date by key."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tickertone.functions.sql import named
 from tickertone.functions.windows import Series
 from tickertone.operators.cleaning import first_rows
+from tickertone.operators.skew import rebalanced
 from tickertone.schemas import LONG, schema
 from tickertone.session import task_count
 from tickertone.sources import filesystem
 from tickertone.sources.tables import batched_listing, small_table
 from tickertone.sources.workspace import Workspace
 
-_BUCKET = "key_bucket"
+_MONTH, _BUCKET = "key_month", "key_bucket"
+
+Cell = tuple[str, ...]
+"""The names of the folders, below a revision's, in which a row lies."""
 
 
 class KeyedTable:
     """Changed rows are written as numbered revisions, and readers see each key's latest row.
 
-    Rows lie in buckets by a hash of their first key, so an update reads only the buckets that it
-    touches and writes only the rows that it changes. A revision counts only once it is completely
-    written, so a writer can be stopped anywhere and run again. Every `snapshot_every` revisions the
-    changed buckets are saved whole, which keeps reads short. There must be one writer at a time.
+    Rows lie in cells: folders by the month of the key named as `time`, if any, and by a hash of the
+    first key. An update lists and reads only the cells that it touches, so a new day of the whole
+    market costs a month however long the history is. It writes only the rows that it changes.
+
+    A revision counts only once it is completely written, so a writer can be stopped anywhere and
+    run again. Every `snapshot_every` revisions the changed cells are saved whole, which keeps reads
+    short. There must be one writer at a time.
     """
 
     def __init__(
@@ -32,12 +40,16 @@ class KeyedTable:
         name: str,
         declared: StructType,
         keys: Sequence[str],
+        time: str | None = None,
         snapshot_every: int = 20,
     ):
+        if time is not None and time not in keys:
+            raise ValueError(f"{time} must be a key, or an update could move a row to another cell")
         self.workspace = workspace
         self.name = name
         self.declared = schema(**{field.name: field.dataType for field in declared})
         self.keys = list(keys)
+        self.time = time
         self.snapshot_every = snapshot_every
 
     def revisions(self) -> list[int]:
@@ -58,64 +70,73 @@ class KeyedTable:
             revision = self.next_revision()
         self._write("revision", revision, rows)
         if revision and revision % self.snapshot_every == 0:
-            histories = self._histories(revision + 1)
-            changed = [paths for paths in histories if "revision-" in paths[-1].split("/")[-2]]
-            self._write("snapshot", revision, self._latest(changed))
+            _, unsaved = self._chain(revision + 1)
+            changed = {cell for cell, _ in self._folders("revision", unsaved)}
+            self._write("snapshot", revision, self._latest(revision + 1, changed))
 
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as they stood before the given revision.
 
-        With `near`, only the buckets are read that hold the first keys of its rows.
+        With `near`, which has the first key and the `time`, only its rows' cells are read.
         """
-        return self._latest(self._histories(before, near))
-
-    def read_with_repeats(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows and some that they replaced. Cheaper, where those are mere copies."""
-        paths = [path for history in self._histories(None, near) for path in history]
-        return self._load(paths).drop("_revision")
+        before = self.next_revision() if before is None else before
+        if not before:
+            return self._load([]).drop("_revision")
+        return self._latest(before, None if near is None else self._cells(near))
 
-    def changes(self, since: int) -> DataFrame:
-        """All rows written by revision `since` and later ones."""
-        folders = self._bucket_folders("revision", (n for n in self.revisions() if n >= since))
-        return self._load([path for _, path in folders]).drop("_revision")
+    def changes(self, since: int, before: int | None = None) -> DataFrame:
+        """All rows written by revision `since` and later ones, up to but not including `before`."""
+        numbers = (n for n in self.revisions() if n >= since and (before is None or n < before))
+        folders = [self.workspace.path(self.name, f"revision-{number}") for number in numbers]
+        return self._load(folders).drop("_revision")
 
     @cached_property
-    def _bucket(self) -> str:
-        """A row's bucket. A table has one per task of the session that made it, noted in a name."""
-        spark, prefix = self.workspace.spark, self.workspace.path(self.name, "_buckets-")
-        noted = filesystem.matches(spark, f"{prefix}*") or [f"{prefix}{task_count(spark)}"]
-        filesystem.make_folder(spark, noted[0])
-        return f"pmod(hash({self.keys[0]}), {noted[0].rpartition('-')[2]}) AS {_BUCKET}"
+    def _placement(self) -> dict[str, str]:
+        """SQL for a row's folders. The layout is fixed at the first write, and noted in a name.
+
+        A table, or each year of one with a `time`, gets about a cell per task of that session.
+        """
+        spark, tasks = self.workspace.spark, task_count(self.workspace.spark)
+        layout = f"_monthly_buckets-{max(tasks // 12, 2)}" if self.time else f"_buckets-{tasks}"
+        for noted in filesystem.matches(spark, self.workspace.path(self.name, "_*buckets-*")):
+            layout = noted.rpartition("/")[2]
+        filesystem.make_folder(spark, self.workspace.path(self.name, layout))
+        bucket = {_BUCKET: f"pmod(hash({self.keys[0]}), {layout.rpartition('-')[2]})"}
+        month = {_MONTH: f"year({self.time}) * 100 + month({self.time})"}
+        return month | bucket if layout.startswith("_monthly") else bucket
+
+    def _cells(self, rows: DataFrame) -> set[Cell]:
+        places = rows.select(*named(**self._placement)).distinct().collect()
+        return {tuple(f"{name}={place[name]}" for name in self._placement) for place in places}
 
     def _write(self, kind: str, number: int, rows: DataFrame) -> None:
-        placed = rows.selectExpr(*self.declared.names, f"{number}L AS _revision", self._bucket)
-        gathered = placed.hint("rebalance", _BUCKET)
-        self.workspace.write(f"{self.name}/{kind}-{number}", gathered, folders=[_BUCKET])
+        folders, added = list(self._placement), named(_revision=f"{number}L", **self._placement)
+        gathered = rebalanced(rows.select(*self.declared.names, *added), *folders)
+        self.workspace.write(f"{self.name}/{kind}-{number}", gathered, folders=folders)
 
     def _finished(self, kind: str) -> list[int]:
         pattern = self.workspace.path(self.name, f"{kind}-*", "_SUCCESS")
         markers = filesystem.matches(self.workspace.spark, pattern)
         return sorted(int(path.split("/")[-2].removeprefix(f"{kind}-")) for path in markers)
 
-    def _bucket_folders(self, kind: str, numbers: Iterable[int]) -> list[tuple[int, str]]:
-        patterns = (self.workspace.path(self.name, f"{kind}-{n}", f"{_BUCKET}=*") for n in numbers)
-        spark = self.workspace.spark
-        paths = (path for pattern in patterns for path in filesystem.matches(spark, pattern))
-        return [(int(path.rpartition("=")[2]), path) for path in paths]
-
-    def _histories(self, before: int | None, near: DataFrame | None = None) -> list[list[str]]:
-        """For each bucket, the folders that make up its rows, oldest first."""
-        before = self.next_revision() if before is None else before
+    def _chain(self, before: int) -> tuple[list[int], list[int]]:
+        """The snapshots, and the revisions after the last of them, that make up a state."""
         # The newest revision may still be repeated, so its own snapshot is not relied on yet.
         snapshots = [number for number in self._finished("snapshot") if number < before - 1]
-        later = (n for n in self.revisions() if max(snapshots, default=-1) < n < before)
-        histories = {bucket: [path] for bucket, path in self._bucket_folders("snapshot", snapshots)}
-        for bucket, path in self._bucket_folders("revision", later):
-            histories.setdefault(bucket, []).append(path)
-        if near is None or not histories:
-            return list(histories.values())
-        touched = {bucket for (bucket,) in near.selectExpr(self._bucket).distinct().collect()}
-        return [paths for bucket, paths in histories.items() if bucket in touched]
+        return snapshots, [n for n in self.revisions() if max(snapshots, default=-1) < n < before]
+
+    def _folders(
+        self, kind: str, numbers: Iterable[int], cells: Collection[Cell] | None = None
+    ) -> list[tuple[Cell, str]]:
+        """The folders that those revisions or snapshots have for the `cells`, oldest first."""
+        levels = [f"{name}=*" for name in self._placement]
+        if cells:
+            levels[0] = "{" + ",".join({cell[0] for cell in cells}) + "}"
+        patterns = (self.workspace.path(self.name, f"{kind}-{n}", *levels) for n in numbers)
+        spark = self.workspace.spark
+        paths = (path for pattern in patterns for path in filesystem.matches(spark, pattern))
+        found = ((tuple(path.split("/")[-len(levels) :]), path) for path in paths)
+        return [(cell, path) for cell, path in found if cells is None or cell in cells]
 
     def _load(self, paths: Sequence[str]) -> DataFrame:
         spark, stored = self.workspace.spark, schema(self.declared, _revision=LONG)
@@ -124,12 +145,16 @@ class KeyedTable:
         with batched_listing(spark):
             return spark.read.schema(stored).parquet(*paths, recursiveFileLookup=True)
 
-    def _latest(self, histories: Sequence[Sequence[str]]) -> DataFrame:
-        """The oldest folders hold most rows. They are not shuffled while the updates are small."""
-        rows = self._load([paths[0] for paths in histories])
-        if later := [path for paths in histories for path in paths[1:]]:
-            updates = newest = self._load(later)
-            if any(len(paths) > 2 for paths in histories):
+    def _latest(self, before: int, cells: Collection[Cell] | None) -> DataFrame:
+        """A cell's oldest folder has most rows. They are not shuffled while updates are small."""
+        snapshots, later = self._chain(before)
+        histories = {cell: [path] for cell, path in self._folders("snapshot", snapshots, cells)}
+        for cell, path in self._folders("revision", later, cells):
+            histories.setdefault(cell, []).append(path)
+        rows = self._load([paths[0] for paths in histories.values()])
+        if newer := [path for paths in histories.values() for path in paths[1:]]:
+            updates = newest = self._load(newer)
+            if any(len(paths) > 2 for paths in histories.values()):
                 newest = first_rows(updates, 1, Series(self.keys, "_revision DESC")).drop("place")
             rows = rows.join(updates, self.keys, "left_anti").unionByName(newest)
         return rows.selectExpr(*self.declared.names)

@@ -6,8 +6,11 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickertone.session import fresh_folder
-from tickertone.sources import filesystem
+from tickertone.operators.skew import spread
+from tickertone.schemas import schema
+from tickertone.session import fresh_folder, task_count
+from tickertone.sources import feeds, filesystem
+from tickertone.sources.buckets import Buckets
 from tickertone.sources.tables import batched_listing, conform, small_table
 
 # With these options any text, and times to the microsecond, come back as they were written.
@@ -31,6 +34,8 @@ _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": True,
 }
+# Spark cannot bucket by a column that names the folders, so such a table stores the symbol again.
+_SYMBOL_COPY = "symbol_key"
 
 
 def _parquet_options(frame: DataFrame) -> dict[str, bool | int]:
@@ -68,15 +73,21 @@ class Workspace:
         """Note the fingerprint of what a table was made from. Writing it again clears the note."""
         filesystem.make_folder(self.spark, self.path(name, f"_made_from-{origin}"))
 
+    def origin(self, name: str) -> str | None:
+        """The fingerprint that the table was stamped with, if any."""
+        return self._note(name, "_made_from-")
+
     def is_current(self, name: str, origin: str) -> bool:
         """Whether the table is complete and was stamped with this fingerprint."""
         stamped = filesystem.exists(self.spark, self.path(name, f"_made_from-{origin}"))
         return stamped and self.is_complete(name)
 
-    def ensure(self, name: str, origin: str, build: Callable[[], DataFrame]) -> None:
-        """Write and stamp the table that `build` gives, unless the stored one is current."""
+    def ensure(
+        self, name: str, origin: str, build: Callable[[], DataFrame], *, series: bool = False
+    ) -> None:
+        """Write and stamp the table, or the `series`, that `build` gives, unless it is current."""
         if not self.is_current(name, origin):
-            self.write(name, build())
+            (self.write_series if series else self.write)(name, build())
             self.stamp(name, origin)
 
     def is_flat(self, name: str) -> bool:
@@ -89,11 +100,44 @@ class Workspace:
         """Make `frame` the whole table, with a sub-folder per value of the `folders` columns."""
         self._save(name, frame, fmt, folders, "static")
 
+    def write_series(self, name: str, frame: DataFrame, per_symbol: bool = False) -> None:
+        """Make the daily rows of `frame` the whole table, in sorted buckets by symbol.
+
+        There is a bucket per task, so rows that were `spread` by symbol are written where they lie.
+        """
+        buckets = Buckets(_SYMBOL_COPY if per_symbol else "symbol", task_count(self.spark))
+        self._save(name, frame, "parquet", ["symbol"] if per_symbol else [], "static", buckets)
+        filesystem.make_folder(self.spark, self.path(name, "_bucketed-{}-{}".format(*buckets)))
+
+    def read_series(self, name: str, declared: StructType) -> DataFrame:
+        """A daily table, partitioned by symbol. One from `write_series` needs no shuffle."""
+        if not (buckets := self._buckets(name)):
+            return spread(self.read(name, declared, folders=["symbol"]), "symbol")
+        names = [buckets.key if column == "symbol" else column for column in declared.names]
+        in_files = schema(**{column: field.dataType for column, field in zip(names, declared)})
+        with batched_listing(self.spark):
+            return buckets.load(self.spark, self.path(name), in_files).toDF(*declared.names)
+
+    def store_series(self, name: str, frame: DataFrame, per_symbol: bool = False) -> DataFrame:
+        """`write_series`, and return the rows as read back from the files."""
+        self.write_series(name, frame, per_symbol)
+        return self.read_series(name, frame.schema)
+
+    def write_symbol_files(self, name: str, lines: DataFrame, suffix: str) -> None:
+        """Make the whole table a text file `SYMBOL` + `suffix` per symbol: `line`s by `place`."""
+        marker = self.path(name, "_symbol_files")
+        earlier = [f"*{suffix}"] if filesystem.exists(self.spark, marker) else []
+        self._refuse_foreign_files(name, *earlier)
+        options = {"format": "text", "mode": "overwrite", "partitionOverwriteMode": "static"}
+        feeds.draft_symbol_files(lines, self.path(name), ["place"], **options, **_NO_CHECKSUM_FILES)
+        filesystem.make_folder(self.spark, marker)
+        feeds.name_symbol_files(self.spark, self.path(name), self.path(name), suffix)
+
     def replace_symbols(self, name: str, frame: DataFrame, fmt: str = "parquet") -> None:
         """Write a sub-folder for each symbol in `frame`; other symbols keep what they have."""
         if self.is_flat(name):
             raise ValueError(f"Table {name} is not stored per symbol")
-        self._save(name, frame, fmt, ["symbol"], "dynamic")
+        self._save(name, frame, fmt, ["symbol"], "dynamic", self._buckets(name))
 
     def empty_symbols(self, name: str, symbols: DataFrame, declared: StructType) -> None:
         """Replace any rows of a few symbols by none, which `replace_symbols` cannot express."""
@@ -101,7 +145,7 @@ class Workspace:
         for (symbol,) in symbols.select("symbol").toLocalIterator():
             folder = f"{name}/{naming.getPartitionPathString('symbol', symbol)}"
             if filesystem.exists(self.spark, self.path(folder)):
-                self.write(folder, small_table(self.spark, [], declared).drop("symbol"))
+                self.write(folder, small_table(self.spark, [], declared), folders=["symbol"])
 
     def store(
         self, name: str, frame: DataFrame, fmt: str = "parquet", *, folders: Sequence[str] = ()
@@ -140,21 +184,41 @@ class Workspace:
         model.save(path)
         return path
 
+    def _note(self, name: str, prefix: str) -> str | None:
+        notes = filesystem.matches(self.spark, self.path(name, f"{prefix}*"))
+        return notes[0].rpartition(prefix)[2] if notes else None
+
+    def _buckets(self, name: str) -> Buckets | None:
+        key, _, count = (self._note(name, "_bucketed-") or "").partition("-")
+        return Buckets(key, int(count)) if key else None
+
     def _save(
-        self, name: str, frame: DataFrame, fmt: str, folders: Sequence[str], scope: str
+        self,
+        name: str,
+        frame: DataFrame,
+        fmt: str,
+        folders: Sequence[str],
+        scope: str,
+        buckets: Buckets | None = None,
     ) -> None:
         self._refuse_foreign_files(name)
+        if buckets:
+            frame = frame.repartition(buckets.count, "symbol").withColumn(buckets.key, frame.symbol)
         options = _parquet_options(frame) if fmt == "parquet" else WRITE_OPTIONS[fmt]
         writer = frame.write.format(fmt).options(**options, **_MARK_SUCCESS)
         if folders:
             writer = writer.partitionBy(*folders).options(**_NO_CHECKSUM_FILES)
-        writer.mode("overwrite").option("partitionOverwriteMode", scope).save(self.path(name))
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", scope)
+        if buckets:
+            buckets.save(self.spark, writer, self.path(name))
+        else:
+            writer.save(self.path(name))
 
-    def _refuse_foreign_files(self, name: str) -> None:
+    def _refuse_foreign_files(self, name: str, *own_patterns: str) -> None:
         """Only earlier job output may be replaced, never files that someone else put there."""
         if not filesystem.exists(self.spark, self.path(name)):
             return
+        own = "{" + ",".join(["part-*", "[a-z]*=*", *own_patterns]) + "}"
         visible = filesystem.count_matches(self.spark, self.path(name, "[^_.]*"))
-        written = filesystem.count_matches(self.spark, self.path(name, "{part-*,[a-z]*=*}"))
-        if visible != written:
+        if visible != filesystem.count_matches(self.spark, self.path(name, own)):
             raise FileExistsError(f"{self.path(name)} holds files that no job wrote")

@@ -4,7 +4,7 @@ The streams run the same operators as the batch jobs. Nothing is dropped for bei
 are no watermarks and the state has an entry per key, on disk: in RocksDB or in a keyed table.
 Articles are scored batch by batch, so any scorer that works on a table works here.
 Batch N writes revision N of its table, so a batch that Spark repeats after a stop replaces its own
-output and nothing counts twice.
+output and nothing counts twice. A batch reads only the months that it touches.
 
 `interval` is how often to look for new input, such as '1 minute'. Without it a stream works off
 what has arrived and ends.
@@ -12,16 +12,14 @@ what has arrived and ends.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickertone.functions.sql import derive, named
-from tickertone.functions.windows import DAILY
 from tickertone.operators import candles, evaluation, indicators, sentiment
 from tickertone.operators.cleaning import clean_bars
 from tickertone.operators.scoring import Scorer
-from tickertone.operators.skew import spread
 from tickertone.schemas import (
     BAR,
     BAR_KEY,
@@ -42,6 +40,7 @@ from tickertone.session import (
 )
 from tickertone.sources.keyed_table import KeyedTable
 from tickertone.sources.workspace import Workspace
+from tickertone.streaming.bar_history import BarHistory
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -110,9 +109,10 @@ def keep_current(
     workspace: Workspace,
     name: str,
     interval: str | None = None,
+    time: str | None = None,
 ) -> LiveTable:
     """Mirror a streaming aggregate in a keyed table, writing only what each batch changes."""
-    table = KeyedTable(workspace, name, aggregate.schema, keys)
+    table = KeyedTable(workspace, name, aggregate.schema, keys, time)
     return _follow(aggregate, table, table.upsert, interval)
 
 
@@ -120,16 +120,17 @@ def _add_to(totals: KeyedTable, arrived: DataFrame, number: int) -> DataFrame:
     """Add a batch's day totals to those before it, and return the changed days with their means."""
     arrived = checkpointed(arrived)
     earlier = totals.read(before=number, near=arrived)
-    totals.upsert(sentiment.updated_totals(earlier, arrived), number)
-    return sentiment.with_means(totals.changes(number))
+    updated = checkpointed(sentiment.updated_totals(earlier, arrived))
+    totals.upsert(updated, number)
+    return sentiment.with_means(updated)
 
 
 def daily_sentiment(
     news: DataFrame, scorer: Scorer, workspace: Workspace, interval: str | None = None
 ) -> LiveTable:
     """Article counts and mean sentiment per symbol and day. Undated articles are set aside."""
-    totals = KeyedTable(workspace, "live_sentiment_totals", NEWS_TOTAL_TABLE, BAR_KEY)
-    table = KeyedTable(workspace, "live_sentiment", NEWS_DAY_TABLE, BAR_KEY)
+    totals = KeyedTable(workspace, "live_sentiment_totals", NEWS_TOTAL_TABLE, BAR_KEY, "date")
+    table = KeyedTable(workspace, "live_sentiment", NEWS_DAY_TABLE, BAR_KEY, "date")
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         table.upsert(_add_to(totals, sentiment.daily_totals(batch, scorer), number), number)
@@ -153,8 +154,8 @@ def bars_with_news(
     join would keep every article. A day shows once its bar is in.
     """
     day_totals = schema(NEWS_TOTAL_TABLE, BAR, has_bar=BOOLEAN)
-    totals = KeyedTable(workspace, "live_bar_and_news_totals", day_totals, BAR_KEY)
-    table = KeyedTable(workspace, "live_bars_with_news", BAR_DAY_TABLE, BAR_KEY)
+    totals = KeyedTable(workspace, "live_bar_and_news_totals", day_totals, BAR_KEY, "date")
+    table = KeyedTable(workspace, "live_bars_with_news", BAR_DAY_TABLE, BAR_KEY, "date")
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         new_bars = batch.where("date IS NOT NULL").select(*bars.columns)
@@ -169,8 +170,8 @@ def candle_rollup(
     minute_candles: DataFrame, workspace: Workspace, minutes: int = 15, interval: str | None = None
 ) -> LiveTable:
     """Bars of several minutes; a late candle revises the bar it belongs to."""
-    bars = candles.interval_bars(minute_candles, minutes)
-    return keep_current(bars, ("symbol", "period_start"), workspace, "live_candles", interval)
+    bars, time = candles.interval_bars(minute_candles, minutes), "period_start"
+    return keep_current(bars, ("symbol", time), workspace, "live_candles", interval, time)
 
 
 def prediction_metrics(
@@ -178,20 +179,26 @@ def prediction_metrics(
 ) -> LiveTable:
     """Accuracy, loss and one-class collapse per experiment, variant and month.
 
-    The stream keeps a state row per run and month; a batch sums up the months that it changes.
+    The stream keeps a state row per run and month. A batch adds the new totals of the run-months
+    that it changes to their month's sums and takes back their old ones, so it never looks at the
+    other runs of an experiment.
     """
-    months = evaluation.run_months(predictions)
-    layout = evaluation.run_month_totals(months)
-    run_month = (*evaluation.MONTH, "symbol")
-    totals = KeyedTable(workspace, "live_metric_totals", layout.schema, run_month)
-    metrics = evaluation.monthly_metrics(layout).schema
-    table = KeyedTable(workspace, "live_metrics", metrics, evaluation.MONTH)
+    months, month = evaluation.run_months(predictions), evaluation.MONTH
+    of_runs = evaluation.run_month_totals(months)
+    of_months = evaluation.month_sums(of_runs)
+    metrics = evaluation.monthly_metrics(of_months)
+    by_month = partial(KeyedTable, workspace, time="month_start")
+    # With the symbol as its first key, a large experiment is spread over all buckets.
+    totals = by_month("live_run_totals", of_runs.schema, ("symbol", *month))
+    sums = by_month("live_metric_sums", of_months.schema, month)
+    table = by_month("live_metrics", metrics.schema, month)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         totals.upsert(evaluation.run_month_totals(batch), number)
-        changed = totals.changes(number).select(*evaluation.MONTH).distinct()
-        summed = evaluation.monthly_metrics(totals.read(near=changed))
-        table.upsert(summed.join(changed, list(evaluation.MONTH), "left_semi"), number)
+        current = totals.changes(number)
+        earlier = (stored.read(before=number, near=current) for stored in (sums, totals))
+        sums.upsert(evaluation.revised_month_sums(*earlier, current), number)
+        table.upsert(evaluation.monthly_metrics(sums.changes(number)), number)
 
     return _follow(months, table, apply_batch, interval)
 
@@ -201,26 +208,20 @@ def price_indicators(
 ) -> LiveTable:
     """Returns, averages, RSI, MACD and the label for every bar.
 
-    A late bar changes all later exponential averages, so the closes are kept in a table of their
-    own. Each batch recomputes the symbols it touches, and rewrites their rows from the one before
-    its earliest bar.
+    A batch goes on from each symbol's stored state at the end of the month before its earliest bar,
+    and rewrites the symbol's rows from the one before that bar. See `BarHistory`.
     """
-    closes = KeyedTable(workspace, "live_closes", schema(SYMBOL_DAY, close=DOUBLE), BAR_KEY)
-    table = KeyedTable(workspace, "live_indicators", INDICATOR_TABLE, BAR_KEY)
+    history = BarHistory(workspace, "live_closes", ["close"])
+    table = KeyedTable(workspace, "live_indicators", INDICATOR_TABLE, BAR_KEY, "date")
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        closes.upsert(clean_bars(batch), number)
-        touched = closes.changes(number).groupBy("symbol").agg(*named(_earliest="min(date)"))
-        history = spread(closes.read_with_repeats(near=touched).join(touched, "symbol"), "symbol")
         computed = (
-            history.dropDuplicates(list(BAR_KEY))
-            .transform(indicators.macd, ema_spans=indicators.EMA_SPANS)
-            .transform(derive, _next_date=f"coalesce({DAILY.lead('date')}, date)")
+            history.advance(clean_bars(batch), number)
             .transform(indicators.log_return)
             .transform(indicators.sma, windows=[20])
             .transform(indicators.next_day_target)
             .transform(indicators.rsi)
         )
-        table.upsert(computed.where("_next_date >= _earliest"), number)
+        table.upsert(computed.where("revised"), number)
 
     return _follow(bars, table, apply_batch, interval)
