@@ -94,6 +94,8 @@ def test_a_timed_table_reads_and_saves_only_the_touched_months(spark, workspace)
     assert folders == {("snapshot-4", f"key_month={MAR}"), ("revision-5", f"key_month={MAR}")}
     assert spark.read.parquet(workspace.path("days", "snapshot-4")).count() == 2 * len(SYMBOLS)
     assert table.read(near=market(0, 500)).collect() == []
+    history = table.read(near=frame(spark, symbol=["S0"]))
+    assert history.where("symbol = 'S0'").count() == 5 and history.count() < 5 * len(SYMBOLS)
     with pytest.raises(ValueError, match="must be a key"):
         KeyedTable(workspace, "days", SYMBOL_DAY, ["symbol"], "date")
 

@@ -77,7 +77,7 @@ class KeyedTable:
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as they stood before the given revision.
 
-        With `near`, which has the first key and the `time`, only its rows' cells are read.
+        With `near`, only its rows' cells are read; without a `time` column, those of all months.
         """
         before = self.next_revision() if before is None else before
         if not before:
@@ -106,7 +106,8 @@ class KeyedTable:
         return month | bucket if layout.startswith("_monthly") else bucket
 
     def _cells(self, rows: DataFrame) -> set[Cell]:
-        places = rows.select(*named(**self._placement)).distinct().collect()
+        any_month = {} if self.time in rows.columns else {_MONTH: "'*'"}
+        places = rows.select(*named(**self._placement | any_month)).distinct().collect()
         return {tuple(f"{name}={place[name]}" for name in self._placement) for place in places}
 
     def _write(self, kind: str, number: int, rows: DataFrame) -> None:
@@ -136,7 +137,11 @@ class KeyedTable:
         spark = self.workspace.spark
         paths = (path for pattern in patterns for path in filesystem.matches(spark, pattern))
         found = ((tuple(path.split("/")[-len(levels) :]), path) for path in paths)
-        return [(cell, path) for cell, path in found if cells is None or cell in cells]
+        return [
+            (cell, path)
+            for cell, path in found
+            if cells is None or cell in cells or (f"{_MONTH}=*", cell[-1]) in cells
+        ]
 
     def _load(self, paths: Sequence[str]) -> DataFrame:
         spark, stored = self.workspace.spark, schema(self.declared, _revision=LONG)
