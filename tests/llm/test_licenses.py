@@ -14,6 +14,13 @@ NOTICES = {
     "This project is distributed under the terms of the GPLv2 licence": "GPL-2.0",
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
     "Text is available under a Creative Commons Attribution-ShareAlike 4.0 License": "CC-BY-SA-4.0",
+    "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+    "/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */": "GPL-2.0",
+    "Foo is licensed under the MIT License.": "MIT",
+    "Licensed under the MIT License (see LICENSE file).": "MIT",
+    "Licensed under CC BY-SA 3.0.": "CC-BY-SA-3.0",
+    "Copyright 2020 Foo Inc, all rights reserved.": "All-Rights-Reserved",
+    "Copyright (c) 2020 Foo, released under the ISC License": "ISC",
 }
 
 
@@ -45,12 +52,31 @@ def test_mentions_wrong_order_and_wide_gaps_are_no_licence(spark):
         "We discuss whether all rights reserved is a phrase from the Apache License, Version 2.0.",
         wording("mit-condition", "mit-grant"),
         wording("mit-grant") + " Other sentence." * 60 + " " + wording("mit-condition"),
+        "This work is not\nlicensed under the MIT License.",
+        " * It is no longer \r\n * available under the MIT License.",
+        "Nothing here is licensed under the MIT License.",
     ]
     found = scan(spark, texts)
-    assert [(row.licenses, row.license_category) for row in found] == [([], None)] * 4
+    assert [(row.licenses, row.license_category) for row in found] == [([], None)] * len(texts)
     assert found[2].license_sentences == ["mit-condition", "mit-grant"]
 
 
+def test_a_licence_is_found_however_narrowly_it_is_wrapped(spark):
+    text = wording("mit-grant", "mit-condition")
+    wrapped = [textwrap.fill(text, width, break_long_words=False) for width in (1, 25, 40)]
+    assert [row.licenses for row in scan(spark, wrapped)] == [["MIT"]] * 3
+
+
+def test_every_licence_of_an_spdx_expression_counts(spark):
+    (row,) = scan(spark, ["SPDX-License-Identifier: (MIT OR Apache-2.0) AND ISC\nx or Unlicense"])
+    assert row.licenses == ["MIT", "Apache-2.0", "ISC"]
+
+
+def test_a_very_long_line_before_a_notice(spark):
+    (row,) = scan(spark, [f"Copyright {prose(100_000, 1)} is licensed under the MIT License"])
+    assert row.licenses == ["MIT"]
+
+
 def test_several_licences_and_a_named_holder(spark):
     bsd = wording("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement")
     bsd = "Copyright 2020. All rights reserved.\n" + bsd.replace("the copyright holder", "X, Inc.")

@@ -40,6 +40,14 @@ _COMMONS_TERMS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+_GNU_SCOPES = ("", " only", " or later", " or any later version")
+
+
+def _commons(*terms: str) -> list[str]:
+    return [f"CC-{key}-{version}" for key in terms for version in _COMMONS_VERSIONS]
+
+
 # SPDX identifiers, and the other names that one-line notices use for them.
 _NAMES = {
     "MIT": (),
@@ -51,10 +59,18 @@ _NAMES = {
     "Unlicense": (),
     "CC0-1.0": ("CC0",),
     **{
-        f"{kind}-{version}": (f"GNU {kind} {version}", f"{_GNU_NAMES[kind]} {version}")
+        f"{kind}-{version}": [
+            f"{name} {version}{scope}"
+            for name in (kind, f"GNU {kind}", _GNU_NAMES[kind])
+            for scope in _GNU_SCOPES
+        ]
         for kind, version in _GNU_VERSIONS
     },
-    **{f"CC-{key}-4.0": (f"Creative Commons {name} 4.0",) for key, name in _COMMONS_TERMS.items()},
+    **{
+        f"CC-{key}-{version}": (f"Creative Commons {name} {version}",)
+        for key, name in _COMMONS_TERMS.items()
+        for version in _COMMONS_VERSIONS
+    },
 }
 
 # Sentences of the licences' own texts and of their standard file headers.
@@ -128,13 +144,18 @@ _TEXTS = {
 _GNU = [f"{kind}-{version}" for kind, version in _GNU_VERSIONS]
 _BSD = ("bsd-grant", "bsd-source", "bsd-binary")
 
+
+def _scopes(spdx: str) -> Sequence[str]:
+    return _GNU_SCOPES if spdx in _GNU else [""]
+
+
 COMMON_LICENSES = LicenseCatalog(
     sentences={
         **{name: (text,) for name, text in _TEXTS.items()},
         "gnu-free-software": ("This program is free software:", "This library is free software:"),
         **{
             f"{spdx}-notice": (
-                f"SPDX-License-Identifier: {spdx}",
+                *(f"SPDX-License-Identifier: {spdx}{scope}" for scope in _scopes(spdx)),
                 *(f"Licensed under {name}" for name in (spdx, *names)),
             )
             for spdx, names in _NAMES.items()
@@ -156,10 +177,10 @@ COMMON_LICENSES = LicenseCatalog(
         LicenseRule("All-Rights-Reserved", ("rights-reserved",)),
     ),
     categories={
-        "restricted": ("CC-BY-NC-4.0", "CC-BY-ND-4.0", "CC-BY-NC-SA-4.0", "CC-BY-NC-ND-4.0"),
-        "copyleft": (*_GNU, "MPL-2.0", "CC-BY-SA-4.0"),
+        "restricted": _commons("BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"),
+        "copyleft": (*_GNU, "MPL-2.0", *_commons("BY-SA")),
         "permissive": (
-            *("MIT", "ISC", "Apache-2.0", "CC-BY-4.0"),
+            *("MIT", "ISC", "Apache-2.0", *_commons("BY")),
             *("BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause"),
         ),
         "public-domain": ("Unlicense", "CC0-1.0"),

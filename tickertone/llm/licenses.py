@@ -1,9 +1,9 @@
 """Recognise licences by their sentences, in one projection of SQL functions.
 
-A text is cut into normalised fragments at sentence ends and line breaks. A known sentence is a run
-of fragments, so it may be wrapped over lines or hold an abbreviation. The text becomes a trail with
-one symbol per fragment: that of the known sentence that starts there, or a dot. A rule is a regular
-expression over the trail.
+A text is cut into normalised fragments at sentence ends, brackets and line breaks. A known sentence
+is a run of any number of fragments, so it may be wrapped over lines or hold an abbreviation. The
+text becomes a trail with the symbol of each known sentence and a dot for each other fragment. A
+rule is a regular expression over the trail.
 """
 
 import re
@@ -17,23 +17,39 @@ from pyspark.sql import functions as F
 from tickertone.llm.expressions import constant, first_that_holds, given
 from tickertone.llm.license_rules import COMMON_LICENSES, LicenseCatalog
 
-# A known sentence may be wrapped into this many fragments.
-SENTENCE_FRAGMENTS = 16
-# This many fragments may lie between the starts of two sentences of a rule.
+# This many other fragments may lie between two sentences of a rule.
 RULE_GAP = 40
-_FRAGMENT_END = r"[.!?;:][\"')]?\s|[\r\n]"
+_FRAGMENT_END = r"[.!?;:][\"')]?\s|[()\r\n]"
+_SPDX_TAG = "spdx-license-identifier:"
+# Before the text is cut: a denial keeps hold of the next line, and each licence of an SPDX
+# expression gets a line of its own.
+_TEXT_STEPS = (
+    (r"(n(?:ot|or|ever|o longer|['’]t))[^\w.!?;:\r\n]*+[\r\n]\W*", "$1 "),
+    (rf"((?:{_SPDX_TAG}|\G(?!\A)).*?) (?:or|and|with) ", f"$1\n{_SPDX_TAG} "),
+)
 # Replacements in lower-case text. The patterns mean the same to Python and to Java.
 _WORD_STEPS = (
     (r"[^a-z0-9À-῿぀-힣]+", " "),
     (r"licenc", "licens"),
-    (r"v(?=[0-9])|(?<=[0-9]) 0\b|\b(?:the|an?|v|version|license|international)\b", " "),
+    (r"v(?=[0-9])|(?<=[0-9]) 0\b|\b(?:the|an?|v|version|license|international|unported)\b", " "),
     (r" +", " "),
     (r"^ | $", ""),
 )
-_SUBJECTS, _GRANTS = "this|content|code|text", "licensed|released|distributed|published|available"
+_GRANTS = "licensed|released|distributed|published|available"
+# Words that turn a statement into a denial or a question; "t" is what remains of "isn't".
+_DOUBTS = "not|no|none|nothing|never|neither|nor|t|if|unless|whether"
+_PLAIN_WORDS = rf"(?:(?!\b(?:{_DOUBTS})\b)[^\n])*?"
+# What may stand before a known sentence: a copyright holder, or a subject with its verb.
+_HOLDER = rf"(?=copyright |[12][0-9]{{3}} ){_PLAIN_WORDS} (?!under\s)"
+_GRANT = rf"(?:{_PLAIN_WORDS}\b(?:is|are)\s)?(?:{_GRANTS})\s(?=under\s)"
+# The parts of a known sentence that may vary: how each is written in the catalog, and in a text.
+_VARIABLE_PARTS = {
+    "under ": r"under\s(?:terms\sof\s)?",
+    "neither name nor ": r"neither\sname\sof\s[\s\S]{1,80}?\snor\s",
+}
 _SENTENCE_STEPS = (
-    (rf"^(?:(?:{_SUBJECTS})(?: \w+){{0,2}} is )?(?:{_GRANTS}) under (?:terms of )?", "under "),
-    (r"^neither name of .{1,80}? nor ", "neither name nor "),
+    (f"^{_GRANT}", ""),
+    *((f"^{pattern}", fixed) for fixed, pattern in _VARIABLE_PARTS.items()),
 )
 _FIRST_SYMBOL = 0x4E00
 
@@ -60,27 +76,29 @@ def _cue_words(sentences: Iterable[str]) -> list[str]:
     return cues
 
 
-def _trail(text: Column, symbols: Mapping[str, str]) -> Column:
-    """The trail of a lower-case text, given the symbol of each normalised sentence."""
-    openers = {sentence.split()[0] for sentence in symbols} | {*f"{_SUBJECTS}|{_GRANTS}".split("|")}
+def _any_sentence(sentences: Iterable[str]) -> str:
+    """A pattern for these normalised sentences, longest first, with any breaks between words."""
+
+    def pattern(sentence: str) -> str:
+        fixed = next(filter(sentence.startswith, _VARIABLE_PARTS), "")
+        return _VARIABLE_PARTS.get(fixed, "") + sentence.removeprefix(fixed).replace(" ", r"\s")
 
-    def symbol_at(fragments: Column, fragment: Column, place: Column) -> Column:
-        def known(count: Column) -> Column:
-            sentence = F.array_join(F.slice(fragments, place + 1, count), " ")
-            return _entry(symbols, _replaced(sentence, _SENTENCE_STEPS))
+    return "|".join(map(pattern, sorted(sentences, key=len, reverse=True)))
 
-        longest_first = F.sequence(F.lit(SENTENCE_FRAGMENTS), F.lit(1))
-        may_open = F.substring_index(fragment, " ", 1).isin(sorted(openers))
-        return F.when(may_open, F.get(F.array_compact(F.transform(longest_first, known)), 0))
 
-    def trail_of(fragments: Column) -> Column:
-        found = F.transform(fragments, lambda part, place: symbol_at(fragments, part, place))
-        return F.array_join(found, "", ".")
+def _trail(text: Column, symbols: Mapping[str, str]) -> Column:
+    """The trail of a lower-case text, given the symbol of each normalised sentence."""
+    parts = F.split(_replaced(text, _TEXT_STEPS), _FRAGMENT_END)
+    fragments = F.array_remove(F.transform(parts, lambda part: _replaced(part, _WORD_STEPS)), "")
+    known_or_other = rf"\G(?:(?:{_HOLDER})??(?:{_GRANT})?({_any_sentence(symbols)})|.+)(?:\n|\z)"
+    matches = F.regexp_extract_all(F.array_join(fragments, "\n"), F.lit(known_or_other), 1)
+
+    def symbol(sentence: Column) -> Column:
+        one_line = F.translate(sentence, "\n", " ")
+        return F.when(sentence != "", _entry(symbols, _replaced(one_line, _SENTENCE_STEPS)))
 
-    parts = F.split(text, _FRAGMENT_END)
-    normalised = F.transform(parts, lambda part: _replaced(part, _WORD_STEPS))
     has_cue = reduce(or_, map(text.contains, _cue_words(symbols)))
-    return F.when(has_cue, given(F.array_remove(normalised, ""), trail_of)).otherwise("")
+    return F.when(has_cue, F.array_join(F.transform(matches, symbol), "", ".")).otherwise("")
 
 
 def scan_licenses(docs: DataFrame, catalog: LicenseCatalog = COMMON_LICENSES) -> DataFrame:
@@ -91,8 +109,8 @@ def scan_licenses(docs: DataFrame, catalog: LicenseCatalog = COMMON_LICENSES) ->
       at one sentence, the one with the most sentences wins, and then the one listed first.
     - `license_category`: the first category of the catalog that has one of them, or null.
 
-    A null or empty text has no sentences and no licences. Repeated rows are scanned alike, and
-    further columns are kept unless they have one of the three new names.
+    A null or empty text has no sentences and no licences. Repeated rows are scanned alike, an empty
+    table gives no rows, and further columns are kept unless they have one of the three new names.
     """
     symbol = {name: chr(_FIRST_SYMBOL + place) for place, name in enumerate(catalog.sentences)}
     wordings = {
