@@ -1,12 +1,15 @@
 import random
+import re
 import string
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
-from tickertone.llm import jobs, word_windows
-from tickertone.llm.batches import offsets_of
+from tickertone.llm import jobs, substrings
+from tickertone.llm.batches import offsets_of, slices
 from tickertone.llm.chunking import GEAR, LONGEST_CHUNK, chunk_edges, gear_hashes
 from tickertone.llm.substrings import remove_repeated_passages
 
@@ -64,7 +67,7 @@ def test_a_passage_in_most_documents_stays_once(spark):
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_a_partial_copy_between_two_full_ones_hides_nothing(spark, monkeypatch, partitions):
-    monkeypatch.setattr(word_windows, "SHARD_BYTES", 10_000)
+    monkeypatch.setattr(substrings, "slices", partial(slices, max_bytes=10_000))
     texts = []
     for seed in range(40):
         footer = prose(45, seed)
@@ -83,11 +86,46 @@ def test_a_passage_too_short_for_a_whole_chunk_is_cut(spark):
     assert [found[doc_id].removed_words for doc_id in range(80)] == [0] * 40 + [50] * 40
 
 
-def test_a_stuck_word_is_cut_down_to_its_first_chunk(spark):
+def test_a_stuck_word_is_cut_down_to_one(spark):
     words = ["a", "né", "stuck", "incomprehensibilities"]
     found = by_id(remove_repeated_passages(documents(spark, [f"{word} " * 80 for word in words])))
-    # A chunk is the fewest repeats that exceed 20 bytes.
-    assert [len(found[doc_id].text.split()) for doc_id in range(4)] == [11, 6, 4, 1]
+    assert [found[doc_id].text.strip() for doc_id in range(4)] == words
+
+
+def spans_by_all_windows(texts, n_words):
+    """For texts in order, the stretches that windows seen before cover."""
+    seen = set()
+    for text in texts:
+        places, gone = [word.span() for word in re.finditer(r"[^ \t-\r]+", text or "")], set()
+        for first in range(len(places) - n_words + 1):
+            window = text[places[first][0] : places[first + n_words - 1][1]]
+            if window in seen:
+                gone.update(range(first, first + n_words))
+            seen.add(window)
+        runs = ([*run] for cut, run in groupby(range(len(places)), gone.__contains__) if cut)
+        yield [(places[run[0]][0], places[run[-1]][1]) for run in runs]
+
+
+def test_adjoining_short_repeats_stay(spark):
+    texts = [f"{prose(30, 1)} x", f"y {prose(30, 2)}", f"{prose(30, 1)} {prose(30, 2)}"]
+    assert by_id(remove_repeated_passages(documents(spark, texts)))[2].text == texts[2]
+
+
+@pytest.mark.parametrize(
+    "partitions, slice_bytes, n_words", [(1, 10**7, 50), (13, 5000, 50), (3, 900, 20)]
+)
+def test_spans_equal_those_of_all_windows(spark, monkeypatch, partitions, slice_bytes, n_words):
+    monkeypatch.setattr(substrings, "slices", partial(slices, max_bytes=slice_bytes))
+    draw, texts = random.Random(0), [prose(300, 0)]
+    for _ in range(400):
+        source, start = draw.choice(texts), draw.randrange(1000)
+        loop = f"{prose(draw.randint(1, 4), draw.randrange(5))} " * draw.randrange(60)
+        parts = [source[start : start + draw.randrange(250, 700)], loop, "\0" * draw.randrange(600)]
+        parts += [prose(draw.randrange(80), draw.random()), draw.choice(texts)[:400]]
+        texts.append(draw.choice(["", " ", "\n"]).join(draw.sample(parts, 4)))
+    cut = remove_repeated_passages(documents(spark, texts).repartition(partitions), n_words)
+    found = [row.removed_spans for row in cut.orderBy("doc_id").collect()]
+    assert found == list(spans_by_all_windows(texts, n_words))
 
 
 def test_odd_rows(spark):
@@ -113,8 +151,10 @@ def test_tables_without_text(spark):
 def test_job_shuffles_the_documents_once_and_its_spans_explain_the_texts(spark, data_dir):
     result = jobs.cut_repeated_passages(spark, data_dir)
     found = by_id(result)
-    for doc in jobs.read_corpus_table(spark, data_dir, "documents").collect():
+    docs = jobs.read_corpus_table(spark, data_dir, "documents").orderBy("doc_id").collect()
+    for doc, spans in zip(docs, spans_by_all_windows((doc.text for doc in docs), 50)):
         text = doc.text
+        assert found[doc.doc_id].removed_spans == spans
         for start, end in reversed(found[doc.doc_id].removed_spans):
             assert len(text[start:end].split()) >= 50
             text = text[:start] + text[end:]

@@ -13,6 +13,8 @@ WINDOW = 32
 # Chunks average twice the radius, so a passage of 50 words holds several whole ones.
 RADIUS = 20
 LONGEST_CHUNK = 256
+# This many bytes before an anchored chunk, and `RADIUS` after it, decide on its edges.
+CONTEXT = WINDOW + 2 * RADIUS
 GEAR = scramble(np.arange(256, dtype=np.uint64)).astype(np.uint32)
 
 
@@ -25,7 +27,8 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _local_minima(hashes: np.ndarray) -> np.ndarray:
+def _local_minima(hashes: np.ndarray, in_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The minima at which chunks end, and whether each is the first of its ties."""
     lowest, covered = hashes, 1
     while covered < RADIUS:
         step = min(covered, RADIUS - covered)
@@ -34,19 +37,30 @@ def _local_minima(hashes: np.ndarray) -> np.ndarray:
     middle = hashes[RADIUS:-RADIUS]
     before, after = lowest[: -RADIUS - 1], lowest[RADIUS + 1 :]
     minima = np.flatnonzero((middle <= before) & (middle <= after)) + RADIUS
+    minima = minima[in_text[minima]]
     # Text of a short period has tied minima close together. Every n-th makes equal chunks of it.
     gaps, number = np.diff(minima, prepend=-1), np.arange(len(minima))
     place_in_tie = number - np.maximum.accumulate(np.where(gaps > RADIUS, number, 0))
-    return minima[place_in_tie % (RADIUS // gaps + 1) == 0]
+    chosen = place_in_tie % (RADIUS // gaps + 1) == 0
+    return minima[chosen], place_in_tie[chosen] == 0
 
 
-def chunk_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The offsets of the chunks of ragged texts. No text affects the chunks of another."""
+def anchored_edges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The `chunk_edges`, and which chunks are anchored: cut alike wherever their context recurs.
+
+    The others are counted off from an earlier edge, in a loop or a long stretch without minimum.
+    """
     gap = WINDOW + RADIUS
     spaced = np.insert(data, np.repeat(offsets, gap), 0)
-    ends = _local_minima(gear_hashes(spaced)) + 1
-    gaps_before = np.searchsorted(offsets + gap * np.arange(len(offsets)), ends, "right")
-    ends = np.maximum(ends - gap * gaps_before, offsets[gaps_before - 1])
+    in_text = np.insert(np.ones(len(data), bool), np.repeat(offsets, gap), False)
+    minima, is_first = _local_minima(gear_hashes(spaced), in_text)
+    ends = minima + 1 - gap * np.searchsorted(offsets + gap * np.arange(len(offsets)), minima)
     edges = np.sort(np.concatenate((ends, offsets)))
     chunk, part = enumerate_rows(-(-np.diff(edges) // LONGEST_CHUNK))
-    return np.append(edges[chunk] + part * LONGEST_CHUNK, len(data))
+    starts = edges[chunk] + part * LONGEST_CHUNK
+    return np.append(starts, len(data)), np.isin(starts, ends[is_first], kind="table")
+
+
+def chunk_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The offsets of the chunks of ragged texts. No text affects the chunks of another."""
+    return anchored_edges(data, offsets)[0]

@@ -1,165 +1,173 @@
 """Remove long passages that repeat earlier text, found by content-defined chunks.
 
-1. Texts are cut into chunks, and each chunk whose digest occurred before is paired with a
-   preceding occurrence. Pairing with a neighbour rather than with the very first means that a
-   passage in a third of the corpus makes no document a hot spot.
-2. That neighbour may hold only part of a passage, and a passage of short words may hold no whole
-   chunk. So every window of the least length to cut is paired with a preceding occurrence as well.
-3. The earlier document supplies the bytes of those chunks and windows, and a margin around them.
-4. The later document compares them with its own, which confirms the digests and extends each
-   match to its exact ends, and cuts every repeated stretch that is long enough.
-
-Nothing is cut that did not occur earlier.
+1. Texts are cut into chunks with a gear hash, and the chunks are matched by digest. A passage is
+   cut into the same chunks wherever it stands, so it cannot hold a chunk that occurs only once.
+2. That leaves the stretches around repeated chunks. Chunks do not end where a passage does, so an
+   exact check follows there: each window of the least length to cut is matched with its first
+   occurrence.
+3. Every word that a repeated window covers is cut.
+
+Repeats within a slice are settled there. So only one row per digest and slice goes on to meet
+others, however common a passage is, and the result does not depend on how the input is split.
 """
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tickertone.functions.sql import named
+from tickertone.functions.sql import derive, named
 from tickertone.llm.batches import from_binary, hash_rows, run_starts, scramble, slices, to_binary
-from tickertone.llm.chunking import LONGEST_CHUNK, RADIUS, WINDOW, chunk_edges
+from tickertone.llm.chunking import CONTEXT, RADIUS, anchored_edges, chunk_edges
 from tickertone.llm.lineage import settled
-from tickertone.llm.word_windows import repeated_windows, true_runs, word_ranges
+from tickertone.llm.word_windows import covered, true_runs, window_digests, word_ranges
 
-_MARGIN = LONGEST_CHUNK + WINDOW + RADIUS
-_EXCERPT_BYTES = 4096
-_CHUNKS = "digest long, doc_id long, start int, size int, source_id long, source_start int"
+_CHUNKS = "digest long, doc_id long, start int, shared boolean"
+# A run of `windows` from a document's `word`. `variant` tells different texts with one id apart.
+_WINDOWS = "high long, low long, doc_id long, variant int, word int, windows int, repeated boolean"
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _CUT = pa.struct([("text", pa.string()), ("spans", pa.list_(_SPAN)), ("words", pa.int64())])
+_VARIANT_SHIFT = 33
 
+Batches = Iterator[pa.RecordBatch]
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per chunk. Repeats within a slice get their source here, and a digest of their own.
 
-    So only one row per digest and slice goes on to meet others, however common the chunk.
-    """
+def _scattered(doc_ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Digests for rows that are settled and need not meet any other."""
+    return scramble(scramble(doc_ids.astype(np.uint64)) ^ places.astype(np.uint64))
+
+
+def _chunks(batches: Batches) -> Batches:
     for batch in slices(batches, "text"):
         data, offsets = from_binary(batch["text"])
         edges = chunk_edges(data, offsets)
-        digests, sizes = hash_rows(to_binary(data, edges)), np.diff(edges).astype(np.int32)
+        digests = hash_rows(to_binary(data, edges))
         row = np.searchsorted(offsets, edges[:-1], "right") - 1
-        doc_ids = batch["doc_id"].to_numpy()[row]
-        starts = (edges[:-1] - offsets[row]).astype(np.int32)
-
-        order = np.lexsort((starts, doc_ids, digests))
-        source, is_first = np.empty_like(order), np.zeros(len(order), bool)
-        source[order] = np.roll(order, 1)
-        is_first[order[run_starts(digests[order])]] = True
-        place = scramble(scramble(doc_ids.astype(np.uint64)) ^ starts.astype(np.uint64))
+        doc_ids, starts = batch["doc_id"].to_numpy()[row], edges[:-1] - offsets[row]
+        _, first, number, copies = np.unique_all(digests)
+        goes_on = first[number] == np.arange(len(digests))
         yield pa.record_batch(
             {
-                "digest": np.where(is_first, digests, place).astype(np.int64),
+                "digest": np.where(goes_on, digests, _scattered(doc_ids, starts)).astype(np.int64),
                 "doc_id": doc_ids,
-                "start": starts,
-                "size": sizes,
-                "source_id": pa.array(doc_ids[source], mask=is_first),
-                "source_start": pa.array(starts[source], mask=is_first),
+                "start": starts.astype(np.int32),
+                "shared": copies[number] > 1,
             }
-        ).filter(sizes > RADIUS)
-
-
-def repeated_chunks(texts: DataFrame) -> DataFrame:
-    """Each chunk whose digest occurred before: its byte range, and where that occurrence is."""
-    occurrences = Window.partitionBy("digest").orderBy("doc_id", "start")
-    return (
-        texts.mapInArrow(_chunks, _CHUNKS)
-        .select(
-            "doc_id",
-            "start",
-            "size",
-            F.coalesce("source_id", F.lag("doc_id").over(occurrences)).alias("source_id"),
-            F.coalesce("source_start", F.lag("start").over(occurrences)).alias("source_start"),
         )
-        .where("source_id != doc_id OR source_start != start")
-    )
 
 
-def _earlier_excerpts(rows: DataFrame, min_words: int) -> DataFrame:
-    """Per document, bytes of earlier texts, each with the place `at` which it should recur."""
-    aligned = named(shift="start - source_start", part=f"start div {_EXCERPT_BYTES}")
-    reach = named(
-        low=f"greatest(min(source_start) - {_MARGIN}, 0)",
-        high=f"max(source_start + size) + {_MARGIN}",
-    )
-    texts = rows.select("doc_id", "row.text").dropna()
-    # Settling frees the disk that each kind of digest took before the next step needs it.
-    of_windows, of_chunks = (
-        settled(pairs.groupBy("source_id", "doc_id", *aligned).agg(*reach))
-        for pairs in (repeated_windows(texts, min_words), repeated_chunks(texts))
-    )
-    requests = (
-        of_windows.union(of_chunks)
-        .groupBy("source_id", "doc_id", "shift", "part")
-        .agg(*named(low="int(min(low))", high="int(max(high))"))
-        .groupBy("source_id")
-        .agg(*named(requests="collect_list(struct(doc_id, shift, low, high))"))
-    )
-    # Binding the bytes once keeps each request from copying the text. Asking for the whole row, in
-    # an outer join, lets this join and the final one share a single shuffle of the documents.
-    text = "transform(array(row), document -> binary(document.text))"
-    answers = f"""inline(transform({text}, bytes -> transform(requests, r ->
-        struct(r.doc_id, r.low + r.shift AS at, substr(bytes, r.low + 1, r.high - r.low) AS bytes)
-    ))[0])"""
-    return (
-        rows.join(requests.withColumnRenamed("source_id", "doc_id").hint("merge"), "doc_id", "left")
-        .selectExpr(answers)
-        .groupBy("doc_id")
-        .agg(*named(excerpts="collect_list(struct(at, bytes))"))
+def shared_chunks(texts: DataFrame) -> DataFrame:
+    """Per `doc_id` that has any, the first bytes of its chunks whose digest occurs elsewhere."""
+    is_shared = "shared OR count(*) OVER (PARTITION BY digest) > 1"
+    chunks = derive(texts.mapInArrow(_chunks, _CHUNKS), shared=is_shared).where("shared")
+    return chunks.groupBy("doc_id").agg(*named(shared="collect_set(start)"))
+
+
+def _undecided_windows(batch: pa.RecordBatch, n_words: int) -> dict[str, np.ndarray]:
+    """The windows that hold no chunk, with the bytes that fix its edges, of a single occurrence."""
+    data, offsets = from_binary(batch["text"])
+    edges, is_anchored = anchored_edges(data, offsets)
+    shared = batch["shared"]
+    owners = np.repeat(np.arange(len(batch)), shared.value_lengths().fill_null(0))
+    is_own = is_anchored & ~np.isin(edges[:-1], offsets[owners] + shared.flatten().to_numpy())
+    own_from, own_until = edges[:-1][is_own] - CONTEXT, edges[1:][is_own] + RADIUS
+
+    words = word_ranges(data, offsets)
+    first_words = np.searchsorted(words[:, 0], offsets)
+    ends = words[n_words - 1 :, 1]
+    row = np.repeat(np.arange(len(batch)), np.diff(first_words))[: len(ends)]
+    next_own = np.append(own_until, len(data) + 1)[np.searchsorted(own_from, words[: len(ends), 0])]
+    firsts = np.flatnonzero((ends <= offsets[row + 1]) & (ends < next_own))
+    row, (high, low) = row[firsts], window_digests(data, words, firsts, n_words)
+    return {
+        "high": high,
+        "low": low,
+        "doc_id": batch["doc_id"].to_numpy()[row],
+        "variant": (hash_rows(batch["text"].fill_null("")) >> _VARIANT_SHIFT).astype(np.int32)[row],
+        "word": (firsts - first_words[row]).astype(np.int32),
+    }
+
+
+def _windows(batches: Batches, n_words: int) -> Batches:
+    """A slice's first occurrences of windows one by one, and its later ones as runs."""
+    unwrapped = (b.append_column("text", b["row"].field("text")) for b in batches)
+    for batch in slices((b.filter(b["doc_id"].is_valid()) for b in unwrapped), "text"):
+        windows = _undecided_windows(batch, n_words)
+        table, (*digest, doc_ids, variants, words) = pa.record_batch(windows), windows.values()
+        order = np.lexsort((words, variants, doc_ids, *digest))
+        starts = run_starts(digest[0][order] ^ digest[1][order])
+        first = np.empty_like(order)
+        first[order] = np.repeat(order[starts], np.diff(starts, append=len(order)))
+        places = np.stack((doc_ids, variants, words))
+        later = np.flatnonzero((places != places[:, first]).any(axis=0))
+        # Along a run, the word's number rises with the window's.
+        shifted = places[:, later] - np.outer([0, 0, 1], np.arange(len(later)))
+        runs = np.flatnonzero(np.diff(shifted, prepend=shifted[:, :1] + 1).any(axis=0))
+        lengths = np.diff(runs, append=len(later))
+        for rows, count, repeated in ((order[starts], 1, False), (later[runs], lengths, True)):
+            counted = table.take(rows).append_column("windows", np.full(len(rows), count, np.int32))
+            if repeated:
+                scattered = _scattered(doc_ids[rows], words[rows]).astype(np.int64)
+                counted = counted.set_column(0, "high", scattered)
+            yield counted.append_column("repeated", np.full(len(rows), repeated))
+
+
+def _repeated_windows(rows: DataFrame, n_words: int) -> DataFrame:
+    """Per `doc_id` that has any, its `runs` of windows that occurred before."""
+    shared = settled(shared_chunks(rows.select("doc_id", "row.text").dropna()))
+    # Asking for the whole row lets this join and the final one share one shuffle of the documents.
+    windows = rows.join(shared.hint("merge"), "doc_id", "left").mapInArrow(
+        partial(_windows, n_words=n_words), _WINDOWS
     )
+    is_later = "rank() OVER (PARTITION BY high, low ORDER BY doc_id, variant, word) > 1"
+    repeats = derive(windows, repeated=f"repeated OR {is_later}").where("repeated")
+    return repeats.groupBy("doc_id").agg(*named(runs="collect_set(struct(variant, word, windows))"))
 
 
-def _cut(text: bytes, excerpts: list[dict], min_words: int) -> dict | None:
-    """The text without its repeated stretches of `min_words` whole words; None if it has none."""
-    data, repeated = np.frombuffer(text, np.uint8), np.zeros(len(text), bool)
-    for excerpt in excerpts:
-        at = max(excerpt["at"], 0)
-        earlier = np.frombuffer(excerpt["bytes"], np.uint8)[at - excerpt["at"] :]
-        here = data[at : at + len(earlier)]
-        runs = at + true_runs(here == earlier[: len(here)])
-        for start, end in runs[runs[:, 1] - runs[:, 0] > RADIUS]:
-            repeated[start:end] = True
-
-    words, stretches = word_ranges(data), true_runs(repeated)
-    firsts = np.searchsorted(words[:, 0], stretches[:, 0])
-    counts = np.searchsorted(words[:, 1], stretches[:, 1], "right") - firsts
-    firsts, counts = firsts[counts >= min_words], counts[counts >= min_words]
-    if not len(firsts):
-        return None
-    edges = np.stack((words[firsts, 0], words[firsts + counts - 1, 1]), axis=1).ravel()
-    parts = [part.tobytes().decode(errors="replace") for part in np.split(data, edges)]
-    spans = np.cumsum([len(part) for part in parts[:-1]]).reshape(-1, 2).tolist()
-    return {"text": "".join(parts[::2]), "spans": list(map(tuple, spans)), "words": counts.sum()}
+def _cut(text: bytes, runs: pa.StructArray, n_words: int) -> dict:
+    """The text without the words that the runs of windows cover."""
+    variants, firsts, windows = (field.to_numpy() for field in runs.flatten())
+    own = variants == xxhash.xxh3_64_intdigest(text) >> _VARIANT_SHIFT
+    words = word_ranges(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    gone = covered(firsts[own], (firsts + windows + n_words - 1)[own], len(words))
+    stretches = true_runs(gone)
+    edges = np.stack((words[stretches[:, 0], 0], words[stretches[:, 1] - 1, 1]), axis=1).ravel()
+    parts = [text[a:b].decode(errors="replace") for a, b in pairwise([0, *edges, len(text)])]
+    spans = np.cumsum([len(part) for part in parts[:-1]], dtype=int).reshape(-1, 2).tolist()
+    return {"text": "".join(parts[::2]), "spans": list(map(tuple, spans)), "words": gone.sum()}
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Cut from each `text` the stretches of at least `min_words` words that repeat earlier text.
+    """Cut from each `text` every run of `min_words` words that repeats an earlier run of words.
 
-    Earlier means a smaller `doc_id`, or further up in the same document, so a passage's first
-    occurrence stays. Matching is by exact bytes. Words are runs between ASCII white space; only
-    whole ones go, and the white space around a stretch stays. Adds `removed_spans`, the character
-    ranges `[start, end)` of the original text, and `removed_words`.
+    Earlier means a smaller `doc_id`, or a start further up in the same document. So a passage's
+    first occurrence stays, and a loop is cut down to one turn. Matching is by 128-bit digests of
+    the exact bytes. Words are runs between ASCII white space, and the white space around a cut
+    stays. Adds `removed_spans`, the character ranges `[start, end)` of the original text, and
+    `removed_words`.
 
-    Every row stays. Null texts and rows with a null id are unchanged, and repeated rows are cut
-    alike without counting as each other's repeats. Further columns are kept unless they have one
-    of the two new names.
+    Every row stays, so an empty table gives none. Null texts and rows with a null id are unchanged.
+    Repeated rows are cut alike without counting as each other's repeats, and different texts with
+    one id are ordered by their hash. Further columns are kept unless they have a new one's name.
     """
 
     @F.arrow_udf(from_arrow_type(_CUT))
-    def cut_all(texts: pa.Array, excerpts: pa.Array) -> pa.Array:
+    def cut_all(texts: pa.Array, runs: pa.Array) -> pa.Array:
         cuts = [
-            _cut(text.as_py(), found.as_py(), min_words) if text.is_valid else None
-            for text, found in zip(texts, excerpts, strict=True)
+            _cut(text.as_py(), found.values, min_words) if text.is_valid else None
+            for text, found in zip(texts, runs, strict=True)
         ]
         return pa.array(cuts, _CUT)
 
     # Carrying the row as a struct keeps the caller's column names apart from ours.
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS row")
-    affected_text = F.when(F.col("excerpts").isNotNull(), F.col("row.text").cast("binary"))
+    affected_text = F.when(F.col("runs").isNotNull(), F.col("row.text").cast("binary"))
     cleaned = (
         F.col("row")
         .withField("text", F.coalesce("cut.text", "row.text"))
@@ -167,7 +175,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         .withField("removed_words", F.coalesce("cut.words", F.lit(0)))
     )
     return (
-        rows.join(_earlier_excerpts(rows, min_words).hint("merge"), "doc_id", "left")
-        .select("row", cut_all(affected_text, "excerpts").alias("cut"))
+        rows.join(_repeated_windows(rows, min_words).hint("merge"), "doc_id", "left")
+        .select("row", cut_all(affected_text, "runs").alias("cut"))
         .select(F.inline(F.array(cleaned)))
     )

@@ -1,33 +1,11 @@
-"""Find every window of consecutive words whose bytes occurred before.
-
-Windows are the columns of an array whose rows are digest, `doc_id`, first byte and size.
-"""
-
-from collections.abc import Iterator
-from functools import partial
+"""Words and windows of consecutive words in ragged texts, inside a task."""
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from tickertone.llm.batches import (
-    from_binary,
-    hash_rows,
-    release_memory,
-    run_starts,
-    scramble,
-    slices,
-    to_binary,
-)
-from tickertone.llm.chunking import RADIUS
-from tickertone.llm.payloads import pack, shard_of, unpack
-from tickertone.operators.skew import spread
+from tickertone.llm.batches import hash_rows, scramble, to_binary
 
-# A shard receives the windows of about this many bytes of text.
-SHARD_BYTES = 4 << 20
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _BASE = 0x9E3779B97F4A7C15
-_PAIR = ["doc_id", "start", "size", "source_id", "source_start"]
 
 
 def true_runs(mask: np.ndarray) -> np.ndarray:
@@ -35,85 +13,39 @@ def true_runs(mask: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
 
 
-def word_ranges(data: np.ndarray) -> np.ndarray:
-    """A row of start and end for each run of bytes between ASCII white space."""
-    return true_runs(~_IS_SPACE[data])
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of `size` places lie in any of the ranges `[start, end)`."""
+    opened, closed = (np.bincount(places, minlength=size + 1) for places in (starts, ends))
+    return np.cumsum(opened - closed)[:size] > 0
+
+
+def word_ranges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A row of start and end for each run of a text's bytes between ASCII white space."""
+    # A gap after each text keeps its last word apart from the next text's first.
+    spaced = true_runs(np.insert(~_IS_SPACE[data], offsets[1:], False))
+    counts = np.diff(np.searchsorted(spaced[:, 0], offsets + np.arange(len(offsets))))
+    return spaced - np.repeat(np.arange(len(counts)), counts)[:, None]
 
 
-def _rolling(hashes: np.ndarray, length: int) -> np.ndarray:
-    """A polynomial hash of each run of `length` values."""
+def _rolling(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A polynomial hash of the `length` values from each start."""
     rising, falling = (
         np.cumprod(np.full(len(hashes), pow(_BASE, power, 2**64), np.uint64)) for power in (1, -1)
     )
     sums = np.insert(np.cumsum(hashes * rising), 0, 0)
-    return (sums[length:] - sums[:-length]) * falling[: len(sums) - length]
+    return ((sums[starts + length] - sums[starts]) * falling[starts]).astype(np.int64)
 
 
-def _windows(batch: pa.RecordBatch, n_words: int) -> np.ndarray:
-    data, offsets = from_binary(batch["text"])
-    # A blank after each text keeps its last word apart from the next text's first.
-    data, offsets = np.insert(data, offsets[1:], ord(" ")), offsets + np.arange(len(offsets))
-    words = word_ranges(data)
-    if len(words) < n_words:
-        return np.zeros((4, 0), np.int64)
-    words_and_gaps = to_binary(data, words.ravel()).dictionary_encode()
-    hashes = hash_rows(words_and_gaps.dictionary)[words_and_gaps.indices.to_numpy()]
-    digests = _rolling(hashes, 2 * n_words - 1)[::2].astype(np.int64)
-    starts, ends = words[: len(digests), 0], words[n_words - 1 :, 1]
-    row = np.searchsorted(offsets, starts, "right") - 1
-    windows = (digests, batch["doc_id"].to_numpy()[row], starts - offsets[row], ends - starts)
-    return np.stack(windows).compress(ends < offsets[row + 1], axis=1)
+def window_digests(
+    data: np.ndarray, words: np.ndarray, firsts: np.ndarray, n_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Both halves of the digest of each window that begins at one of the `firsts` among `words`.
 
-
-def _in_order(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The windows by digest and place, and the numbers of those that repeat the one before.
-
-    Left out are those that follow their like within `RADIUS` bytes: a repeated row is no repeat of
-    itself, and a stuck word is a matter for chunks.
+    Only the words in those windows, and the white space between them, are hashed.
     """
-    windows = windows.take(np.argsort(windows[0]), axis=1)
-    again = np.zeros(windows.shape[1], bool)
-    again[1:] = np.diff(windows[0]) == 0
-    tied = np.flatnonzero(again | np.roll(again, -1))
-    windows[:, tied] = windows[:, tied[np.lexsort(windows[2::-1, tied])]]
-    apart = ~again
-    apart[1:] |= (np.diff(windows[1]) != 0) | (np.diff(windows[2]) > RADIUS)
-    return windows.compress(apart, axis=1), np.flatnonzero(again[apart])
-
-
-def _deal(batches: Iterator[pa.RecordBatch], n_words: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Packed windows per shard. A repeat within a slice and its source get a digest of their own.
-
-    So only one window per digest and slice goes on to meet others, however common it is.
-    """
-    for batch in slices(batches, "text"):
-        windows, repeats = _in_order(_windows(batch, n_words))
-        later, earlier = windows[:, repeats], windows[:, repeats - 1]
-        doc_ids, starts = later[1:3].astype(np.uint64)
-        later[0] = earlier[0] = later[0] ^ scramble(scramble(doc_ids) ^ ~starts).astype(np.int64)
-        windows = np.hstack((np.delete(windows, repeats, axis=1), later, earlier))
-        windows = windows.take(np.argsort(windows[0]), axis=1)
-        shard = shard_of(windows[0], shards)
-        if len(firsts := run_starts(shard)):
-            payloads = [pack(part[0], part[1:].ravel()) for part in np.hsplit(windows, firsts[1:])]
-            yield pa.record_batch({"shard": shard[firsts], "payload": payloads})
-
-
-def _pair(parts: pa.Table) -> pa.Table:
-    unpacked = map(unpack, parts["payload"].to_pylist())
-    windows, repeats = _in_order(np.hstack([np.append(*part).reshape(4, -1) for part in unpacked]))
-    pairs = pa.table([*windows[1:, repeats], *windows[1:3, repeats - 1]], _PAIR)
-    del windows
-    release_memory()
-    return pairs
-
-
-def repeated_windows(texts: DataFrame, n_words: int) -> DataFrame:
-    """Each window whose digest occurred before: its byte range, and where that occurrence is."""
-    total = texts.selectExpr("sum(octet_length(text))").first()[0] or 0
-    dealt = texts.mapInArrow(
-        partial(_deal, n_words=n_words, shards=total // SHARD_BYTES + 1),
-        "shard long, payload binary",
-    )
-    schema = ", ".join(f"{name} long" for name in _PAIR)
-    return spread(dealt, "shard").groupBy("shard").applyInArrow(_pair, schema)
+    needed = np.flatnonzero(covered(firsts, firsts + n_words, len(words)))
+    all_parts = to_binary(data, np.append(words.ravel(), len(data)))
+    parts = all_parts.take(np.add.outer(2 * needed, [0, 1]).ravel()).dictionary_encode()
+    hashes = hash_rows(parts.dictionary)[parts.indices.to_numpy()]
+    starts, length = 2 * np.searchsorted(needed, firsts), 2 * n_words - 1
+    return _rolling(hashes, starts, length), _rolling(scramble(hashes), starts, length)
