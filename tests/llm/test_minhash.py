@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, documents, prose, words
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words
 from tests.support import table
 from tickertone.llm import joins, minhash
 from tickertone.llm.components import connected_components
@@ -96,3 +96,10 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     links = [*itertools.pairwise(chain), *((500, leaf) for leaf in range(100, 300)), (900, 900)]
     roots = dict(connected_components(table(spark, "node long, other long", links)).collect())
     assert roots == dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 300), 500], 100)
+
+
+def test_an_id_with_a_copied_and_a_unique_text_stays(spark):
+    rows = [(1, prose(30, 1)), (2, prose(30, 1)), (2, prose(30, 2))]
+    docs = documents(spark, rows + rows[2:])
+    assert by_id(minhash.near_duplicate_groups(docs))[2].kept
+    assert sorted(minhash.drop_near_duplicates(docs).collect()) == sorted(rows)

@@ -116,6 +116,14 @@ def _without_loners(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     )
 
 
+def _with_majority(members: DataFrame) -> DataFrame:
+    """Add each bucket's largest component."""
+    sizes = members.groupBy("bucket", "component_id").count()
+    largest = named(majority="max(struct(count, component_id)).component_id")
+    majorities = settled(sizes.groupBy("bucket").agg(*largest))
+    return look_up(members, majorities, "bucket", spread_by="doc_id")
+
+
 def _visits(members: DataFrame) -> DataFrame:
     """Seat each tile of a bucket's outsiders with each tile of its members that it has not met."""
     outsiders = members.where("component_id != majority")
@@ -159,17 +167,17 @@ def _merges(texts: DataFrame, sketches: DataFrame, words: int, percent: int) ->
     yield roots
 
     grouped = _relabelled(derive(tiles.drop("guests", "tiles"), component_id="doc_id"), roots)
-    unsettled = settled(
+    open_members = settled(
         with_totals(
             members.select("doc_id", "bucket").join(grouped, "doc_id"),
             "bucket",
             spread_by="doc_id",
             having="is_open",
             is_open="min(component_id) < max(component_id) AND min(tile) < max(tile)",
-            majority="mode(component_id, true)",
         )
     )
-    if unsettled.count():
+    if open_members.count():
+        unsettled = _with_majority(open_members)
         yield _confirm(_visits(settled(_without_loners(unsettled, sets, percent))), sets, percent)
 
 
@@ -180,8 +188,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, shingle_words: int
     `percent`. `component_id` is the smallest id reachable over links, and that document is `kept`.
     Links are confirmed on the full sets; banding misses one with a chance below one in a million.
 
-    A null text or one without words has no shingles and no links. Repeated rows count once, rows
-    with a null id are left out, and further columns are ignored.
+    A null text or one without words has no shingles and no links. Repeated rows count once. An id
+    with different texts is described by the one in the latest group, so it is kept if any of them
+    is. Rows with a null id are left out, further columns are ignored; an empty table gives none.
     """
     if not 0 < percent <= 100:
         raise ValueError("The similarity is a percentage above 0")
@@ -197,16 +206,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, shingle_words: int
     groups = derive(copies, component_id="coalesce(first, doc_id)")
     for roots in _merges(texts, sketches, shingle_words, percent):
         groups = _relabelled(groups, roots)
-    return groups.selectExpr(
-        "doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept", "n_rows"
+    per_id = groups.groupBy("doc_id").agg(
+        *named(own="max(struct(component_id, n_shingles))", n_rows="sum(n_rows)")
     )
+    kept = "doc_id = own.component_id AS kept"
+    return per_id.selectExpr("doc_id", "own.n_shingles", "own.component_id", kept, "n_rows")
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
-    """`docs` with all its columns and one row of each group. Rows with a null id all stay."""
+    """`docs` with all its columns and one row per text of each kept id. Null ids all stay."""
     groups = near_duplicate_groups(docs, percent, shingle_words)
     touched = settled(groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept"))
     result = without_ids(docs, touched.select("doc_id"))
     if (repeated := touched.where("kept").select("doc_id")).count():
-        result = result.unionByName(only_ids(docs, repeated).dropDuplicates(["doc_id"]))
+        result = result.unionByName(only_ids(docs, repeated).dropDuplicates(["doc_id", "text"]))
     return result
