@@ -3,11 +3,13 @@ import random
 import string
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.conftest import data_set
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, words
-from tests.support import table
+from tests.support import executed_plans, table
 from tickertone.llm import jobs, joins, kneser_ney, quality
 from tickertone.llm.vocabulary import SHAPE_MASK, SHAPES, START, STUCK, ngrams
 from tickertone.operators import skew
@@ -64,9 +66,10 @@ def test_discounts_by_hand():
     assert kneser_ney.discounts(100, 0, 0, 0) == (0.5, 1.0, 1.5)
 
 
-@pytest.mark.parametrize("order, shard_ngrams, lessons", [(3, 300, 40), (4, 10**5, 9), (2, 300, 0)])
-def test_perplexities_equal_the_textbook_model(spark, monkeypatch, order, shard_ngrams, lessons):
-    monkeypatch.setattr(kneser_ney, "SHARD_NGRAMS", shard_ngrams)
+@pytest.mark.parametrize("order, shard_bytes, lessons", [(3, 2000, 40), (4, 10**6, 9), (2, 200, 0)])
+def test_perplexities_equal_the_textbook_model(spark, monkeypatch, order, shard_bytes, lessons):
+    monkeypatch.setattr(kneser_ney, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(kneser_ney, "WAVE_BYTES", 10 * shard_bytes)
     trusted = [fluent(150, seed) for seed in range(lessons)]
     texts = [*ODD_TEXTS, *(fluent(seed * 9, seed) for seed in range(1, 45, 4)), "ka ka ka ka ka"]
     model = kneser_ney.train(documents(spark, trusted), order)
@@ -148,3 +151,48 @@ def test_verdicts_agree_with_labels_that_the_model_has_not_seen(spark, data_dir)
     unseen = scores.join(labels, "doc_id").where("doc_id % 2 = 1 AND n_words > 0")
     kept = dict(unseen.selectExpr("quality", "int(kept) k").groupBy("quality").avg("k").collect())
     assert kept[1] >= 0.98 and kept[0] <= 0.1
+
+
+def test_tokens_follow_the_words_and_loops_are_stuck():
+    texts = ["a b a b a b c", "c c", "c x y z x y z x y"]
+    row, (tokens,) = ngrams(pa.array(texts), 1)
+    numbers = {STUCK: "-"}
+    spelled = "".join(str(numbers.setdefault(token, len(numbers))) for token in tokens.tolist())
+    assert spelled == "1212--34" + "334" + "3567567--4"
+    assert row.tolist() == [0] * 8 + [1] * 3 + [2] * 10
+
+
+def test_no_wave_shuffles_the_model(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "WAVE_BYTES", 10_000)
+    docs = documents(spark, [fluent(200, seed) for seed in range(10)])
+    model = kneser_ney.train(docs, 3)
+    with executed_plans(spark) as plans:
+        kneser_ney.perplexities(docs, model)
+    waves = [plan.split("Initial Plan")[0] for plan in plans if "CoGroup" in plan]
+    assert len(waves) > 1 and {wave.count("Exchange") for wave in waves} == {2}
+
+
+def test_shuffled_and_looping_text_goes_by_limits_that_follow_the_held_out_text(spark):
+    data_dir, draw = data_set("sf0.1"), random.Random(0)
+    docs = jobs.read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    trusted, rows = jobs.trusted_ids(spark, data_dir), []
+    docs = docs.join(trusted, "doc_id")
+    # Deliberately corrupted text, made up for the test from documents that the model does not get.
+    for number, doc in enumerate(docs.where("doc_id % 5 = 0").orderBy("doc_id").collect(), 1):
+        parts = doc.text.split()
+        rows.append((-2 * number, " ".join(draw.sample(parts, len(parts))), doc.lang))
+        rows.append((1 - 2 * number, " ".join(parts[: draw.choice([2, 8, 20])] * 25), doc.lang))
+    corrupted = table(spark, "doc_id long, text string, lang string", rows)
+    scores = quality.score_quality(docs.union(corrupted), trusted.where("doc_id % 5 > 0"))
+    scores = scores.where("n_words > 0").toPandas()
+    assert scores.query("doc_id >= 0 and doc_id % 5 == 0").kept.mean() >= 0.98
+    assert scores.query("doc_id < 0 and doc_id % 2 == 0").kept.mean() < 0.25
+    assert scores.query("doc_id < 0 and doc_id % 2 == 1").kept.mean() == 0
+
+    assert scores.role.notna().equals(scores.eval("doc_id >= 0 and doc_id % 5 > 0"))
+    for _, own in scores.groupby("lang"):
+        held_out, root = own[own.role == "held_out"], np.sqrt(own.n_words)
+        usual = np.quantile(np.log(held_out.perplexity).round(2), 0.9)
+        gain = min(np.quantile(held_out.order_gain.round(2), 0.1) / 2, 0.25)
+        np.testing.assert_allclose(own.max_perplexity, 2 * np.exp(usual + 6 / root))
+        np.testing.assert_allclose(own.min_order_gain, gain - 2 / root, atol=1e-9)

@@ -1,72 +1,63 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), kept in shards.
 
-The model is stored as additive weights: a text's log-probability is the sum of the weights of every
-n-gram, of any order, that ends at one of its words. An n-gram's weight holds what it gains over
-backing off, and the back-off factor that it costs the next word. Words lie in the shards like all
-other n-grams, so no machine has to hold the vocabulary.
+The model is the count of every n-gram and the statistics of every context, each in the shard of its
+own hash. Every task sums up what it sends, so the commonest word is one entry per task, and no
+machine has to hold the vocabulary.
 
-Below the unigrams, each shape has the share that it has among the distinct words, spread evenly
-over one word more than the model knows. So an unseen word costs what one word of its shape does.
+To be scored, a slice of documents asks the shards for its distinct n-grams. The answers meet the
+slice again, which interpolates them word by word.
 
-Counts are summed in the map tasks and joined back rather than taken over windows, so that adaptive
-execution can split the n-grams of a very common word.
+N-grams take several times the space of their text. Both jobs therefore run in waves, each of which
+gives back its shuffle files before the next begins. The stored model stays partitioned by shard and
+is never shuffled again.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickertone.functions.sql import derive, double, named
-from tickertone.llm.batches import offsets_of, release_memory, run_starts, scramble, slices
-from tickertone.llm.joins import probe_shards
+from tickertone.functions.sql import named
+from tickertone.llm import ngram_shards
+from tickertone.llm.batches import release_memory, run_starts, slices
 from tickertone.llm.lineage import settled
-from tickertone.llm.payloads import pack, shard_of, unpack
-from tickertone.llm.vocabulary import END, SHAPE_MASK, SHAPES, START, STUCK, ngrams, suffix_keys
+from tickertone.llm.ngram_shards import CENSUS_CLASSES, Kind, contents, of_kind
+from tickertone.llm.payloads import pack, unpack
+from tickertone.llm.vocabulary import SHAPE_MASK, SHAPES, START, STUCK, Tokens, ngrams, suffix_keys
+from tickertone.operators.skew import spread
 from tickertone.session import task_count
 
-# The average number of highest-order n-grams in a shard.
-SHARD_NGRAMS = 100_000
-# Weights are whole multiples of this many nats, so their sums do not depend on the order.
-_UNIT = 2.0**-14
-_DEALT_AT_ONCE = 1_000_000
-# About this many documents show how the look-ups will spread over the shards.
-_PILOT_DOCUMENTS = 2000
+# A shard holds the n-grams of at most about this many bytes of text.
+SHARD_BYTES = 4 << 20
+# The most waves. A text with fewer times `WAVE_BYTES` takes fewer, with the same result.
+TRAINING_WAVES, SCORING_WAVES = 6, 12
+WAVE_BYTES = 32 << 20
+_PARCELS = from_arrow_schema(ngram_shards.PARCEL)
+_SCORES = "doc_id long, n_tokens long, in_context double, alone double"
 
 Batches = Iterator[pa.RecordBatch]
 
 
 class LanguageModel(NamedTuple):
-    """Weights of n-grams in a `table` of `shards`, and those of shapes, which every task needs."""
+    """A `table` of `shards`, and the few numbers that every task needs.
+
+    `discounts` are by order, and `total` is the sum of the words' counts. Below the words, each
+    shape has the share that it has among them, spread evenly over one word more than the model
+    knows. That gives `unseen`, so an unseen word costs what one word of its shape does.
+    """
 
     order: int
     vocabulary_size: int
     table: DataFrame
     shards: int
-    shape_weights: np.ndarray
-
-
-def _places_of(numbers: np.ndarray) -> dict[int, np.ndarray]:
-    """Where each of the small numbers occurs, in rising order."""
-    order = np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
-    starts = run_starts(numbers[order])
-    return dict(zip(numbers[order[starts]].tolist(), np.split(order, starts[1:]), strict=False))
-
-
-def _token_columns(order: int) -> list[str]:
-    """The columns of an n-gram, from its last token back."""
-    return [f"token_{back}" for back in range(order)]
-
-
-def _ngram_rows(batches: Batches, order: int) -> Batches:
-    for batch in slices(batches, "text"):
-        _, grams = ngrams(batch["text"], order)
-        yield pa.record_batch(list(grams), _token_columns(order)).filter(grams[0] != STUCK)
+    discounts: dict[int, tuple[float, ...]]
+    total: int
+    unseen: np.ndarray
 
 
 def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[float, ...]:
@@ -83,208 +74,125 @@ def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[floa
     return 0.5, 1.0, 1.5
 
 
-def _discounted(counts: DataFrame) -> DataFrame:
-    """`counts` with each n-gram's `discount`."""
-    rare = counts.selectExpr(*(f"count_if(n = {n})" for n in (1, 2, 3, 4))).first()
-    choices = ", ".join(map(double, discounts(*rare)))
-    return derive(counts, discount=f"array({choices})[int(least(n, 3)) - 1]")
-
-
-def _unigrams(counts: DataFrame) -> tuple[DataFrame, int, np.ndarray]:
-    """The words with their `own` and `inherited` probability, their number, and shape weights."""
-    words = derive(_discounted(counts), shape=f"int(token_0 & {SHAPE_MASK})")
-    sums = named(words="count(*)", total="sum(n)", freed="sum(discount)")
-    by_shape = np.zeros((SHAPE_MASK + 1, 3))
-    for shape, *values in words.groupBy("shape").agg(*sums).collect():
-        by_shape[shape] = values
-    size, total, freed = by_shape.sum(axis=0).tolist()
-    shares = (by_shape[SHAPES, 0] + 1) / (size + len(SHAPES))
-    inherited = np.ones(SHAPE_MASK + 1)
-    inherited[SHAPES] = (freed / total if total else 1) * shares / (size + 1)
-    words = derive(
-        words,
-        own=f"(n - discount) / {double(total)}",
-        inherited=f"array({', '.join(map(double, inherited.tolist()))})[shape]",
-    )
-    return words, int(size), np.rint(np.log(inherited) / _UNIT).astype(np.int64)
-
-
-def _weights(unigrams: DataFrame, longer_counts: list[DataFrame]) -> DataFrame:
-    """Rows of tokens and `weight` for all orders; an n-gram's weight is the sum of its rows."""
-    columns = _token_columns(len(longer_counts) + 1)
-
-    def weighted(rows: DataFrame, tokens: list[str], nats: str) -> DataFrame:
-        padded = dict(zip_longest(columns, tokens, fillvalue="0L"))
-        return rows.select(*named(**padded, weight=f"bigint(rint({nats} / {double(_UNIT)}))"))
-
-    gain = "log1p(own / inherited)"
-    grams, parts = unigrams, [weighted(unigrams, columns[:1], gain)]
-    for order, counts in enumerate(map(_discounted, longer_counts), 2):
-        suffix, context = columns[: order - 1], columns[1:order]
-        sums = named(total="sum(n)", backoff="sum(discount) / sum(n)")
-        contexts = settled(counts.groupBy(*context).agg(*sums))
-        shorter = grams.selectExpr(*suffix, "own + inherited AS lower")
-        grams = derive(
-            counts.join(contexts.hint("merge"), context).join(shorter.hint("merge"), suffix),
-            own="(n - discount) / total",
-            inherited="backoff * lower",
-        )
-        parts.append(weighted(contexts, context, "ln(backoff)"))
-        parts.append(weighted(grams, columns[:order], gain))
-    return reduce(DataFrame.union, parts)
-
-
-def _deal_weights(batches: Batches, order: int, shards: int) -> Batches:
-    """Packed weights per shard."""
-
-    def dealt(parts: list[np.ndarray]) -> Batches:
-        pairs = np.concatenate(parts, axis=1)
-        parts.clear()
-        keys, weights = pairs[:, np.argsort(pairs[0])]
-        if by_shard := _places_of(shard_of(keys, shards)):
-            payloads = [pack(keys[places], weights[places]) for places in by_shard.values()]
-            yield pa.record_batch({"shard": [*by_shard], "payload": payloads})
-
-    pending = []
-    for batch in batches:
-        grams = np.stack([batch[name].to_numpy() for name in _token_columns(order)])
-        # What the contexts at the start of a text cost is due once, and so is charged at its end.
-        keys = np.where(grams[0] == START, END, suffix_keys(grams)[-1])
-        pending.append(np.stack((keys, batch["weight"].to_numpy())))
-        if sum(part.shape[1] for part in pending) > _DEALT_AT_ONCE:
-            yield from dealt(pending)
-    if pending:
-        yield from dealt(pending)
-    release_memory()
-
-
-def _summed(payloads: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of several packed payloads, and the sum of each one's values."""
-    unpacked = map(unpack, payloads.to_pylist())
-    keys, values = map(np.concatenate, zip(*unpacked, strict=True))
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    return keys[order[starts]], np.add.reduceat(values[order], starts)
-
-
-def _merge_weights(parts: pa.Table) -> pa.Table:
-    return pa.table({"shard": parts["shard"][:1], "payload": [pack(*_summed(parts["payload"]))]})
+def _size(texts: DataFrame) -> int:
+    return texts.selectExpr("sum(octet_length(text))").first()[0] or 0
 
 
-def train(texts: DataFrame, order: int) -> LanguageModel:
-    """Estimate the model from every n-gram of every `text`. Without any, it is uniform."""
-    if order < 2:
-        raise ValueError("The order must be at least 2")
-    columns, by_order = _token_columns(order), []
-    counts = texts.select("text").mapInArrow(
-        partial(_ngram_rows, order=order), ", ".join(f"{name} long" for name in columns)
-    )
-    for length in range(order, 0, -1):
-        # Below the highest order, an n-gram counts once for each token that precedes it.
-        counts = settled(counts.groupBy(*columns[:length]).agg(*named(n="count(*)")))
-        by_order.insert(0, counts)
-    unigrams, vocabulary_size, shape_weights = _unigrams(by_order[0])
-    shards = max(1, -(-by_order[-1].count() // SHARD_NGRAMS))
-    schema = "shard long, payload binary"
-    # Every shard starts with a neutral entry, so that none is missing and every search lands.
-    neutral = texts.sparkSession.range(shards).select("id", F.lit(pack([0], [0])))
-    table = settled(
-        _weights(unigrams, by_order[1:])
-        .mapInArrow(partial(_deal_weights, order=order, shards=shards), schema)
-        .union(neutral)
-        .groupBy("shard")
-        .applyInArrow(_merge_weights, schema)
-    )
-    return LanguageModel(order, vocabulary_size, table, shards, shape_weights)
+def _count_wave(texts: DataFrame, order: int, shards: int, wave: int, waves: int) -> DataFrame:
+    """The stored parts for the n-grams whose last word is in this wave, partitioned by shard."""
 
+    def count(batches: Batches) -> Batches:
+        for batch in slices(batches, "text"):
+            _, grams = ngrams(batch["text"], order)
+            own = (grams[0] != STUCK) & ((grams[0] >> 8) % waves == wave)
+            yield from ngram_shards.counted(grams.compress(own, axis=1), shards).to_batches()
 
-def _shard_loads(batches: Batches, order: int, shards: int) -> Batches:
-    for batch in slices(batches, "text"):
-        _, grams = ngrams(batch["text"], order)
-        used, loads = np.unique(shard_of(suffix_keys(grams), shards), return_counts=True)
-        yield pa.record_batch({"shard": used, "load": loads})
+    def finished(parcels: DataFrame, length: int) -> DataFrame:
+        def finish(shard: pa.Table) -> pa.Table:
+            return pa.concat_tables(ngram_shards.finish_order(shard, length, shards))
 
+        return spread(parcels, "shard").groupBy("shard").applyInArrow(finish, _PARCELS)
 
-def _lanes(texts: DataFrame, model: LanguageModel) -> np.ndarray:
-    """How many copies of each shard share its look-ups, so that a hot one spans several tasks."""
-    one_in = max(1, texts.count() // _PILOT_DOCUMENTS)
-    pilot = texts.where(f"pmod(xxhash64(doc_id), {one_in}) = 0").mapInArrow(
-        partial(_shard_loads, order=model.order, shards=model.shards),
-        "shard long, load long",
-    )
-    loads = np.ones(model.shards)
-    for shard, load in pilot.groupBy("shard").sum("load").collect():
-        loads[shard] += load
-    return np.ceil(task_count(texts.sparkSession) * loads / loads.sum()).astype(np.int64)
+    stored = reduce(finished, range(order, 0, -1), texts.select("text").mapInArrow(count, _PARCELS))
+    return settled(spread(stored, "shard"), keep_partitioning=True)
 
 
-def _copies(batches: Batches, lanes: np.ndarray) -> Batches:
-    first_lane = offsets_of(lanes)
-    for batch in batches:
-        for place, shard in enumerate(batch["shard"].to_pylist()):
-            for lane in range(first_lane[shard], first_lane[shard + 1]):
-                yield pa.record_batch({"lane": [lane], "payload": batch["payload"].slice(place, 1)})
-
-
-def _requests(batches: Batches, order: int, lanes: np.ndarray) -> Batches:
-    """Per slice and lane, the n-grams of all orders to look up, their rows, and the rows' ids.
-
-    The lane depends on the n-gram and the document alone, so a repeated task sends it the same way.
-    """
-    first_lane = offsets_of(lanes)
+def train(texts: DataFrame, order: int) -> LanguageModel:
+    """Estimate the model from every n-gram of every `text`. Without any, it is uniform."""
+    if order < 2:
+        raise ValueError("The order must be at least 2")
+    size = _size(texts)
+    shards = max(task_count(texts.sparkSession), size // SHARD_BYTES + 1)
+    waves = min(TRAINING_WAVES, size // WAVE_BYTES + 1)
+    parts = [_count_wave(texts, order, shards, wave, waves) for wave in range(waves)]
+    table = reduce(DataFrame.union, parts)
+
+    census = np.zeros((order + 1, CENSUS_CLASSES + 1 + SHAPE_MASK + 1), np.int64)
+    numbers = table.selectExpr("tag", "posexplode(census)").groupBy("tag", "pos").sum("col")
+    for length, place, number in numbers.collect():
+        census[length, place] = number
+    by_order = {n: discounts(*census[n, :4].tolist()) for n in range(1, order + 1)}
+    seen, (total,), by_shape = np.split(census[1], [CENSUS_CLASSES, CENSUS_CLASSES + 1])
+    freed = np.dot(by_order[1], [*seen[:2], seen[2:].sum()]) / total if total else 1
+    words = int(seen.sum())
+    unseen = freed * (by_shape + 1) / (words + len(SHAPES)) / (words + 1)
+    return LanguageModel(order, words, table, shards, by_order, int(total), unseen)
+
+
+def _requests(batches: Batches, order: int, shards: int) -> Batches:
+    """Per slice its distinct keys by shard, and the slice itself, all tagged with its hash."""
     for batch in slices(batches, "text"):
-        row, grams = ngrams(batch["text"], order)
-        doc_ids, keys = batch["doc_id"].to_numpy(), suffix_keys(grams).ravel()
-        by_key = np.argsort(keys)
-        keys, row = keys[by_key], np.tile(row, order)[by_key]
-        shard = shard_of(keys, len(lanes))
-        turn = scramble(doc_ids.astype(np.uint64)).astype(np.uint32)[row]
-        if parts := _places_of(first_lane[shard] + turn % lanes[shard]):
-            id_gaps = np.diff(doc_ids, prepend=0)
-            payloads = [pack(keys[part], np.append(row[part], id_gaps)) for part in parts.values()]
-            yield pa.record_batch({"lane": [*parts], "payload": payloads})
-
-
-def _open_shard(payload: bytes, model: LanguageModel) -> Callable[[bytes], pa.RecordBatch]:
-    """The function that answers a request with one packed row of sums, one per document."""
-    keys, weights = unpack(payload)
-
-    def look_up(request: bytes) -> pa.RecordBatch:
-        wanted, values = unpack(request)
-        row, id_gaps = np.split(values, [len(wanted)])
-        place = np.searchsorted(keys, wanted, "right") - 1
-        found = model.shape_weights[wanted & SHAPE_MASK] + weights[place] * (keys[place] == wanted)
-        n_tokens = np.bincount(row, wanted & 1).astype(np.int64)
-        rows = np.flatnonzero(np.bincount(row))
-        doc_ids, sums = np.cumsum(id_gaps)[rows], np.bincount(row, found).astype(np.int64)[rows]
-        answer = {"tokens": [pack(doc_ids, n_tokens[rows])], "weights": [pack(doc_ids, sums)]}
-        return pa.record_batch({"first_id": id_gaps[:1], **answer})
-
-    return look_up
-
-
-def _merge_answers(answers: pa.Table) -> pa.Table:
-    (doc_ids, n_tokens), (_, weights) = _summed(answers["tokens"]), _summed(answers["weights"])
-    return pa.table({"doc_id": doc_ids, "n_tokens": n_tokens, "weight": weights})
+        tokens = Tokens.of(batch["text"])
+        ids = pack(batch["doc_id"].to_numpy(), tokens.lengths)
+        words = pack(tokens.dictionary, tokens.numbers)
+        tag = xxhash.xxh3_64_intdigest(ids + words) >> 1
+        waiting = ngram_shards.parcel(tag % shards, Kind.SLICE, tag, keys=ids, values=words)
+        keys = np.sort(suffix_keys(tokens.ngrams(order)), axis=None)
+        keys = keys[run_starts(keys)]
+        wanted = ngram_shards.fingerprint_bytes(keys)
+        yield from waiting.to_batches()
+        yield from ngram_shards.deal(keys, shards, Kind.REQUEST, tag, keys=wanted).to_batches()
+
+
+def _log_probabilities(parcels: pa.Table, model: LanguageModel) -> pa.Table:
+    """Per document of an answered slice, its tokens' log-probability in context and alone."""
+    (waiting,) = of_kind(parcels, Kind.SLICE).to_pylist()
+    doc_ids, lengths = unpack(waiting["keys"])
+    grams = Tokens(*unpack(waiting["values"]), lengths).ngrams(model.order)
+    wanted, asked = np.unique(suffix_keys(grams), return_inverse=True)
+    answers = contents(of_kind(parcels, Kind.ANSWER).sort_by("shard"), "values", np.float32, 3)
+    if len(answers) != len(wanted):
+        raise RuntimeError("A repeated task read other documents than its first attempt")
+    own, total, freed = np.moveaxis(answers.take(asked.reshape(grams.shape), axis=0), 2, 0)
+
+    def log_sums(chances: np.ndarray) -> np.ndarray:
+        logs, rows = np.log(chances) * (grams[0, 1:] != START), np.arange(len(lengths))
+        return np.bincount(np.repeat(rows, lengths)[1:], logs, len(rows)).astype(float)
+
+    chances = model.unseen[grams[0, 1:] & SHAPE_MASK] + own[0, 1:] / max(model.total, 1)
+    scores = {"doc_id": doc_ids, "n_tokens": lengths - 1, "alone": log_sums(chances)}
+    # A token's context is the n-gram, one order lower, that ends at the token before it.
+    for lower in range(model.order - 1):
+        mixed = own[lower + 1, 1:] + freed[lower, :-1] * chances
+        np.divide(mixed, total[lower, :-1], out=chances, where=total[lower, :-1] > 0)
+    return pa.table(scores | {"in_context": log_sums(chances)}).filter(lengths > 0)
+
+
+def _score_wave(texts: DataFrame, table: DataFrame, model: LanguageModel) -> DataFrame:
+    def answer(shard: pa.Table, parcels: pa.Table) -> pa.Table:
+        return ngram_shards.answer(shard, parcels, model.discounts)
+
+    def score(parcels: pa.Table) -> pa.Table:
+        scores = _log_probabilities(parcels, model)
+        release_memory()
+        return scores
+
+    # In a fixed order, a task that is run again cuts the same slices.
+    requests = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
+        partial(_requests, order=model.order, shards=model.shards), _PARCELS
+    )
+    meeting = table.groupBy("shard").cogroup(spread(requests, "shard").groupBy("shard"))
+    answered = spread(meeting.applyInArrow(answer, _PARCELS), "tag").groupBy("tag")
+    return settled(answered.applyInArrow(score, _SCORES))
 
 
 def perplexities(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per `doc_id`, its `n_tokens`, the words and their end, and their `perplexity`.
+    """Per `doc_id`, its `n_words`, and the `perplexity` of those words and their end.
 
-    Each n-gram travels once, to its shard, and a slice of documents gets one packed row of sums
-    back from each shard. Texts without words and rows with a null id give no row.
+    `order_gain` is how many nats a word gains, on average, from the words before it.
+
+    Repeated rows count once, and different texts with one id are scored together. Texts without
+    words and rows with a null id give no row.
     """
-    texts = texts.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
-    lanes, in_lanes = _lanes(texts, model), "lane long, payload binary"
-    answers = probe_shards(
-        model.table.mapInArrow(partial(_copies, lanes=lanes), in_lanes),
-        texts.mapInArrow(partial(_requests, order=model.order, lanes=lanes), in_lanes),
-        ["lane"],
-        partial(_open_shard, model=model._replace(table=None)),
-        "first_id long, tokens binary, weights binary",
-    )
-    sums = answers.groupBy("first_id").applyInArrow(
-        _merge_answers, "doc_id long, n_tokens long, weight long"
+    texts = texts.selectExpr("bigint(doc_id) AS doc_id", "text").dropna()
+    waves, numbers = min(SCORING_WAVES, _size(texts) // WAVE_BYTES + 1), model._replace(table=None)
+    parts = [
+        _score_wave(texts.where(f"pmod(xxhash64(doc_id), {waves}) = {wave}"), model.table, numbers)
+        for wave in range(waves)
+    ]
+    measures = named(
+        n_words="sum(n_tokens - 1)",
+        perplexity="exp(-sum(in_context) / sum(n_tokens))",
+        order_gain="sum(in_context - alone) / sum(n_tokens)",
     )
-    perplexity = f"exp(-sum(weight) * {double(_UNIT)} / sum(n_tokens))"
-    return sums.groupBy("doc_id").agg(*named(n_tokens="sum(n_tokens)", perplexity=perplexity))
+    return reduce(DataFrame.union, parts).distinct().groupBy("doc_id").agg(*measures)

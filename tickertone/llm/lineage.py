@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame
 from tickertone.session import checkpointed
 
 
-def settled(frame: DataFrame) -> DataFrame:
+def settled(frame: DataFrame, *, keep_partitioning: bool = False) -> DataFrame:
     """Checkpoint `frame`, and release the shuffle files of its plan, which nothing needs any more.
 
     Spark would keep them until a garbage collection happens to notice, so a job of many steps
     would need the disk of all its steps at once.
     """
-    stored = checkpointed(frame)
+    stored = checkpointed(frame, keep_partitioning=keep_partitioning)
     frame.rdd.cleanShuffleDependencies(blocking=True)
     return stored

@@ -24,36 +24,60 @@ class QualitySettings(NamedTuple):
     A language accepts perplexities up to `tolerance` times its `quantile` of held-out trusted text.
     The mean of few words says little, so a document's limit is higher by the factor
     `exp(noise / sqrt(words))`.
+
+    Perplexity mostly reflects how rare the words are, and so hardly notices good words in a random
+    order. A document must therefore also gain from its word order: half of what that `quantile` of
+    the held-out text gains at least, or `enough_gain`, less `gain_noise / sqrt(words)`.
     """
 
     order: int = 3
     quantile: float = 0.9
     tolerance: float = 2.0
     noise: float = 6.0
+    enough_gain: float = 0.25
+    gain_noise: float = 2.0
 
 
 def _thresholds(scores: DataFrame, quantile: float) -> DataFrame:
-    """The log-perplexity quantile per language; one without held-out text takes that of all."""
-    # An exact quantile of rounded logarithms needs a state of a few thousand counts at most.
-    usual = f"percentile(if(held_out, round(ln(perplexity), 2), NULL), {double(quantile)})"
-    overall = scores.selectExpr(usual).first()[0]
-    own_or_overall = F.coalesce(F.expr(usual), F.lit(overall))
-    return settled(scores.groupBy("language").agg(own_or_overall.alias("usual")))
+    """Per language the `usual` log-perplexity, or else that of all, and the `usual_gain`."""
+
+    def among_held_out(value: str, share: float) -> str:
+        # An exact quantile of rounded logarithms needs a state of a few thousand counts at most.
+        return f"percentile(if(role = 'held_out', round({value}, 2), NULL), {double(share)})"
+
+    usual = among_held_out("ln(perplexity)", quantile)
+    own_or_overall = F.coalesce(F.expr(usual), F.lit(scores.selectExpr(usual).first()[0]))
+    gain = named(usual_gain=among_held_out("order_gain", 1 - quantile))
+    return settled(scores.groupBy("language").agg(own_or_overall.alias("usual"), *gain))
+
+
+def _limits(settings: QualitySettings) -> dict[str, str]:
+    def by_length(noise: float) -> str:
+        return f"try_divide({double(noise)}, sqrt(n_words))"
+
+    enough = double(settings.enough_gain)
+    gain = f"if(usual_gain / 2 > {enough}, {enough}, usual_gain - abs(usual_gain) / 2)"
+    usual = f"exp(usual + {by_length(settings.noise)})"
+    return {
+        "max_perplexity": f"{double(settings.tolerance)} * {usual}",
+        "min_order_gain": f"{gain} - {by_length(settings.gain_noise)}",
+    }
 
 
 def score_quality(
     docs: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> DataFrame:
-    """Per `doc_id`: `lang`, `n_words`, `perplexity`, `max_perplexity` and `kept`.
+    """Per `doc_id`: `lang`, `n_words`, `perplexity` and `order_gain`, their limits, and `kept`.
 
-    The model learns from the documents whose `doc_id` is in `trusted`. A document is `kept` if the
-    perplexity of its whole `text` is at most its limit. There is no lower limit, since trusted text
-    and its copies are what the model predicts best.
+    The model learns from the documents whose `doc_id` is in `trusted`. Their `role` is 'held_out',
+    or 'training' if the model has seen them, which flatters their scores. A document is `kept` if
+    its whole `text` is within both limits. Perplexity has no lower limit, since trusted text and
+    its copies are what the model predicts best.
 
-    A null text or one without words has a null perplexity and is not kept. A null `lang` is a
-    language of its own. With no held-out trusted text the limit is null and all documents with
-    words are kept. Repeated rows count once, rows with a null id are left out, and further columns
-    are ignored.
+    A null text or one without words has null scores and is not kept. A null `lang` is a language of
+    its own. With no held-out trusted text the limits are null and all documents with words are
+    kept. Repeated rows count once, and different texts with one id are judged together. Rows with a
+    null id are left out, further columns are ignored, and an empty table gives no rows.
     """
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "lang").where("doc_id IS NOT NULL")
     trusted = settled(trusted.selectExpr("doc_id", "true AS trusted").distinct())
@@ -63,24 +87,24 @@ def score_quality(
     described = (
         docs.selectExpr("doc_id", "lang", f"{_HELD_OUT} AS held_out")
         .groupBy("doc_id")
-        .agg(*named(lang="min(lang)", copies="count(*)", held_out="any(held_out)"))
+        .agg(*named(lang="min(lang)", held_out="every(held_out)"))
         .join(trusted.hint("merge"), "doc_id", "left")
     )
     scores = settled(
         derive(
             described.join(kneser_ney.perplexities(docs, model), "doc_id", "left"),
-            n_words="greatest(n_tokens div copies - 1, 0)",
+            n_words="nvl(n_words, 0)",
             language="xxhash64(lang)",
-            held_out="held_out AND trusted",
+            role="if(trusted, if(held_out, 'held_out', 'training'), NULL)",
         )
     )
     thresholds = _thresholds(scores, settings.quantile)
-    allowance = f"try_divide({double(settings.noise)}, sqrt(n_words))"
-    limit = f"{double(settings.tolerance)} * exp(usual + {allowance})"
-    return look_up(scores, thresholds, "language", spread_by="doc_id").selectExpr(
-        *("doc_id", "lang", "n_words", "perplexity"),
-        f"{limit} AS max_perplexity",
-        f"coalesce(perplexity <= {limit}, n_words > 0) AS kept",
+    usual = look_up(scores, thresholds, "language", spread_by="doc_id")
+    beyond = "perplexity > max_perplexity OR order_gain < min_order_gain"
+    return derive(usual, **_limits(settings)).selectExpr(
+        *("doc_id", "lang", "n_words", "perplexity", "max_perplexity"),
+        f"n_words > 0 AND ({beyond}) IS NOT TRUE AS kept",
+        *("order_gain", "min_order_gain", "role"),
     )
 
 

@@ -2,21 +2,23 @@
 
 Every word, with its case and punctuation, is a token of its own, so no list of words is needed. A
 token is the word's hash, with a lowest byte that tells its shape: its case, its kind of characters
-and its trailing punctuation. That byte is odd, and the keys of longer n-grams are even.
+and its trailing punctuation.
 """
 
 import string
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickertone.llm.batches import hash_rows, scramble, split_words
+from tickertone.llm.batches import enumerate_rows, hash_rows, scramble, split_words
 
 START = 1
-# A word that repeats both words before it. The model never learns this token, or stuck text
-# would be the most predictable of all.
+# A word that goes on with a phrase of up to `LONGEST_LOOP` words that was just said twice. The
+# model never learns this token, or looping text would be the most predictable of all.
 STUCK = 3
+LONGEST_LOOP = 32
 END = 5
 _FIRST_SHAPE = 7
 _CASES, _KINDS, _ENDINGS = 4, 4, 5
@@ -42,30 +44,59 @@ def _shapes(words: pa.Array) -> np.ndarray:
     return _FIRST_SHAPE + 2 * ((case * _KINDS + kind) * _ENDINGS + ending)
 
 
-def ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, and the `END` after a text's last, its row and its n-gram.
+def _stuck(word: np.ndarray, place: np.ndarray) -> np.ndarray:
+    stuck = np.zeros(len(word), bool)
+    for period in range(1, LONGEST_LOOP + 1):
+        repeats = period + np.flatnonzero(word[period:] == word[:-period])
+        looping = repeats[period:][repeats[period:] - repeats[:-period] == period]
+        stuck[looping[place[looping] >= 2 * period]] = True
+    return stuck
+
+
+class Tokens(NamedTuple):
+    """Texts as `numbers` in a `dictionary` of tokens, `lengths` of them each.
 
-    An n-gram is a column of tokens: the word's own first, then those before it, going back.
+    A text is `START`, its words and `END`; one without words has no tokens at all.
     """
-    words, offsets = split_words(texts)
-    hashes, word = hash_rows(words.dictionary).view(np.int64), words.indices.to_numpy()
-    tokens = (hashes & ~SHAPE_MASK | _shapes(words.dictionary))[word]
-    row = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    thrice = (word[2:] == word[1:-1]) & (word[2:] == word[:-2]) & (row[2:] == row[:-2])
-    tokens[2:][thrice] = STUCK
-    ends = offsets[1:][np.diff(offsets) > 0]
-    tokens, row = np.insert(tokens, ends, END), np.insert(row, ends, row[ends - 1])
-    grams = np.full((order, len(tokens)), START, np.int64)
-    grams[0] = tokens
-    for back in range(1, order):
-        grams[back, back:] = np.where(row[back:] == row[:-back], tokens[:-back], START)
-    return row, grams
+
+    dictionary: np.ndarray
+    numbers: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Self:
+        """The tokens of these texts."""
+        words, offsets = split_words(texts)
+        hashes, word = hash_rows(words.dictionary).view(np.int64), words.indices.to_numpy()
+        shaped = hashes & ~SHAPE_MASK | _shapes(words.dictionary)
+        dictionary = np.append(shaped, [START, END, STUCK])
+        start, end, stuck = range(len(hashes), len(dictionary))
+        sizes = np.diff(offsets)
+        numbers = np.where(_stuck(word, enumerate_rows(sizes)[1]), stuck, word)
+        borders = np.column_stack((offsets[:-1], offsets[1:]))[sizes > 0]
+        framed = np.insert(numbers, borders.ravel(), np.tile([start, end], len(borders)))
+        return cls(dictionary, framed, sizes + 2 * (sizes > 0))
+
+    def ngrams(self, order: int) -> np.ndarray:
+        """The n-gram of each token as a column: its own first, then those before it, going back."""
+        grams = np.full((order, len(self.numbers)), START, np.int64)
+        grams[0] = self.dictionary[self.numbers]
+        for back in range(1, order):
+            np.copyto(grams[back, 1:], grams[back - 1, :-1], where=grams[0, 1:] != START)
+        return grams
+
+
+def ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, and the `END` after a text's last, its row and its n-gram."""
+    tokens = Tokens.of(texts)
+    row, grams = np.repeat(np.arange(len(texts)), tokens.lengths), tokens.ngrams(order)
+    return row[grams[0] != START], grams.compress(grams[0] != START, axis=1)
 
 
 def suffix_keys(grams: np.ndarray) -> np.ndarray:
-    """The keys of each n-gram's last token, its last two, and so on. A token 0 is padding."""
-    keys = grams.astype(np.uint64)
+    """The keys of each n-gram's last token, its last two, and so on."""
+    keys = grams.astype(np.uint64, order="C")
+    keys[0] = scramble(keys[0])
     for back in range(1, len(keys)):
-        longer = scramble(scramble(keys[back - 1]) + keys[back]) << 1
-        keys[back] = np.where(keys[back] == 0, keys[back - 1], longer)
+        keys[back] = scramble(keys[back - 1] + keys[back])
     return keys.view(np.int64)
