@@ -11,7 +11,7 @@ from tests.conftest import data_set
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, words
 from tests.support import executed_plans, table
 from tickertone.llm import jobs, joins, kneser_ney, quality
-from tickertone.llm.vocabulary import SHAPE_MASK, SHAPES, START, STUCK, ngrams
+from tickertone.llm.vocabulary import SHAPE_MASK, SHAPES, START, STUCK, Tokens
 from tickertone.operators import skew
 
 LEXICON = list(dict.fromkeys(words(400, 0)))
@@ -39,7 +39,7 @@ class TextbookModel:
         self.shapes = Counter(token & SHAPE_MASK for token in self.known)
 
     def grams(self, text):
-        _, (own,) = ngrams(pa.array([text], pa.string()), 1)
+        own = Tokens.of(pa.array([text], pa.string())).ngrams(1)[0, 1:]
         tokens = [START] * (self.order - 1) + own.tolist()
         return [tuple(tokens[i : i + self.order]) for i in range(len(own))]
 
@@ -155,11 +155,10 @@ def test_verdicts_agree_with_labels_that_the_model_has_not_seen(spark, data_dir)
 
 def test_tokens_follow_the_words_and_loops_are_stuck():
     texts = ["a b a b a b c", "c c", "c x y z x y z x y"]
-    row, (tokens,) = ngrams(pa.array(texts), 1)
-    numbers = {STUCK: "-"}
+    (tokens,) = Tokens.of(pa.array(texts)).ngrams(1)
+    numbers = {STUCK: "-", START: "^"}
     spelled = "".join(str(numbers.setdefault(token, len(numbers))) for token in tokens.tolist())
-    assert spelled == "1212--34" + "334" + "3567567--4"
-    assert row.tolist() == [0] * 8 + [1] * 3 + [2] * 10
+    assert spelled == "^2323--45" + "^445" + "^4678678--5"
 
 
 def test_no_wave_shuffles_the_model(spark, monkeypatch):

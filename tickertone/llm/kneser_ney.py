@@ -24,18 +24,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickertone.functions.sql import named
 from tickertone.llm import ngram_shards
-from tickertone.llm.batches import release_memory, run_starts, slices
+from tickertone.llm.batches import run_starts, slices
 from tickertone.llm.lineage import settled
 from tickertone.llm.ngram_shards import CENSUS_CLASSES, Kind, contents, of_kind
 from tickertone.llm.payloads import pack, unpack
-from tickertone.llm.vocabulary import SHAPE_MASK, SHAPES, START, STUCK, Tokens, ngrams, suffix_keys
+from tickertone.llm.vocabulary import SHAPE_MASK, SHAPES, START, STUCK, Tokens, suffix_keys
 from tickertone.operators.skew import spread
 from tickertone.session import task_count
 
 # A shard holds the n-grams of at most about this many bytes of text.
 SHARD_BYTES = 4 << 20
 # The most waves. A text with fewer times `WAVE_BYTES` takes fewer, with the same result.
-TRAINING_WAVES, SCORING_WAVES = 6, 12
+TRAINING_WAVES, SCORING_WAVES = 6, 10
 WAVE_BYTES = 32 << 20
 _PARCELS = from_arrow_schema(ngram_shards.PARCEL)
 _SCORES = "doc_id long, n_tokens long, in_context double, alone double"
@@ -83,16 +83,19 @@ def _count_wave(texts: DataFrame, order: int, shards: int, wave: int, waves: int
 
     def count(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):
-            _, grams = ngrams(batch["text"], order)
-            own = (grams[0] != STUCK) & ((grams[0] >> 8) % waves == wave)
-            yield from ngram_shards.counted(grams.compress(own, axis=1), shards).to_batches()
+            tokens = Tokens.of(batch["text"])
+            known = tokens.dictionary
+            own = ((known >> 8) % waves == wave) & (known != START) & (known != STUCK)
+            grams = tokens.ngrams(order).take(np.flatnonzero(own[tokens.numbers]), axis=1)
+            yield from ngram_shards.counted(grams, shards).to_batches()
 
     def finished(parcels: DataFrame, length: int) -> DataFrame:
         def finish(shard: pa.Table) -> pa.Table:
             return pa.concat_tables(ngram_shards.finish_order(shard, length, shards))
 
-        return spread(parcels, "shard").groupBy("shard").applyInArrow(finish, _PARCELS)
+        return parcels.repartition(tasks, "shard").groupBy("shard").applyInArrow(finish, _PARCELS)
 
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, shards // waves)
     stored = reduce(finished, range(order, 0, -1), texts.select("text").mapInArrow(count, _PARCELS))
     return settled(spread(stored, "shard"), keep_partitioning=True)
 
@@ -139,7 +142,7 @@ def _log_probabilities(parcels: pa.Table, model: LanguageModel) -> pa.Table:
     (waiting,) = of_kind(parcels, Kind.SLICE).to_pylist()
     doc_ids, lengths = unpack(waiting["keys"])
     grams = Tokens(*unpack(waiting["values"]), lengths).ngrams(model.order)
-    wanted, asked = np.unique(suffix_keys(grams), return_inverse=True)
+    wanted, asked = ngram_shards.distinct(suffix_keys(grams).ravel())
     answers = contents(of_kind(parcels, Kind.ANSWER).sort_by("shard"), "values", np.float32, 3)
     if len(answers) != len(wanted):
         raise RuntimeError("A repeated task read other documents than its first attempt")
@@ -163,16 +166,14 @@ def _score_wave(texts: DataFrame, table: DataFrame, model: LanguageModel) -> Dat
         return ngram_shards.answer(shard, parcels, model.discounts)
 
     def score(parcels: pa.Table) -> pa.Table:
-        scores = _log_probabilities(parcels, model)
-        release_memory()
-        return scores
+        return _log_probabilities(parcels, model)
 
     # In a fixed order, a task that is run again cuts the same slices.
     requests = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
         partial(_requests, order=model.order, shards=model.shards), _PARCELS
     )
     meeting = table.groupBy("shard").cogroup(spread(requests, "shard").groupBy("shard"))
-    answered = spread(meeting.applyInArrow(answer, _PARCELS), "tag").groupBy("tag")
+    answered = meeting.applyInArrow(answer, _PARCELS).groupBy("tag")
     return settled(answered.applyInArrow(score, _SCORES))
 
 

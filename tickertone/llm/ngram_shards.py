@@ -29,6 +29,7 @@ PARCEL = pa.schema(
     }
 )
 _FINGERPRINT_BYTES = 6
+_SPARE_BITS = 64 - 8 * _FINGERPRINT_BYTES
 # A census has the numbers of n-grams seen 1, 2, 3, 4 and more times, then the sum of all counts.
 CENSUS_CLASSES = 5
 
@@ -89,22 +90,45 @@ def fingerprint_bytes(keys: np.ndarray) -> np.ndarray:
 
 
 def _fingerprints(parcels: pa.Table) -> np.ndarray:
-    low_bytes = contents(parcels, "keys", np.uint8, _FINGERPRINT_BYTES)
-    return np.pad(low_bytes, ((0, 0), (0, 8 - _FINGERPRINT_BYTES))).view("<i8").ravel()
+    """The parcels' fingerprints, in the high bits of 64."""
+    data = np.pad(contents(parcels, "keys", np.uint8, 1).ravel(), (0, 8))
+    count = (len(data) - 8) // _FINGERPRINT_BYTES
+    return np.ndarray(count, "<i8", data, strides=_FINGERPRINT_BYTES) << _SPARE_BITS
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct hashed key, in rising order, and every key's number in that order.
+
+    Sorting the keys with their places in their lowest bits is faster than `argsort`.
+    A merge sort then mends the order of the few that differ only in those bits.
+    """
+    mask = (1 << len(keys).bit_length()) - 1
+    order = keys & ~mask
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= mask
+    rising = keys[order]
+    if (rising[1:] < rising[:-1]).any():
+        mended = np.argsort(rising, kind="stable")
+        order, rising = order[mended], rising[mended]
+    is_first, numbers = np.ones(len(keys), bool), np.empty(len(keys), np.int32)
+    np.not_equal(rising[1:], rising[:-1], out=is_first[1:])
+    numbers[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return order[is_first], numbers
 
 
 def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct key, rising, a place that has it and the sum of its rows of `values`."""
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    return order[starts], np.add.reduceat(values.take(order, axis=0), starts)
+    places, numbers = distinct(keys)
+    return places, np.column_stack([np.bincount(numbers, own).astype(np.int64) for own in values.T])
 
 
 def counted(grams: np.ndarray, shards: int) -> pa.Table:
     """The distinct n-grams with their numbers of occurrences, on the way to their shards."""
     keys = suffix_keys(grams)[-1]
     places, counts = _summed(keys, np.ones((len(keys), 1), np.int64))
-    return deal(keys[places], shards, Kind.GRAMS, len(grams), keys=grams.T[places], values=counts)
+    tokens = np.column_stack([row[places] for row in grams])
+    return deal(keys[places], shards, Kind.GRAMS, len(grams), keys=tokens, values=counts)
 
 
 def _follower_statistics(counts: np.ndarray) -> np.ndarray:
@@ -113,9 +137,10 @@ def _follower_statistics(counts: np.ndarray) -> np.ndarray:
 
 
 def _stored(keys: np.ndarray, values: np.ndarray) -> bytes:
-    fingerprints = keys & ((1 << 8 * _FINGERPRINT_BYTES) - 1)
-    places, sums = _summed(fingerprints, values)
-    return pack(fingerprints[places], sums.T.ravel())
+    """The gaps between the keys' sorted fingerprints, and each column of their summed values."""
+    places, sums = _summed(keys << _SPARE_BITS, values)
+    gaps = np.diff(keys[places] << _SPARE_BITS, prepend=0).view(np.uint64) >> _SPARE_BITS
+    return pack(gaps, *sums.T)
 
 
 def finish_order(parcels: pa.Table, order: int, shards: int) -> Iterator[pa.Table]:
@@ -133,7 +158,7 @@ def finish_order(parcels: pa.Table, order: int, shards: int) -> Iterator[pa.Tabl
     grams = contents(partial, "keys", np.int64, order).T
     keys = suffix_keys(grams)[-1]
     places, counts = _summed(keys, contents(partial, "values", np.int64, 1))
-    grams, classes = grams[:, places], np.minimum(counts.ravel(), CENSUS_CLASSES) - 1
+    grams, classes = grams.T.take(places, 0).T, np.minimum(counts.ravel(), CENSUS_CLASSES) - 1
     census = [*np.bincount(classes, minlength=CENSUS_CLASSES), counts.sum()]
     if order == 1:
         census.extend(np.bincount(grams[0] & SHAPE_MASK))
@@ -152,14 +177,16 @@ def answer(model: pa.Table, parcels: pa.Table, discounts: Mapping[int, tuple]) -
     requests = of_kind(parcels, Kind.REQUEST)
     if not requests:
         return parcels
-    wanted, asked = np.unique(_fingerprints(requests), return_inverse=True)
-    found = np.zeros((3, len(wanted)))
+    fingerprints = _fingerprints(requests)
+    firsts, asked = distinct(fingerprints)
+    wanted, found = fingerprints[firsts], np.zeros((3, len(firsts)))
     # A fixed order of the parts makes the sums repeatable to the last bit.
     for part in model.sort_by("values").to_pylist():
-        keys, values = unpack(part["values"])
+        gaps, *columns = unpack(part["values"])
+        keys = np.cumsum(gaps) << _SPARE_BITS
         places = np.searchsorted(wanted, keys).clip(max=len(wanted) - 1)
         hits, discount = np.flatnonzero(wanted[places] == keys), np.array(discounts[part["tag"]])
-        places, values = places[hits], values.reshape(-1, len(keys)).take(hits, axis=1)
+        places, values = places[hits], np.stack([column[hits] for column in columns])
         if part["kind"] == Kind.STORED_GRAMS:
             found[0, places] += values[0] - discount[values[0].clip(max=3) - 1]
         else:

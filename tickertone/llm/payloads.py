@@ -1,22 +1,38 @@
-"""Hashed 64-bit keys and their values, packed so that they travel to their shards in bulk."""
+"""Arrays of whole numbers, packed tightly so that they are stored and shipped in bulk."""
 
 import numpy as np
 import zstandard
 
+_HEADER = np.dtype("<i8")
 
-def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """The gaps between `keys`, small if they are sorted, and `values`, compressed by byte plane."""
-    numbers = np.concatenate(([len(keys)], np.diff(keys, prepend=0), values)).astype("<i8")
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
+def _planes(numbers: np.ndarray) -> list[np.ndarray]:
+    """The numbers' lowest bytes, then their second bytes, and so on while any is not zero."""
+    numbers = np.ascontiguousarray(numbers, "<i8").view("<u8")
+    width = (int(numbers.max(initial=0)).bit_length() + 7) // 8
+    return [numbers.view(np.uint8)[place::8] for place in range(width)]
 
-def unpack(payload: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and values that were packed."""
-    planes = np.frombuffer(zstandard.decompress(payload), np.uint8).reshape(8, -1)
-    numbers = planes.T.copy().view("<i8").ravel()
-    return np.cumsum(numbers[1 : numbers[0] + 1]), numbers[numbers[0] + 1 :]
+
+def pack(*arrays: np.ndarray) -> bytes:
+    """Arrays of 64-bit numbers, compressed by byte plane. Small numbers take little space."""
+    planes = [*map(_planes, arrays)]
+    header = np.array([len(arrays), *map(len, arrays), *map(len, planes)], _HEADER)
+    parts = [header.view(np.uint8), *(plane for own in planes for plane in own)]
+    return zstandard.compress(np.concatenate(parts), 1)
+
+
+def unpack(payload: bytes) -> list[np.ndarray]:
+    """The arrays that were packed."""
+    data, arrays = np.frombuffer(zstandard.decompress(payload), np.uint8), []
+    start = _HEADER.itemsize * (1 + 2 * int(data[: _HEADER.itemsize].view(_HEADER)[0]))
+    for length, width in data[:start].view(_HEADER)[1:].reshape(2, -1).T.tolist():
+        arrays.append(np.zeros(length, "<i8"))
+        for place in range(width):
+            arrays[-1].view(np.uint8)[place::8] = data[start : start + length]
+            start += length
+    return arrays
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """A shard is a range of keys, which keeps the gaps between them small."""
+    """The shard of each hashed key, by its high bits."""
     return ((keys >> 32) + (1 << 31)) * shards >> 32

@@ -86,13 +86,6 @@ class Tokens(NamedTuple):
         return grams
 
 
-def ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, and the `END` after a text's last, its row and its n-gram."""
-    tokens = Tokens.of(texts)
-    row, grams = np.repeat(np.arange(len(texts)), tokens.lengths), tokens.ngrams(order)
-    return row[grams[0] != START], grams.compress(grams[0] != START, axis=1)
-
-
 def suffix_keys(grams: np.ndarray) -> np.ndarray:
     """The keys of each n-gram's last token, its last two, and so on."""
     keys = grams.astype(np.uint64, order="C")
