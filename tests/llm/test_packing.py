@@ -31,6 +31,23 @@ def test_a_plan_places_every_piece_once(histogram):
     assert sum(sum(sequence) <= 20 for sequence in sequences) <= 1
 
 
+def fewest_sequences(lengths, capacity, filled=()):
+    """The optimum, by trying every place for every piece."""
+    if not lengths:
+        return len(filled)
+    length, *rest = lengths
+    fitting = (place for place, used in enumerate(filled) if used + length <= capacity)
+    choices = [(*filled[:place], filled[place] + length, *filled[place + 1 :]) for place in fitting]
+    return min(fewest_sequences(rest, capacity, choice) for choice in [*choices, (*filled, length)])
+
+
+def test_plans_are_nearly_always_those_of_an_exhaustive_search():
+    cases = np.random.default_rng(0).integers(1, 31, (300, 8)).tolist()
+    planned = (sequences_of(plan_sequences(Counter(case), 40)).total() for case in cases)
+    surplus = Counter(count - fewest_sequences(case, 40) for count, case in zip(planned, cases))
+    assert set(surplus) <= {0, 1} and surplus[0] >= 0.97 * len(cases)
+
+
 def test_singles_pairs_and_triples_fill_gaps_exactly():
     histogram = {100: 1, 71: 2, 29: 2, 58: 1, 23: 1, 19: 1, 52: 1, 16: 3}
     expected = {(100,): 1, (71, 29): 2, (58, 23, 19): 1, (52, 16, 16, 16): 1}

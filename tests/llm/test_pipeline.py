@@ -1,4 +1,5 @@
 import runpy
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,34 @@ def test_every_stage_takes_an_empty_table(spark, tmp_path, name, stage):
     assert stage(spark, data_folder(spark, tmp_path, []), str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize(
+    "stage, left",
+    [*zip(dict(corpus_pipeline.STAGES).values(), ["3344--", "12344--", "123344--", "123344--"])],
+)
+def test_every_stage_takes_odd_rows(spark, tmp_path, stage, left):
+    texts = [(1, None), (2, ""), *[(3, fluent(60, 3))] * 2, (4, fluent(60, 4)), (4, fluent(60, 5))]
+    docs = data_folder(spark, tmp_path, [*texts, *[(None, fluent(60, 3))] * 2])
+    rows = stage(spark, docs, str(tmp_path)).select("doc_id").collect()
+    assert sorted(str(row.doc_id or "-") for row in rows) == sorted(left)
+
+
+def test_a_stopped_pipeline_resumes_and_other_input_starts_it_anew(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(name, spark, docs, sf_dir):
+        calls.append(name)
+        return docs.where("raise_error('lost power') IS NULL") if len(calls) == 2 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in "ab"])
+    docs = data_folder(spark, tmp_path, [(1, "text")])
+    run = partial(corpus_pipeline.run, spark, str(tmp_path), str(tmp_path / "out"))
+    with pytest.raises(Exception, match="lost power"):
+        run()
+    assert run().count() == run().count() == 1 and calls == [*"abb"]
+    docs.write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+    assert run().count() == 2 and calls == [*"abbab"]
+
+
 def test_a_job_runs_from_the_command_line(spark, small_data_dir, tmp_path, monkeypatch):
     job = "scan_document_licenses"
     monkeypatch.setattr("sys.argv", ["", job, small_data_dir, "--output-dir", str(tmp_path)])

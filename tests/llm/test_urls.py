@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -76,3 +77,29 @@ def test_job_judges_every_page_without_python_or_a_shuffle(spark, data_dir):
         assert row.verdict == ruled.get(row.rule, learned)
     plan = judged._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange", "html"))
+
+
+def test_every_page_gets_the_verdict_of_a_plain_judge(spark, data_dir):
+    def grams(field, text):
+        marked = f"^{text}$"
+        return {(field, marked[i : i + n]) for n in (3, 4, 5) for i in range(len(marked) - n + 1)}
+
+    draw, pages = random.Random(0), jobs.read_corpus_table(spark, data_dir, "pages").select("url")
+    model = urls.UrlModel([draw.gauss(0, 0.2) for _ in range(512)], 0.1)
+    rows = urls.filter_urls(pages, model, jobs.URL_RULES).collect()
+    features = [grams("host", row.host) | grams("path", row.path) for row in rows]
+    hashed = table(spark, "field string, gram string", [*set().union(*features)])
+    bucket = {row[:2]: row[2] % 512 for row in hashed.selectExpr("*", "hash(*)").collect()}
+    for row, own in zip(rows, features):
+        address = (row.url or "").partition("://")[2].partition("?")[0].partition("#")[0]
+        host = address.partition("/")[0]
+        assert (row.host, row.path) == (host.encode().lower().decode(), address[len(host) :])
+        log_odds = model.bias + sum(model.weights[at] for at in {bucket[gram] for gram in own})
+        assert row.block_probability == pytest.approx(1 / (1 + math.exp(-log_odds)))
+        fitting = [
+            (len(rule.name), rule.name, rule.verdict)
+            for rule in jobs.URL_RULES
+            if f".{row.host}".endswith(f".{rule.host}") and row.path.startswith(rule.path)
+        ]
+        learned = (0, None, "block" if log_odds > 0 else "allow")
+        assert (row.rule, row.verdict) == max(fitting, default=learned)[1:]

@@ -25,7 +25,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int)
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`.
     A null or empty text gives one piece of just `end_id`. Repeated rows and null ids are cut like
-    any other row, and further columns are ignored.
+    any other row, further columns are ignored, and an empty table gives no pieces.
     """
 
     def pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:

@@ -130,7 +130,7 @@ def encode_pieces(docs: DataFrame, model_file: str, chunk_chars: int = 16_384) -
     The ids are those of the `sentencepiece` library, whatever `chunk_chars` is, except that equally
     good unigram paths may be chosen differently and that a model without byte pieces gives one
     unknown id per unknown character. A null text counts as empty and has no ids. Repeated rows and
-    null ids are encoded like any other row, and further columns are ignored.
+    null ids are encoded like any other row, further columns are ignored, and no rows give none.
     """
     get_lattice = per_worker(docs.sparkSession, model_file, PieceLattice)
     text = "coalesce(text, '')"
