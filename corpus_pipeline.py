@@ -1,32 +1,46 @@
 """From raw documents to packed training sequences: `corpus_pipeline.py DATA_DIR OUTPUT_DIR`.
 
 Each stage takes `(spark, docs, sf_dir)` and works on everything that the stage before it kept.
-All but the last return the columns of `documents`.
+All but the last return the columns of `documents`, further ones included whatever their names. An
+empty table passes every stage as an empty table.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.sql import quoted
 from tickertone.llm import jobs, minhash, packing, quality, substrings
-from tickertone.session import fresh_folder
-from tickertone.sources.filesystem import join
+from tickertone.sources.fingerprints import fingerprint, input_files
+from tickertone.sources.workspace import Workspace
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a language model of the well-labelled documents finds garbled or mechanical."""
+    """Drop what a language model of the well-labelled documents finds garbled or mechanical.
+
+    Texts are judged whole; null ones and those without words go. A null `lang` is a language of its
+    own. Rows with one id stay or go together, and rows with a null id stay unjudged.
+    """
     return quality.keep_good_documents(docs, jobs.trusted_ids(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose five-word shingles are at least 80% alike."""
+    """Keep the smallest id of each group whose five-word shingles are at least 80% alike.
+
+    Texts are compared whole. Null texts, texts without words and rows with a null id resemble
+    nothing and stay. A repeated row stays once, and an id stays with all its texts if any does.
+    """
     return minhash.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that came earlier, and drop documents with nothing else."""
+    """Cut passages of 50 words or more that came earlier, and drop documents with nothing else.
+
+    Texts of any length are searched whole. Null and empty texts and rows with a null id stay as
+    they are. Repeated rows are cut alike, and do not count as each other's repeats.
+    """
     others = [name for name in docs.columns if name != "text"]
     carried = docs.select("doc_id", "text", F.struct(*map(quoted, others)).alias("document"))
     cut = substrings.remove_repeated_passages(carried)
@@ -40,7 +54,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and give each piece with its `ids` a place in a sequence of 4096 tokens."""
+    """Tokenize, and give each piece with its `ids` a place in a sequence of 4096 tokens.
+
+    A null or empty text is one piece of just the end id, and a long one makes several. Repeated
+    rows and rows with a null id get places of their own. Only `doc_id` and `text` are read.
+    """
     return packing.pack(jobs.training_pieces(docs), jobs.SEQUENCE_TOKENS)
 
 
@@ -56,19 +74,21 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to `documents`, and return the packed pieces.
 
     Each stage's result is written as Parquet below `output_dir`, by default a new folder in the
-    shared folder, and read again by the next stage.
+    shared folder, and read again by the next stage. Started again on the same folder and input
+    files, the pipeline goes on from its first unfinished stage; other input replaces the results.
     """
-    folder = output_dir or fresh_folder(spark)
+    workspace = Workspace(spark, output_dir)
+    origin = fingerprint(input_files(spark, sf_dir, "documents", "labels"))
     docs = jobs.read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(join(folder, name))
-        docs = spark.read.parquet(join(folder, name))
+        workspace.ensure(name, origin, partial(stage, spark, docs, sf_dir))
+        docs = spark.read.parquet(workspace.path(name))
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
-    parser.add_argument("output_dir", help="gets a new folder per stage")
+    parser.add_argument("output_dir", help="gets a folder per stage")
     folders = parser.parse_args()
     run(SparkSession.builder.getOrCreate(), folders.data_dir, folders.output_dir)
