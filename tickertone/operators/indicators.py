@@ -297,5 +297,10 @@ def price_features(bars: DataFrame, series: Series = DAILY, carry: Sequence[str]
 
     Features are worked out on the whole series first, so a clean one loses its first 20 bars.
     """
-    complete = drop_incomplete(all_indicators(bars, series), DECIDING_FEATURES)
+    return complete_rows(all_indicators(bars, series), series, carry)
+
+
+def complete_rows(rows: DataFrame, series: Series = DAILY, carry: Sequence[str] = ()) -> DataFrame:
+    """The `price_features` among rows of `all_indicators`."""
+    complete = drop_incomplete(rows, DECIDING_FEATURES)
     return complete.selectExpr(*series.keys, series.order, *PRICE_FEATURES, "target", *carry)

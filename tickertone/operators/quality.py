@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tickertone.functions.scalars import full_text, has_text
 from tickertone.functions.sql import derive, double, named, pearson, percent
 from tickertone.operators.cleaning import NO_SECTOR, attach_sector, is_complete
-from tickertone.operators.indicators import DECIDING_FEATURES, all_indicators
+from tickertone.operators.indicators import DECIDING_FEATURES
 from tickertone.operators.sentiment import join_price_sentiment
 from tickertone.schemas import ALL_FEATURES, BAR_KEY
 
@@ -77,12 +77,13 @@ def pair_inputs(**inputs: DataFrame) -> DataFrame:
     return seen.groupBy("symbol").agg(*named(status=f"CASE {lacking} ELSE 'processed' END"))
 
 
-def row_attrition(counted: DataFrame) -> DataFrame:
-    """Per symbol of the `counted_bars`: its rows, those that the feature table keeps, their labels.
+def row_attrition(rows: DataFrame) -> DataFrame:
+    """Per symbol, the bars that go into the feature table, those that it keeps, and their labels.
 
-    Both sides come from one pass, in which only the features that decide on a row are worked out.
+    Takes `all_indicators` of `counted_bars`. Both sides come from one pass, in which only the
+    features that decide on a row are worked out.
     """
-    judged = derive(all_indicators(counted), _kept=is_complete(DECIDING_FEATURES))
+    judged = derive(rows, _kept=is_complete(DECIDING_FEATURES))
     counts = judged.groupBy("symbol").agg(
         *named(
             raw_rows="sum(copies)",

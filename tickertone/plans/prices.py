@@ -134,15 +134,16 @@ def price_features(
     workspace, origin = Workspace(spark, output_dir), price_origin(spark, data_dir, period)
     # The table and the report share one scan, and one shuffle by symbol, of the narrow bars.
     bars = checkpointed(_counted_series(spark, data_dir, period), keep_partitioning=True)
-    stored = workspace.store_series(PRICE_TABLE, indicators.price_features(bars), per_symbol)
+    rows = indicators.all_indicators(bars)
+    stored = workspace.store_series(PRICE_TABLE, indicators.complete_rows(rows), per_symbol)
     workspace.stamp(PRICE_TABLE, origin)
-    workspace.write("price_feature_rows", quality.row_attrition(bars), "csv")
+    workspace.write("price_feature_rows", quality.row_attrition(rows), "csv")
     return stored
 
 
 def feature_row_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, how many bars the feature table drops and how the remaining labels split."""
-    return quality.row_attrition(_counted_series(spark, data_dir))
+    return quality.row_attrition(indicators.all_indicators(_counted_series(spark, data_dir)))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

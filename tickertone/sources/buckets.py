@@ -14,13 +14,15 @@ from pyspark.sql.types import StructType
 
 from tickertone.session import temporary_setting
 from tickertone.sources import filesystem
+from tickertone.sources.tables import batched_listing
 
 
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
     name = f"tickertone_{uuid.uuid4().hex}"
     # The catalog need not learn every sub-folder of a table that it is about to forget.
-    with temporary_setting(spark, "spark.sql.hive.manageFilesourcePartitions", False):
+    unlisted = temporary_setting(spark, "spark.sql.hive.manageFilesourcePartitions", False)
+    with unlisted, batched_listing(spark):
         try:
             yield name
         finally:

@@ -11,12 +11,13 @@ from tickertone.functions.windows import Series
 from tickertone.operators.cleaning import first_rows
 from tickertone.operators.skew import rebalanced
 from tickertone.schemas import LONG, schema
-from tickertone.session import task_count
+from tickertone.session import default_setting, task_count
 from tickertone.sources import filesystem
 from tickertone.sources.tables import batched_listing, small_table
 from tickertone.sources.workspace import Workspace
 
 _MONTH, _BUCKET = "key_month", "key_bucket"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 Cell = tuple[str, ...]
 """The names of the folders, below a revision's, in which a row lies."""
@@ -113,7 +114,9 @@ class KeyedTable:
     def _write(self, kind: str, number: int, rows: DataFrame) -> None:
         folders, added = list(self._placement), named(_revision=f"{number}L", **self._placement)
         gathered = rebalanced(rows.select(*self.declared.names, *added), *folders)
-        self.workspace.write(f"{self.name}/{kind}-{number}", gathered, folders=folders)
+        # Opening a file per cell takes longer than writing few rows, so those use all cores too.
+        with default_setting(rows.sparkSession, _SMALLEST_TASK, "8k"):
+            self.workspace.write(f"{self.name}/{kind}-{number}", gathered, folders=folders)
 
     def _finished(self, kind: str) -> list[int]:
         pattern = self.workspace.path(self.name, f"{kind}-*", "_SUCCESS")
