@@ -19,6 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -123,12 +124,12 @@ def train(texts: DataFrame, order: int) -> LanguageModel:
 
 
 def _requests(batches: Batches, order: int, shards: int) -> Batches:
-    """Per slice its distinct keys by shard, and the slice itself, all tagged with its hash."""
-    for batch in slices(batches, "text"):
+    """Per slice its distinct keys by shard, and the slice itself, all with the slice's tag."""
+    for number, batch in enumerate(slices(batches, "text"), TaskContext.get().partitionId() << 32):
         tokens = Tokens.of(batch["text"])
         ids = pack(batch["doc_id"].to_numpy(), tokens.lengths)
         words = pack(tokens.dictionary, tokens.numbers)
-        tag = xxhash.xxh3_64_intdigest(ids + words) >> 1
+        tag = xxhash.xxh3_64_intdigest(ids + words, seed=number) >> 1
         waiting = ngram_shards.parcel(tag % shards, Kind.SLICE, tag, keys=ids, values=words)
         keys = np.sort(suffix_keys(tokens.ngrams(order)), axis=None)
         keys = keys[run_starts(keys)]

@@ -136,10 +136,10 @@ def _follower_statistics(counts: np.ndarray) -> np.ndarray:
     return np.column_stack((counts, counts == 1, counts == 2, counts > 2))
 
 
-def _stored(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """The gaps between the keys' sorted fingerprints, and each column of their summed values."""
-    places, sums = _summed(keys << _SPARE_BITS, values)
-    gaps = np.diff(keys[places] << _SPARE_BITS, prepend=0).view(np.uint64) >> _SPARE_BITS
+def _stored(fingerprints: np.ndarray, values: np.ndarray) -> bytes:
+    """The gaps between the sorted `_fingerprints`, and each column of their summed values."""
+    places, sums = _summed(fingerprints, values)
+    gaps = np.diff(fingerprints[places], prepend=0).view(np.uint64) >> _SPARE_BITS
     return pack(gaps, *sums.T)
 
 
@@ -162,7 +162,7 @@ def finish_order(parcels: pa.Table, order: int, shards: int) -> Iterator[pa.Tabl
     census = [*np.bincount(classes, minlength=CENSUS_CLASSES), counts.sum()]
     if order == 1:
         census.extend(np.bincount(grams[0] & SHAPE_MASK))
-    stored = _stored(keys[places], counts)
+    stored = _stored(keys[places] << _SPARE_BITS, counts)
     yield parcel(shard, Kind.STORED_GRAMS, order, values=stored, census=census)
     if order > 1:
         yield counted(grams[:-1], shards)
