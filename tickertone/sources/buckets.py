@@ -30,14 +30,15 @@ def _passing_name(spark: SparkSession) -> Iterator[str]:
 
 
 class Buckets(NamedTuple):
-    """Files by the hash of `key`, in `count` buckets, each sorted by the key and the date."""
+    """Files by the hash of `key`, in `count` buckets, each sorted by the key and by `then`."""
 
     key: str
     count: int
+    then: str = "date"
 
     def save(self, spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
         """Let the writer write to the folder in these buckets."""
-        bucketed = writer.bucketBy(self.count, self.key).sortBy(self.key, "date")
+        bucketed = writer.bucketBy(self.count, self.key).sortBy(self.key, self.then)
         with _passing_name(spark) as name:
             bucketed.saveAsTable(name, path=filesystem.qualified(spark, folder))
 
@@ -48,6 +49,6 @@ class Buckets(NamedTuple):
             spark.sql(f"""
                 CREATE TABLE {name} ({in_files.toDDL()}) USING parquet
                 OPTIONS (recursiveFileLookup true)
-                CLUSTERED BY ({self.key}) SORTED BY ({self.key}, date) INTO {self.count} BUCKETS
-                LOCATION '{location}'""")
+                CLUSTERED BY ({self.key}) SORTED BY ({self.key}, {self.then})
+                INTO {self.count} BUCKETS LOCATION '{location}'""")
             return spark.table(name)

@@ -107,7 +107,8 @@ class Workspace:
         """
         buckets = Buckets(_SYMBOL_COPY if per_symbol else "symbol", task_count(self.spark))
         self._save(name, frame, "parquet", ["symbol"] if per_symbol else [], "static", buckets)
-        filesystem.make_folder(self.spark, self.path(name, "_bucketed-{}-{}".format(*buckets)))
+        note = f"_bucketed-{buckets.key}-{buckets.count}"
+        filesystem.make_folder(self.spark, self.path(name, note))
 
     def read_series(self, name: str, declared: StructType) -> DataFrame:
         """A daily table, partitioned by symbol. One from `write_series` needs no shuffle."""
