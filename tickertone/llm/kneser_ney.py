@@ -8,8 +8,8 @@ To be scored, a slice of documents asks the shards for its distinct n-grams. The
 slice again, which interpolates them word by word.
 
 N-grams take several times the space of their text. Both jobs therefore run in waves, each of which
-gives back its shuffle files before the next begins. The stored model stays partitioned by shard and
-is never shuffled again.
+gives back its shuffle files before the next begins. The stored model is bucketed by shard and is
+never shuffled again.
 """
 
 from collections.abc import Iterator
@@ -26,19 +26,24 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tickertone.functions.sql import named
 from tickertone.llm import ngram_shards
 from tickertone.llm.batches import run_starts, slices
-from tickertone.llm.lineage import settled
+from tickertone.llm.lineage import released_afterwards, settled
 from tickertone.llm.ngram_shards import CENSUS_CLASSES, Kind, contents, of_kind
 from tickertone.llm.payloads import pack, unpack
 from tickertone.llm.vocabulary import SHAPE_MASK, SHAPES, START, STUCK, Tokens, suffix_keys
 from tickertone.operators.skew import spread
-from tickertone.session import task_count
+from tickertone.session import fresh_folder, task_count
+from tickertone.sources.buckets import Buckets
+from tickertone.sources.filesystem import join
 
 # A shard holds the n-grams of at most about this many bytes of text.
 SHARD_BYTES = 4 << 20
 # The most waves. A text with fewer times `WAVE_BYTES` takes fewer, with the same result.
-TRAINING_WAVES, SCORING_WAVES = 6, 10
+TRAINING_WAVES, SCORING_WAVES = 5, 10
 WAVE_BYTES = 32 << 20
+# Each training wave is smaller than the last by the share of its disk space that stays as model.
+_WAVE_SHRINKAGE = 0.85
 _PARCELS = from_arrow_schema(ngram_shards.PARCEL)
+_PACKED_ALREADY = {"compression": "none", "parquet.enable.dictionary": False}
 _SCORES = "doc_id long, n_tokens long, in_context double, alone double"
 
 Batches = Iterator[pa.RecordBatch]
@@ -80,13 +85,15 @@ def _size(texts: DataFrame) -> int:
 
 
 def _count_wave(texts: DataFrame, order: int, shards: int, wave: int, waves: int) -> DataFrame:
-    """The stored parts for the n-grams whose last word is in this wave, partitioned by shard."""
+    """The stored parts for the n-grams whose last word is in this wave."""
+    shares = np.cumsum(_WAVE_SHRINKAGE ** np.arange(waves))
+    wave_of = np.searchsorted(shares, np.linspace(0, shares[-1], 1024))
 
     def count(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):
             tokens = Tokens.of(batch["text"])
             known = tokens.dictionary
-            own = ((known >> 8) % waves == wave) & (known != START) & (known != STUCK)
+            own = (wave_of[(known >> 8) % len(wave_of)] == wave) & ~np.isin(known, (START, STUCK))
             grams = tokens.ngrams(order).take(np.flatnonzero(own[tokens.numbers]), axis=1)
             yield from ngram_shards.counted(grams, shards).to_batches()
 
@@ -97,19 +104,22 @@ def _count_wave(texts: DataFrame, order: int, shards: int, wave: int, waves: int
         return parcels.repartition(tasks, "shard").groupBy("shard").applyInArrow(finish, _PARCELS)
 
     tasks = max(texts.sparkSession.sparkContext.defaultParallelism, shards // waves)
-    stored = reduce(finished, range(order, 0, -1), texts.select("text").mapInArrow(count, _PARCELS))
-    return settled(spread(stored, "shard"), keep_partitioning=True)
+    return reduce(finished, range(order, 0, -1), texts.select("text").mapInArrow(count, _PARCELS))
 
 
 def train(texts: DataFrame, order: int) -> LanguageModel:
     """Estimate the model from every n-gram of every `text`. Without any, it is uniform."""
     if order < 2:
         raise ValueError("The order must be at least 2")
-    size = _size(texts)
-    shards = max(task_count(texts.sparkSession), size // SHARD_BYTES + 1)
+    spark, size = texts.sparkSession, _size(texts)
+    shards = max(task_count(spark), size // SHARD_BYTES + 1)
     waves = min(TRAINING_WAVES, size // WAVE_BYTES + 1)
-    parts = [_count_wave(texts, order, shards, wave, waves) for wave in range(waves)]
-    table = reduce(DataFrame.union, parts)
+    folder, buckets = fresh_folder(spark), Buckets("shard", task_count(spark), "kind")
+    for wave in range(waves):
+        with released_afterwards(_count_wave(texts, order, shards, wave, waves)) as parts:
+            writer = parts.write.format("parquet").options(**_PACKED_ALREADY)
+            buckets.save(spark, writer, join(folder, f"wave-{wave}"))
+    table = buckets.load(spark, folder, _PARCELS)
 
     census = np.zeros((order + 1, CENSUS_CLASSES + 1 + SHAPE_MASK + 1), np.int64)
     numbers = table.selectExpr("tag", "posexplode(census)").groupBy("tag", "pos").sum("col")

@@ -1,16 +1,30 @@
 """Checkpoints that give back the disk space of the work behind them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from tickertone.session import checkpointed
 
 
-def settled(frame: DataFrame, *, keep_partitioning: bool = False) -> DataFrame:
+def settled(frame: DataFrame) -> DataFrame:
     """Checkpoint `frame`, and release the shuffle files of its plan, which nothing needs any more.
 
     Spark would keep them until a garbage collection happens to notice, so a job of many steps
     would need the disk of all its steps at once.
     """
-    stored = checkpointed(frame, keep_partitioning=keep_partitioning)
+    stored = checkpointed(frame)
     frame.rdd.cleanShuffleDependencies(blocking=True)
     return stored
+
+
+@contextmanager
+def released_afterwards(frame: DataFrame) -> Iterator[DataFrame]:
+    """`frame` for the block to store. The shuffle files of its plan are released after that.
+
+    A write would make a plan of its own, out of reach, so the block gets the rows of this one.
+    """
+    spark, rows = frame.sparkSession, frame._jdf.rdd()
+    yield DataFrame(spark._jsparkSession.createDataFrame(rows, frame._jdf.schema()), spark)
+    rows.cleanShuffleDependencies(True)

@@ -34,6 +34,9 @@ def _first_true(*conditions: pa.Array) -> np.ndarray:
 
 
 def _shapes(words: pa.Array) -> np.ndarray:
+    # Most words are plain lower-case letters, which one quick test shows.
+    is_other = ~pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(False)
+    shapes, words = np.full(len(words), _FIRST_SHAPE), words.filter(is_other)
     stem = pc.ascii_rtrim(words, string.punctuation)
     marks = pc.subtract(pc.binary_length(words), pc.binary_length(stem))
     case = _first_true(pc.utf8_is_lower(stem), pc.utf8_is_title(stem), pc.utf8_is_upper(stem))
@@ -41,14 +44,18 @@ def _shapes(words: pa.Array) -> np.ndarray:
     ending = _first_true(
         pc.equal(marks, 0), pc.greater(marks, 1), pc.ends_with(words, "."), pc.ends_with(words, ",")
     )
-    return _FIRST_SHAPE + 2 * ((case * _KINDS + kind) * _ENDINGS + ending)
+    shapes[is_other] += 2 * ((case * _KINDS + kind) * _ENDINGS + ending)
+    return shapes
 
 
 def _stuck(word: np.ndarray, place: np.ndarray) -> np.ndarray:
     stuck = np.zeros(len(word), bool)
     for period in range(1, LONGEST_LOOP + 1):
-        repeats = period + np.flatnonzero(word[period:] == word[:-period])
-        looping = repeats[period:][repeats[period:] - repeats[:-period] == period]
+        same = word[period:] == word[:-period]
+        # Single words repeat all the time, but pairs seldom do.
+        pairs = period + 1 + np.flatnonzero(same[1:] & same[:-1])
+        ends = pairs[period - 1 :]
+        looping = ends[ends - pairs[: len(ends)] == period - 1]
         stuck[looping[place[looping] >= 2 * period]] = True
     return stuck
 
