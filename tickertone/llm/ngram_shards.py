@@ -180,13 +180,18 @@ def answer(model: pa.Table, parcels: pa.Table, discounts: Mapping[int, tuple]) -
     fingerprints = _fingerprints(requests)
     firsts, asked = distinct(fingerprints)
     wanted, found = fingerprints[firsts], np.zeros((3, len(firsts)))
+    # A table of the wanted keys' high bits spares most stored ones the search.
+    unused_bits = 61 - len(wanted).bit_length()
+    may_be_wanted = np.zeros(1 << 64 - unused_bits, bool)
+    may_be_wanted[wanted >> unused_bits] = True
     # A fixed order of the parts makes the sums repeatable to the last bit.
     for part in model.sort_by("values").to_pylist():
         gaps, *columns = unpack(part["values"])
         keys = np.cumsum(gaps) << _SPARE_BITS
-        places = np.searchsorted(wanted, keys).clip(max=len(wanted) - 1)
-        hits, discount = np.flatnonzero(wanted[places] == keys), np.array(discounts[part["tag"]])
-        places, values = places[hits], np.stack([column[hits] for column in columns])
+        rows = np.flatnonzero(may_be_wanted[keys >> unused_bits])
+        places = np.searchsorted(wanted, keys[rows]).clip(max=len(wanted) - 1)
+        hits, discount = wanted[places] == keys[rows], np.array(discounts[part["tag"]])
+        places, values = places[hits], np.stack([column[rows[hits]] for column in columns])
         if part["kind"] == Kind.STORED_GRAMS:
             found[0, places] += values[0] - discount[values[0].clip(max=3) - 1]
         else:
