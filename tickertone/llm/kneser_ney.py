@@ -25,11 +25,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickertone.functions.sql import named
 from tickertone.llm import ngram_shards
-from tickertone.llm.batches import run_starts, slices
+from tickertone.llm.batches import offsets_of, run_starts, slices
 from tickertone.llm.lineage import released_afterwards, settled
-from tickertone.llm.ngram_shards import CENSUS_CLASSES, Kind, contents, of_kind
+from tickertone.llm.ngram_shards import CENSUS_CLASSES, Kind, of_kind
 from tickertone.llm.payloads import pack, unpack
-from tickertone.llm.vocabulary import SHAPE_MASK, SHAPES, START, STUCK, Tokens, suffix_keys
+from tickertone.llm.vocabulary import SHAPE_MASK, SHAPES, START, STUCK, Tokens
+from tickertone.llm.word_hashes import distinct
 from tickertone.operators.skew import spread
 from tickertone.session import fresh_folder, task_count
 from tickertone.sources.buckets import Buckets
@@ -94,7 +95,7 @@ def _count_wave(texts: DataFrame, order: int, shards: int, wave: int, waves: int
             tokens = Tokens.of(batch["text"])
             known = tokens.dictionary
             own = (wave_of[(known >> 8) % len(wave_of)] == wave) & ~np.isin(known, (START, STUCK))
-            grams = tokens.ngrams(order).take(np.flatnonzero(own[tokens.numbers]), axis=1)
+            grams = tokens.ngrams(order, np.flatnonzero(own.take(tokens.numbers)))
             yield from ngram_shards.counted(grams, shards).to_batches()
 
     def finished(parcels: DataFrame, length: int) -> DataFrame:
@@ -141,7 +142,7 @@ def _requests(batches: Batches, order: int, shards: int) -> Batches:
         words = pack(tokens.dictionary, tokens.numbers)
         tag = xxhash.xxh3_64_intdigest(ids + words, seed=number) >> 1
         waiting = ngram_shards.parcel(tag % shards, Kind.SLICE, tag, keys=ids, values=words)
-        keys = np.sort(suffix_keys(tokens.ngrams(order)), axis=None)
+        keys = np.sort(tokens.keys(order))
         keys = keys[run_starts(keys)]
         wanted = ngram_shards.fingerprint_bytes(keys)
         yield from waiting.to_batches()
@@ -152,24 +153,29 @@ def _log_probabilities(parcels: pa.Table, model: LanguageModel) -> pa.Table:
     """Per document of an answered slice, its tokens' log-probability in context and alone."""
     (waiting,) = of_kind(parcels, Kind.SLICE).to_pylist()
     doc_ids, lengths = unpack(waiting["keys"])
-    grams = Tokens(*unpack(waiting["values"]), lengths).ngrams(model.order)
-    wanted, asked = ngram_shards.distinct(suffix_keys(grams).ravel())
-    answers = contents(of_kind(parcels, Kind.ANSWER).sort_by("shard"), "values", np.float32, 3)
-    if len(answers) != len(wanted):
+    tokens = Tokens(*unpack(waiting["values"]), lengths)
+    wanted, asked = distinct(tokens.keys(model.order))
+    column_of, (own, total, freed) = ngram_shards.answered(parcels)
+    if len(column_of) != len(wanted):
         raise RuntimeError("A repeated task read other documents than its first attempt")
-    own, total, freed = np.moveaxis(answers.take(asked.reshape(grams.shape), axis=0), 2, 0)
+    words, longer = np.split(column_of.take(asked), [len(tokens.dictionary)])
+    starts = offsets_of(lengths)[:-1][lengths > 0]
 
     def log_sums(chances: np.ndarray) -> np.ndarray:
-        logs, rows = np.log(chances) * (grams[0, 1:] != START), np.arange(len(lengths))
-        return np.bincount(np.repeat(rows, lengths)[1:], logs, len(rows)).astype(float)
+        chances[starts] = 1
+        return np.add.reduceat(np.log(chances), starts)
 
-    chances = model.unseen[grams[0, 1:] & SHAPE_MASK] + own[0, 1:] / max(model.total, 1)
-    scores = {"doc_id": doc_ids, "n_tokens": lengths - 1, "alone": log_sums(chances)}
+    alone = model.unseen[tokens.dictionary & SHAPE_MASK] + own.take(words) / max(model.total, 1)
+    chances, lower = alone.take(tokens.numbers), words.take(tokens.numbers)
+    scores = pa.table({"doc_id": doc_ids, "n_tokens": lengths - 1}).filter(lengths > 0)
+    scores = scores.append_column("alone", pa.array(log_sums(chances)))
     # A token's context is the n-gram, one order lower, that ends at the token before it.
-    for lower in range(model.order - 1):
-        mixed = own[lower + 1, 1:] + freed[lower, :-1] * chances
-        np.divide(mixed, total[lower, :-1], out=chances, where=total[lower, :-1] > 0)
-    return pa.table(scores | {"in_context": log_sums(chances)}).filter(lengths > 0)
+    for grams in np.split(longer, model.order - 1):
+        contexts = lower[:-1].astype(np.intp)
+        mixed, seen = own.take(grams[1:]) + freed.take(contexts) * chances[1:], total.take(contexts)
+        np.divide(mixed, seen, out=chances[1:], where=seen > 0)
+        lower = grams
+    return scores.append_column("in_context", pa.array(log_sums(chances)))
 
 
 def _score_wave(texts: DataFrame, table: DataFrame, model: LanguageModel) -> DataFrame:

@@ -14,9 +14,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickertone.llm.batches import from_binary, run_starts, to_binary
+from tickertone.llm.batches import enumerate_rows, from_binary, offsets_of, run_starts, to_binary
 from tickertone.llm.payloads import pack, shard_of, unpack
 from tickertone.llm.vocabulary import SHAPE_MASK, suffix_keys
+from tickertone.llm.word_hashes import distinct
 
 PARCEL = pa.schema(
     {
@@ -46,7 +47,8 @@ class Kind(IntEnum):
     REQUEST = 5
     """Fingerprints to look up."""
     ANSWER = 6
-    """Per fingerprint its discounted count, and as a context its total and what that gave up."""
+    """A bit per fingerprint for whether it is known. For those that are, the discounted count,
+    and as a context the total and what that gave up."""
     SLICE = 7
     """The tokens of some documents, which wait for their answers."""
 
@@ -86,7 +88,8 @@ def contents(parcels: pa.Table, name: str, dtype: type, width: int) -> np.ndarra
 
 def fingerprint_bytes(keys: np.ndarray) -> np.ndarray:
     """A row of bytes per key."""
-    return keys.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :_FINGERPRINT_BYTES]
+    low = np.ndarray(len(keys), f"V{_FINGERPRINT_BYTES}", keys.astype("<i8"), strides=8)
+    return low.copy().view(np.uint8).reshape(-1, _FINGERPRINT_BYTES)
 
 
 def _fingerprints(parcels: pa.Table) -> np.ndarray:
@@ -96,27 +99,6 @@ def _fingerprints(parcels: pa.Table) -> np.ndarray:
     return np.ndarray(count, "<i8", data, strides=_FINGERPRINT_BYTES) << _SPARE_BITS
 
 
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A place of each distinct hashed key, in rising order, and every key's number in that order.
-
-    Sorting the keys with their places in their lowest bits is faster than `argsort`.
-    A merge sort then mends the order of the few that differ only in those bits.
-    """
-    mask = (1 << len(keys).bit_length()) - 1
-    order = keys & ~mask
-    order |= np.arange(len(keys))
-    order.sort()
-    order &= mask
-    rising = keys[order]
-    if (rising[1:] < rising[:-1]).any():
-        mended = np.argsort(rising, kind="stable")
-        order, rising = order[mended], rising[mended]
-    is_first, numbers = np.ones(len(keys), bool), np.empty(len(keys), np.int32)
-    np.not_equal(rising[1:], rising[:-1], out=is_first[1:])
-    numbers[order] = np.cumsum(is_first, dtype=np.int32) - 1
-    return order[is_first], numbers
-
-
 def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct key, rising, a place that has it and the sum of its rows of `values`."""
     places, numbers = distinct(keys)
@@ -128,7 +110,8 @@ def counted(grams: np.ndarray, shards: int) -> pa.Table:
     keys = suffix_keys(grams)[-1]
     places, counts = _summed(keys, np.ones((len(keys), 1), np.int64))
     tokens = np.column_stack([row[places] for row in grams])
-    return deal(keys[places], shards, Kind.GRAMS, len(grams), keys=tokens, values=counts)
+    rows = {"keys": tokens, "values": counts.astype(np.uint32)}
+    return deal(keys[places], shards, Kind.GRAMS, len(grams), **rows)
 
 
 def _follower_statistics(counts: np.ndarray) -> np.ndarray:
@@ -157,7 +140,7 @@ def finish_order(parcels: pa.Table, order: int, shards: int) -> Iterator[pa.Tabl
         return
     grams = contents(partial, "keys", np.int64, order).T
     keys = suffix_keys(grams)[-1]
-    places, counts = _summed(keys, contents(partial, "values", np.int64, 1))
+    places, counts = _summed(keys, contents(partial, "values", np.uint32, 1))
     grams, classes = grams.T.take(places, 0).T, np.minimum(counts.ravel(), CENSUS_CLASSES) - 1
     census = [*np.bincount(classes, minlength=CENSUS_CLASSES), counts.sum()]
     if order == 1:
@@ -172,6 +155,46 @@ def finish_order(parcels: pa.Table, order: int, shards: int) -> Iterator[pa.Tabl
         yield deal(contexts[places], shards, Kind.FOLLOWERS, order, **rows)
 
 
+class SortedKeys:
+    """Distinct rising `_fingerprints`. As they are spread evenly, high bits tell where one lies."""
+
+    def __init__(self, keys: np.ndarray):
+        self._keys = np.append(keys, np.iinfo(np.int64).max)
+        self._low_bits = 63 - len(keys).bit_length()
+        self._first_in_slot = np.full(1 << 64 - self._low_bits, len(keys), np.int32)
+        slots = keys >> self._low_bits
+        firsts = run_starts(slots)
+        self._first_in_slot[slots.take(firsts)] = firsts
+
+    def find(self, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the common keys among the `others`, and among these."""
+        places = self._first_in_slot.take(others >> self._low_bits)
+        met = self._keys.take(places)
+        behind = np.flatnonzero(met < others)
+        while len(behind):
+            places[behind] = onward = places.take(behind) + 1
+            met[behind] = reached = self._keys.take(onward)
+            behind = behind.compress(reached < others.take(behind))
+        rows = np.flatnonzero(met == others)
+        return rows, places.take(rows)
+
+
+def _bit_rows(flags: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """Ragged rows of flags, eight to a byte. Each row ends with a set bit, and zeros fill it up."""
+    extra = 8 - np.diff(borders) % 8
+    padded, ends = np.insert(flags, np.repeat(borders[1:], extra), False), offsets_of(extra)
+    padded[borders[1:] + ends[:-1]] = True
+    return to_binary(np.packbits(padded), (borders + ends) // 8)
+
+
+def _flags(rows: pa.Array) -> np.ndarray:
+    """The flags of all `_bit_rows`, one row after another."""
+    data, offsets = from_binary(rows)
+    last = data[offsets[1:] - 1]
+    row, back = enumerate_rows(np.bitwise_count(last ^ last - 1))
+    return np.delete(np.unpackbits(data), 8 * offsets[1:][row] - 1 - back)
+
+
 def answer(model: pa.Table, parcels: pa.Table, discounts: Mapping[int, tuple]) -> pa.Table:
     """Answer the requests to a shard from its stored parts, and let waiting slices pass."""
     requests = of_kind(parcels, Kind.REQUEST)
@@ -179,25 +202,35 @@ def answer(model: pa.Table, parcels: pa.Table, discounts: Mapping[int, tuple]) -
         return parcels
     fingerprints = _fingerprints(requests)
     firsts, asked = distinct(fingerprints)
-    wanted, found = fingerprints[firsts], np.zeros((3, len(firsts)))
-    # A table of the wanted keys' high bits spares most stored ones the search.
-    unused_bits = 61 - len(wanted).bit_length()
-    may_be_wanted = np.zeros(1 << 64 - unused_bits, bool)
-    may_be_wanted[wanted >> unused_bits] = True
+    wanted, is_known = SortedKeys(fingerprints.take(firsts)), np.zeros(len(firsts), bool)
+    own, total, freed = found = np.zeros((3, len(firsts)), np.float32)
     # A fixed order of the parts makes the sums repeatable to the last bit.
-    for part in model.sort_by("values").to_pylist():
-        gaps, *columns = unpack(part["values"])
-        keys = np.cumsum(gaps) << _SPARE_BITS
-        rows = np.flatnonzero(may_be_wanted[keys >> unused_bits])
-        places = np.searchsorted(wanted, keys[rows]).clip(max=len(wanted) - 1)
-        hits, discount = wanted[places] == keys[rows], np.array(discounts[part["tag"]])
-        places, values = places[hits], np.stack([column[rows[hits]] for column in columns])
-        if part["kind"] == Kind.STORED_GRAMS:
-            found[0, places] += values[0] - discount[values[0].clip(max=3) - 1]
+    for part in pc.sort_indices(model["values"]).to_pylist():
+        gaps, *columns = unpack(model["values"][part].as_buffer())
+        rows, places = wanted.find(np.cumsum(gaps, out=gaps) << _SPARE_BITS)
+        counts, *followers = (column.take(rows) for column in columns)
+        discount = np.array(discounts[model["tag"][part].as_py()])
+        is_known[places] = True
+        if model["kind"][part].as_py() == Kind.STORED_GRAMS:
+            own[places] = counts - discount.take(counts - 1, mode="clip")
         else:
-            found[1, places] += values[0]
-            found[2, places] += discount @ values[1:]
+            np.add.at(total, places, counts.astype(np.float32))
+            np.add.at(freed, places, sum(map(np.multiply, discount, followers)).astype(np.float32))
     borders = from_binary(requests["keys"].combine_chunks())[1] // _FINGERPRINT_BYTES
-    values = _cut(found.T.astype(np.float32, order="C").take(asked, axis=0), borders)
-    answers = _parcels(requests["shard"], Kind.ANSWER, requests["tag"].to_numpy(), values=values)
+    known = is_known.take(asked)
+    hits = np.flatnonzero(known)
+    values = _cut(found.take(asked.take(hits), axis=1).T, np.searchsorted(hits, borders))
+    rows = {"keys": _bit_rows(known, borders), "values": values}
+    answers = _parcels(requests["shard"], Kind.ANSWER, requests["tag"].to_numpy(), **rows)
     return pa.concat_tables([answers, of_kind(parcels, Kind.SLICE)])
+
+
+def answered(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For each of a slice's rising keys its column in a matrix of the three answers, and that.
+
+    Unknown keys share the first column, which holds zeros.
+    """
+    answers = of_kind(parcels, Kind.ANSWER).sort_by("shard")
+    known = _flags(answers["keys"].combine_chunks())
+    values = np.pad(contents(answers, "values", np.float32, 3), ((1, 0), (0, 0)))
+    return np.cumsum(known, dtype=np.int32) * known, values.T.copy()

@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickertone.llm.batches import enumerate_rows, hash_rows, scramble, split_words
+from tickertone.llm.batches import scramble
+from tickertone.llm.word_hashes import hashed_words
 
 START = 1
 # A word that goes on with a phrase of up to `LONGEST_LOOP` words that was just said twice. The
@@ -73,25 +74,37 @@ class Tokens(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array) -> Self:
         """The tokens of these texts."""
-        words, offsets = split_words(texts)
-        hashes, word = hash_rows(words.dictionary).view(np.int64), words.indices.to_numpy()
-        shaped = hashes & ~SHAPE_MASK | _shapes(words.dictionary)
-        dictionary = np.append(shaped, [START, END, STUCK])
+        spellings, hashes, word, offsets = hashed_words(texts)
+        dictionary = np.append(hashes & ~SHAPE_MASK | _shapes(spellings), [START, END, STUCK])
         start, end, stuck = range(len(hashes), len(dictionary))
         sizes = np.diff(offsets)
-        numbers = np.where(_stuck(word, enumerate_rows(sizes)[1]), stuck, word)
+        place = np.arange(len(word)) - np.repeat(offsets[:-1], sizes)
+        numbers = np.where(_stuck(word, place), stuck, word)
         borders = np.column_stack((offsets[:-1], offsets[1:]))[sizes > 0]
         framed = np.insert(numbers, borders.ravel(), np.tile([start, end], len(borders)))
         return cls(dictionary, framed, sizes + 2 * (sizes > 0))
 
-    def ngrams(self, order: int) -> np.ndarray:
-        """The n-gram of each token as a column: its own first, then those before it, going back."""
-        grams = np.full((order, len(self.numbers)), START, np.int64)
-        grams[0] = self.dictionary[self.numbers]
-        for back in range(1, order):
-            np.copyto(grams[back, 1:], grams[back - 1, :-1], where=grams[0, 1:] != START)
+    def ngrams(self, order: int, places: np.ndarray | None = None) -> np.ndarray:
+        """The n-gram of each token, or of those at `places`, as a column that goes back from it."""
+        places = np.arange(len(self.numbers)) if places is None else places
+        grams = np.empty((order, len(places)), np.int64)
+        for row in grams:
+            row[:] = self.dictionary.take(self.numbers.take(places))
+            places = places - (row != START)
         return grams
 
+    def keys(self, order: int) -> np.ndarray:
+        """The `suffix_keys` of the dictionary, then those of each place's bigram, and so on."""
+        dictionary = self.dictionary.view(np.uint64)
+        parts, earlier = [scramble(dictionary)], dictionary.take(self.numbers)
+        keys, starts = parts[0].take(self.numbers), np.flatnonzero(earlier == START)
+        for _ in range(1, order):
+            earlier = np.roll(earlier, 1)
+            earlier[starts] = START
+            keys = scramble(keys + earlier)
+            parts.append(keys)
+        return np.concatenate(parts).view(np.int64)
+
 
 def suffix_keys(grams: np.ndarray) -> np.ndarray:
     """The keys of each n-gram's last token, its last two, and so on."""
