@@ -1,11 +1,14 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import table
 from tickertone.llm import forest, inner_products, jobs
-from tickertone.llm.vectors import pack_arrays, unpack_arrays
+from tickertone.llm.routing import Trunk
+from tickertone.llm.vectors import Lanes, QueryBlock, pack_arrays, unpack_arrays
+from tickertone.session import task_count
 
 NAN, INF = float("nan"), float("inf")
 UNUSABLE = [*enumerate([None, [1.0, None], [NAN, 1.0], [-INF, 1.0]], 900), (None, [1.0, 1.0])]
@@ -30,7 +33,9 @@ def product(left, right):
     return max(-(2**63), min(exact, 2**63 - 1))
 
 
-def test_recall_on_structureless_vectors_with_the_default_settings(spark):
+def test_recall_on_structureless_vectors_with_the_default_settings(spark, monkeypatch):
+    # Full shards, as a large table has them, are the hardest case for the search budget.
+    monkeypatch.setattr(forest, "FEWEST_TASK_ROWS", 16_384)
     points = np.random.default_rng(0).standard_normal((32_000, 64))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     frame = vectors(spark, list(enumerate(points.tolist())))
@@ -123,6 +128,50 @@ def test_partial_sums_rule_out_most_pairs_and_no_good_one():
     assert len(pairs) < 0.1 * scores.size
 
 
+def test_lanes_share_a_crowd_of_copies_and_get_shorter_shard_by_shard(spark):
+    points = np.random.default_rng(5).integers(-99, 99, (3000, 4)).astype(float)
+    points[::3] = points[0]
+    frame = vectors(spark, list(enumerate(points.tolist()))).select("vec_id", "embedding")
+    shards, lanes = inner_products.shards_by_length(frame, shard_rows=20)
+    lengths = [[] for _ in range(lanes.count)]
+    for row in sorted(shards.collect()):
+        lengths[row.shard // lanes.span] += unpack_arrays(row.payload)["lengths"].tolist()
+    assert lanes.count == task_count(spark) and sum(map(len, lengths)) == len(points)
+    assert max(map(len, lengths)) < 2 * len(points) / lanes.count
+    assert all(lane == sorted(lane, reverse=True) for lane in lengths)
+
+
+def test_a_carried_score_spares_the_shards_of_short_vectors():
+    points = np.floor(1024 * np.random.default_rng(6).standard_normal((600, 8)))
+    block = QueryBlock({"ids": np.arange(5), "vectors": points[:5]}, 10, inner_products.PRODUCT)
+    inner_products.search_shard(0, inner_products.sort_and_rotate(np.arange(600), points), block)
+    found = block.found()
+    without_vectors = {"ids": np.arange(600, 900), "lengths": np.full(300, 50.0)}
+    inner_products.search_shard(1, without_vectors, block)
+    assert len(found) == 50 and block.found() == found
+
+
+@pytest.mark.parametrize("shards", [3, 5000])
+def test_a_query_is_copied_once_per_task_however_many_shards_it_asks(spark, shards):
+    trunk = Trunk(np.zeros((1, 2)), np.zeros(1), np.array([0, shards]), visits=1)
+    block = pack_arrays({"ids": np.arange(9), "vectors": np.ones((9, 2))})
+    blocks, lanes = [pa.record_batch({"payload": [block]})], Lanes.over(spark, shards)
+    requests = forest.lane_requests(blocks, trunk, lanes)
+    parts = [unpack_arrays(request["payload"][0].as_py()) for request in requests]
+    assert len(parts) <= task_count(spark)
+    assert np.concatenate([part["shards"] for part in parts]).tolist() == list(range(shards))
+    assert sum(np.unpackbits(part["asking"]).sum() for part in parts) == 9 * shards
+
+
+def test_queries_in_several_waves_find_the_same(spark, monkeypatch):
+    monkeypatch.setattr("tickertone.llm.vectors.WAVE_NUMBERS", 2000)
+    monkeypatch.setattr("tickertone.llm.vectors.QUERY_BLOCK_ROWS", 16)
+    rows = list(enumerate(np.random.default_rng(7).standard_normal((100, 3)).round(1).tolist()))
+    frame = vectors(spark, rows)
+    found = inner_products.top_inner_products(frame, frame, shard_rows=5)
+    assert sorted(found.collect()) == brute_force(rows, rows, product, -1)
+
+
 def test_empty_tables_give_no_rows(spark):
     empty, one = vectors(spark, []), vectors(spark, [(0, [1.0])])
     for rows, queries in ((empty, empty), (empty, one), (one, one)):

@@ -6,8 +6,8 @@ search budget, so recall does not fall as the table grows, and a task's memory i
 """
 
 import heapq
-from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -17,18 +17,23 @@ from pyspark.sql import functions as F
 
 from tickertone.llm.routing import Trunk, fit_trunk
 from tickertone.llm.vectors import (
+    FEWEST_TASK_ROWS,
     PAYLOADS,
     Arrays,
+    Batches,
+    Lanes,
+    Measure,
+    QueryBlock,
     as_matrix,
-    best_per_query,
     pack_arrays,
     pack_shards,
-    query_blocks,
-    search_shards,
+    query_waves,
+    search_lanes,
     unpack_arrays,
     usable_vectors,
 )
 
+DISTANCE = Measure("double", lambda scores: scores)
 # A cell is split only if it has more sample rows than this, or its size could not be estimated.
 _CELL_SAMPLE_ROWS = 64
 
@@ -118,19 +123,18 @@ def leaf_candidates(forest: Arrays, query: np.ndarray, budget: int) -> np.ndarra
     return np.flatnonzero(seen[forest["row_of"]])
 
 
-def _search(
-    forest: Arrays, ids: np.ndarray, vectors: np.ndarray, *, k: int, budget: int
-) -> pa.RecordBatch:
-    found = []
-    for query_id, query in zip(ids, vectors, strict=True):
+def _search(number: int, forest: Arrays, block: QueryBlock, *, budget: int) -> None:
+    asking, found = block.arrays["asking"][block.arrays["shards"] == number], []
+    for row in np.flatnonzero(np.unpackbits(asking)):
+        query = block.vectors[row]
         places = leaf_candidates(forest, query, budget)
-        places = places[forest["ids"][places] != query_id]
+        places = places[forest["ids"][places] != block.ids[row]]
         distances = np.linalg.norm(forest["vectors"][forest["row_of"][places]] - query, axis=1)
         # Candidates are in id order, so a stable sort gives ties to the smaller id.
-        best = np.argsort(distances, kind="stable")[:k]
-        found.append((np.full(len(best), query_id), forest["ids"][places[best]], distances[best]))
-    columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
-    return pa.record_batch(columns, ["query_id", "vec_id", "score"])
+        best = np.argsort(distances, kind="stable")[: block.k]
+        found.append((np.full(len(best), row), forest["ids"][places[best]], distances[best]))
+    if found:
+        block.offer(*map(np.concatenate, zip(*found, strict=True)))
 
 
 def _grow_trunk(
@@ -143,7 +147,8 @@ def _grow_trunk(
     drawn = vectors.where(f"size(embedding) = {width} AND pmod(xxhash64(vec_id), {draws}) = 0")
     chosen = drawn.orderBy(F.xxhash64("vec_id", "embedding")).limit(sample_rows).toArrow()
     sample = as_matrix(chosen["embedding"].combine_chunks(), width)
-    shards = max(1, rows / shard_rows)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(1, rows / shard_rows, min(cores, rows // FEWEST_TASK_ROWS))
     leaf_rows = max(_CELL_SAMPLE_ROWS, int(len(sample) / shards))
     tree = grow_forest(np.arange(len(sample)), sample, trees=1, leaf_rows=leaf_rows, seed=seed)
     return fit_trunk(tree["directions"][0], tree["medians"][0], sample, shards, recall)
@@ -164,6 +169,7 @@ def build_forest(
     The trunk is fitted on at most `sample_rows` vectors. A query will visit as many cells as hold
     the share `routing_recall` of the true neighbours in that sample: few if the vectors form
     clusters, nearly all if they have no structure. Pass 1 for queries unlike the indexed vectors.
+    Shards have about `shard_rows` vectors, or fewer where that would leave cores idle.
     """
     if leaf_rows < 2:
         raise ValueError("A leaf must be allowed at least two rows")
@@ -180,19 +186,25 @@ def build_forest(
         return pa.array(shards)
 
     grow = partial(grow_forest, trees=trees, leaf_rows=leaf_rows, seed=seed)
-    return ForestIndex(pack_shards(vectors, shard_of("vec_id", "embedding"), grow), trunk)
+    lanes = Lanes.over(vectors.sparkSession, int(trunk.offsets[-1]))
+    dealt = lanes.deal(vectors.withColumn("shard", shard_of("vec_id", "embedding")))
+    return ForestIndex(pack_shards(dealt, grow), trunk)
 
 
-def _requests(blocks: Iterator[pa.RecordBatch], trunk: Trunk) -> Iterator[pa.RecordBatch]:
-    """For each shard, the part of each block of queries that asks it."""
+def lane_requests(blocks: Batches, trunk: Trunk, lanes: Lanes) -> Batches:
+    """For each lane, the part of each block that asks any of its shards, with a bit for each."""
     for batch in blocks:
         for payload in batch["payload"]:
             block = unpack_arrays(payload.as_py())
-            width = block["vectors"].shape[1]
-            for shards, asking in trunk.shards_to_ask(block["vectors"]):
-                part = pack_arrays({name: values[asking] for name, values in block.items()})
-                for shard in shards:
-                    yield pa.record_batch({"width": [width], "shard": [shard], "payload": [part]})
+            width, cells = block["vectors"].shape[1], trunk.shards_to_ask(block["vectors"])
+            asked = ((shard, asking) for shards, asking in cells for shard in shards)
+            for _, in_lane in groupby(asked, lambda pair: pair[0] // lanes.span):
+                shards, asking = map(np.array, zip(*in_lane, strict=True))
+                going = asking.any(axis=0)
+                part = {name: values[going] for name, values in block.items()}
+                part |= {"shards": shards, "asking": np.packbits(asking[:, going], axis=1)}
+                request = {"width": [width], "shard": shards[:1], "payload": [pack_arrays(part)]}
+                yield pa.record_batch(request)
 
 
 def nearest_neighbours(
@@ -203,8 +215,9 @@ def nearest_neighbours(
     The forest proposes `budget` leaf entries per shard asked, which are reranked by their exact
     Euclidean distance, the `score`. Ties go to the smaller `vec_id`. A query never finds its own
     id and gets fewer rows if there are fewer candidates; an unusable or zero query gets none.
+    An empty table on either side gives no rows.
     """
-    blocks = query_blocks(_nonzero(queries))
-    requests = blocks.mapInArrow(partial(_requests, trunk=index.trunk), PAYLOADS)
-    found = search_shards(index.table, requests, partial(_search, k=k, budget=budget), "double")
-    return best_per_query(found, k, F.asc("score"))
+    lanes = Lanes.over(queries.sparkSession, int(index.trunk.offsets[-1]))
+    route = partial(lane_requests, trunk=index.trunk, lanes=lanes)
+    requests = [blocks.mapInArrow(route, PAYLOADS) for blocks in query_waves(_nonzero(queries), k)]
+    return search_lanes(index.table, lanes, requests, partial(_search, budget=budget), k, DISTANCE)

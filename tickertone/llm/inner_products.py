@@ -4,25 +4,30 @@ A shard holds its vectors by falling length, also rotated onto their singular ve
 first components carry most of a product. Two Cauchy-Schwarz bounds skip work: a query stops when
 the remaining vectors are too short to matter, and a pair is dropped when its partial sum plus the
 product of the remaining lengths is too small. Surviving pairs are scored in integers.
-"""
 
-from functools import partial
+Each lane is a random part of the table, cut into shards by falling length. A query carries its k-th
+score from shard to shard, so the short vectors of later shards are never multiplied.
+"""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.batches import enumerate_rows
 from tickertone.llm.vectors import (
+    FEWEST_TASK_ROWS,
     Arrays,
-    best_per_query,
-    build_shards,
-    query_blocks,
-    search_shards,
+    Lanes,
+    Measure,
+    QueryBlock,
+    pack_shards,
+    query_waves,
+    search_lanes,
     usable_vectors,
 )
+from tickertone.session import task_count
 
+# Unlike a change of sign, this turns the order round without overflow.
+PRODUCT = Measure("long", lambda scores: -1 - scores)
 _STEP_ROWS = 256
 # Shares of the rotated components after which the bound is checked.
 _STAGES = (0.25, 0.5, 0.75, 0.9)
@@ -84,30 +89,43 @@ def _exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return scores
 
 
-def _search(shard: Arrays, ids: np.ndarray, vectors: np.ndarray, *, k: int) -> pa.RecordBatch:
-    rotated, lengths = vectors @ shard["rotation"], np.linalg.norm(vectors, axis=1)
-    kth_score = np.full(len(ids), -np.inf)
-    best = np.empty((3, 0), np.int64)
+def search_shard(_: int, shard: Arrays, block: QueryBlock) -> None:
+    """Offer the block all vectors of a shard that the bounds cannot rule out."""
+    lengths, rotated = np.linalg.norm(block.vectors, axis=1), None
     for first in range(0, len(shard["ids"]), _STEP_ROWS):
         reach = lengths * shard["lengths"][first]
-        needed = kth_score - _ROUNDING * reach
+        needed = np.where(block.kth > _LONG.min, block.kth, -np.inf) - _ROUNDING * reach
         active = np.flatnonzero(reach >= needed)
         if not len(active):
             break
+        if rotated is None:
+            rotated = block.vectors @ shard["rotation"]
         step = shard["rotated"][first : first + _STEP_ROWS]
         query, row = surviving_pairs(rotated[active], step, needed[active])
         query, row = active[query], first + row
-        scores = _exact_products(vectors[query], shard["vectors"][row])
-        found = np.stack((query, shard["ids"][row], scores))[:, ids[query] != shard["ids"][row]]
+        scores = _exact_products(block.vectors[query], shard["vectors"][row])
+        block.offer(query, shard["ids"][row], scores)
+
 
-        query, vec_ids, scores = best = np.hstack((best, found))
-        order = np.lexsort((vec_ids, ~scores, query))
-        _, rank = enumerate_rows(np.bincount(query))
-        kth = order[(rank == k - 1) & (scores[order] > _LONG.min)]
-        kth_score[query[kth]] = scores[kth]
-        best = best[:, order[rank < k]]
-    query, vec_ids, scores = best
-    return pa.record_batch({"query_id": ids[query], "vec_id": vec_ids, "score": scores})
+def shards_by_length(vectors: DataFrame, shard_rows: int) -> tuple[DataFrame, Lanes]:
+    """Shards of at most `shard_rows` vectors, which get shorter along each lane, and the lanes.
+
+    Lanes go by a hash of the id, so copies of one vector spread evenly.
+    """
+    rows = vectors.count()
+    count = min(task_count(vectors.sparkSession), rows // min(shard_rows, FEWEST_TASK_ROWS) + 1)
+    lanes = Lanes(count, rows // shard_rows + 1)
+    first_shard = F.pmod(F.xxhash64("vec_id"), F.lit(count)) * lanes.span
+    place = "row_number() OVER (PARTITION BY lane, size(embedding){} ORDER BY {}) - 1"
+    square = "aggregate(embedding, 0D, (total, x) -> total + x * x)"
+    in_order = (
+        lanes.deal(vectors.withColumn("shard", first_shard))
+        .withColumn("repeat", F.expr(place.format(", vec_id", "xxhash64(embedding)")))
+        .where("repeat = 0")
+        .withColumn("place", F.expr(place.format("", f"{square} DESC, vec_id")))
+        .withColumn("shard", F.expr(f"shard + place div {shard_rows}"))
+    )
+    return pack_shards(in_order, sort_and_rotate), lanes
 
 
 def top_inner_products(
@@ -123,10 +141,10 @@ def top_inner_products(
     Each component `x` becomes `floor(scale * x)`. Scores are exact; one beyond the range of a long
     counts as the end of that range. Ties go to the smaller `vec_id`. A query never finds its own
     id and gets fewer rows if there are fewer candidates. Zero vectors take part; see `vectors` for
-    the rows that do not.
+    the rows that do not. An empty table on either side gives no rows.
     """
-    index = build_shards(_quantised(vectors, scale), shard_rows, sort_and_rotate)
-    every_shard = F.explode(F.expr(f"sequence(0L, {index.shards - 1})"))
-    requests = query_blocks(_quantised(queries, scale)).withColumn("shard", every_shard)
-    found = search_shards(index.table, requests, partial(_search, k=k), "long")
-    return best_per_query(found, k, F.desc("score"))
+    shards, lanes = shards_by_length(_quantised(vectors, scale), shard_rows)
+    every_lane = F.expr(f"explode(sequence(0L, {lanes.count * lanes.span - 1}, {lanes.span}))")
+    waves = query_waves(_quantised(queries, scale), k)
+    requests = [blocks.withColumn("shard", every_lane) for blocks in waves]
+    return search_lanes(shards, lanes, requests, search_shard, k, PRODUCT)

@@ -1,15 +1,11 @@
 """Joins that move little data, and stay balanced when one key holds much of it."""
 
-from collections.abc import Callable, Iterator, Sequence
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.sql import named, quoted
-from tickertone.llm.batches import release_memory
 from tickertone.llm.lineage import settled
-from tickertone.operators.skew import BROADCAST_ROWS, SLICE, salted, spread
+from tickertone.operators.skew import BROADCAST_ROWS, SLICE, salted
 
 # A sieve has this many bits per id, in Spark's bitmaps of 4 KB, but never more than 128 MB.
 SIEVE_BITS_PER_ID = 64
@@ -82,37 +78,3 @@ def with_totals(
         .withColumn(SLICE, F.explode(SLICE))
     )
     return sliced.join(totals.hint("merge"), [key, SLICE], how).drop(SLICE)
-
-
-def probe_shards(
-    shards: DataFrame,
-    requests: DataFrame,
-    keys: Sequence[str],
-    open_shard: Callable[[bytes], Callable[[bytes], pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """Stream requests past the shard with their `keys`, and return the rows that it answers.
-
-    Both tables have the `keys` and a binary `payload`; `shards` has one row per key. `open_shard`
-    turns a shard's payload into the function that answers a request's payload. Unlike a join, this
-    does not copy the shard onto every request, and a task holds one shard at a time however many
-    requests come. A request without a shard has no answer.
-    """
-
-    def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_key = answer = None
-        for batch in batches:
-            for place in range(len(batch)):
-                (row,) = batch.slice(place, 1).to_pylist()
-                key = [row[name] for name in keys]
-                if not row["is_request"]:
-                    open_key, answer = key, open_shard(row["payload"])
-                elif key == open_key:
-                    yield answer(row["payload"])
-        release_memory()
-
-    both = shards.select(*keys, "payload", F.lit(False).alias("is_request")).unionByName(
-        requests.select(*keys, "payload", F.lit(True).alias("is_request"))
-    )
-    in_order = spread(both, *keys).sortWithinPartitions(*keys, "is_request")
-    return in_order.mapInArrow(answer_all, schema)

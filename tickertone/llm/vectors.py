@@ -1,33 +1,93 @@
-"""What the vector searches share: shards of bounded size, blocks of queries, and the final merge.
+"""What the vector searches share: shards of bounded size, blocks of queries, and how they meet.
+
+Shards lie in lanes, about one per task. A task holds a bounded wave of queries and lets the shards
+of its lane pass them one by one, while each query keeps its best so far. So a query is copied once
+per lane at most, however many shards there are.
 
 Vector tables have `vec_id` and `embedding`; further columns are ignored. Rows with a null id, a
 null vector or a null or non-finite component take no part. Repeated rows count once. A vector is
-compared only with vectors of its own length.
+compared only with vectors of its own length. An empty table on either side gives no rows.
 """
 
 import io
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickertone.llm.batches import run_starts
-from tickertone.llm.joins import probe_shards
-from tickertone.operators.skew import spread
+from tickertone.llm.batches import enumerate_rows, release_memory, run_starts
+from tickertone.llm.lineage import settled
+from tickertone.session import task_count
 
 QUERY_BLOCK_ROWS = 256
+# A wave has about this many query components and places for results: 64 MB as doubles.
+WAVE_NUMBERS = 8 << 20
+# Fewer vectors than this are not worth a task of their own.
+FEWEST_TASK_ROWS = 1024
 PAYLOADS = "width long, shard long, payload binary"
 Arrays = dict[str, np.ndarray]
+Batches = Iterator[pa.RecordBatch]
+
+
+class Lanes(NamedTuple):
+    """`count` tasks, each for `span` consecutive shard numbers."""
+
+    count: int
+    span: int
+
+    @classmethod
+    def over(cls, spark: SparkSession, shards: int) -> Self:
+        """Lanes for this many shards, no more than the session has tasks."""
+        span = -(-shards // task_count(spark))
+        return cls(-(-shards // span), span)
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Add the `lane` of each row's `shard`, and give every lane a partition of its own."""
+        lane = F.expr(f"int(shard div {self.span})")
+        return rows.withColumn("lane", lane).repartitionById(self.count, "lane")
+
+
+class Measure(NamedTuple):
+    """The SQL type of scores, and a function of arrays and columns that puts the best first."""
+
+    kind: str
+    cost: Callable
+
+
+class QueryBlock:
+    """Queries with the `k` best vectors that each has met. `kth` is NaN until it has met `k`."""
+
+    def __init__(self, arrays: Arrays, k: int, measure: Measure):
+        self.ids, self.vectors, self.arrays = arrays["ids"], arrays["vectors"], arrays
+        self.k, self.kth, self._cost = k, np.full(len(self.ids), np.nan), measure.cost
+        self._best = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, measure.kind)]
+
+    def offer(self, query: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray) -> None:
+        """Let scored vectors compete for the places of the queries with these row numbers."""
+        others = self.ids[query] != vec_ids
+        query, vec_ids, scores = met = [
+            np.concatenate((earlier, new[others]))
+            for earlier, new in zip(self._best, (query, vec_ids, scores), strict=True)
+        ]
+        order = np.lexsort((vec_ids, self._cost(scores), query))
+        _, rank = enumerate_rows(np.bincount(query))
+        last = order[rank == self.k - 1]
+        self.kth[query[last]] = scores[last]
+        self._best = [column[order[rank < self.k]] for column in met]
 
+    def found(self) -> pa.RecordBatch:
+        """`query_id`, `vec_id` and `score` of the best vectors."""
+        query, vec_ids, scores = self._best
+        return pa.record_batch({"query_id": self.ids[query], "vec_id": vec_ids, "score": scores})
 
-class ShardedIndex(NamedTuple):
-    """A `table` with a row per vector length and shard, and the number of `shards`."""
 
-    table: DataFrame
-    shards: int
+Search = Callable[[int, Arrays, QueryBlock], None]
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -67,58 +127,79 @@ def unpack_arrays(payload: bytes) -> Arrays:
     }
 
 
-def pack_shards(vectors: DataFrame, shard: Column, build: Callable[..., Arrays]) -> DataFrame:
-    """A row per vector length and `shard`, with `build(ids=, vectors=)` as its `payload`."""
+def pack_shards(dealt: DataFrame, build: Callable[..., Arrays] = dict) -> DataFrame:
+    """A row per `lane`, vector length and `shard`, with `build(ids=, vectors=)` as `payload`."""
 
     def pack(key: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("vec_id", "ascending"), ("tie_break", "ascending")])
         rows = rows.take(run_starts(rows["vec_id"].to_numpy()))
-        width, number = (part.as_py() for part in key)
+        _, width, number = (part.as_py() for part in key)
         matrix = as_matrix(rows["embedding"].combine_chunks(), width)
         payload = pack_arrays(build(ids=rows["vec_id"].to_numpy(), vectors=matrix))
         return pa.table({"width": [width], "shard": [number], "payload": [payload]})
 
-    dealt = vectors.select(
-        "vec_id",
-        "embedding",
-        F.xxhash64("embedding").alias("tie_break"),
-        F.size("embedding").cast("long").alias("width"),
-        shard.alias("shard"),
+    keyed = dealt.selectExpr(
+        *("lane", "bigint(size(embedding)) AS width", "shard"),
+        *("vec_id", "embedding", "xxhash64(embedding) AS tie_break"),
     )
-    return spread(dealt, "width", "shard").groupBy("width", "shard").applyInArrow(pack, PAYLOADS)
-
-
-def build_shards(
-    vectors: DataFrame, shard_rows: int, build: Callable[..., Arrays] = dict
-) -> ShardedIndex:
-    """Deal vectors into shards of about `shard_rows`, and keep `build(ids=, vectors=)` of each.
-
-    Shards go by a hash of the id, so copies of one vector spread evenly.
-    """
-    shards = max(1, -(-vectors.count() // shard_rows))
-    shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
-    return ShardedIndex(pack_shards(vectors, shard, build), shards)
-
-
-def query_blocks(queries: DataFrame) -> DataFrame:
-    """Queries in blocks of one `width`, each with its `ids` and `vectors` as the `payload`."""
-    return build_shards(queries, QUERY_BLOCK_ROWS).table.drop("shard")
-
-
-def search_shards(
-    shards: DataFrame, requests: DataFrame, search: Callable[..., pa.RecordBatch], score_type: str
+    return keyed.groupBy("lane", "width", "shard").applyInArrow(pack, PAYLOADS)
+
+
+def query_waves(queries: DataFrame, k: int) -> list[DataFrame]:
+    """Waves of query blocks. A block has one `width`, and `ids` and `vectors` as its `payload`."""
+    rows, numbers = queries.selectExpr("count(*)", f"sum(size(embedding) + {3 * k})").first()
+    waves = (numbers or 0) // WAVE_NUMBERS + 1
+    count = waves * (rows // (waves * QUERY_BLOCK_ROWS) + 1)
+    numbered = queries.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(count)))
+    blocks = pack_shards(Lanes.over(queries.sparkSession, count).deal(numbered))
+    if waves > 1:
+        blocks = settled(blocks)
+    return [blocks.where(f"shard % {waves} = {wave}").drop("shard") for wave in range(waves)]
+
+
+def _pass_shards(batches: Batches, search: Search, k: int, measure: Measure) -> Batches:
+    rows = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+    for _, meeting in groupby(rows, itemgetter("lane", "width")):
+        blocks = []
+        for row in meeting:
+            if not row["is_shard"]:
+                blocks.append(QueryBlock(unpack_arrays(row["payload"]), k, measure))
+            elif blocks:
+                shard = unpack_arrays(row["payload"])
+                for block in blocks:
+                    search(row["shard"], shard, block)
+        yield from (block.found() for block in blocks)
+    release_memory()
+
+
+def search_lanes(
+    shards: DataFrame,
+    lanes: Lanes,
+    waves: list[DataFrame],
+    search: Search,
+    k: int,
+    measure: Measure,
 ) -> DataFrame:
-    """Send each block of queries to its `shard`, for `search(shard, ids=, vectors=)` to answer."""
-
-    def open_shard(payload: bytes) -> Callable[[bytes], pa.RecordBatch]:
-        shard = unpack_arrays(payload)
-        return lambda block: search(shard, **unpack_arrays(block))
+    """`query_id`, `rank`, `vec_id` and `score` of each query's `k` best, ties to the smaller id.
 
-    schema = f"query_id long, vec_id long, score {score_type}"
-    return probe_shards(shards, requests, ["width", "shard"], open_shard, schema)
-
-
-def best_per_query(found: DataFrame, k: int, best_first: Column) -> DataFrame:
-    """Rank the shards' answers and keep `k` per query; ties go to the smaller `vec_id`."""
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(best_first, "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+    Every block of a wave goes to the lane of its `shard`. There `search(number, shard, block)` is
+    called for each shard of that lane and width, by rising number. A wave gives back its shuffle
+    files before the next begins.
+    """
+    best_first = Window.partitionBy("query_id").orderBy(measure.cost(F.col("score")), "vec_id")
+    stored = settled(shards) if len(waves) > 1 else shards
+
+    def answers(blocks: DataFrame) -> DataFrame:
+        both = stored.withColumn("is_shard", F.lit(True)).unionByName(
+            blocks.withColumn("is_shard", F.lit(False))
+        )
+        in_order = lanes.deal(both).sortWithinPartitions("lane", "width", "is_shard", "shard")
+        found = in_order.mapInArrow(
+            partial(_pass_shards, search=search, k=k, measure=measure),
+            f"query_id long, vec_id long, score {measure.kind}",
+        )
+        rank = F.row_number().over(best_first).alias("rank")
+        return found.select("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+
+    *earlier, last = waves
+    return reduce(DataFrame.union, [*(settled(answers(wave)) for wave in earlier), answers(last)])
