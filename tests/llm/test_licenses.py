@@ -1,6 +1,8 @@
+import random
 import textwrap
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
+from tests.llm.plain_licenses import recognise
 from tickertone.llm import jobs
 from tickertone.llm.license_rules import COMMON_LICENSES, LicenseCatalog, LicenseRule
 from tickertone.llm.licenses import scan_licenses
@@ -110,3 +112,31 @@ def test_job_finds_the_licence_lines_without_python_or_a_shuffle(spark, data_dir
         assert set(found[doc.doc_id].licenses) == {NOTICES[n] for n in NOTICES if n in text}
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))
+
+
+def test_a_word_that_merely_ends_like_a_denial_hides_no_notice(spark):
+    endings = ("minor", "knot", "whenever", "ténor")
+    found = scan(spark, [f"Some {word}\nLicensed under the MIT License." for word in endings])
+    assert [row.licenses for row in found] == [["MIT"]] * len(endings)
+
+
+def jumbled_notices(seed):
+    """Made-up text of whole and broken rules, notices, denials and prose, wrapped at random."""
+    draw, parts = random.Random(seed), []
+    for _ in range(draw.randint(1, 4)):
+        names = draw.choice(COMMON_LICENSES.rules[: draw.choice([19, None])]).sentences
+        for name in (name for name in names if draw.random() < 0.9):
+            parts.append(draw.choice(COMMON_LICENSES.sentences[name]) + ".")
+            parts += [f"{prose(2, seed)}."] * draw.choice([0, 0, 0, 1, 39, 40, 41])
+        parts.append(draw.choice([*NOTICES, "It is not", "This code is", "Copyright 2001 Kalo"]))
+    width = draw.choice([15, 40, 80, 1000])
+    return "\n".join(textwrap.fill(part, width, break_long_words=False) for part in parts)
+
+
+def test_the_whole_table_and_jumbled_notices_equal_a_plain_matcher(spark, data_dir):
+    stored = jobs.read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    made_up = documents(spark, [*ODD_TEXTS, *map(jumbled_notices, range(400))])
+    found = scan_licenses(stored.union(made_up)).collect()
+    for row in found:
+        assert (row.license_sentences, row.licenses, row.license_category) == recognise(row.text)
+    assert len({name for row in found for name in row.licenses}) > 30

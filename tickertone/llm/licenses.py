@@ -24,7 +24,7 @@ _SPDX_TAG = "spdx-license-identifier:"
 # Before the text is cut: a denial keeps hold of the next line, and each licence of an SPDX
 # expression gets a line of its own.
 _TEXT_STEPS = (
-    (r"(n(?:ot|or|ever|o longer|['’]t))[^\w.!?;:\r\n]*+[\r\n]\W*", "$1 "),
+    (r"(n(?:(?<!\p{L}n)(?:ot|or|ever|o longer)|['’]t))[^\w.!?;:\r\n]*+[\r\n]\W*", "$1 "),
     (rf"((?:{_SPDX_TAG}|\G(?!\A)).*?) (?:or|and|with) ", f"$1\n{_SPDX_TAG} "),
 )
 # Replacements in lower-case text. The patterns mean the same to Python and to Java.
