@@ -103,3 +103,29 @@ def test_an_id_with_a_copied_and_a_unique_text_stays(spark):
     docs = documents(spark, rows + rows[2:])
     assert by_id(minhash.near_duplicate_groups(docs))[2].kept
     assert sorted(minhash.drop_near_duplicates(docs).collect()) == sorted(rows)
+
+
+def test_twins_in_a_crowd_of_boilerplate_meet_only_each_other(spark, monkeypatch):
+    texts = [f"{prose(200, 0)} {prose(70, 1 + pair)}" for pair in range(200)]
+    rows = list(enumerate([*texts, *(f"{text} more" for text in texts)]))
+    seatings, confirm = [], minhash._confirm
+
+    def recording(seats, sets, percent):
+        seatings.append(set(seats.select("meeting", "doc_id").collect()))
+        return confirm(seats, sets, percent)
+
+    monkeypatch.setattr(minhash, "TILE_SHINGLES", 6000)
+    monkeypatch.setattr(minhash, "_confirm", recording)
+    assert groups(documents(spark, rows + rows[:50] * 3), 80) == brute_force(rows, 80)
+    tiles, meetings = (len({meeting for meeting, _ in seats}) for seats in seatings)
+    assert meetings < tiles**2 / 10 and len(seatings[1]) <= len(rows)
+
+
+def test_sets_exactly_at_the_threshold_share_one_of_their_rarest_shingles(spark):
+    sets = [(1, range(100)), (1, range(100)), (1, range(500, 900)), (2, range(85))]
+    sets += [(3, range(200, 300)), (4, range(200, 284))]
+    rows = [(doc_id, np.array(shingles, np.int64).tobytes()) for doc_id, shingles in sets]
+    frame = table(spark, "doc_id long, shingles binary", rows)
+    found = minhash._rarest_shingles(frame, frame, 85).collect()
+    rarest = {i: {row.bucket for row in found if row.doc_id == i} for i in (1, 2, 3, 4)}
+    assert rarest[1] & rarest[2] == {84} and not rarest[3]

@@ -3,8 +3,9 @@
 1. Documents with equal shingle sets collapse to the one with the smallest id.
 2. Those that share a band of their signatures with another are candidates. They are dealt into
    tiles of bounded size, near copies mostly together, and each tile is compared exactly.
-3. A bucket whose members are still in several groups stays open. Its members outside its largest
-   group meet the other members, tile by tile, unless their own shingles rule out any link.
+3. A bucket whose members are still in several groups stays open. Two of them can only link if they
+   share one of their rarest shingles, which breaks up crowds that have just boilerplate in common.
+4. The holders of such a shingle outside its largest group meet its other holders, tile by tile.
 
 So every link between documents that share a bucket counts, but no list of pairs is ever made.
 """
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.sql import derive, named
+from tickertone.functions.windows import Series
 from tickertone.llm.batches import from_binary, offsets_of, slices, to_binary, to_list
 from tickertone.llm.components import connected_components
 from tickertone.llm.joins import only_ids, with_totals, without_ids
@@ -56,13 +58,11 @@ def _full_sets(batches: Batches, shingle_words: int) -> Batches:
         yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": shingles})
 
 
-def _shingle_holders(batches: Batches) -> Batches:
-    """Each distinct shingle of a slice, how many documents there have it, and one of them."""
+def _each_shingle(batches: Batches) -> Batches:
     for batch in slices(batches, "shingles"):
         shingles, offsets = from_binary(batch["shingles"], np.int64)
-        distinct, first, holders = np.unique(shingles, return_index=True, return_counts=True)
-        doc_ids = batch["doc_id"].take(np.searchsorted(offsets, first, "right") - 1)
-        yield pa.record_batch({"shingle": distinct, "holders": holders, "doc_id": doc_ids})
+        owners = np.repeat(np.arange(len(batch)), np.diff(offsets))
+        yield batch.drop_columns("shingles").take(owners).append_column("bucket", shingles)
 
 
 def _tiled(candidates: DataFrame) -> DataFrame:
@@ -97,23 +97,35 @@ def _relabelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return derive(found, component_id="coalesce(root, component_id)").drop("root")
 
 
-def _without_loners(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Drop documents that cannot link because too many of their shingles are in no other member.
+def _still_open(members: DataFrame, grouped: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components and several tiles."""
+    return settled(
+        with_totals(
+            members.select("doc_id", "bucket").join(grouped, "doc_id"),
+            "bucket",
+            spread_by="doc_id",
+            having="is_open",
+            is_open="min(component_id) < max(component_id) AND min(tile) < max(tile)",
+        )
+    )
+
+
+def _rarest_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """As `bucket`s, each member's shared shingles from `percent` of the way down, commonest first.
 
-    This empties the crowded buckets of documents that only share boilerplate.
+    Linked sets have at least `percent` of either one in common. The last of their common shingles
+    therefore lies that far down in both.
     """
-    own_shingles = (
-        sets.join(members.select("doc_id").distinct(), "doc_id")
-        .mapInArrow(_shingle_holders, "shingle long, holders long, doc_id long")
-        .groupBy("shingle")
-        .agg(*named(holders="sum(holders)", doc_id="min(doc_id)"))
-        .where("holders = 1")
-        .groupBy("doc_id")
-        .agg(*named(own="count(*)"))
-    )
-    return members.join(own_shingles, "doc_id", "left").where(
-        f"100 * (n_shingles - coalesce(own, 0)) >= {percent} * n_shingles"
+    distinct = sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
+    shingles = distinct.selectExpr(
+        "doc_id", "xxhash64(shingles) AS version", "length(shingles) div 8 AS size", "shingles"
+    ).mapInArrow(_each_shingle, "doc_id long, version long, size long, bucket long")
+    shared = with_totals(
+        shingles, "bucket", spread_by="doc_id", having="holders > 1", holders="count(*)"
     )
+    commonest_first = Series(("doc_id", "version"), "holders DESC, bucket")
+    ranked = derive(shared, place=commonest_first.row_number())
+    return settled(ranked.where(f"100 * place >= {percent} * size").select("doc_id", "bucket"))
 
 
 def _with_majority(members: DataFrame) -> DataFrame:
@@ -128,17 +140,16 @@ def _visits(members: DataFrame) -> DataFrame:
     """Seat each tile of a bucket's outsiders with each tile of its members that it has not met."""
     outsiders = members.where("component_id != majority")
     parties = _tiled(outsiders.dropDuplicates(["doc_id"])).selectExpr("doc_id", "tile AS party")
-    visitors = settled(outsiders.join(parties, "doc_id").drop("tile"))
+    visitors = settled(outsiders.join(parties, "doc_id"))
     meetings = (
-        visitors.select("bucket", "party")
-        .distinct()
+        visitors.groupBy("bucket", "party")
+        .agg(*named(own_tile="if(min(tile) = max(tile), min(tile), NULL)"))
         .join(members.select("bucket", "tile").distinct(), "bucket")
-        .where("party != tile")
-        .withColumn("meeting", F.xxhash64("party", "tile"))
-    )
-    return visitors.join(meetings, ["bucket", "party"]).unionByName(
-        members.join(meetings, ["bucket", "tile"])
+        .where("tile IS DISTINCT FROM own_tile")
+        .selectExpr("bucket", "party", "tile", "xxhash64(party, tile) AS meeting")
     )
+    visiting = visitors.drop("tile").join(meetings, ["bucket", "party"])
+    return visiting.unionByName(members.join(meetings, ["bucket", "tile"]))
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
@@ -167,18 +178,10 @@ def _merges(texts: DataFrame, sketches: DataFrame, words: int, percent: int) ->
     yield roots
 
     grouped = _relabelled(derive(tiles.drop("guests", "tiles"), component_id="doc_id"), roots)
-    open_members = settled(
-        with_totals(
-            members.select("doc_id", "bucket").join(grouped, "doc_id"),
-            "bucket",
-            spread_by="doc_id",
-            having="is_open",
-            is_open="min(component_id) < max(component_id) AND min(tile) < max(tile)",
-        )
-    )
-    if open_members.count():
-        unsettled = _with_majority(open_members)
-        yield _confirm(_visits(settled(_without_loners(unsettled, sets, percent))), sets, percent)
+    if not (undecided := _still_open(members, grouped)).count():
+        return
+    if (contested := _still_open(_rarest_shingles(undecided, sets, percent), grouped)).count():
+        yield _confirm(_visits(settled(_with_majority(contested))), sets, percent)
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
