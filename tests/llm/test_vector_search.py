@@ -70,6 +70,28 @@ def test_queries_among_clusters_ask_few_shards_and_a_crowd_of_copies_is_spread(s
     assert sum(sizes) == len(rows) and max(sizes) < 300
 
 
+def test_branches_narrow_the_search_where_the_sample_gives_too_few_cells(spark):
+    points = np.random.default_rng(8).uniform(1, 2, (40_000, 2))
+    frame = vectors(spark, [*enumerate(points.tolist()), (50_000, [1.0]), (50_001, [2.0])])
+    index = forest.build_forest(frame, trees=2, shard_rows=1000, sample_rows=128)
+    found = forest.nearest_neighbours(index, frame.where("vec_id % 400 = 0")).collect()
+
+    def nearest(query):
+        return np.argsort(np.linalg.norm(points - points[query], axis=1))[1:11]
+
+    truth = {(query, i) for query in range(0, 40_000, 400) for i in nearest(query)}
+    pairs = {(row.query_id, row.vec_id) for row in found}
+    assert len(truth & pairs) >= 0.98 * len(truth) and (50_000, 50_001) in pairs
+    assert sum(len(unpack_arrays(row.payload)["ids"]) for row in index.table.collect()) == 40_002
+
+    def shards_per_query(trunk):
+        asked = trunk.shards_to_ask(points[::400])
+        return sum(len(shards) * asking.mean() for shards, asking in asked)
+
+    assert len(index.trunk.branches) == len(index.trunk.medians) == 2
+    assert shards_per_query(index.trunk) < shards_per_query(index.trunk._replace(branches=())) / 3
+
+
 def test_stored_arrays_shrink_and_come_back_exactly():
     whole = np.arange(2000.0)
     arrays = {"whole": whole, "large": whole * 1024, "thirds": whole / 3, "ids": np.arange(9)}

@@ -36,6 +36,10 @@ from tickertone.llm.vectors import (
 DISTANCE = Measure("double", lambda scores: scores)
 # A cell is split only if it has more sample rows than this, or its size could not be estimated.
 _CELL_SAMPLE_ROWS = 64
+# A cell with this many shards gets a branch.
+_BRANCHING_SHARDS = 4
+# All branches go to every task. Their splits have at most about this many components: 64 MB.
+_BRANCH_NUMBERS = 32 << 20
 
 
 class ForestIndex(NamedTuple):
@@ -137,6 +141,13 @@ def _search(number: int, forest: Arrays, block: QueryBlock, *, budget: int) -> N
         block.offer(*map(np.concatenate, zip(*found, strict=True)))
 
 
+def _fit_level(sample: np.ndarray, cells: float, shards: float, recall: float, seed: int) -> Trunk:
+    """A trunk or branch with `cells`, rounded up to a power of two, if the sample allows it."""
+    leaf_rows = max(_CELL_SAMPLE_ROWS, int(len(sample) / cells))
+    tree = grow_forest(np.arange(len(sample)), sample, trees=1, leaf_rows=leaf_rows, seed=seed)
+    return fit_trunk(tree["directions"][0], tree["medians"][0], sample, shards, recall)
+
+
 def _grow_trunk(
     vectors: DataFrame, shard_rows: int, sample_rows: int, recall: float, seed: int
 ) -> Trunk:
@@ -149,9 +160,46 @@ def _grow_trunk(
     sample = as_matrix(chosen["embedding"].combine_chunks(), width)
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     shards = max(1, rows / shard_rows, min(cores, rows // FEWEST_TASK_ROWS))
-    leaf_rows = max(_CELL_SAMPLE_ROWS, int(len(sample) / shards))
-    tree = grow_forest(np.arange(len(sample)), sample, trees=1, leaf_rows=leaf_rows, seed=seed)
-    return fit_trunk(tree["directions"][0], tree["medians"][0], sample, shards, recall)
+    return _fit_level(sample, shards, shards, recall, seed)
+
+
+def _with_shards(vectors: DataFrame, trunk: Trunk) -> DataFrame:
+    @F.arrow_udf("long")
+    def shard_of(ids: pa.Array, embeddings: pa.Array) -> pa.Array:
+        widths, shards = embeddings.value_lengths().to_numpy(), np.empty(len(ids), np.int64)
+        for width in np.unique(widths):
+            rows = widths == width
+            matrix = as_matrix(embeddings.filter(rows), width)
+            shards[rows] = trunk.shards_of(ids.to_numpy()[rows], matrix)
+        return pa.array(shards)
+
+    return vectors.withColumn("shard", shard_of("vec_id", "embedding"))
+
+
+def _grow_branches(indexed: DataFrame, trunk: Trunk, recall: float, seed: int) -> dict[int, Trunk]:
+    """A branch for each cell of many shards, fitted in a task on the first of them.
+
+    A hash fills a cell's shards, so each is a fair sample of the cell.
+    """
+    width, shards = trunk.directions.shape[1], np.diff(trunk.offsets)
+    cell_at = {int(trunk.offsets[c]): int(c) for c in np.flatnonzero(shards >= _BRANCHING_SHARDS)}
+    if not cell_at:
+        return {}
+    most_cells = _BRANCH_NUMBERS / (2 * width * len(cell_at))
+
+    def fit(ids: np.ndarray, vectors: np.ndarray) -> Arrays:
+        (own,) = shards[trunk.cells_of(vectors[:1])]
+        branch = _fit_level(vectors, min(own, most_cells), own, recall, seed)
+        return {name: np.asarray(values) for name, values in branch._asdict().items()}
+
+    def restored(fitted: Arrays) -> Trunk:
+        directions = fitted["directions"].astype(np.float16)
+        return Trunk(directions, fitted["medians"], fitted["offsets"], int(fitted["visits"]))
+
+    placed = _with_shards(indexed.where(f"size(embedding) = {width}"), trunk)
+    lanes = Lanes.over(indexed.sparkSession, int(trunk.offsets[-1]))
+    packed = pack_shards(lanes.deal(placed.where(F.col("shard").isin(*cell_at))), fit)
+    return {cell_at[row.shard]: restored(unpack_arrays(row.payload)) for row in packed.collect()}
 
 
 def build_forest(
@@ -166,29 +214,20 @@ def build_forest(
 ) -> ForestIndex:
     """Index all usable vectors (see `vectors`) except zero ones. The result can be stored.
 
-    The trunk is fitted on at most `sample_rows` vectors. A query will visit as many cells as hold
-    the share `routing_recall` of the true neighbours in that sample: few if the vectors form
-    clusters, nearly all if they have no structure. Pass 1 for queries unlike the indexed vectors.
+    The trunk is fitted on at most `sample_rows` vectors, and each of its branches on one shard. At
+    either level a query will visit as many cells as hold the share `routing_recall` of the true
+    neighbours in that sample: few if the vectors form clusters, nearly all if they have no
+    structure. Pass 1 for queries unlike the indexed vectors.
     Shards have about `shard_rows` vectors, or fewer where that would leave cores idle.
     """
     if leaf_rows < 2:
         raise ValueError("A leaf must be allowed at least two rows")
     vectors = _nonzero(vectors)
     trunk = _grow_trunk(vectors, shard_rows, sample_rows, routing_recall, seed)
-
-    @F.arrow_udf("long")
-    def shard_of(ids: pa.Array, embeddings: pa.Array) -> pa.Array:
-        widths, shards = embeddings.value_lengths().to_numpy(), np.empty(len(ids), np.int64)
-        for width in np.unique(widths):
-            rows = widths == width
-            matrix = as_matrix(embeddings.filter(rows), width)
-            shards[rows] = trunk.shards_of(ids.to_numpy()[rows], matrix)
-        return pa.array(shards)
-
+    trunk = trunk.with_branches(_grow_branches(vectors, trunk, routing_recall, seed))
     grow = partial(grow_forest, trees=trees, leaf_rows=leaf_rows, seed=seed)
     lanes = Lanes.over(vectors.sparkSession, int(trunk.offsets[-1]))
-    dealt = lanes.deal(vectors.withColumn("shard", shard_of("vec_id", "embedding")))
-    return ForestIndex(pack_shards(dealt, grow), trunk)
+    return ForestIndex(pack_shards(lanes.deal(_with_shards(vectors, trunk)), grow), trunk)
 
 
 def lane_requests(blocks: Batches, trunk: Trunk, lanes: Lanes) -> Batches:

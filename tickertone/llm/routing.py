@@ -2,10 +2,13 @@
 
 One random-projection tree over a sample cuts the space into cells. A cell has as many shards as its
 share of the sample calls for, filled by a hash of the id, so a crowd of copies spreads evenly.
+
+One sample supports a few hundred cells. In a table with more shards than that, a cell gets a
+branch: a trunk over a sample of that cell, which shares out the cell's shards in the same way.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -25,6 +28,14 @@ class Trunk(NamedTuple):
     medians: np.ndarray
     offsets: np.ndarray
     visits: int
+    branches: tuple[tuple[int, "Trunk"], ...] = ()
+
+    def with_branches(self, branches: Mapping[int, "Trunk"]) -> Self:
+        """This trunk with a branch in each of those cells, and the shards numbered anew."""
+        shards = np.diff(self.offsets)
+        for cell, branch in branches.items():
+            shards[cell] = branch.offsets[-1]
+        return self._replace(offsets=offsets_of(shards), branches=tuple(branches.items()))
 
     def cells_of(self, vectors: np.ndarray) -> np.ndarray:
         """The cell that each vector lies in."""
@@ -48,7 +59,11 @@ class Trunk(NamedTuple):
         if vectors.shape[1] != self.directions.shape[1]:
             return turn % self.offsets[-1]
         cells = self.cells_of(vectors)
-        return self.offsets[cells] + turn % np.diff(self.offsets)[cells]
+        within = turn % np.diff(self.offsets)[cells]
+        for cell, branch in self.branches:
+            inside = cells == cell
+            within[inside] = branch.shards_of(ids[inside], vectors[inside])
+        return self.offsets[cells] + within
 
     def shards_to_ask(self, queries: np.ndarray) -> Iterator[tuple[range, np.ndarray]]:
         """The shards of each cell that is visited, and a mask of the queries that visit it."""
@@ -56,8 +71,16 @@ class Trunk(NamedTuple):
             visited = np.ones((len(queries), len(self.medians)), bool)
         else:
             visited = self.cell_ranks(queries) < self.visits
-        for cell in np.flatnonzero(visited.any(axis=0)):
-            yield range(self.offsets[cell], self.offsets[cell + 1]), visited[:, cell]
+        branches = dict(self.branches)
+        for cell in np.flatnonzero(visited.any(axis=0)).tolist():
+            shards, asking = range(self.offsets[cell], self.offsets[cell + 1]), visited[:, cell]
+            if cell not in branches:
+                yield shards, asking
+                continue
+            for within, going_on in branches[cell].shards_to_ask(queries[asking]):
+                narrowed = asking.copy()
+                narrowed[asking] = going_on
+                yield shards[within.start : within.stop], narrowed
 
 
 def _visits_needed(trunk: Trunk, points: np.ndarray, recall: float) -> int:
