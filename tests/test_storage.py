@@ -2,6 +2,7 @@ import sys
 from functools import partial
 from pathlib import Path
 from subprocess import check_output
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -18,6 +19,8 @@ from tickertone.sources.fingerprints import fingerprint
 from tickertone.sources.keyed_table import KeyedTable
 from tickertone.sources.tables import SchemaError, conform
 
+JOB_GROUP = "spark.jobGroup.id"
+
 
 def test_every_schema_mismatch_is_named(spark):
     with pytest.raises(SchemaError, match="ordinal is string instead of bigint; sector is missing"):
@@ -142,3 +145,30 @@ def test_a_default_setting_yields_to_the_user_and_does_not_linger(spark):
     with session.default_setting(spark, "spark.sql.pivotMaxValues", 3):
         assert spark.conf.get("spark.sql.pivotMaxValues") == "3"
     assert spark.conf.get("spark.sql.pivotMaxValues", None) is None
+
+
+def test_tables_written_side_by_side_share_the_job_group_and_leave_no_setting(spark, workspace):
+    rows, together = frame(spark, symbol=["A"], date=[day(0)]), Barrier(2, timeout=60)
+    context, settings = spark.sparkContext, spark.conf.getAll
+
+    def store(name):
+        together.wait()
+        return workspace.store_series(name, rows).count(), context.getLocalProperty(JOB_GROUP)
+
+    context.setLocalProperty(JOB_GROUP, "nightly")
+    try:
+        with workspace.meanwhile(store, "beside") as beside:
+            own = store("own")
+    finally:
+        context.setLocalProperty(JOB_GROUP, None)
+    assert own == beside.result() == (1, "nightly")
+    assert spark.conf.getAll == settings
+
+
+def test_a_failure_on_either_side_is_raised_once_both_have_ended(spark, workspace):
+    rows = frame(spark, symbol=["A"])
+    with pytest.raises(ZeroDivisionError), workspace.meanwhile(divmod, 1, 0):
+        workspace.write("own", rows)
+    with pytest.raises(InterruptedError), workspace.meanwhile(workspace.write, "beside", rows):
+        raise InterruptedError
+    assert workspace.is_complete("own") and workspace.is_complete("beside")

@@ -59,9 +59,10 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_comparison(workspace: Workspace, results: DataFrame) -> DataFrame:
     """Write the side-by-side metrics, and a list of the runs that are not among them."""
-    workspace.write("excluded_runs", comparison.excluded_runs(results), "csv")
-    compared = comparison.pair_results(results).selectExpr(*comparison.COMPARISON_COLUMNS)
-    return workspace.store("comparison", compared, "csv")
+    excluded = comparison.excluded_runs(results)
+    with workspace.meanwhile(workspace.write, "excluded_runs", excluded, "csv"):
+        compared = comparison.pair_results(results).selectExpr(*comparison.COMPARISON_COLUMNS)
+        return workspace.store("comparison", compared, "csv")
 
 
 def store_comparison_report(

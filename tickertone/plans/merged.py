@@ -67,6 +67,17 @@ def ensure_price_features(workspace: Workspace, data_dir: str, period: Period =
     return origin
 
 
+def ensure_news_features(workspace: Workspace, data_dir: str, scorer: Scorer) -> str:
+    """Store the news features unless the output folder has them; return their fingerprint."""
+
+    def build() -> DataFrame:
+        return sentiment.news_features(news.sentiment_days(workspace.spark, data_dir, scorer))
+
+    origin = news.news_origin(workspace.spark, data_dir, scorer)
+    workspace.ensure(news.FEATURE_TABLE, origin, build, series=True)
+    return origin
+
+
 def joined_tables(workspace: Workspace) -> DataFrame:
     """The checked join of the stored price and news features, bucket by bucket."""
     stored_news = workspace.read_series(news.FEATURE_TABLE, NEWS_FEATURE_TABLE)
@@ -94,16 +105,10 @@ def merged_features(
     counts as written.
     """
     workspace, scorer = Workspace(spark, output_dir), scorer or news.lexicon_scorer(spark, data_dir)
-    of_prices = ensure_price_features(workspace, data_dir, period)
-    of_news = news.news_origin(spark, data_dir, scorer)
-    workspace.ensure(
-        news.FEATURE_TABLE,
-        of_news,
-        lambda: sentiment.news_features(news.sentiment_days(spark, data_dir, scorer)),
-        series=True,
-    )
+    with workspace.meanwhile(ensure_price_features, workspace, data_dir, period) as of_prices:
+        of_news = ensure_news_features(workspace, data_dir, scorer)
     stored = store_merged(workspace, per_symbol)
-    workspace.stamp(MERGED, fingerprint(of_prices, of_news))
+    workspace.stamp(MERGED, fingerprint(of_prices.result(), of_news))
     return stored
 
 

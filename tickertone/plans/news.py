@@ -167,12 +167,13 @@ def sentiment_features(
     for the same news and scorer. Symbols that lack it, or lack raw news, are skipped and reported.
     """
     workspace, scorer = Workspace(spark, output_dir), scorer or lexicon_scorer(spark, data_dir)
-    origin = news_origin(spark, data_dir, scorer)
-    daily = stored_daily_sentiment(workspace, data_dir, scorer, origin)
-    counts = checkpointed(sentiment.daily_article_count(read_table(spark, data_dir, "news")))
-    inputs = quality.pair_inputs(sentiment=daily, news=counts)
-    workspace.write("sentiment_feature_symbols", inputs, "csv")
-    stored = store_news_features(workspace, daily, counts, per_symbol)
+    counting = sentiment.daily_article_count(read_table(spark, data_dir, "news"))
+    with workspace.meanwhile(checkpointed, counting) as counts:
+        origin = news_origin(spark, data_dir, scorer)
+        daily = stored_daily_sentiment(workspace, data_dir, scorer, origin)
+    inputs = quality.pair_inputs(sentiment=daily, news=counts.result())
+    with workspace.meanwhile(workspace.write, "sentiment_feature_symbols", inputs, "csv"):
+        stored = store_news_features(workspace, daily, counts.result(), per_symbol)
     workspace.stamp(FEATURE_TABLE, origin)
     return stored
 

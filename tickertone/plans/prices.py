@@ -135,9 +135,10 @@ def price_features(
     # The table and the report share one scan, and one shuffle by symbol, of the narrow bars.
     bars = checkpointed(_counted_series(spark, data_dir, period), keep_partitioning=True)
     rows = indicators.all_indicators(bars)
-    stored = workspace.store_series(PRICE_TABLE, indicators.complete_rows(rows), per_symbol)
+    report = quality.row_attrition(rows)
+    with workspace.meanwhile(workspace.write, "price_feature_rows", report, "csv"):
+        stored = workspace.store_series(PRICE_TABLE, indicators.complete_rows(rows), per_symbol)
     workspace.stamp(PRICE_TABLE, origin)
-    workspace.write("price_feature_rows", quality.row_attrition(rows), "csv")
     return stored
 
 

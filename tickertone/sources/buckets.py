@@ -18,11 +18,17 @@ from tickertone.sources.tables import batched_listing
 
 
 @contextmanager
-def _passing_name(spark: SparkSession) -> Iterator[str]:
-    name = f"tickertone_{uuid.uuid4().hex}"
-    # The catalog need not learn every sub-folder of a table that it is about to forget.
+def sparing_listings(spark: SparkSession) -> Iterator[None]:
+    """List folders in batches, and spare the catalog the sub-folders of tables it soon forgets."""
     unlisted = temporary_setting(spark, "spark.sql.hive.manageFilesourcePartitions", False)
     with unlisted, batched_listing(spark):
+        yield
+
+
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    name = f"tickertone_{uuid.uuid4().hex}"
+    with sparing_listings(spark):
         try:
             yield name
         finally:

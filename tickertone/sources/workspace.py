@@ -1,7 +1,10 @@
 """A job's output folder, holding one sub-folder per table or report."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,7 +13,7 @@ from tickertone.operators.skew import spread
 from tickertone.schemas import schema
 from tickertone.session import fresh_folder, task_count
 from tickertone.sources import feeds, filesystem
-from tickertone.sources.buckets import Buckets
+from tickertone.sources.buckets import Buckets, sparing_listings
 from tickertone.sources.tables import batched_listing, conform, small_table
 
 # With these options any text, and times to the microsecond, come back as they were written.
@@ -90,6 +93,19 @@ class Workspace:
             (self.write_series if series else self.write)(name, build())
             self.stamp(name, origin)
 
+    @contextmanager
+    def meanwhile(self, step: Callable[..., object], *arguments: object) -> Iterator[Future]:
+        """Run `step(*arguments)` beside the block, so that each uses the cores the other leaves.
+
+        The two must write different tables. The step belongs to the caller's job group. It has
+        ended when the block is left, and if it failed, that is raised there.
+        """
+        # Both sides share one session. Held here, a setting cannot be taken back by either.
+        with sparing_listings(self.spark), ThreadPoolExecutor(1) as thread:
+            running = thread.submit(inheritable_thread_target(self.spark)(step), *arguments)
+            yield running
+        running.result()
+
     def is_flat(self, name: str) -> bool:
         """Whether the table's files lie directly in its folder rather than in sub-folders."""
         return filesystem.count_matches(self.spark, self.path(name, "part-*")) > 0
