@@ -7,8 +7,8 @@ import re
 
 import pytest
 
-from tests.support import column, day, executed_plans, frame, random_bars, write_inputs
-from tickertone.plans import refresh
+from tests.support import column, day, executed_plans, frame, listed, random_bars, write_inputs
+from tickertone.plans import refresh, study
 from tickertone.schemas import BAR_KEY, LONG, SYMBOL_DAY, schema
 from tickertone.session import temporary_setting
 from tickertone.sources.keyed_table import KeyedTable
@@ -40,3 +40,27 @@ def test_a_wide_table_keeps_the_rows_before_between_and_after_its_updates(spark,
         rows = [(symbol, day(number), value) for symbol in symbols for number in days]
         table.upsert(frame(spark, **dict(zip(table.declared.names, zip(*rows)))))
     assert column(table.read(), "value", *BAR_KEY) == [0, 1, 0, 2, 0, 2, *[0] * 5, 2, 2]
+
+
+@pytest.fixture
+def feature_copies(spark, monkeypatch):
+    """The checkpoints that hold feature rows."""
+    kind, copies = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+
+    def noting(rows):
+        if {"features", "rsi_14"} & set(rows.columns):
+            copies.append(rows)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(kind, "checkpoint", noting)
+    return copies
+
+
+def test_a_study_trains_straight_from_its_stored_table(workspace, tmp_path, feature_copies):
+    data_dir = write_inputs(tmp_path / "in", bars=random_bars("A", 40), universe=listed("A"))
+    stages = study.Study(workspace, data_dir).stages()
+    stages["price_features"]()
+    (result,) = stages["baseline_models"]().collect()
+    assert (result.train_samples, result.test_samples, result.status) == (8, 2, "ok")
+    assert not feature_copies
