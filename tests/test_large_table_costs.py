@@ -11,6 +11,7 @@ from tests.support import column, day, executed_plans, frame, listed, random_bar
 from tickertone.plans import refresh, study
 from tickertone.schemas import BAR_KEY, LONG, SYMBOL_DAY, schema
 from tickertone.session import temporary_setting
+from tickertone.sources import feeds
 from tickertone.sources.keyed_table import KeyedTable
 
 
@@ -64,3 +65,25 @@ def test_a_study_trains_straight_from_its_stored_table(workspace, tmp_path, feat
     (result,) = stages["baseline_models"]().collect()
     assert (result.train_samples, result.test_samples, result.status) == (8, 2, "ok")
     assert not feature_copies
+
+
+def drafted(folder, symbols):
+    for symbol in symbols:
+        (own := folder / f"symbol=x{symbol.encode().hex()}").mkdir(parents=True)
+        (own / "part-0").write_text(symbol)
+    return str(folder)
+
+
+def test_naming_a_file_takes_few_calls_into_the_jvm(spark, tmp_path, monkeypatch):
+    symbols, client, calls = [f"S{n}" for n in range(100)], spark._jvm._gateway_client, []
+    draft, send = drafted(tmp_path / "_draft", symbols), client.send_command
+
+    def noting(command, *arguments, **options):
+        calls.append(command)
+        return send(command, *arguments, **options)
+
+    monkeypatch.setattr(client, "send_command", noting)
+    assert feeds.name_symbol_files(spark, draft, str(tmp_path), ".csv") == len(symbols)
+    # Calls that free an object come whenever garbage is collected.
+    assert sum(not call.startswith("m\n") for call in calls) < 4 * len(symbols)
+    assert [(tmp_path / f"{symbol}.csv").read_text() for symbol in symbols] == symbols
