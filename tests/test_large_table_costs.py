@@ -8,7 +8,8 @@ import re
 import pytest
 
 from tests.support import column, day, executed_plans, frame, listed, random_bars, write_inputs
-from tickertone.plans import refresh, study
+from tickertone.models.fitting import Setup
+from tickertone.plans import appraisal, refresh, study
 from tickertone.schemas import BAR_KEY, LONG, SYMBOL_DAY, schema
 from tickertone.session import temporary_setting
 from tickertone.sources import feeds
@@ -87,3 +88,11 @@ def test_naming_a_file_takes_few_calls_into_the_jvm(spark, tmp_path, monkeypatch
     # Calls that free an object come whenever garbage is collected.
     assert sum(not call.startswith("m\n") for call in calls) < 4 * len(symbols)
     assert [(tmp_path / f"{symbol}.csv").read_text() for symbol in symbols] == symbols
+
+
+def test_all_settings_of_a_sweep_share_one_copy_of_the_features(spark, tmp_path, feature_copies):
+    data_dir = write_inputs(tmp_path, bars=random_bars("A", 40), universe=listed("A"))
+    options = {"settings": [(5, 80), (10, 70)], "setups": [Setup("baseline", 40)]}
+    results = appraisal.study_settings_sweep(spark, data_dir, **options)
+    assert column(results, "train_samples", "window_rows") == [12, 7]
+    assert len(feature_copies) == 1
