@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import column, day, executed_plans, frame, listed, random_bars, write_inputs
 from tickertone.models.fitting import Setup
+from tickertone.operators import samples
 from tickertone.plans import appraisal, refresh, study
 from tickertone.schemas import BAR_KEY, LONG, SYMBOL_DAY, schema
 from tickertone.session import temporary_setting
@@ -96,3 +97,11 @@ def test_all_settings_of_a_sweep_share_one_copy_of_the_features(spark, tmp_path,
     results = appraisal.study_settings_sweep(spark, data_dir, **options)
     assert column(results, "train_samples", "window_rows") == [12, 7]
     assert len(feature_copies) == 1
+
+
+def test_yearly_outcomes_join_the_features_where_those_lie(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, bars=random_bars("A", 60, first_day=310))
+    with executed_plans(spark) as plans:
+        answers = appraisal.walk_forward_evaluation(spark, data_dir, sampling=samples.Sampling(2))
+    assert answers.count() == 2 * 6
+    assert shuffles_of("close", plans) and not shuffles_of("features", plans)
