@@ -8,9 +8,10 @@ import re
 import pytest
 
 from tests.support import column, day, executed_plans, frame, listed, random_bars, write_inputs
+from tests.test_from_files import write_files
 from tickertone.models.fitting import Setup
 from tickertone.operators import samples
-from tickertone.plans import appraisal, refresh, study
+from tickertone.plans import appraisal, from_files, refresh, study
 from tickertone.schemas import BAR_KEY, LONG, SYMBOL_DAY, schema
 from tickertone.session import temporary_setting
 from tickertone.sources import feeds
@@ -105,3 +106,17 @@ def test_yearly_outcomes_join_the_features_where_those_lie(spark, tmp_path):
         answers = appraisal.walk_forward_evaluation(spark, data_dir, sampling=samples.Sampling(2))
     assert answers.count() == 2 * 6
     assert shuffles_of("close", plans) and not shuffles_of("features", plans)
+
+
+def test_the_text_of_feature_files_is_not_shuffled(spark, tmp_path):
+    lines = [f"{day(number)},{number % 7},{number % 2}" for number in range(20)]
+    folder = write_files(
+        tmp_path / "files",
+        A_daily_data=["Price,x,target", "Ticker", "Date", *lines],
+        A_merged_data=["date,x,target", *lines],
+    )
+    data_dir = write_inputs(tmp_path / "in", universe=listed("A"))
+    with executed_plans(spark) as plans:
+        results = from_files.train_from_feature_files(spark, data_dir, folder, folder)
+    assert column(results, "train_samples", "variant") == [8, 8]
+    assert shuffles_of("symbol", plans) and not shuffles_of("(content|lines)", plans)
