@@ -11,10 +11,10 @@ from tests.support import column, day, executed_plans, frame, listed, random_bar
 from tests.test_from_files import write_files
 from tickertone.models.fitting import Setup
 from tickertone.operators import samples
-from tickertone.plans import appraisal, from_files, refresh, study
-from tickertone.schemas import BAR_KEY, LONG, SYMBOL_DAY, schema
+from tickertone.plans import appraisal, from_files, merged, refresh, study
+from tickertone.schemas import BAR_KEY, LONG, STRING, SYMBOL_DAY, schema
 from tickertone.session import temporary_setting
-from tickertone.sources import feeds
+from tickertone.sources import downloads, feeds
 from tickertone.sources.keyed_table import KeyedTable
 
 
@@ -120,3 +120,29 @@ def test_the_text_of_feature_files_is_not_shuffled(spark, tmp_path):
         results = from_files.train_from_feature_files(spark, data_dir, folder, folder)
     assert column(results, "train_samples", "variant") == [8, 8]
     assert shuffles_of("symbol", plans) and not shuffles_of("(content|lines)", plans)
+
+
+def test_the_header_of_a_csv_folder_comes_from_one_file(spark, tmp_path, monkeypatch):
+    for symbol in ("A", "B%2FC", "[D] E"):
+        write_files(tmp_path / f"symbol={symbol}", rows=["note,number", "a\rb,1", "", ",2"])
+    read_csv, opened = type(spark.read).csv, []
+
+    def noting(*arguments, **options):
+        rows = read_csv(*arguments, **options)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(type(spark.read), "csv", noting)
+    rows = downloads.scan_csv(spark, tmp_path, schema(symbol=STRING, number=LONG, note=STRING))
+    wanted = [(s, *cells) for s in ("A", "B/C", "[D] E") for cells in [(1, "a\rb"), (2, None)]]
+    assert sorted(rows.collect()) == wanted and len(opened) == 1
+
+
+def test_the_export_is_in_date_order_without_a_shuffle_of_features(spark, tmp_path):
+    data_dir = write_inputs(tmp_path / "in", bars=random_bars("A", 25)[::-1])
+    with executed_plans(spark) as plans:
+        merged.export_merged_csv(spark, data_dir, tmp_path)
+    (file,) = tmp_path.glob("merged_csv/symbol=A/*.csv")
+    dates = [line[:10] for line in file.read_text().splitlines()[1:]]
+    assert dates == [str(day(number)) for number in range(20, 25)]
+    assert not shuffles_of("rsi_14", plans)
