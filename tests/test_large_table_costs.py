@@ -7,7 +7,19 @@ import re
 
 import pytest
 
-from tests.support import column, day, executed_plans, frame, listed, random_bars, write_inputs
+from tests.support import (
+    articles,
+    assert_same_rows,
+    at,
+    column,
+    day,
+    executed_plans,
+    frame,
+    input_frame,
+    listed,
+    random_bars,
+    write_inputs,
+)
 from tests.test_from_files import write_files
 from tickertone.models.fitting import Setup
 from tickertone.operators import samples
@@ -146,3 +158,10 @@ def test_the_export_is_in_date_order_without_a_shuffle_of_features(spark, tmp_pa
     dates = [line[:10] for line in file.read_text().splitlines()[1:]]
     assert dates == [str(day(number)) for number in range(20, 25)]
     assert not shuffles_of("rsi_14", plans)
+
+
+def test_a_feed_has_no_second_file_per_symbol(spark, tmp_path):
+    news = input_frame(spark, "news", articles(("A", at(0), "gain"), ("B", at(1), "loss")))
+    feeds.publish_feed(news, str(tmp_path), feeds.NEWS_FEED)
+    assert sorted(file.name for file in tmp_path.glob("*.gz*")) == ["A.parquet.gz", "B.parquet.gz"]
+    assert_same_rows(feeds.scan_feed(spark, str(tmp_path), feeds.NEWS_FEED), news)
