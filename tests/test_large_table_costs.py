@@ -5,6 +5,7 @@ All rows and file contents are made up for the tests.
 
 import re
 
+import numpy as np
 import pytest
 
 from tests.support import (
@@ -22,8 +23,9 @@ from tests.support import (
 )
 from tests.test_from_files import write_files
 from tickertone.models.fitting import Setup
-from tickertone.operators import samples
+from tickertone.operators import pooled, samples
 from tickertone.plans import appraisal, from_files, merged, refresh, study
+from tickertone.plans.pooled import select_pooled_model
 from tickertone.schemas import BAR_KEY, LONG, STRING, SYMBOL_DAY, schema
 from tickertone.session import temporary_setting
 from tickertone.sources import downloads, feeds
@@ -165,3 +167,23 @@ def test_a_feed_has_no_second_file_per_symbol(spark, tmp_path):
     feeds.publish_feed(news, str(tmp_path), feeds.NEWS_FEED)
     assert sorted(file.name for file in tmp_path.glob("*.gz*")) == ["A.parquet.gz", "B.parquet.gz"]
     assert_same_rows(feeds.scan_feed(spark, str(tmp_path), feeds.NEWS_FEED), news)
+
+
+@pytest.fixture
+def pools(monkeypatch):
+    """The pools that models were fitted on."""
+    fit, seen = pooled.fit_logistics, []
+
+    def noting(pool, *arguments, **options):
+        seen.append(pool)
+        return fit(pool, *arguments, **options)
+
+    monkeypatch.setattr(pooled, "fit_logistics", noting)
+    return seen
+
+
+def test_all_window_lengths_share_one_copy_of_the_training_rows(spark, tmp_path, pools):
+    data_dir = write_inputs(tmp_path, bars=random_bars("A", 43))
+    assert select_pooled_model(spark, data_dir, window_rows=(2, 3), ridge=10).count() == 4 * 6
+    (block,) = pools[0].blocks.collect()
+    assert np.frombuffer(block.matrix).size == (3 + 14) * 46
