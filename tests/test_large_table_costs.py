@@ -19,13 +19,15 @@ from tests.support import (
     input_frame,
     listed,
     random_bars,
+    records,
     write_inputs,
 )
 from tests.test_from_files import write_files
 from tickertone.models.fitting import Setup
-from tickertone.operators import pooled, samples
-from tickertone.plans import appraisal, from_files, merged, refresh, study
+from tickertone.operators import pooled, samples, training
+from tickertone.plans import appraisal, datasets, from_files, merged, refresh, study
 from tickertone.plans.pooled import select_pooled_model
+from tickertone.plans.training import fit_and_store, held_out_answers
 from tickertone.schemas import BAR_KEY, LONG, STRING, SYMBOL_DAY, schema
 from tickertone.session import temporary_setting
 from tickertone.sources import downloads, feeds
@@ -187,3 +189,23 @@ def test_all_window_lengths_share_one_copy_of_the_training_rows(spark, tmp_path,
     assert select_pooled_model(spark, data_dir, window_rows=(2, 3), ridge=10).count() == 4 * 6
     (block,) = pools[0].blocks.collect()
     assert np.frombuffer(block.matrix).size == (3 + 14) * 46
+
+
+def random_vectors(spark, **lengths):
+    symbols, dates = zip(*((s, day(n)) for s in lengths for n in range(lengths[s])))
+    values = np.random.default_rng(0).normal([1e6, 0, 7], [2, 1, 0], (len(dates), 3))
+    labels = (values[:, 1] > 0).astype(np.int32)
+    return frame(spark, symbol=symbols, date=dates, features=values.tolist(), target=labels)
+
+
+@pytest.mark.parametrize("sampling", [samples.STANDARD, samples.Sampling(1, 0.5, True)])
+def test_scaling_whole_matrices_gives_exactly_the_same_models(spark, workspace, sampling):
+    data = datasets.prepared_vectors(random_vectors(spark, A=40, B=12, C=2, D=1), sampling)
+    setups = [Setup("all", None, max_epochs=3)]
+    with executed_plans(spark) as plans:
+        fits = fit_and_store(workspace, "all", data, setups)
+        answers = held_out_answers(data, fits, setups).toArrow()
+    assert "transform(features" not in "".join(plans)
+    by_row = training.fit_per_symbol(data.scaled, setups, sampling).drop("answers")
+    assert records(fits, "symbol") == records(by_row, "symbol")
+    assert_same_rows(answers, training.predict(data.scaled, fits, setups, sampling=sampling), 0)
