@@ -18,13 +18,14 @@ from tests.support import (
     frame,
     input_frame,
     listed,
+    physical_plan,
     random_bars,
     records,
     write_inputs,
 )
 from tests.test_from_files import write_files
 from tickertone.models.fitting import Setup
-from tickertone.operators import pooled, samples, training
+from tickertone.operators import drift, pooled, samples, training
 from tickertone.plans import appraisal, datasets, from_files, merged, refresh, study
 from tickertone.plans.pooled import select_pooled_model
 from tickertone.plans.training import fit_and_store, held_out_answers
@@ -209,3 +210,14 @@ def test_scaling_whole_matrices_gives_exactly_the_same_models(spark, workspace,
     by_row = training.fit_per_symbol(data.scaled, setups, sampling).drop("answers")
     assert records(fits, "symbol") == records(by_row, "symbol")
     assert_same_rows(answers, training.predict(data.scaled, fits, setups, sampling=sampling), 0)
+
+
+def test_drift_keeps_vectors_whole_and_rounds_like_sql(spark):
+    moved = [0.0078125, -0.0078125, 5e-7, 4.9e-7, 1.0000005, 2.0000025, 0.1234565, 1e22, 1e10 / 3]
+    vectors = [[0.0] * len(moved)] * 2 + [moved]
+    rows = frame(spark, symbol=["A"] * 3, date=[day(n) for n in range(3)], features=vectors)
+    found = drift.feature_drift(samples.mark_splits(rows, samples.Sampling(1, 0.5)))
+    assert "Generate" not in physical_plan(found)
+    rounded = [value for (value,) in frame(spark, x=moved).selectExpr("round(x, 6)").collect()]
+    assert column(found, "mean_shift", "feature_no") == rounded
+    assert column(found, "ks_statistic", "feature_no") == [value != 0 for value in rounded]

@@ -1,13 +1,52 @@
 """How far features have moved between a model's training days and its test days."""
 
+from decimal import ROUND_HALF_UP, Decimal
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tickertone.functions.sql import derive, named
-from tickertone.functions.windows import DAILY, WHOLE, Series
+from tickertone.operators.training import feature_columns, feature_matrix
+from tickertone.schemas import DOUBLE, INT, LONG, STRING, schema
 
 # Scaled values that agree to this many places differ only by rounding, and count as ties.
 PLACES = 6
 
+_DRIFT = schema(
+    schema(symbol=STRING, feature_no=INT, train_rows=LONG, test_rows=LONG),
+    mean_shift=DOUBLE,
+    outside_share=DOUBLE,
+    ks_statistic=DOUBLE,
+)
+
+
+def _rounded(values: np.ndarray) -> np.ndarray:
+    """Round like SQL: by the decimal digits, and halves away from zero."""
+    units = abs(values) * 10**PLACES
+    rounded = np.copysign(np.rint(units), values) / 10**PLACES
+    doubtful = abs(units - np.floor(units) - 0.5) <= units * 2**-50
+    rounded[doubtful] = [
+        float(Decimal(repr(value)).scaleb(PLACES).to_integral(ROUND_HALF_UP).scaleb(-PLACES))
+        for value in values[doubtful].tolist()
+    ]
+    return rounded
+
+
+def _means(values: np.ndarray) -> np.ndarray:
+    """Per column, summed in rising order so that the order of the rows changes no digit."""
+    return np.sort(values, axis=0).cumsum(axis=0)[-1] / len(values)
+
+
+def _largest_gaps(values: np.ndarray, is_test: np.ndarray) -> np.ndarray:
+    """Per column, the largest gap between the distribution functions of test and other rows."""
+    order = np.argsort(values, axis=0)
+    rising, tests = np.take_along_axis(values, order, axis=0), is_test[order]
+    trained, tested = np.cumsum(~tests, axis=0), np.cumsum(tests, axis=0)
+    gaps = abs(trained / trained[-1] - tested / tested[-1])
+    # A gap counts only after the last of a value's ties.
+    return np.where(rising[:-1] != rising[1:], gaps[:-1], 0).max(axis=0)
+
 
 def feature_drift(scaled: DataFrame) -> DataFrame:
     """Per symbol and `feature_no`, the test rows' values against those of all earlier rows.
@@ -16,32 +55,27 @@ def feature_drift(scaled: DataFrame) -> DataFrame:
     `outside_share` the share of test values beyond the training range, and `ks_statistic` the
     largest gap between the two distribution functions (Kolmogorov-Smirnov).
 
-    One sort of each symbol's values gives all three, with no shuffle of rows partitioned by symbol.
+    A task gets one symbol at a time, which is at most one row per day, and sorts its columns. Rows
+    that are partitioned by symbol are not shuffled.
     """
-    is_test = "sample_no > train_samples"
-    sized = derive(
-        scaled,
-        is_test=is_test,
-        train_rows=DAILY.over(f"count_if(NOT {is_test})", WHOLE),
-        test_rows=DAILY.over(f"count_if({is_test})", WHOLE),
-    )
-    sizes = ("train_rows", "test_rows")
-    values = sized.selectExpr("symbol", *sizes, "is_test", "posexplode(features)").selectExpr(
-        "symbol", "pos + 1 AS feature_no", *sizes, "is_test", f"round(col, {PLACES}) AS value"
-    )
-    # The frame includes a value's ties.
-    rising, at_most = Series(("symbol", "feature_no"), "value"), "RANGE UNBOUNDED PRECEDING"
-    ranked = derive(
-        values,
-        trained=rising.over("count_if(NOT is_test)", at_most),
-        tested=rising.over("count_if(is_test)", at_most),
-        nearest=rising.over("max(if(is_test, NULL, value))", at_most),
-    )
-    outside = "trained = 0 OR trained = train_rows AND value > nearest"
-    return ranked.groupBy(*rising.keys, *sizes).agg(
-        *named(
-            mean_shift="avg(if(is_test, value, NULL)) - avg(if(is_test, NULL, value))",
-            outside_share=f"count_if({outside}) / test_rows",
-            ks_statistic="max(abs(trained / train_rows - tested / test_rows))",
-        )
-    )
+    layout = to_arrow_schema(_DRIFT)
+
+    def measure_symbol(rows: pa.Table) -> pa.Table:
+        values, is_test = _rounded(feature_matrix(rows)), rows["is_test"].to_numpy()
+        train, test, width = values[~is_test], values[is_test], values.shape[1]
+        if not len(train) or not len(test):
+            return layout.empty_table()
+        measures = {
+            "symbol": [rows["symbol"][0].as_py()] * width,
+            "feature_no": range(1, width + 1),
+            "train_rows": [len(train)] * width,
+            "test_rows": [len(test)] * width,
+            "mean_shift": _means(test) - _means(train),
+            "outside_share": ((test < train.min(axis=0)) | (test > train.max(axis=0))).mean(axis=0),
+            "ks_statistic": _largest_gaps(values, is_test),
+        }
+        return pa.table(measures, layout)
+
+    is_test = "sample_no > train_samples AS is_test"
+    needed = scaled.selectExpr("symbol", *feature_columns(scaled), is_test)
+    return needed.groupBy("symbol").applyInArrow(measure_symbol, _DRIFT)
