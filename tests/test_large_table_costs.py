@@ -27,7 +27,7 @@ from tests.test_from_files import write_files
 from tickertone.models.fitting import Setup
 from tickertone.operators import drift, pooled, samples, training
 from tickertone.plans import appraisal, datasets, from_files, merged, refresh, study
-from tickertone.plans.pooled import select_pooled_model
+from tickertone.plans.pooled import pooled_logistic_fit, select_pooled_model
 from tickertone.plans.training import fit_and_store, held_out_answers
 from tickertone.schemas import BAR_KEY, LONG, STRING, SYMBOL_DAY, schema
 from tickertone.session import temporary_setting
@@ -221,3 +221,11 @@ def test_drift_keeps_vectors_whole_and_rounds_like_sql(spark):
     rounded = [value for (value,) in frame(spark, x=moved).selectExpr("round(x, 6)").collect()]
     assert column(found, "mean_shift", "feature_no") == rounded
     assert column(found, "ks_statistic", "feature_no") == [value != 0 for value in rounded]
+
+
+def test_the_pooled_fit_scales_whole_blocks(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, bars=random_bars("A", 42))
+    with executed_plans(spark) as plans:
+        terms = pooled_logistic_fit(spark, data_dir, ridge=10, sampling=samples.Sampling(2))
+    assert column(terms, "train_samples", "feature") == [16] * (2 * 46 + 1)
+    assert "transform(features" not in "".join(plans)
