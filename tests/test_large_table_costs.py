@@ -229,3 +229,14 @@ def test_the_pooled_fit_scales_whole_blocks(spark, tmp_path):
         terms = pooled_logistic_fit(spark, data_dir, ridge=10, sampling=samples.Sampling(2))
     assert column(terms, "train_samples", "feature") == [16] * (2 * 46 + 1)
     assert "transform(features" not in "".join(plans)
+
+
+def test_the_scaler_streams_over_rows_that_lie_in_order(spark):
+    vectors = random_vectors(spark, **{f"S{number}": 12 + number for number in range(5)})
+    data = datasets.prepared_vectors(vectors)
+    assert not re.search("Sort|Window|HashAggregate", physical_plan(samples.fit_scaler(data.rows)))
+    matrix = np.array(column(vectors.where("symbol = 'S4'"), "features"))
+    seen = np.concatenate([matrix[start : start + 10] for start in range(4)])
+    fitted = records(data.scaler.where("symbol = 'S4'"), "feature_no")
+    assert [row["mean_value"] for row in fitted] == pytest.approx(seen.mean(0), rel=1e-13)
+    assert [row["scale"] for row in fitted] == pytest.approx([*seen.std(0)[:2], 1], rel=1e-12)
