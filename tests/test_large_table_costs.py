@@ -240,3 +240,12 @@ def test_the_scaler_streams_over_rows_that_lie_in_order(spark):
     fitted = records(data.scaler.where("symbol = 'S4'"), "feature_no")
     assert [row["mean_value"] for row in fitted] == pytest.approx(seen.mean(0), rel=1e-13)
     assert [row["scale"] for row in fitted] == pytest.approx([*seen.std(0)[:2], 1], rel=1e-12)
+
+
+def test_drafted_folders_become_the_symbols_unless_those_have_one(spark, tmp_path):
+    draft = drafted(tmp_path / "_draft", ["NEW", "OLD"])
+    write_files(tmp_path / "OLD", other=["keep me"])
+    assert feeds.name_symbol_files(spark, draft, str(tmp_path), "/EQ.csv") == 2
+    found = {str(file.relative_to(tmp_path)): file.read_text() for file in tmp_path.rglob("*.csv")}
+    assert found == {"NEW/EQ.csv": "NEW", "OLD/EQ.csv": "OLD", "OLD/other.csv": "keep me"}
+    assert len([*(tmp_path / "_draft").iterdir()]) == 1
