@@ -22,3 +22,8 @@ def test_a_repeated_news_day_is_found_without_a_window_per_day(spark):
     assert len(sound.collect()) == 3
     with pytest.raises(Exception, match="would repeat a trading day"):
         merged_with(21, 20, 21).collect()
+
+
+def test_all_lags_of_the_finished_features_share_one_pass(spark):
+    features = indicators.price_features(input_frame(spark, "bars", random_bars("A", 23)))
+    assert physical_plan(features).count("- Window ") == 7
