@@ -7,7 +7,7 @@ its symbols in groups of bounded size, and views each symbol as overlapping wind
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
-from itertools import groupby, pairwise, product
+from itertools import batched, groupby, pairwise, product
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType, BinaryType
 
 from tickertone.functions.scalars import threshold_prediction
 from tickertone.functions.sql import derive, named
+from tickertone.functions.windows import DAILY
 from tickertone.models.direction import LogisticStack
 from tickertone.models.fitting import Run, Samples, Setup, train_together
 from tickertone.operators.evaluation import classification_metrics
@@ -33,6 +34,8 @@ from tickertone.schemas import BASELINE_RESULTS, DATE, DOUBLE, INT, LONG, METRIC
 GATHERED_ROWS = 200_000
 # Of those, this many are laid out as windows at a time: some 45 MB for ten days of 46 features.
 STACKED_ROWS = 25_000
+# The predictions for this many symbols go back to Spark as one batch.
+ANSWERED_SYMBOLS = 100
 
 MODEL = ("symbol", "variant")
 PREDICTIONS = schema(symbol=STRING, variant=STRING, date=DATE, target=INT, prob=DOUBLE)
@@ -258,14 +261,26 @@ def predict(
         model.load(saved["parameters"])
         return model.predict(windows)
 
-    def predict_symbol(rows: pa.Table, models: pa.Table) -> pa.Table:
-        predictors = {saved["variant"]: partial(apply, saved) for saved in models.to_pylist()}
-        return answer_table(rows, predictors, sampling)
+    def predict_symbol(rows: pa.Table) -> pa.Table:
+        count = rows.num_rows - rows["variant"].null_count
+        models = rows.select([*MODEL, "parameters"]).slice(0, count).to_pylist()
+        predictors = {saved["variant"]: partial(apply, saved) for saved in models}
+        return answer_table(rows.slice(max(count - 1, 0)), predictors, sampling)
+
+    def predict_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        answered = (predict_symbol(rows) for _, rows in _symbol_tables(batches))
+        for tables in batched(answered, ANSWERED_SYMBOLS):
+            yield from pa.concat_tables(tables).combine_chunks().to_batches()
 
     saved = fits.where(fits["variant"].isin(*by_variant)).selectExpr(*MODEL, "inline(models)")
-    chosen = saved.where(saved["criterion"] == criterion).groupBy("symbol")
+    chosen = saved.where(saved["criterion"] == criterion)
+    models = chosen.selectExpr("symbol AS _owner", "variant", "parameters").hint("merge")
     rows = held_out_rows(scaled, sampling)["symbol", "date", *feature_columns(scaled), "target"]
-    answers = rows.groupBy("symbol").cogroup(chosen).applyInArrow(predict_symbol, PREDICTIONS)
+    # A symbol's first row comes once for each of its models, and is the only one to carry any.
+    placed = derive(_series_by_series(rows), _place=DAILY.row_number())
+    paired = placed.join(models, F.expr("symbol = _owner AND _place = 1"), "left")
+    ordered = _series_by_series(paired.drop("_owner", "_place"))
+    answers = ordered.mapInArrow(predict_partition, PREDICTIONS)
     return answers.withColumn("pred", threshold_prediction())
 
 
